@@ -1,5 +1,7 @@
 """Reading the feed's numbers, and calculating with stored amounts without losing digits."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +15,15 @@ _PLAIN_NUMBER = r"^\s*([+-]?)(?=\.?\d)(\d*)(?:\.\d*)?\s*\z"
 def parse_amount(text: Column) -> Column:
     """Text as a decimal with five places, half away from zero; null if unreadable or too large.
 
-    A value such as `1e-99999999` is settled as a double first, because rescaling it as a decimal
-    would stall the task.
+    Exponents beyond the range of a double, as in `1e-99999999`, are settled without a decimal
+    cast, which would stall or fail the task.
     """
-    vanishes = (F.locate("-", text, 2) > 0) & (text.try_cast("double") == 0)
-    return F.when(vanishes, F.lit(0).cast(AMOUNT)).otherwise(text.try_cast(AMOUNT))
+    size = F.when(text.contains("e") | text.contains("E"), F.abs(text.try_cast("double")))
+    return (
+        F.when(size == 0, F.lit(0).cast(AMOUNT))
+        .when(size == math.inf, F.lit(None))
+        .otherwise(text.try_cast(AMOUNT))
+    )
 
 
 def parse_whole_number(text: Column) -> Column:

@@ -17,9 +17,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Stored quote rows. A store that is partitioned by day also has the column `day`."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path).drop("commit")
+def read_store(
+    spark: SparkSession,
+    path: str | None,
+    source_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Stored quote rows, from files or a connector. Day partitions add the column `day`."""
+    reader = spark.read.format(source_format).schema(STORE_SCHEMA).options(**(options or {}))
+    return reader.load(path).drop("commit")
 
 
 def stored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Parquet output that a retried batch or a rerun cannot damage.
+"""File output that a retried batch or a rerun cannot damage.
 
 Every write goes to a hidden folder and becomes visible through one rename, to
 `commit=<number>_<label>`. The label names the batch, so a batch that is already there is skipped.
@@ -51,10 +51,11 @@ def write_new_history(rows: DataFrame, path: str) -> DataFrame:
 
 
 class _CommittedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
+        self._format = file_format
 
     def _last_commit(self) -> str | None:
         return self.folder.last("commit=*")
@@ -65,6 +66,8 @@ class _CommittedTable:
 
     def holds(self, label: str) -> bool:
         """Whether the batch with this label has been written."""
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
         held = self.folder.last(f"commit={'?' * _NUMBER_WIDTH}_{label}") is not None
         if held:
             _log.info("%s already holds batch %s", self.folder.path, label)
@@ -73,8 +76,6 @@ class _CommittedTable:
     @contextmanager
     def _committing(self, label: str) -> Iterator[Folder]:
         """Yield a hidden folder to fill, and make it the next commit."""
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
         attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
         try:
             yield attempt
@@ -89,7 +90,7 @@ class _CommittedTable:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*(f"{self.folder.path}/{part}" for part in parts))
+        rows = reader.load([f"{self.folder.path}/{part}" for part in parts], self._format)
         return rows.select(*self.schema.names)
 
 
@@ -101,7 +102,8 @@ class AppendTable(_CommittedTable):
             return
         partitions = ["day"] if "day" in self.schema.names else None
         with self._committing(label) as attempt:
-            rows.select(*self.schema.names).write.parquet(attempt.path, partitionBy=partitions)
+            writer = rows.select(*self.schema.names).write
+            writer.save(attempt.path, self._format, partitionBy=partitions)
 
     def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
         """All rows, or those of some days; `None` among them stands for rows without a day."""
