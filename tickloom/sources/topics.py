@@ -40,7 +40,7 @@ class _FolderTopic:
         self._spark = spark
         self._path = str(path)
         self._options = options
-        self._table = AppendTable(spark, path, self._schema)
+        self._table = AppendTable(spark, path, self._schema, self._format)
 
     def _as_messages(self, rows: DataFrame) -> DataFrame:
         return rows
