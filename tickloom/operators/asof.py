@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import seconds
-from tickloom.operators.running import accumulate_series, running_max
+from tickloom.operators.running import accumulate_series, running_last
 from tickloom.operators.salting import answer_once
 
 
@@ -36,7 +36,7 @@ def match_as_of(
             asked.unionByName(known, allowMissingColumns=True),
             keys,
             ["_at", "_asked"],
-            match=running_max(F.col("match")),
+            match=running_last(F.col("match")),
         )
     else:
         merged = _merge_nearby(asked, known, keys, within, forward)
@@ -78,4 +78,4 @@ def join_as_of(
         return match_as_of(asked, series, keys, F.col("_second"), within, forward)
 
     timed = rows.withColumn("_second", at)
-    return answer_once(timed, [*keys, "_second"], answer, spread_by, "left").drop("_second")
+    return answer_once(timed, [*keys, "_second"], answer, spread_by).drop("_second")

@@ -56,7 +56,7 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the least neighbour of its lower end."""
     least = _least_roots(edges).withColumnRenamed("node", "root")
-    moved = lookup_join(edges, least, ["root"], spread_by="node", how="left")
+    moved = lookup_join(edges, least, ["root"], spread_by="node")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 

@@ -1,38 +1,15 @@
-"""Choosing the first, last or best rows of a group, reduced in every task before the shuffle."""
+"""Choosing the first, last or best rows of a group.
 
-from collections.abc import Callable, Sequence
+Spark turns a filter on `row_number` into a limit per group and applies it in every task before the
+shuffle. A group that holds a third of all rows therefore sends only a few rows from each task.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _keep_one(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    extreme: Callable[[Column], Column],
-    aggregates: Sequence[Column],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    grouped = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"), *aggregates)
-    added = grouped.columns[len(keys) + 1 :]
-    return grouped.select(*keys, "_row.*", *added).select(*rows.columns, *added)
-
-
-def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Each group's least row by `order` (nulls first), with any further aggregates of the group."""
-    return _keep_one(rows, keys, order, F.min, aggregates)
-
-
-def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
-) -> DataFrame:
-    """Each group's greatest row by `order` (nulls first), with any further aggregates."""
-    return _keep_one(rows, keys, order, F.max, aggregates)
-
-
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows with their `position` from 1. Only those rows are numbered."""
     position = F.row_number().over(Window.orderBy(*order))
@@ -44,8 +21,18 @@ def top_rows_per_group(
 ) -> DataFrame:
     """Each group's first `count` rows with their `position` from 1.
 
-    Spark applies the limit in every task before it shuffles, for counts up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`.
+    The limit moves before the shuffle for counts up to
+    `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1,000 by default.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's least row by the `order` columns. Null is less than any value."""
+    return top_rows_per_group(rows, keys, [F.asc(name) for name in order], 1).drop("position")
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's greatest row by the `order` columns. Null is less than any value."""
+    return top_rows_per_group(rows, keys, [F.desc(name) for name in order], 1).drop("position")

@@ -1,38 +1,54 @@
-"""Running sums and maxima over groups of any size.
+"""Running sums, maxima and last values over groups of any size.
 
 A plain window sorts a whole group in one task. Here a group is cut into consecutive blocks. Each
 block is reduced to one row, those rows are accumulated, and every block then runs its own window
 with one extra row in front that stands for all earlier blocks.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickloom.operators.salting import shuffle_partitions
 
-_BLOCKS_PER_PARTITION = 4
-_MOST_BLOCKS = 32_768
+_SAMPLES_PER_PARTITION = 20
+_SAMPLES_PER_BLOCK = 5
+_MOST_SAMPLES = 100_000
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of `value` from the group's first row to the current or the previous one."""
+    """An aggregate of `value` from the group's first row to the current or the previous one.
+
+    `of_block` reduces a block's values, which come in any order; `in_order` runs in a window.
+    """
 
-    aggregate: Callable[[str], Column]
     value: Column
+    of_block: Callable[[str], Column]
+    in_order: Callable[[str], Column]
     inclusive: bool
 
+    def over(self, column: str, order: WindowSpec) -> Column:
+        frame = order.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
+        return self.in_order(column).over(frame)
+
 
 def running_sum(value: Column, inclusive: bool = True) -> Running:
-    return Running(F.sum, value, inclusive)
+    return Running(value, F.sum, F.sum, inclusive)
 
 
 def running_max(value: Column, inclusive: bool = True) -> Running:
-    return Running(F.max, value, inclusive)
+    return Running(value, F.max, F.max, inclusive)
+
+
+def running_last(value: Column, inclusive: bool = True) -> Running:
+    """The latest non-null value, which is a struct that starts with the ordering columns."""
+    return Running(value, F.max, partial(F.last, ignorenulls=True), inclusive)
 
 
 def running_count() -> Running:
@@ -40,18 +56,59 @@ def running_count() -> Running:
     return running_sum(F.lit(1))
 
 
+def accumulate_series(
+    series: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
+) -> DataFrame:
+    """Add running measures to a time series, in blocks of a day.
+
+    `order` starts with the series' time column. Rows without a time are not part of a series.
+    """
+    blocked = series.withColumn("_block", F.to_date(order[0])).where(F.col("_block").isNotNull())
+    return _accumulate_blocks(_with_values(blocked, measures), keys, order, measures)
+
+
+def accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    sample_from: DataFrame | None = None,
+    **measures: Running,
+) -> DataFrame:
+    """Add running measures per group, in an order that has no ties (ascending, nulls first).
+
+    A sample shows which groups would fill a shuffle partition alone, and where to cut them. It
+    decides only how the work is spread: any cuts give the same result. If no group is that large,
+    the plan is one plain window.
+
+    The sample is drawn at once, so pass a table or a checkpoint, or in `sample_from` a cheaper
+    frame whose keys are distributed alike.
+    """
+    block = _sampled_block(rows if sample_from is None else sample_from, keys, order)
+    valued = _with_values(rows, measures)
+    if block is None:
+        return _run_through(valued, Window.partitionBy(*keys).orderBy(*order), measures)
+    return _accumulate_blocks(valued.withColumn("_block", block), keys, order, measures)
+
+
+def _with_values(rows: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: measure.value for name, measure in measures.items()})
+
+
+def _run_through(valued: DataFrame, order: WindowSpec, measures: Mapping[str, Running]) -> DataFrame:
+    return valued.withColumns({name: measures[name].over(name, order) for name in measures})
+
+
 def _accumulate_blocks(
-    blocked: DataFrame,
+    valued: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    measures: dict[str, Running],
+    measures: Mapping[str, Running],
 ) -> DataFrame:
     """Rows carry `_block`, which rises with `order`, or is null in groups that are not cut."""
-    valued = blocked.withColumns({name: measure.value for name, measure in measures.items()})
-    totals = {name: measure.aggregate(name) for name, measure in measures.items()}
-    start = Window.unboundedPreceding
-
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(start, -1)
+    totals = {name: measure.of_block(name) for name, measure in measures.items()}
+    earlier_blocks = (
+        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
     carried = (
         valued.where(F.col("_block").isNotNull())
         .groupBy(*keys, "_block")
@@ -59,68 +116,42 @@ def _accumulate_blocks(
         .withColumns({name: total.over(earlier_blocks) for name, total in totals.items()})
         .withColumn("_carried", F.lit(True))
     )
-
     in_block = Window.partitionBy(*keys, "_block").orderBy(F.desc_nulls_last("_carried"), *order)
-    results = {
-        name: totals[name].over(in_block.rowsBetween(start, 0 if measure.inclusive else -1))
-        for name, measure in measures.items()
-    }
     return (
-        valued.unionByName(carried, allowMissingColumns=True)
-        .withColumns(results)
+        _run_through(valued.unionByName(carried, allowMissingColumns=True), in_block, measures)
         .where(F.col("_carried").isNull())
         .drop("_block", "_carried")
     )
 
 
-def accumulate_series(
-    series: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Running
-) -> DataFrame:
-    """Add running measures to a time series, in blocks of a day. `order` starts with its time."""
-    blocked = series.withColumn("_block", F.to_date(order[0])).where(F.col("_block").isNotNull())
-    return _accumulate_blocks(blocked, keys, order, measures)
-
+def _sampled_cuts(keyed: DataFrame) -> list[Row]:
+    """Sorted keys, as JSON, at which to cut the large groups. The sample has a fixed size."""
+    wanted = min(_SAMPLES_PER_PARTITION * shuffle_partitions(keyed), _MOST_SAMPLES)
+    drawn = keyed.sample(min(1.0, wanted / max(keyed.count(), 1)), seed=0)
+    sample = drawn.orderBy("key").limit(2 * wanted).withColumn("key", F.to_json("key")).collect()
+    sizes = Counter(row.group for row in sample)
+    of_large_groups = [row for row in sample if sizes[row.group] >= _SAMPLES_PER_PARTITION]
+    return of_large_groups[::_SAMPLES_PER_BLOCK]
 
-def _range_block(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """A block number from boundaries sampled out of `rows`; null in groups without a boundary.
 
-    The sample decides only how evenly the work is spread. Any boundaries give the same result.
-    """
+def _sampled_block(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> Column | None:
+    """The number of cuts up to a row, null in groups that are not cut; `None` if none is."""
     parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order)]
     sort_key = F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
-    group = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
+    group = F.xxhash64(*keys) if keys else F.lit(0)
+    keyed = rows.select(sort_key.alias("key"), group.alias("group"))
+    cuts = _sampled_cuts(keyed)
+    if not cuts:
+        return None
 
-    wanted = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows), _MOST_BLOCKS)
-    keyed = rows.select(sort_key.alias("key"), F.expr(group).alias("group"))
-    sample = keyed.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-    picked = sample.orderBy("key").limit(4 * wanted).select(F.to_json("key"), "group").collect()
-    if not picked:
-        return F.lit(None).cast("int")
-
-    texts, groups = zip(*picked)
-    boundaries = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(keyed.schema["key"].dataType))
+    listed = F.lit(f"[{','.join(cut.key for cut in cuts)}]")
+    boundaries = F.from_json(listed, ArrayType(keyed.schema["key"].dataType))
 
     def bisect(passed: Column, step: Column) -> Column:
         reached = F.get(boundaries, passed + step - 1) <= sort_key
         return F.when(reached, passed + step).otherwise(passed)
 
-    steps = F.lit([2**bit for bit in reversed(range(len(picked).bit_length()))])
-    is_cut = F.expr(f"{group} IN ({', '.join(f'{value}L' for value in set(groups))})")
-    return F.when(is_cut, F.aggregate(steps, F.lit(0), bisect))
-
-
-def accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    sample_from: DataFrame | None = None,
-    **measures: Running,
-) -> DataFrame:
-    """Add running measures per group, in an order that has no ties (ascending, nulls first).
-
-    Large groups are cut at sampled boundaries, a few per shuffle partition. The rows are counted
-    and sampled at once, so pass a table or a checkpoint, or in `sample_from` a cheaper frame whose
-    keys are distributed alike.
-    """
-    block = _range_block(rows if sample_from is None else sample_from, keys, order)
-    return _accumulate_blocks(rows.withColumn("_block", block), keys, order, measures)
+    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+    return F.when(group.isin({cut.group for cut in cuts}), F.aggregate(steps, F.lit(0), bisect))

@@ -2,62 +2,78 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import seconds
 
 
-def _join_equal_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join consecutive pieces with the same `value`, and flag each group's first and last run.
+def equal_runs(
+    series: DataFrame, keys: Sequence[str], values: Sequence[str], keep: Column | None = None
+) -> DataFrame:
+    """One row per longest run of consecutive rows with equal `values`.
+
+    Gives the keys and values, `run_start`, `run_end`, `length` in rows, and `is_last` for the
+    key's latest run. `keep` is a condition on the first three; runs that fail it are left out.
 
-    A piece can continue the one before only if it `is_first` in the stretch that it came from.
+    Runs are found day by day. Only a day's first and last run can go on in another day, so only
+    those two are ordered per key.
     """
-    in_order = Window.partitionBy(*keys).orderBy("run_start")
-    is_first = F.lag("run_start").over(in_order).isNull()
-    opens_run = is_first | ~F.col("is_first") | (F.lag("value").over(in_order) != F.col("value"))
-    flagged = pieces.withColumns(
-        {
-            "is_first": is_first,
-            "is_last": F.lead("run_start").over(in_order).isNull(),
-            "_opens": opens_run.cast("int"),
-        }
+    keep = F.lit(True) if keep is None else keep
+    at_midnight = F.col("opens_day") | F.col("closes_day")
+    pieces = (
+        _daily_runs(series, keys, values)
+        .where(at_midnight | keep)
+        .withColumn("_alone", F.when(~at_midnight, F.col("run_start")))
     )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*keys, "_alone").orderBy("run_start")
+    goes_on = F.col("opens_day") & F.lag("value").over(in_order).eqNullSafe(F.col("value"))
+    is_last = F.col("closes_day") & F.lead("run_start").over(in_order).isNull()
     return (
-        flagged.withColumn("_run", F.sum("_opens").over(so_far))
-        .groupBy(*keys, "_run", "value")
+        pieces.withColumns({"_opens_run": ~goes_on, "is_last": is_last})
+        .withColumn("_run", F.count_if("_opens_run").over(in_order))
+        .groupBy(*keys, "_alone", "_run", "value")
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("length").alias("length"),
-            F.max("is_first").alias("is_first"),
             F.max("is_last").alias("is_last"),
         )
+        .where(keep)
+        .select(*keys, "value.*", "run_start", "run_end", "length", "is_last")
     )
 
 
-def equal_runs(series: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per longest run of consecutive rows with equal `values`.
-
-    Gives the keys and values, `run_start`, `run_end`, `length` in rows, and `is_last` for the key's
-    latest run. Runs are found per day; only each day's first and last run can go on elsewhere, and
-    only those are looked at again.
-    """
-    pieces = series.select(
+def _daily_runs(series: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The runs within each day. A run's first row learns from the next run's where it ends."""
+    in_day = Window.partitionBy(*keys, "_day").orderBy("timestamp")
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    value = F.struct(*values)
+    first_rows = (
+        series.withColumn("_day", F.to_date("timestamp"))
+        .select(
+            *keys,
+            "_day",
+            "timestamp",
+            value.alias("value"),
+            F.lag(value).over(in_day).eqNullSafe(value).alias("repeats"),
+            F.lag("timestamp").over(in_day).alias("time_before"),
+            F.row_number().over(in_day).alias("number"),
+            F.max("timestamp").over(whole_day).alias("last_time"),
+            F.count("*").over(whole_day).alias("last_number"),
+        )
+        .where(~F.col("repeats"))
+    )
+    next_number = F.lead("number").over(in_day)
+    return first_rows.select(
         *keys,
-        F.to_date("timestamp").alias("_day"),
-        F.struct(*values).alias("value"),
+        "value",
         F.col("timestamp").alias("run_start"),
-        F.col("timestamp").alias("run_end"),
-        F.lit(1).alias("length"),
-        F.lit(True).alias("is_first"),
+        F.coalesce(F.lead("time_before").over(in_day), "last_time").alias("run_end"),
+        (F.coalesce(next_number, F.col("last_number") + 1) - F.col("number")).alias("length"),
+        (F.col("number") == 1).alias("opens_day"),
+        next_number.isNull().alias("closes_day"),
     )
-    daily = _join_equal_pieces(pieces, [*keys, "_day"])
-    at_rim = F.col("is_first") | F.col("is_last")
-    columns = [*keys, "value.*", "run_start", "run_end", "length", "is_last"]
-    across_days = _join_equal_pieces(daily.where(at_rim), keys)
-    return daily.where(~at_rim).select(*columns).unionByName(across_days.select(*columns))
 
 
 def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

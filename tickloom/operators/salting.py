@@ -1,4 +1,8 @@
-"""Many-to-one joins that spread a hot key over all tasks."""
+"""Many-to-one joins that spread a hot key over all tasks.
+
+Both joins are left joins. That also keeps Spark from broadcasting the many rows, whose size it
+tends to underestimate after a scan of few columns.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -11,26 +15,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def answer_once(
-    rows: DataFrame,
-    keys: Sequence[str],
-    answer: Callable[[DataFrame], DataFrame],
-    spread_by: str,
-    how: str = "inner",
+    rows: DataFrame, keys: Sequence[str], answer: Callable[[DataFrame], DataFrame], spread_by: str
 ) -> DataFrame:
     """Work out an answer once per distinct key, and join it to all rows with that key.
 
-    `answer` gets one row per key and adds columns, keeping those it got. The join is salted with a
-    hash of `spread_by`, a column that varies within a key. An answer is copied only to the salts
-    that its key really has, so rare keys cost nothing extra.
+    `answer` gets one row per key and adds columns, keeping those it got. Rows whose key it leaves
+    out get nulls. The join is salted with a hash of `spread_by`, a column that varies within a key.
+    An answer is copied only to the salts that its key really has, so rare keys cost nothing extra.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
+    salted = rows.withColumn("_salt", salt)
     asked = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
     answers = answer(asked).withColumn("_salt", F.explode("_salt"))
-    return salted.join(answers, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(answers, [*keys, "_salt"], "left").drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """An inner or left join with a table of any size that has one row per key."""
-    return answer_once(rows, keys, lambda asked: asked.join(lookup, list(keys)), spread_by, how)
+    """A salted left join with a table of any size that has one row per key."""
+    return answer_once(rows, keys, lambda asked: asked.join(lookup, list(keys)), spread_by)

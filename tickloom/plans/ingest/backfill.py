@@ -1,32 +1,46 @@
-"""Load all retained messages in one batch run."""
+"""Load all retained messages in one batch run, by the same rules as the refining stream."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import BACKFILL_ACTOR, BACKFILL_AT
-from tickloom.plans.ingest.refine import Audit, flatten_messages, refine_messages
+from tickloom.plans.ingest.refine import Audit, flatten_snapshots, parse_messages, refine_messages
 from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
 from tickloom.sources.datasets import topic_messages
 from tickloom.sources.sinks import QuoteStore, Sink
 from tickloom.sources.workspace import work_folder
 
-BACKFILL_AUDIT = Audit(BACKFILL_ACTOR, BACKFILL_AT)
-
 
-def load_messages(messages: DataFrame, sink: Sink, audit: Audit, label: str = "backfill") -> None:
-    """Refine, stamp and append messages. A `QuoteStore` takes each label once, so reruns are safe."""
+def load_messages(messages: DataFrame, sink: Sink, audit: Audit, label: str) -> None:
+    """Refine, stamp and append messages. A `QuoteStore` takes each label only once."""
     sink.append(audit.stamp(refine_messages(messages), "ingest", "refined"), label)
 
 
 def ingest_refine(
-    spark: SparkSession, data_dir: str, audit: Audit = BACKFILL_AUDIT, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    actor: str = BACKFILL_ACTOR,
+    at: datetime = BACKFILL_AT,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Backfill a store from all retained messages, by the stream's rules, and read it back."""
+    """Backfill a store from all retained messages, by the stream's rules, and read it back.
+
+    The store is `quotes` in the work folder, with one row per element of every readable message.
+    `actor` and `at` fill the audit columns. Running it again on the same folder adds nothing.
+    """
     store = QuoteStore(spark, f"{work_folder(spark, 'ingest_refine', work_dir)}/quotes")
-    load_messages(topic_messages(spark, data_dir), store, audit)
+    load_messages(topic_messages(spark, data_dir), store, Audit(actor, at), "backfill")
     return store.read().select(*REFINED_COLUMNS)
 
 
-def ingest_flatten(spark: SparkSession, data_dir: str, audit: Audit = BACKFILL_AUDIT) -> DataFrame:
-    """The messages as untyped rows, which keep the source's full digits and its nulls."""
-    rows = flatten_messages(topic_messages(spark, data_dir))
-    return audit.stamp(rows.select(*QUOTE_COLUMNS), "ingest")
+def ingest_flatten(
+    spark: SparkSession, data_dir: str, actor: str = BACKFILL_ACTOR, at: datetime = BACKFILL_AT
+) -> DataFrame:
+    """The messages as untyped rows, which keep the source's full digits and its nulls.
+
+    These are the rows of `ingest_refine` before rounding and filling: twelve texts, the time in
+    epoch milliseconds and the ingest stamp. They show what a stored 0 or `N/D` was made from.
+    """
+    rows = flatten_snapshots(parse_messages(topic_messages(spark, data_dir)))
+    return Audit(actor, at).stamp(rows.select(*QUOTE_COLUMNS), "ingest")

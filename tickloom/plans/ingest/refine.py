@@ -1,7 +1,12 @@
-"""Turn snapshot messages into typed quote rows, alike in a batch and a stream, without a shuffle."""
+"""Turn snapshot messages into typed quote rows: parse, flatten, type.
+
+A message is UTF-8 JSON of the form `{"data": [element, ...], "timestamp": epoch milliseconds}`. The
+steps work alike on a batch and on a stream, need no shuffle, and no input can make them fail.
+"""
 
 import getpass
 import socket
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -36,22 +41,26 @@ class Audit:
         return rows.withColumns({stage + end: values[end] for stage in stages for end in values})
 
 
-def parse_snapshot(payload: Column, fields: tuple[str, ...] = ELEMENT_COLUMNS) -> Column:
-    """A message's `data` and `timestamp`; null unless it is a JSON object of the declared shape."""
+def parse_messages(messages: DataFrame, fields: Sequence[str] = ELEMENT_COLUMNS) -> DataFrame:
+    """Add `snapshot`, the parsed message, and its `timestamp` in epoch milliseconds.
+
+    `snapshot` is null unless the value is one complete JSON object whose `data`, if it has any, is
+    an array of objects or nulls. `timestamp` is null unless it is a JSON integer. Keys are
+    case-sensitive, and element keys other than `fields` are skipped by the parser.
+    """
     element = ", ".join(f"{name} string" for name in fields)
-    text = quote_fractions(utf8_text(payload))
-    return parse_object(text, f"data array<struct<{element}>>, timestamp variant")
+    text = quote_fractions(utf8_text(F.col("value")))
+    snapshot = parse_object(text, f"data array<struct<{element}>>, timestamp variant")
+    parsed = messages.withColumn("snapshot", parsed_once(snapshot))
+    return parsed.withColumn("timestamp", integer_of(F.col("snapshot.timestamp")))
 
 
-def flatten_messages(messages: DataFrame, fields: tuple[str, ...] = ELEMENT_COLUMNS) -> DataFrame:
-    """One row per element: its `fields` as text, `timestamp` in milliseconds, and its `delivery`.
+def flatten_snapshots(parsed: DataFrame) -> DataFrame:
+    """One row per element of `parse_messages`, with its fields as text and its `delivery`.
 
-    Null elements give a row of nulls; unreadable messages give nothing. Fields that are not asked
-    for are skipped by the parser.
+    Null elements give a row of nulls. Unreadable messages and empty snapshots give nothing.
     """
-    parsed = messages.withColumn("snapshot", parsed_once(parse_snapshot(F.col("value"), fields)))
-    timed = parsed.withColumn("timestamp", integer_of(F.col("snapshot.timestamp")))
-    elements = timed.select("*", F.posexplode("snapshot.data").alias("element_no", "element"))
+    elements = parsed.select("*", F.posexplode("snapshot.data").alias("element_no", "element"))
     return elements.select(
         "element.*",
         "timestamp",
@@ -60,23 +69,29 @@ def flatten_messages(messages: DataFrame, fields: tuple[str, ...] = ELEMENT_COLU
     )
 
 
+def type_values(flat: DataFrame) -> DataFrame:
+    """The rows of `flatten_snapshots` with the store's types and defaults.
+
+    Amounts are rounded to five places, ranks lose their fraction, and the time is cut to whole
+    seconds. A missing, unreadable or overflowing amount becomes 0, so a stored 0 may mean "unknown"
+    and still enters the page's means. `number_loss_profile` shows how often that happens.
+    """
+    return flat.select(*(_typed(name).alias(name) for name in flat.columns))
+
+
+def refine_messages(messages: DataFrame, fields: Sequence[str] = ELEMENT_COLUMNS) -> DataFrame:
+    """All three steps: one typed row per element, with only the element keys in `fields`."""
+    return type_values(flatten_snapshots(parse_messages(messages, fields)))
+
+
 def _typed(name: str) -> Column:
-    text = F.col(name)
+    value = F.col(name)
     if name in AMOUNT_COLUMNS:
-        return F.coalesce(parse_amount(text), F.lit(0).cast(AMOUNT))
+        return F.coalesce(parse_amount(value), F.lit(0).cast(AMOUNT))
     if name == "rank":
-        return parse_whole_number(text)
+        return parse_whole_number(value)
     if name == "explorer":
-        return F.coalesce(text, F.lit(NO_EXPLORER))
-    return text
-
-
-def refine_messages(messages: DataFrame, fields: tuple[str, ...] = ELEMENT_COLUMNS) -> DataFrame:
-    """`flatten_messages` with typed values and a whole-second `timestamp`. No input can fail it.
-
-    A missing, unreadable or overflowing amount becomes 0, so a stored 0 may mean "unknown" and
-    still enters the page's means. `number_loss_profile` shows how often that happens.
-    """
-    typed = {name: _typed(name) for name in fields}
-    typed["timestamp"] = snapshot_time(F.col("timestamp"))
-    return flatten_messages(messages, fields).withColumns(typed)
+        return F.coalesce(value, F.lit(NO_EXPLORER))
+    if name == "timestamp":
+        return snapshot_time(value)
+    return value

@@ -7,7 +7,7 @@ from tickloom.defaults import PAGE_SIZE
 from tickloom.functions.times import epoch_seconds
 from tickloom.operators.running import accumulate, running_count
 from tickloom.plans.quotes import last_stored
-from tickloom.schema import ELEMENT_COLUMNS
+from tickloom.schema import AMOUNT_COLUMNS, ELEMENT_COLUMNS
 from tickloom.sources.datasets import stored_quotes
 from tickloom.sources.sinks import Sink
 from tickloom.sources.topics import TextTopic
@@ -18,25 +18,27 @@ def snapshot_pages(store: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each snapshot's assets in rank order, cut into JSON messages of `page_size` elements.
 
     An asset appears once per snapshot, as it was stored last. Refining the messages gives exactly
-    those rows back.
+    those rows back. Only one page's elements are ever gathered into a list.
     """
     order = [F.isnull("rank"), "rank", "id"]
-    assets = last_stored(store, *ELEMENT_COLUMNS)
+    assets = last_stored(store, *ELEMENT_COLUMNS).withColumns(
+        {name: F.col(name).cast("string") for name in AMOUNT_COLUMNS}
+    )
     placed = accumulate(assets, ["timestamp"], order, sample_from=store, place=running_count())
 
     page_no = (F.floor((F.col("place") - 1) / page_size) + 1).cast("int").alias("page_no")
-    element = F.struct(*(F.col(name).cast("string").alias(name) for name in ELEMENT_COLUMNS))
-    ordered = F.sort_array(F.collect_list(F.struct("place", element.alias("element"))))
-    pages = placed.groupBy("timestamp", page_no).agg(ordered["element"].alias("data"))
+    text = F.to_json(F.struct(*(F.col(name).cast("string") for name in ELEMENT_COLUMNS)))
+    elements = F.sort_array(F.collect_list(F.struct("place", "id", text.alias("text"))))
+    pages = placed.groupBy("timestamp", page_no).agg(elements.alias("elements"))
 
-    message = F.struct("data", (epoch_seconds("timestamp") * 1000).alias("timestamp"))
+    data, millis = F.array_join("elements.text", ","), epoch_seconds("timestamp") * 1000
     return pages.select(
         "timestamp",
         "page_no",
-        F.size("data").alias("element_count"),
-        F.element_at("data", 1)["id"].alias("first_id"),
-        F.element_at("data", -1)["id"].alias("last_id"),
-        F.to_json(message).alias("value"),
+        F.size("elements").alias("element_count"),
+        F.element_at("elements", 1)["id"].alias("first_id"),
+        F.element_at("elements", -1)["id"].alias("last_id"),
+        F.format_string('{"data":[%s],"timestamp":%d}', data, millis).alias("value"),
     )
 
 
@@ -54,7 +56,12 @@ def publish_pages(pages: DataFrame, topic: Sink, label: str = "republish") -> No
 def snapshot_republish(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Write the store's snapshots as line-delimited JSON messages, and list those messages."""
+    """Write the store's snapshots as line-delimited JSON messages, and list those messages.
+
+    The files are in `topic` in the work folder. There is a row per snapshot and page of 100 assets,
+    with the message and the ids that it starts and ends with. Rows without id or timestamp belong
+    to no snapshot and are left out.
+    """
     pages = checkpointed(snapshot_pages(stored_quotes(spark, data_dir)))
     folder = work_folder(spark, "snapshot_republish", work_dir)
     publish_pages(pages, TextTopic(spark, f"{folder}/topic"))

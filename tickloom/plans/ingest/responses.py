@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.strict_json import compact, integer_of, is_json, utf8_text
+from tickloom.functions.strict_json import compact, integer_of, is_json
 
 REJECT_SCHEMA = "response_id bigint, status_code int, line_no int, reason string, text string"
 
@@ -13,13 +13,18 @@ def succeeded() -> Column:
     return F.coalesce(F.col("status_code") < 400, F.lit(False))
 
 
+def _lines(body: Column) -> Column:
+    # Splitting at a single character takes a third of the time of the general pattern.
+    return F.when(body.contains("\r"), F.split(body, r"\r\n|\r|\n")).otherwise(F.split(body, "\n"))
+
+
 def judge_lines(responses: DataFrame) -> DataFrame:
     """One row per non-empty line of a successful response, and one per failed response.
 
     `reason` is null for a line that is one JSON value, otherwise `not_json` or `failed_response`.
     Lines end at LF, CRLF or CR, and `line_no` counts them from 1, empty ones included.
     """
-    lines = F.when(succeeded(), F.split("body", r"\r\n|\r|\n"))
+    lines = F.when(succeeded(), _lines(F.col("body")))
     numbered = responses.select("*", F.posexplode_outer(lines).alias("line_index", "line"))
     reason = F.when(~succeeded(), "failed_response").when(~is_json(F.col("line")), "not_json")
     return numbered.where(~succeeded() | (F.col("line") != "")).select(
@@ -44,8 +49,8 @@ def lines_as_messages(lines: DataFrame) -> DataFrame:
 
 def describe_published(messages: DataFrame) -> DataFrame:
     """Published messages with their origin, snapshot time and number of elements."""
-    text = utf8_text(F.col("value"))
-    outline = F.from_json(text, "data array<string>, timestamp variant", {"mode": "PERMISSIVE"})
+    text = F.col("value").cast("string")
+    outline = F.from_json(text, "data array<string>, timestamp variant")
     return messages.withColumn("outline", outline).select(
         F.col("message_id").alias("response_id"),
         F.col("part_no").alias("line_no"),

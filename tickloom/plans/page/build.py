@@ -89,10 +89,21 @@ def build_page(store: DataFrame, folder: str, choices: Choices = Choices()) -> P
 
 
 def market_page(
-    spark: SparkSession, data_dir: str, choices: Choices = Choices(), work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str | None = None,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    amount: float = 0.0,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Write the whole market page, and return its chart series with the header on every row."""
+    """Write the whole market page, and return its chart series with the header on every row.
+
+    Without choices, the page shows the best-ranked symbol on the store's newest day. The work
+    folder gets the four tables of `build_page`. Choices that select nothing give no rows.
+    """
     folder = work_folder(spark, "market_page", work_dir)
+    choices = Choices(symbol, date_from, date_to, amount)
     page = build_page(stored_quotes(spark, data_dir), folder, choices)
     shown = F.struct("symbol", "name", "rank", "current_price", "change_fraction")
     headed = page.series.withColumn("header", page.header.select(shown).scalar())

@@ -63,6 +63,7 @@ def header_texts(figures: DataFrame, *extra: Column) -> DataFrame:
 
 
 def usd_value(amount: Column | float, price: str = "priceUsd") -> Column:
+    """So many units at a price, unrounded."""
     return (F.col(price).cast("double") * amount).alias("usd_value")
 
 
@@ -77,15 +78,25 @@ def convert_at_latest(store: DataFrame, amount: float) -> DataFrame:
 def kpi_latest(
     spark: SparkSession, data_dir: str, date_from: date = REPORT_FROM, date_to: date = REPORT_TO
 ) -> DataFrame:
-    """The header figures of every symbol over a range of days."""
+    """The header figures of every symbol over a range of days.
+
+    Name and rank are those of the symbol's first row in the range, and all measures those of its
+    last, zeros included. Assets that share a symbol share one header.
+    """
     return header_figures(select_days(stored_quotes(spark, data_dir), date_from, date_to))
 
 
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header as display text, for every symbol on the store's newest day."""
+    """The header as display text, for every symbol on the store's newest day.
+
+    Numbers have thousands separators and two places; a price of 1 or less has five.
+    """
     return header_texts(header_figures(select_newest_day(stored_quotes(spark, data_dir))))
 
 
 def currency_convert(spark: SparkSession, data_dir: str, amount: float = 2.5) -> DataFrame:
-    """An amount of every symbol in USD, at its latest stored price."""
+    """An amount of every symbol in USD, at its latest stored price.
+
+    The price is taken as it was stored, so an unknown price gives a value of 0.
+    """
     return convert_at_latest(stored_quotes(spark, data_dir), amount)

@@ -26,6 +26,7 @@ HEADINGS = {
 
 
 def ascending(*columns: str) -> list[Column]:
+    """Sort by these columns, with nulls last."""
     return [F.asc_nulls_last(name) for name in columns]
 
 
@@ -53,7 +54,12 @@ def for_display(table: DataFrame) -> DataFrame:
 def rank_report(
     spark: SparkSession, data_dir: str, size: int = PAGE_SIZE, work_dir: str | None = None
 ) -> DataFrame:
-    """Write the page's rank table under its display headings, and return its rows."""
+    """Write the page's rank table under its display headings, and return its rows.
+
+    The table holds the newest snapshot's first 100 rows by rank, then id, then `_id`, repeats
+    included. It is `rank_table` in the work folder. The colour is red for a fall, green for a rise
+    and otherwise black.
+    """
     table = rank_table(stored_quotes(spark, data_dir), size)
     path = f"{work_folder(spark, 'rank_report', work_dir)}/rank_table"
     return write_new_table(for_display(table), path).toDF(*table.columns)

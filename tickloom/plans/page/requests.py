@@ -7,9 +7,15 @@ from tickloom.functions.times import floor_to_second
 from tickloom.operators.asof import join_as_of
 from tickloom.operators.picking import keep_last
 from tickloom.operators.salting import answer_once
-from tickloom.plans.page.header import IS_SELECTABLE, ROW_ORDER, end_rows, latest_measures, usd_value
+from tickloom.plans.page.header import (
+    IS_SELECTABLE,
+    end_rows,
+    latest_measures,
+    usd_value,
+)
 from tickloom.plans.quotes import HAS_PRICE
 from tickloom.sources.datasets import page_requests, stored_quotes
+from tickloom.sources.workspace import checkpointed
 
 
 def _range_ends(choices: DataFrame, store: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def answer_requests(requests: DataFrame, store: DataFrame) -> DataFrame:
     """
 
     def answer(choices: DataFrame) -> DataFrame:
-        ends = _range_ends(choices, store)
+        ends = checkpointed(_range_ends(choices, store))
         starts = ends.select("symbol", F.col("day").alias("date_from"), "first_row", "rows_from")
         stops = ends.select(
             "symbol", F.col("day").alias("date_to"), "last_row", "rows_up_to", "all_rows"
@@ -54,12 +60,11 @@ def answer_requests(requests: DataFrame, store: DataFrame) -> DataFrame:
             choices.join(starts, ["symbol", "date_from"])
             .join(stops, ["symbol", "date_to"])
             .withColumn("selected_rows", F.expr("rows_from + rows_up_to - all_rows"))
-            .where("selected_rows > 0")
         )
 
     complete = requests.where("symbol IS NOT NULL AND date_from <= date_to")
     answered = answer_once(complete, ["symbol", "date_from", "date_to"], answer, "request_id")
-    return answered.select(
+    return answered.where("selected_rows > 0").select(
         "request_id",
         "symbol",
         "selected_rows",
@@ -80,18 +85,32 @@ def conversion_columns() -> list[Column]:
 
 
 def convert_when_requested(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """Each request's amount at its symbol's last positive price up to `requested_at`, however old."""
-    priced = store.where(f"{IS_SELECTABLE} AND {HAS_PRICE}").select("symbol", *ROW_ORDER, "priceUsd")
-    prices = keep_last(priced, ["symbol", "timestamp"], ["id", "_id"]).drop("id", "_id")
-    matched = join_as_of(requests, prices, ["symbol"], floor_to_second("requested_at"), "request_id")
+    """Each request's amount at its symbol's last positive price up to `requested_at`."""
+    priced = store.where(f"{IS_SELECTABLE} AND {HAS_PRICE}")
+    prices = keep_last(priced, ["symbol", "timestamp"], ["id", "_id"])
+    matched = join_as_of(
+        requests,
+        prices.select("symbol", "timestamp", "priceUsd"),
+        ["symbol"],
+        at=floor_to_second("requested_at"),
+        spread_by="request_id",
+    )
     return matched.select("request_id", *conversion_columns())
 
 
 def request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header figures and USD conversion for every page request, over its own symbol and range."""
+    """Header figures and USD conversion for every page request, over its own symbol and range.
+
+    A request whose choices select no stored rows, such as one with a half-chosen or reversed range,
+    gets no row. `selected_rows` tells how many rows the others select.
+    """
     return answer_requests(page_requests(spark, data_dir), stored_quotes(spark, data_dir))
 
 
 def convert_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every requested amount in USD, at the price known when it was requested."""
+    """Every requested amount in USD, at the price known when it was requested.
+
+    That is the symbol's last positive price up to then, however old. Every request gets a row, with
+    nulls if there was no such price.
+    """
     return convert_when_requested(page_requests(spark, data_dir), stored_quotes(spark, data_dir))

@@ -16,36 +16,40 @@ from tickloom.sources.datasets import stored_quotes
 _FLOAT_MEASURES = ("marketCapUsd", "volumeUsd24Hr", "priceUsd", "vwap24Hr")
 
 
-def _day(store: DataFrame) -> Column:
-    """The partition column if the store has one, so that other days' folders are skipped."""
+def day_of(store: DataFrame) -> Column:
+    """A row's UTC day: the partition column if there is one, so that other days are not read."""
     return F.col("day") if "day" in store.columns else F.to_date("timestamp")
 
 
 def select_days(store: DataFrame, date_from: date | None, date_to: date | None) -> DataFrame:
     """Rows from one UTC day to another, both included. `None` leaves that end open."""
     if date_from is not None:
-        store = store.where(_day(store) >= date_from)
+        store = store.where(day_of(store) >= date_from)
     if date_to is not None:
-        store = store.where(_day(store) <= date_to)
+        store = store.where(day_of(store) <= date_to)
     return store
 
 
 def select_symbol(store: DataFrame, symbol: str, date_from: date, date_to: date) -> DataFrame:
+    """One symbol's rows from one UTC day to another, both included."""
     return select_days(store, date_from, date_to).where(F.col("symbol") == symbol)
 
 
 def newest_day(store: DataFrame) -> date | None:
     """The day of the store's newest snapshot, if it has any."""
-    return store.agg(F.to_date(F.max("timestamp"))).first()[0]
+    return store.agg(F.max(day_of(store))).first()[0]
 
 
 def select_newest_day(store: DataFrame) -> DataFrame:
+    """All rows of the day of the store's newest snapshot."""
     day = newest_day(store)
     return store.limit(0) if day is None else select_days(store, day, day)
 
 
 def select_newest_snapshot(store: DataFrame) -> DataFrame:
-    """All rows at the store's greatest timestamp."""
+    """All rows at the store's greatest timestamp. Of day partitions, only the last is read."""
+    if "day" in store.columns:
+        store = select_newest_day(store)
     return store.where(F.col("timestamp") == store.agg(F.max("timestamp")).scalar())
 
 
@@ -57,12 +61,19 @@ def for_analysis(store: DataFrame) -> DataFrame:
 
 
 def refined_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole store for analysis: no document id, float measures, the change as a fraction."""
+    """The whole store for analysis: no document id, float measures, the change as a fraction.
+
+    This is the frame that the page works on. Every stored row stays, and supplies remain decimals.
+    """
     return for_analysis(stored_quotes(spark, data_dir))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the store's newest snapshot."""
+    """All rows of the store's newest snapshot.
+
+    That is the greatest timestamp of the whole store, not each asset's own. Repeats stay, as do
+    rows without an id.
+    """
     return select_newest_snapshot(stored_quotes(spark, data_dir)).select("_id", *QUOTE_COLUMNS)
 
 
@@ -73,11 +84,17 @@ def range_select(
     date_from: date = REPORT_FROM,
     date_to: date = REPORT_TO,
 ) -> DataFrame:
-    """One symbol's stored rows in a closed range of days."""
+    """One symbol's stored rows in a closed range of days.
+
+    Both end days count in full. This is the selection that the header and the charts are made from.
+    """
     selection = select_symbol(stored_quotes(spark, data_dir), symbol, date_from, date_to)
     return selection.select("_id", *QUOTE_COLUMNS)
 
 
 def day_select(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """All stored rows of one UTC day."""
+    """All stored rows of one UTC day.
+
+    The day is a parameter, so the result depends on neither the clock nor the session's zone.
+    """
     return select_days(stored_quotes(spark, data_dir), day, day).select("_id", *QUOTE_COLUMNS)

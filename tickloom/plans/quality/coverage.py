@@ -59,7 +59,7 @@ def find_gaps(store: DataFrame, longer_than: int = GAP_SECONDS) -> DataFrame:
     outages = _silences(timed, [], longer_than).select(
         "gap_start", F.col("gap_end").alias("feed_resumed")
     )
-    return lookup_join(gaps, outages, ["gap_start"], spread_by="id", how="left").select(
+    return lookup_join(gaps, outages, ["gap_start"], spread_by="id").select(
         *gaps.columns, F.col("gap_end").eqNullSafe(F.col("feed_resumed")).alias("feed_silent")
     )
 

@@ -50,11 +50,13 @@ def broken_rules(store: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return store.select("_id", F.explode(broken).alias("rule")).where("rule IS NOT NULL")
 
 
-def find_frozen(quotes: DataFrame, min_quotes: int = 6, min_seconds: int = HOUR_SECONDS) -> DataFrame:
+def find_frozen(
+    quotes: DataFrame, min_quotes: int = 6, min_seconds: int = HOUR_SECONDS
+) -> DataFrame:
     """Runs of an unchanged price that are long both in quotes and in time."""
-    runs = equal_runs(quotes, ["id"], ["priceUsd"])
     lasted = F.col("run_end") >= F.col("run_start") + seconds(min_seconds)
-    return runs.where((F.col("length") >= min_quotes) & lasted).select(
+    runs = equal_runs(quotes, ["id"], ["priceUsd"], keep=(F.col("length") >= min_quotes) & lasted)
+    return runs.select(
         "id",
         "run_start",
         "run_end",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.running import accumulate, running_max
+from tickloom.operators.running import accumulate, running_last
 from tickloom.plans.ingest.refine import refine_messages
 from tickloom.plans.quotes import HAS_KEY
 from tickloom.schema import AMOUNT_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY
@@ -11,7 +11,10 @@ from tickloom.sources.datasets import stored_quotes, topic_messages
 
 
 def reconcile(delivered: DataFrame, store: DataFrame) -> DataFrame:
-    """Per day: how many rows both sides have, and how many only one has, counting copies."""
+    """Per day: how many rows both sides have, and how many only one has, counting copies.
+
+    The two sides are counted in one aggregation, so copies are never joined with each other.
+    """
 
     def side(rows: DataFrame, is_stored: bool) -> DataFrame:
         timed = rows.where("timestamp IS NOT NULL")
@@ -20,7 +23,7 @@ def reconcile(delivered: DataFrame, store: DataFrame) -> DataFrame:
     counts = (
         side(delivered, False)
         .unionByName(side(store, True))
-        .groupBy(*QUOTE_COLUMNS)
+        .groupBy(*QUOTE_KEY, *QUOTE_VALUES)
         .agg(F.count_if(~F.col("is_stored")).alias("sent"), F.count_if("is_stored").alias("stored"))
     )
     matched = F.least("sent", "stored")
@@ -31,6 +34,15 @@ def reconcile(delivered: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(store: DataFrame) -> DataFrame:
+    """Per snapshot time: rows, assets and the sum of prices. A lost or doubled row changes them."""
+    return store.groupBy("timestamp").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("id").alias("assets"),
+        F.sum("priceUsd").alias("price_sum"),
+    )
+
+
 def audit_runs(store: DataFrame) -> DataFrame:
     """Per ingest run: its rows by kind, and the span of their snapshots.
 
@@ -38,7 +50,7 @@ def audit_runs(store: DataFrame) -> DataFrame:
     without one, replayed if all amounts are equal, and corrected otherwise.
     """
     amounts = F.struct(*AMOUNT_COLUMNS)
-    earlier = running_max(F.struct("_id", amounts.alias("amounts")), inclusive=False)
+    earlier = running_last(F.struct("_id", amounts.alias("amounts")), inclusive=False)
     rows = accumulate(store, QUOTE_KEY, ["_id"], previous=earlier)
     keyed, previous = F.expr(HAS_KEY), F.col("previous.amounts")
     return rows.groupBy("ingestBy", "ingestAt").agg(
@@ -52,11 +64,20 @@ def audit_runs(store: DataFrame) -> DataFrame:
 
 
 def topic_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: delivered quotes that the store has, those it lacks, and its surplus rows."""
+    """Per day: delivered quotes that the store has, those it lacks, and its surplus rows.
+
+    Rows are compared in all thirteen quote columns. A quote that was delivered three times and
+    stored twice gives two matched rows and one missing. Rows without a timestamp have no day and
+    are ignored.
+    """
     delivered = refine_messages(topic_messages(spark, data_dir))
     return reconcile(delivered, stored_quotes(spark, data_dir))
 
 
 def replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each ingest run was new, replayed or corrected."""
+    """How much of each ingest run was new, replayed or corrected.
+
+    A run is one actor and start time in the audit columns. Many replayed rows point to a restart
+    without a checkpoint, or to retried batches. The four counts add up to the run's rows.
+    """
     return audit_runs(stored_quotes(spark, data_dir))

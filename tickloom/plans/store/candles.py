@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import SECOND_LOAD_AT
 from tickloom.functions.times import time_literal
-from tickloom.plans.page.selection import select_days
+from tickloom.plans.page.selection import day_of, select_days
 from tickloom.plans.quotes import HAS_KEY, HAS_PRICE, quotes_of
 from tickloom.schema import AMOUNT
 from tickloom.sources.datasets import stored_quotes
@@ -21,6 +21,7 @@ CANDLE_SCHEMA = (
 
 
 def daily_candles(quotes: DataFrame) -> DataFrame:
+    """Per asset and day: the first, highest, lowest and last price, and the number of quotes."""
     return quotes.groupBy("id", F.to_date("timestamp").alias("day")).agg(
         F.min_by("priceUsd", "timestamp").alias("open_price"),
         F.max("priceUsd").alias("high_price"),
@@ -35,10 +36,11 @@ def refresh_candles(candles: DailyTable, store: DataFrame, load: DataFrame, labe
 
     A correction may withdraw a high or a low, so a candle cannot be patched from the load alone.
     """
-    days = days_of(load.where(f"{HAS_KEY} AND {HAS_PRICE}").withColumn("day", F.to_date("timestamp")))
+    priced = load.where(f"{HAS_KEY} AND {HAS_PRICE}")
+    days = days_of(priced.withColumn("day", day_of(load)))
     if days:
-        touched = select_days(store, days[0], days[-1]).where(F.to_date("timestamp").isin(days))
-        candles.replace_days(daily_candles(quotes_of(touched)), days, label)
+        touched = select_days(store, days[0], days[-1]).where(day_of(store).isin(days))
+        candles.replace_days(daily_candles(quotes_of(touched)), label)
 
 
 def daily_candles_refresh(
@@ -47,11 +49,16 @@ def daily_candles_refresh(
     second_load_at: datetime = SECOND_LOAD_AT,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Build daily candles from the runs before a time, then bring in all later runs as a load."""
+    """Build daily candles from the runs before a time, then bring in all later runs as a load.
+
+    The runs are told apart by `ingestAt`. The second load rewrites only the days that it has quotes
+    for, and the table then equals one built from all rows at once. Applying a load again changes
+    nothing.
+    """
     store = stored_quotes(spark, data_dir)
     folder = work_folder(spark, "daily_candles_refresh", work_dir)
     candles = DailyTable(spark, f"{folder}/candles", CANDLE_SCHEMA)
     is_early = F.col("ingestAt") < time_literal(second_load_at)
-    refresh_candles(candles, store.where(is_early), store.where(is_early), "first-load")
+    candles.replace_days(daily_candles(quotes_of(store.where(is_early))), "first-load")
     refresh_candles(candles, store, store.where(~is_early), "second-load")
     return candles.read()

@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.picking import keep_last
 from tickloom.plans.ingest.refine import refine_messages
-from tickloom.plans.quotes import HAS_KEY
-from tickloom.schema import QUOTE_COLUMNS, QUOTE_KEY, QUOTE_SCHEMA
+from tickloom.plans.quotes import HAS_KEY, last_stored
+from tickloom.schema import QUOTE_COLUMNS, QUOTE_KEY, QUOTE_SCHEMA, QUOTE_VALUES
 from tickloom.sources.datasets import stored_quotes, topic_messages
 from tickloom.sources.tables import AppendTable, DailyTable, days_of
 from tickloom.sources.workspace import cached, work_folder
 
-_VALUES = tuple(name for name in QUOTE_COLUMNS if name not in QUOTE_KEY)
-
 
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.to_date("timestamp"))
 
 
 def upsert(target: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Both sides have a row per key. Incoming rows replace whole rows; `action` tells the effect."""
+    """Replace whole rows by key, with the effect in `action`. Both sides have one row per key."""
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*QUOTE_KEY, F.struct(*QUOTE_VALUES).alias(name))
+
+    paired = packed(target, "old").join(packed(incoming, "new"), list(QUOTE_KEY), "full")
     old, new = F.col("old"), F.col("new")
-    paired = target.select(*QUOTE_KEY, F.struct(*_VALUES).alias("old")).join(
-        incoming.select(*QUOTE_KEY, F.struct(*_VALUES).alias("new")), list(QUOTE_KEY), "full"
-    )
     action = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), "kept")
@@ -35,7 +35,7 @@ def upsert(target: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 class KeyedStore:
-    """`quotes` has one row per id and timestamp; rows without a full key are set aside in `unkeyed`.
+    """`quotes` has one row per id and timestamp. Rows without a full key go to `unkeyed`.
 
     A load reads and rewrites only the days that it touches, and becomes visible all at once, so an
     interrupted one is simply run again. `action` tells what the last load of a day did to a row.
@@ -46,26 +46,29 @@ class KeyedStore:
         self.quotes = DailyTable(spark, f"{folder}/quotes", schema)
         self.unkeyed = AppendTable(spark, f"{folder}/unkeyed", QUOTE_SCHEMA)
 
-    def _latest_per_key(self, rows: DataFrame, order: str, label: str) -> DataFrame:
-        self.unkeyed.append(rows.where(f"NOT ({HAS_KEY})"), label)
-        return keep_last(rows.where(HAS_KEY).select(*QUOTE_COLUMNS, order), QUOTE_KEY, [order])
-
-    def adopt(self, store: DataFrame) -> None:
+    def adopt(self, store: DataFrame, label: str = "adopted") -> None:
         """Start from an append-only store, with each key's last stored row. This happens once."""
-        kept = self._latest_per_key(store, "_id", "adopted").withColumn("action", F.lit("kept"))
-        self.quotes.replace_days(_with_day(kept), [], "adopted")
+        self.unkeyed.append(store.where(f"NOT ({HAS_KEY})"), label)
+        kept = last_stored(store, *QUOTE_VALUES).withColumn("action", F.lit("kept"))
+        self.quotes.replace_days(_with_day(kept), label)
 
     def merge(self, messages: DataFrame, label: str) -> None:
-        """Refine and merge topic messages. A key's latest delivery wins, and a label counts once."""
-        with cached(refine_messages(messages)) as rows:
-            incoming = self._latest_per_key(rows, "delivery", label)
-            days = days_of(_with_day(rows.where(HAS_KEY)))
-            merged = upsert(self.quotes.read(days), incoming)
-            self.quotes.replace_days(_with_day(merged), days, label)
+        """Refine and merge topic messages. A key's last delivery wins, and a label counts once."""
+        with cached(_with_day(refine_messages(messages))) as rows:
+            self.unkeyed.append(rows.where(f"NOT ({HAS_KEY})"), label)
+            keyed = rows.where(HAS_KEY)
+            incoming = keep_last(keyed, QUOTE_KEY, ["delivery"])
+            merged = upsert(self.quotes.read(days_of(keyed)), incoming)
+            self.quotes.replace_days(_with_day(merged), label)
 
 
 def store_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert the topic's quotes into a keyed copy of the store, and tell what each row became."""
+    """Upsert the topic's quotes into a keyed copy of the store, and tell what each row became.
+
+    `action` is `inserted` for a key that only the topic has and `kept` for one that only the store
+    has. A key of both is `unchanged` or `updated`; the incoming row wins even with zeros or nulls.
+    The input store is not touched.
+    """
     keyed = KeyedStore(spark, work_folder(spark, "store_merge", work_dir))
     keyed.adopt(stored_quotes(spark, data_dir))
     keyed.merge(topic_messages(spark, data_dir), "topic")

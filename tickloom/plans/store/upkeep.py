@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR_SECONDS, period_start
-from tickloom.operators.picking import keep_first, keep_last
+from tickloom.operators.picking import keep_last
 from tickloom.plans.page.selection import newest_day, select_days
 from tickloom.plans.quotes import HAS_KEY
-from tickloom.schema import QUOTE_COLUMNS, STORE_COLUMNS
+from tickloom.schema import AUDIT_TYPES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, STORE_COLUMNS
 from tickloom.sources.datasets import stored_quotes
 from tickloom.sources.tables import write_new_history
 from tickloom.sources.workspace import work_folder
@@ -22,8 +22,12 @@ _log = logging.getLogger(__name__)
 
 def drop_copies(store: DataFrame) -> DataFrame:
     """Of rows equal in all quote columns keep the first stored, and count them in `copies`."""
-    copies = F.count("*").alias("copies")
-    return keep_first(store.select(*STORE_COLUMNS), QUOTE_COLUMNS, ["_id"], copies)
+    # Grouping by the key first lets the sort tell most rows apart without reading their amounts.
+    values = F.struct(*QUOTE_VALUES).alias("values")
+    copies = store.groupBy(*QUOTE_KEY, values).agg(
+        F.min(F.struct("_id", *AUDIT_TYPES)).alias("first"), F.count("*").alias("copies")
+    )
+    return copies.select("*", "values.*", "first.*").select(*STORE_COLUMNS, "copies")
 
 
 def thin_history(store: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
@@ -59,7 +63,12 @@ def apply_retention(
 
 
 def store_compact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the store without the copies that restarts and retried batches appended."""
+    """Rewrite the store without the copies that restarts and retried batches appended.
+
+    Rows are copies if they are equal in all thirteen quote columns, whatever their `_id` and audit
+    stamp. Corrections differ in a value and all stay. The new table, `quotes` in the work folder,
+    is partitioned by day and sorted by symbol.
+    """
     path = f"{work_folder(spark, 'store_compact', work_dir)}/quotes"
     return write_new_history(drop_copies(stored_quotes(spark, data_dir)), path)
 
@@ -67,7 +76,11 @@ def store_compact(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def store_retention(
     spark: SparkSession, data_dir: str, recent_days: int = RECENT_DAYS, work_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the store with its recent days in full and one row per asset and hour before them."""
+    """Rewrite the store with its recent days in full and one row per asset and hour before them.
+
+    The new table, `quotes` in the work folder, keeps all stored columns, and the number of rows
+    removed is logged. Each returned row has the `tier` that kept it: see `thin_history`.
+    """
     path = f"{work_folder(spark, 'store_retention', work_dir)}/quotes"
     retained, _ = apply_retention(stored_quotes(spark, data_dir), path, recent_days)
     return retained.select("_id", *QUOTE_COLUMNS, "tier")

@@ -33,6 +33,7 @@ ELEMENT_COLUMNS = tuple(ELEMENT_TYPES)
 AMOUNT_COLUMNS = tuple(name for name, kind in ELEMENT_TYPES.items() if kind == AMOUNT)
 QUOTE_KEY = ("id", "timestamp")
 QUOTE_COLUMNS = (*ELEMENT_COLUMNS, "timestamp")
+QUOTE_VALUES = tuple(name for name in QUOTE_COLUMNS if name not in QUOTE_KEY)
 REFINED_COLUMNS = (*QUOTE_COLUMNS, *AUDIT_TYPES)
 STORE_COLUMNS = tuple(STORE_TYPES)
 

@@ -17,6 +17,16 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan's rows out by `key` if its files would keep half of the cores or more idle.
+
+    JSON compresses well and is slow to parse, so a few small files can be a lot of work. Input
+    with enough splits, as any large table has, is returned as it is and never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def read_store(
     spark: SparkSession,
     path: str | None,
@@ -33,7 +43,8 @@ def stored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "topic_messages"))
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "topic_messages"))
+    return use_all_cores(messages, "message_id")
 
 
 def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
-"""File output that a retried batch or a rerun cannot damage.
+"""Parquet output that a retried batch or a rerun cannot damage.
 
-Every write goes to a hidden folder and becomes visible through one rename, to
-`commit=<number>_<label>`. The label names the batch, so a batch that is already there is skipped.
-Nothing is overwritten. A table has one writer at a time and needs a file system with atomic
-renames, as stream checkpoints do.
+Spark writes a batch to a hidden folder, and one rename to `commit=<number>_<label>` makes it
+visible. The label names the batch, so a batch that is already there is skipped. Nothing is ever
+overwritten. A table has one writer at a time and needs a file system with atomic renames, as
+stream checkpoints do.
 """
 
 import logging
 import re
 import uuid
-from collections import defaultdict
+from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -22,9 +22,10 @@ from tickloom.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
 
-# Readers that listed a table before a write can finish as long as their version is among these.
-_VERSIONS_KEPT = 12
+# A replaced version stays for this many further writes, so that its readers can finish.
+_GRACE_WRITES = 12
 _NUMBER_WIDTH = 10
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def days_of(rows: DataFrame) -> list[date]:
@@ -32,7 +33,7 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(row.day for row in rows.select("day").dropna().distinct().collect())
 
 
-def _gathered_by_day(rows: DataFrame) -> DataFrame:
+def gathered_by_day(rows: DataFrame) -> DataFrame:
     """Give each day few files. Spark splits a day that is too large for one task."""
     return rows.hint("rebalance", "day")
 
@@ -45,7 +46,7 @@ def write_new_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_new_history(rows: DataFrame, path: str) -> DataFrame:
     """Like `write_new_table`, laid out so that a selection by day and symbol reads little."""
-    by_day = _gathered_by_day(rows.withColumn("day", F.to_date("timestamp")))
+    by_day = gathered_by_day(rows.withColumn("day", F.to_date("timestamp")))
     by_day.sortWithinPartitions("day", "symbol", "timestamp").write.partitionBy("day").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("day")
 
@@ -57,6 +58,18 @@ class _CommittedTable:
         self.schema = StructType.fromDDL(schema)
         self._format = file_format
 
+    def holds(self, label: str) -> bool:
+        """Whether the batch with this label has been written."""
+        held = self._commit_of(label) is not None
+        if held:
+            _log.info("%s already holds batch %s", self.folder.path, label)
+        return held
+
+    def _commit_of(self, label: str) -> str | None:
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
+        return self.folder.last(f"commit={'?' * _NUMBER_WIDTH}_{label}")
+
     def _last_commit(self) -> str | None:
         return self.folder.last("commit=*")
 
@@ -64,15 +77,6 @@ class _CommittedTable:
         commit = self._last_commit()
         return int(re.match(r"commit=(\d+)", commit)[1]) + 1 if commit else 0
 
-    def holds(self, label: str) -> bool:
-        """Whether the batch with this label has been written."""
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
-        held = self.folder.last(f"commit={'?' * _NUMBER_WIDTH}_{label}") is not None
-        if held:
-            _log.info("%s already holds batch %s", self.folder.path, label)
-        return held
-
     @contextmanager
     def _committing(self, label: str) -> Iterator[Folder]:
         """Yield a hidden folder to fill, and make it the next commit."""
@@ -95,7 +99,10 @@ class _CommittedTable:
 
 
 class AppendTable(_CommittedTable):
-    """A table that only grows. It is partitioned by `day` if its schema has that column."""
+    """A table that only grows, and that any Spark reader can read.
+
+    It is partitioned by `day` if its schema has that column.
+    """
 
     def append(self, rows: DataFrame, label: str) -> None:
         if self.holds(label):
@@ -109,28 +116,38 @@ class AppendTable(_CommittedTable):
         """All rows, or those of some days; `None` among them stands for rows without a day."""
         if days is None:
             return self._load([""] if self._last_commit() else [])
-        names = ",".join(str(day or "__HIVE_DEFAULT_PARTITION__") for day in days)
+        names = ",".join(str(day or _NO_DAY) for day in days)
         return self._load(self.folder.find(f"commit=*/day={{{names}}}") if names else [])
 
+    def read_batch(self, label: str) -> DataFrame:
+        """The rows that were appended under a label."""
+        commit = self._commit_of(label)
+        return self._load([commit] if commit else [])
+
 
 class _RevisedTable(_CommittedTable):
-    """A table whose parts are replaced whole. The newest version of each part counts."""
+    """A table whose parts are replaced whole. `read` picks the newest version of each part.
+
+    A writer clears away the versions that it wrote itself some time after replacing them, and then
+    forgets their labels. What earlier runs wrote is never removed.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, schema)
-        self._own_versions: dict[str, list[str]] = defaultdict(list)
+        self._own_commits: dict[str, str] = {}
+        self._replaced: deque[dict[str, str]] = deque()
 
     def _current_parts(self, pattern: str) -> dict[str, str]:
         return {path.split("/")[1]: path for path in self.folder.find(f"commit=*/{pattern}")}
 
-    def _retire_own_versions(self, parts: Iterable[str]) -> None:
-        """Remove long superseded versions of these parts, but only those this object wrote."""
-        commit = self._last_commit()
-        for part in parts:
-            versions = self._own_versions[part]
-            versions.append(f"{commit}/{part}")
-            if len(versions) > _VERSIONS_KEPT:
-                (self.folder / versions.pop(0)).remove()
+    def _retire_own_versions(self, parts: set[str], label: str) -> None:
+        replaced = parts & self._own_commits.keys()
+        self._replaced.append({part: self._own_commits[part] for part in replaced})
+        self._own_commits.update(dict.fromkeys(parts, self._commit_of(label)))
+        if len(self._replaced) > _GRACE_WRITES:
+            for part, name in self._replaced.popleft().items():
+                commit = self.folder / name
+                (commit if commit.find("*=*") == [part] else commit / part).remove()
 
 
 class CurrentTable(_RevisedTable):
@@ -141,33 +158,34 @@ class CurrentTable(_RevisedTable):
             return
         with self._committing(label) as attempt:
             rows.select(*self.schema.names).write.parquet(f"{attempt.path}/part=all")
-        self._retire_own_versions(["part=all"])
+        self._retire_own_versions({"part=all"}, label)
 
     def read(self) -> DataFrame:
         return self._load(list(self._current_parts("part=all").values()))
 
 
 class DailyTable(_RevisedTable):
-    """A table partitioned by `day`, in which a write replaces only the days that it names."""
+    """A table partitioned by `day`, in which a write replaces only the days that it touches."""
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date], label: str) -> None:
-        """Make `rows` the whole content of their days. Any other day in `days` becomes empty."""
+    def replace_days(self, rows: DataFrame, label: str, clearing: Iterable[date] = ()) -> None:
+        """Make `rows` the whole content of their days. Other days in `clearing` become empty."""
         if self.holds(label):
             return
         with self._committing(label) as attempt:
-            by_day = _gathered_by_day(rows.select(*self.schema.names))
+            by_day = gathered_by_day(rows.select(*self.schema.names))
             by_day.write.partitionBy("day").parquet(attempt.path)
             written = set(attempt.find("day=*"))
-            emptied = {f"day={day}" for day in days} - written
+            emptied = {f"day={day}" for day in clearing} - written
             for part in emptied:
                 (attempt / part).create()
-        self._retire_own_versions(written | emptied)
+        self._retire_own_versions(written | emptied, label)
 
     def days(self) -> list[date]:
         parts = self._current_parts("day=*")
         return sorted(date.fromisoformat(part.removeprefix("day=")) for part in parts)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All current rows, or those of some days."""
         current = self._current_parts("day=*")
         wanted = current if days is None else {f"day={day}" for day in days}
         return self._load([path for part, path in current.items() if part in wanted])

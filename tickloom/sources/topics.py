@@ -4,6 +4,7 @@ Every topic delivers the columns of `MESSAGE_SCHEMA` and is also a sink for them
 """
 
 import time
+import uuid
 from collections.abc import Mapping
 from typing import Protocol
 
@@ -130,17 +131,20 @@ def retained_topic(spark: SparkSession, data_dir: str) -> ParquetTopic:
     return ParquetTopic(spark, table_path(data_dir, "topic_messages"))
 
 
-def replay_in_order(
-    messages: DataFrame, path: str, options: Mapping[str, str] | None = None
+def in_topic_order(
+    dump: ParquetTopic, path: str, options: Mapping[str, str] | None = None
 ) -> ParquetTopic:
-    """Sort a dump of messages into a topic whose stream delivers them in their original order.
+    """A topic whose batches follow the messages' order, for files that hold them in any order.
 
-    A file stream goes by modification time, so the sorted files are dated one second apart.
+    A single file is a single batch and needs nothing. Several are sorted into a copy at `path`,
+    whose files are dated one second apart because a file stream goes by modification time.
     """
-    topic = ParquetTopic(messages.sparkSession, path, options)
-    topic.append(messages.orderBy("message_id", "part_no"), "replay")
-    folder = Folder(messages.sparkSession, path)
-    now = int(time.time())
-    for age, segment in enumerate(reversed(folder.find("commit=*_replay/part-*"))):
+    messages = dump.read()
+    if len(messages.inputFiles()) <= 1:
+        return dump
+    copy, label = ParquetTopic(messages.sparkSession, path, options), uuid.uuid4().hex
+    copy.append(messages.orderBy("message_id", "part_no"), label)
+    folder, now = Folder(messages.sparkSession, path), int(time.time())
+    for age, segment in enumerate(reversed(folder.find(f"commit=*_{label}/part-*"))):
         (folder / segment).set_modified(1000 * (now - age))
-    return topic
+    return copy

@@ -1,7 +1,8 @@
 """Structured Streaming jobs.
 
-Each `start_...` function takes a stream, its tables and a `Schedule`, and returns the running
-query. The named jobs of `(spark, data_dir)` drain a data folder through them.
+Each `start_...` function takes its input, the place for its tables and a `Schedule`, and returns
+the running query. The named jobs of `(spark, data_dir)` drain a data folder through them; with the
+same `work_dir` again, they go on where they stopped.
 
 Quotes may come days late and still count, which rules out watermarks. State that grows with history
 therefore lives in the output tables, by day, where a batch touches only the days that it has rows

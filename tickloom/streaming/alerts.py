@@ -1,13 +1,14 @@
 """An alert whenever an asset's price has moved far enough since its last alert.
 
-Each alert moves the anchor for the next, so an asset's rows have to be walked in order. To keep that
-walk short for a hot asset, every task first drops the rows that cannot count, batches are limited
-in size, and the state is one time and one price per asset.
+Each alert moves the anchor for the next, so an asset's rows have to be walked in order. Three
+things keep that walk short for a hot asset. Every task first drops the rows that cannot count,
+which leaves about one per second. Batches are limited in size. And the state is only one time and
+one price per asset.
 """
 
 from collections.abc import Iterator
 from decimal import Decimal, localcontext
-from functools import partial, reduce
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,8 @@ from tickloom.functions.times import epoch_seconds, from_epoch_seconds
 from tickloom.plans.ingest.refine import refine_messages
 from tickloom.plans.quotes import HAS_KEY, HAS_PRICE
 from tickloom.schema import AMOUNT
-from tickloom.sources.datasets import topic_messages
-from tickloom.sources.sinks import Sink
 from tickloom.sources.tables import AppendTable
-from tickloom.sources.topics import replay_in_order
+from tickloom.sources.topics import in_topic_order, retained_topic
 from tickloom.sources.workspace import cached, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
@@ -42,7 +41,11 @@ def _advancing(rows: pd.DataFrame) -> pd.DataFrame:
 def _walk(
     move: Decimal, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    rows = reduce(lambda kept, chunk: _advancing(pd.concat([kept, chunk])), chunks, None)
+    """One asset's alerts in one batch. Chunks are thinned as they come, to a row per second."""
+    rows = None
+    for chunk in chunks:
+        rows = _advancing(pd.concat([rows, chunk]))
+
     newest, anchor = state.getOption or (rows["second"].iloc[0], rows["priceUsd"].iloc[0])
     alerts = []
     with localcontext(prec=_EXACT_DIGITS):
@@ -80,21 +83,23 @@ def price_alerts(messages: DataFrame, move: Decimal = ALERT_MOVE) -> DataFrame:
     return alerts.select("id", time, "anchor_price", "priceUsd")
 
 
-def alerts_table(spark: SparkSession, path: str) -> AppendTable:
+def alerts_table(spark: SparkSession, folder: str) -> AppendTable:
     schema = f"id string, timestamp timestamp_ntz, anchor_price {AMOUNT}, priceUsd {AMOUNT}"
-    return AppendTable(spark, path, schema)
+    return AppendTable(spark, f"{folder}/alerts", schema)
 
 
 def start_alerts(
-    messages: DataFrame, alerts: Sink, schedule: Schedule, move: Decimal = ALERT_MOVE
+    messages: DataFrame, folder: str, schedule: Schedule, move: Decimal = ALERT_MOVE
 ) -> StreamingQuery:
-    """Append alerts as they arise. Anchors are kept in the checkpoint and survive a restart."""
+    """Append alerts to the folder's `alerts_table`. The anchors are kept in the checkpoint."""
+    alerts = alerts_table(messages.sparkSession, folder)
 
     def append(batch: DataFrame, label: str) -> None:
-        # The anchors are saved by computing the batch, also when the sink has it already.
-        with cached(batch) as computed:
-            computed.count()
-            alerts.append(computed, label)
+        if alerts.holds(label):
+            # Spark saves the anchors while it computes a batch, so a retry has to be computed too.
+            batch.count()
+        else:
+            alerts.append(batch, label)
 
     return start_batches(price_alerts(messages, move), append, schedule)
 
@@ -102,9 +107,12 @@ def start_alerts(
 def stream_price_alerts(
     spark: SparkSession, data_dir: str, move: Decimal = ALERT_MOVE, work_dir: str | None = None
 ) -> DataFrame:
-    """Replay the topic in order, alerting whenever a price has moved 5% since its last alert."""
+    """Stream the topic in order, alerting whenever a price has moved 5% since its last alert.
+
+    An alert names the asset, the snapshot time, the anchor price until then and the new price,
+    which becomes the next anchor. Prices are compared exactly, and no alert is written twice.
+    """
     folder = work_folder(spark, "stream_price_alerts", work_dir)
-    topic = replay_in_order(topic_messages(spark, data_dir), f"{folder}/topic")
-    alerts = alerts_table(spark, f"{folder}/alerts")
-    start_alerts(topic.stream(), alerts, drain_in(folder), move).awaitTermination()
-    return alerts.read()
+    topic = in_topic_order(retained_topic(spark, data_dir), f"{folder}/topic")
+    start_alerts(topic.stream(), folder, drain_in(folder), move).awaitTermination()
+    return alerts_table(spark, folder).read()

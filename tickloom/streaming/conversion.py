@@ -1,7 +1,9 @@
 """Live conversion: each request is priced at the next fresh quote of its symbol.
 
-Either stream may run ahead of the other by any amount. A request is therefore written at once, with
-nulls while it has no quote, and its row is revised when a better quote arrives.
+Either stream may run ahead of the other by any amount. A stream-stream join would have to keep both
+in its state for ever, and would pair each request with every quote of its wait. Here both streams
+are logged by day. A request is answered at once, with nulls while it has no quote, and its day is
+answered again when more of its requests or quotes arrive.
 """
 
 from datetime import date
@@ -19,82 +21,87 @@ from tickloom.plans.page.requests import conversion_columns
 from tickloom.plans.quotes import HAS_PRICE
 from tickloom.schema import AMOUNT, REQUEST_SCHEMA, STORE_SCHEMA, schema_of
 from tickloom.sources.datasets import stream_files, table_path
-from tickloom.sources.tables import AppendTable, DailyTable
-from tickloom.sources.workspace import cached, work_folder
+from tickloom.sources.tables import AppendTable, DailyTable, days_of
+from tickloom.sources.workspace import work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
 LONGEST_WAIT = GAP_SECONDS
 
 _REQUEST = ("request_id", "requested_at", "symbol", "amount")
-_PRICE = ("symbol", "timestamp", "_id", "priceUsd")
+_REQUEST_SCHEMA = "request_id bigint, requested_at timestamp_ntz, symbol string, amount double"
+_PRICE = ("timestamp", "_id", "priceUsd")
 
 
 def convert_at_next_quote(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """Each request at its symbol's earliest price within the wait; of several, the last stored."""
-    series = keep_last(prices.select(*_PRICE), ["symbol", "timestamp"], ["_id"]).drop("_id")
-    at = ceil_to_second("requested_at")
-    matched = join_as_of(requests, series, ["symbol"], at, "request_id", LONGEST_WAIT, forward=True)
+    series = keep_last(prices.select("symbol", *_PRICE), ["symbol", "timestamp"], ["_id"])
+    matched = join_as_of(
+        requests.select(*_REQUEST),
+        series.drop("_id"),
+        ["symbol"],
+        at=ceil_to_second("requested_at"),
+        spread_by="request_id",
+        within=LONGEST_WAIT,
+        forward=True,
+    )
     in_time = F.col("match.timestamp") <= F.col("requested_at") + seconds(LONGEST_WAIT)
     answered = matched.withColumn("match", F.when(in_time, F.col("match")))
     return answered.select(*_REQUEST, *conversion_columns())
 
 
-def prices_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, f"{schema_of(*_PRICE)}, day date")
-
-
-def answers_table(spark: SparkSession, path: str) -> DailyTable:
+def answers_table(spark: SparkSession, folder: str) -> DailyTable:
     schema = (
-        "request_id bigint, requested_at timestamp_ntz, symbol string, amount double, "
-        f"quoted_at timestamp_ntz, priceUsd {AMOUNT}, usd_value double, day date"
+        f"{_REQUEST_SCHEMA}, quoted_at timestamp_ntz, priceUsd {AMOUNT}, usd_value double, day date"
     )
-    return DailyTable(spark, path, schema)
+    return DailyTable(spark, f"{folder}/answers", schema)
+
 
+def _events_table(spark: SparkSession, folder: str) -> AppendTable:
+    """Requests and prices as they arrived. A price has no `request_id`."""
+    schema = f"{_REQUEST_SCHEMA}, {schema_of(*_PRICE)}, day date"
+    return AppendTable(spark, f"{folder}/events", schema)
 
-def _with_adjacent(days: set[date], step: int) -> set[date]:
-    ordinals = {day.toordinal() + step for day in days}
-    return days | {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
+
+def _days_to_answer(events: DataFrame) -> list[date]:
+    """The events' own days, and the day before for a price that comes just after midnight."""
+    waiting_since = F.to_date(F.col("timestamp") - seconds(LONGEST_WAIT))
+    days = events.select(F.explode(F.array("day", waiting_since)).alias("day"))
+    return days_of(days.where(F.year("day") >= date.min.year))
 
 
 def start_converting(
-    requests: DataFrame,
-    quotes: DataFrame,
-    prices: AppendTable,
-    answers: DailyTable,
-    schedule: Schedule,
+    requests: DataFrame, quotes: DataFrame, folder: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep one row per request in `answers`. `prices` holds the quotes for requests yet to come."""
-    asked = requests.select(*_REQUEST, F.to_date("requested_at").alias("day"))
-    offered = quotes.where(f"{IS_SELECTABLE} AND {HAS_PRICE}").select(
-        *_PRICE, F.to_date("timestamp").alias("day")
-    )
+    """Keep one row per request in the folder's `answers_table`."""
+    events = _events_table(requests.sparkSession, folder)
+    answers = answers_table(requests.sparkSession, folder)
+    is_request = F.col("request_id").isNotNull()
 
     def answer(batch: DataFrame, label: str) -> None:
-        is_request = F.col("request_id").isNotNull()
-        with cached(batch) as events:
-            prices.append(events.where(~is_request), label)
-            seen = events.select(is_request.alias("is_request"), "day").distinct().collect()
-            repriced = _with_adjacent({row.day for row in seen if not row.is_request}, -1)
-            days = {row.day for row in seen if row.is_request} | (repriced & set(answers.days()))
-            if not days:
-                return
-            known, new = answers.read(days), events.where(is_request)
-            pending = known.select(*_REQUEST).unionByName(new.select(*_REQUEST))
-            answered = convert_at_next_quote(pending, prices.read(_with_adjacent(days, 1)))
-            answers.replace_days(answered.withColumn("day", F.to_date("requested_at")), days, label)
-
-    return start_batches(asked.unionByName(offered, allowMissingColumns=True), answer, schedule)
+        events.append(batch, label)
+        days = _days_to_answer(events.read_batch(label))
+        days_after = {day + date.resolution for day in days if day < date.max}
+        answered = convert_at_next_quote(
+            events.read(days).where(is_request),
+            events.read({*days, *days_after}).where(~is_request),
+        )
+        answers.replace_days(answered.withColumn("day", F.to_date("requested_at")), label)
+
+    prices = quotes.where(f"{IS_SELECTABLE} AND {HAS_PRICE}").select("symbol", *_PRICE)
+    arriving = requests.select(*_REQUEST).unionByName(prices, allowMissingColumns=True)
+    day = F.to_date(F.coalesce("requested_at", "timestamp"))
+    return start_batches(arriving.withColumn("day", day), answer, schedule)
 
 
 def stream_convert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Join the request and quote streams, pricing each request at the next quote within 600 s."""
+    """Join the request and quote streams, pricing each request at the next quote within 600 s.
+
+    Every request gets one row. Its price and value are null if its symbol has no positive price
+    in that time. Waiting requests are on disk, so they are still answered after a restart.
+    """
     folder = work_folder(spark, "stream_convert", work_dir)
-    answers = answers_table(spark, f"{folder}/answers")
-    start_converting(
-        stream_files(spark, table_path(data_dir, "page_requests"), REQUEST_SCHEMA),
-        stream_files(spark, table_path(data_dir, "stored_quotes"), STORE_SCHEMA),
-        prices_table(spark, f"{folder}/prices"),
-        answers,
-        drain_in(folder),
-    ).awaitTermination()
-    return answers.read().select("request_id", "quoted_at", "priceUsd", "usd_value")
+    requests = stream_files(spark, table_path(data_dir, "page_requests"), REQUEST_SCHEMA)
+    quotes = stream_files(spark, table_path(data_dir, "stored_quotes"), STORE_SCHEMA)
+    start_converting(requests, quotes, folder, drain_in(folder)).awaitTermination()
+    answers = answers_table(spark, folder).read()
+    return answers.select("request_id", "quoted_at", "priceUsd", "usd_value")

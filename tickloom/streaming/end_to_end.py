@@ -41,6 +41,11 @@ def run_all_stages(responses: DataFrame, folder: str, size: int = PAGE_SIZE) ->
 def feed_to_rank_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Take the landed responses through the topic and the store to the newest snapshot's ranks."""
+    """Take the landed responses through the topic and the store to the newest snapshot's ranks.
+
+    The work folder gets the topic in `published` and the store in `quotes`. The result is the first
+    100 rows of the newest snapshot, repeats included, ordered by rank and then by their other
+    columns.
+    """
     responses = landed_responses(spark, table_path(data_dir, "feed_responses"))
     return run_all_stages(responses, work_folder(spark, "feed_to_rank_report", work_dir))

@@ -49,6 +49,7 @@ def landed_files(
 
 
 def rejects_table(spark: SparkSession, path: str) -> AppendTable:
+    """What could not be published: failed responses and lines that are not JSON, with their text."""
     return AppendTable(spark, path, REJECT_SCHEMA)
 
 
@@ -62,7 +63,7 @@ def start_publishing(
             rejects.append(lines.where("reason IS NOT NULL"), label)
             topic.append(lines_as_messages(lines), label)
 
-    return start_batches(responses, publish, schedule)
+    return start_batches(responses, publish, schedule, spread_by="response_id")
 
 
 def publish_landed(responses: DataFrame, folder: str) -> ParquetTopic:
@@ -77,7 +78,13 @@ def publish_landed(responses: DataFrame, folder: str) -> ParquetTopic:
 
 
 def publish_normalize(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the landed responses as compact JSON messages, and list them as written."""
+    """Publish the landed responses as compact JSON messages, and list them as written.
+
+    Every line of a successful response that is exactly one JSON value becomes a message in `topic`
+    in the work folder, with all its keys and digits. Other lines and failed responses are reported
+    in `rejects`. Each row tells the response and line that a message came from, its snapshot time
+    and its number of elements.
+    """
     responses = landed_responses(spark, table_path(data_dir, "feed_responses"))
     topic = publish_landed(responses, work_folder(spark, "publish_normalize", work_dir))
     return describe_published(topic.read())

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.picking import keep_first
-from tickloom.plans.ingest.refine import Audit, refine_messages
-from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
+from tickloom.plans.ingest.backfill import load_messages
+from tickloom.plans.ingest.refine import Audit
+from tickloom.schema import QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, REFINED_COLUMNS
 from tickloom.sources.sinks import QuoteStore, Sink
-from tickloom.sources.tables import days_of
+from tickloom.sources.tables import days_of, gathered_by_day
 from tickloom.sources.topics import Topic, retained_topic
 from tickloom.sources.workspace import cached, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
@@ -25,11 +26,13 @@ class DistinctQuoteStore(QuoteStore):
     def append(self, rows: DataFrame, label: str) -> None:
         if self.holds(label):
             return
-        firsts = keep_first(rows, QUOTE_COLUMNS, ["delivery"])
+        compared = (*QUOTE_KEY, *QUOTE_VALUES)
+        firsts = keep_first(rows, compared, ["delivery"])
         with cached(firsts.withColumn("day", F.to_date("timestamp"))) as incoming:
             stored = self.read([*days_of(incoming), None])
-            same_quote = [incoming[name].eqNullSafe(stored[name]) for name in QUOTE_COLUMNS]
-            super().append(incoming.join(stored, same_quote, "anti"), label)
+            same_quote = [incoming[name].eqNullSafe(stored[name]) for name in compared]
+            unseen = gathered_by_day(incoming.join(stored, same_quote, "anti"))
+            super().append(unseen.sortWithinPartitions("day", "delivery"), label)
 
 
 def start_refining(
@@ -46,13 +49,22 @@ def start_refining(
     """
     if start not in START_POSITIONS:
         raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
-    rows = (audit or Audit()).stamp(refine_messages(topic.stream(start)), "ingest", "refined")
-    skip_backlog = start == "latest" and not topic.can_seek
-    return start_batches(rows, sink.append, schedule, skip_backlog)
+    stamp = audit or Audit()
+    return start_batches(
+        topic.stream(start),
+        lambda messages, label: load_messages(messages, sink, stamp, label),
+        schedule,
+        spread_by="message_id",
+        skip_backlog=start == "latest" and not topic.can_seek,
+    )
 
 
 def stream_refine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Refine the topic as a stream into a store, and read the store back."""
+    """Refine the topic as a stream into a store, and read the store back.
+
+    Every element of every readable message becomes one row of `quotes` in the work folder, repeats
+    and late ones too. Each message is stored exactly once, wherever the job is stopped.
+    """
     folder = work_folder(spark, "stream_refine", work_dir)
     store = QuoteStore(spark, f"{folder}/quotes")
     start_refining(retained_topic(spark, data_dir), store, drain_in(folder)).awaitTermination()
@@ -60,7 +72,11 @@ def stream_refine(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Refine the topic into a store that holds each quote once, however often it is delivered."""
+    """Refine the topic into a store that holds each quote once, however often it is delivered.
+
+    Rows are copies if they are equal in all thirteen quote columns, with null equal to null. A
+    correction differs in some value, so it stays beside the row that it corrects.
+    """
     folder = work_folder(spark, "stream_dedupe", work_dir)
     store = DistinctQuoteStore(spark, f"{folder}/quotes")
     start_refining(retained_topic(spark, data_dir), store, drain_in(folder)).awaitTermination()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import POLL_SECONDS
+from tickloom.sources.datasets import use_all_cores
 from tickloom.sources.folders import Folder
 
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
@@ -34,20 +35,25 @@ def start_batches(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, str], None],
     schedule: Schedule,
+    spread_by: str | None = None,
     skip_backlog: bool = False,
 ) -> StreamingQuery:
     """Call `write_batch` with each batch and its label.
 
     A retried batch has the same label. The label includes the checkpoint's identity, so batches of
-    a fresh checkpoint are never taken for retries. With `skip_backlog`, the very first start marks
-    the existing files as done without reading them; restarts always resume.
+    a fresh checkpoint are never taken for retries.
+
+    A batch of too few files to use the cluster is first dealt out by the column `spread_by`. With
+    `skip_backlog`, the very first start marks the existing files as done without reading them;
+    restarts always resume.
     """
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
         if stream_id is None:
             raise RuntimeError("Spark did not name the stream that this batch belongs to")
-        write_batch(batch, f"{stream_id}-{batch_id}")
+        rows = use_all_cores(batch, spread_by) if spread_by else batch
+        write_batch(rows, f"{stream_id}-{batch_id}")
 
     def start(write: Callable[[DataFrame, int], None], drain: bool) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(write)

@@ -4,6 +4,8 @@ Rows keep their `delivery`, so merging a batch in gives the same table in whatev
 come, and however often.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,70 +15,83 @@ from tickloom.plans.ingest.refine import DELIVERY_TYPE, refine_messages
 from tickloom.plans.page.ranking import RANK_COLUMNS, ascending
 from tickloom.plans.page.selection import select_newest_snapshot
 from tickloom.plans.quotes import HAS_KEY
-from tickloom.schema import QUOTE_SCHEMA, schema_of
+from tickloom.schema import ELEMENT_COLUMNS, schema_of
 from tickloom.sources.tables import CurrentTable
 from tickloom.sources.topics import retained_topic
 from tickloom.sources.workspace import work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
 
-def latest_quotes_table(spark: SparkSession, path: str) -> CurrentTable:
-    return CurrentTable(spark, path, f"{QUOTE_SCHEMA}, delivery {DELIVERY_TYPE}")
+def latest_quotes_table(
+    spark: SparkSession, folder: str, fields: Sequence[str] = ELEMENT_COLUMNS
+) -> CurrentTable:
+    schema = f"{schema_of(*fields, 'timestamp')}, delivery {DELIVERY_TYPE}"
+    return CurrentTable(spark, f"{folder}/latest", schema)
 
 
-def rank_board_table(spark: SparkSession, path: str) -> CurrentTable:
-    return CurrentTable(spark, path, f"position int, {schema_of('timestamp', *RANK_COLUMNS)}")
+def rank_board_table(spark: SparkSession, folder: str) -> CurrentTable:
+    schema = f"position int, {schema_of('timestamp', *RANK_COLUMNS)}"
+    return CurrentTable(spark, f"{folder}/board", schema)
 
 
 def _merge_latest(latest: CurrentTable, messages: DataFrame, label: str) -> None:
-    incoming = refine_messages(messages).where(HAS_KEY).select(*latest.schema.names)
+    fields = [name for name in latest.schema.names if name in ELEMENT_COLUMNS]
+    incoming = refine_messages(messages, fields).where(HAS_KEY).select(*latest.schema.names)
     candidates = latest.read().unionByName(incoming)
     latest.replace(keep_last(candidates, ["id"], ["timestamp", "delivery"]), label)
 
 
-def start_latest_quotes(
-    messages: DataFrame, latest: CurrentTable, schedule: Schedule
-) -> StreamingQuery:
-    """Keep each asset's newest quote. A late, older snapshot never replaces it."""
-    return start_batches(messages, lambda batch, label: _merge_latest(latest, batch, label), schedule)
+def start_latest_quotes(messages: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
+    """Keep each asset's newest quote in the folder's `latest_quotes_table`."""
+    latest = latest_quotes_table(messages.sparkSession, folder)
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        _merge_latest(latest, batch, label)
+
+    return start_batches(messages, upsert, schedule, spread_by="message_id")
 
 
 def start_rank_board(
-    messages: DataFrame,
-    latest: CurrentTable,
-    board: CurrentTable,
-    schedule: Schedule,
-    size: int = PAGE_SIZE,
+    messages: DataFrame, folder: str, schedule: Schedule, size: int = PAGE_SIZE
 ) -> StreamingQuery:
-    """Keep the latest quotes, and from them the rank table of the newest snapshot.
+    """Keep the top of the newest snapshot in the folder's `rank_board_table`.
 
-    A correction can push an asset off the board, so those below it have to be kept as well.
+    A correction can push an asset off the board, so the contenders below it are kept as well.
     """
+    contenders = latest_quotes_table(messages.sparkSession, f"{folder}/contenders", RANK_COLUMNS)
+    board = rank_board_table(messages.sparkSession, folder)
 
     def refresh(batch: DataFrame, label: str) -> None:
-        _merge_latest(latest, batch, label)
-        snapshot = select_newest_snapshot(latest.read())
+        _merge_latest(contenders, batch, label)
+        snapshot = select_newest_snapshot(contenders.read())
         board.replace(top_rows(snapshot, ascending("rank", "id"), size), label)
 
-    return start_batches(messages, refresh, schedule)
+    return start_batches(messages, refresh, schedule, spread_by="message_id")
 
 
 def stream_latest_quotes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the topic into a serving table with each asset's current quote."""
+    """Stream the topic into a serving table with each asset's current quote.
+
+    That is the whole row with the asset's greatest timestamp; of several, the last delivered. A
+    late, older snapshot never replaces it, and assets that are no longer quoted stay.
+    """
     folder = work_folder(spark, "stream_latest_quotes", work_dir)
-    latest = latest_quotes_table(spark, f"{folder}/latest")
     messages = retained_topic(spark, data_dir).stream()
-    start_latest_quotes(messages, latest, drain_in(folder)).awaitTermination()
-    return latest.read().drop("delivery")
+    start_latest_quotes(messages, folder, drain_in(folder)).awaitTermination()
+    return latest_quotes_table(spark, folder).read().drop("delivery")
 
 
-def stream_rank_board(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the topic into the top-100 rank table of its newest snapshot."""
+def stream_rank_board(
+    spark: SparkSession, data_dir: str, size: int = PAGE_SIZE, work_dir: str | None = None
+) -> DataFrame:
+    """Stream the topic into the top-100 rank table of its newest snapshot.
+
+    The snapshot may come in several messages. Each of its assets counts once, as last delivered,
+    and they are ordered by rank, unranked ones last, and then by id.
+    """
     folder = work_folder(spark, "stream_rank_board", work_dir)
-    latest = latest_quotes_table(spark, f"{folder}/latest")
-    board = rank_board_table(spark, f"{folder}/board")
     messages = retained_topic(spark, data_dir).stream()
-    start_rank_board(messages, latest, board, drain_in(folder)).awaitTermination()
-    return board.read()
+    start_rank_board(messages, folder, drain_in(folder), size).awaitTermination()
+    return rank_board_table(spark, folder).read()

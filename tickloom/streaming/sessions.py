@@ -16,54 +16,66 @@ from tickloom.sources.topics import retained_topic
 from tickloom.sources.workspace import cached, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
+_SESSION_SCHEMA = (
+    "id string, session_start timestamp_ntz, last_seen timestamp_ntz, deliveries bigint, day date"
+)
+_EPOCH_DAY = date(1970, 1, 1)
 
-def sessions_table(spark: SparkSession, path: str) -> DailyTable:
+
+def sessions_table(spark: SparkSession, folder: str) -> DailyTable:
     """Sessions, filed under the day on which they were last seen."""
-    schema = (
-        "id string, session_start timestamp_ntz, last_seen timestamp_ntz, deliveries bigint, day date"
+    return DailyTable(spark, f"{folder}/sessions", _SESSION_SCHEMA)
+
+
+def _short_spans(rows: DataFrame, gap: int) -> DataFrame:
+    """One span per asset and period of `gap` seconds. No session can end inside such a period."""
+    return (
+        rows.groupBy("id", period_start("timestamp", gap).alias("period"))
+        .agg(
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("last_seen"),
+            F.count("*").alias("deliveries"),
+        )
+        .drop("period")
     )
-    return DailyTable(spark, path, schema)
+
+
+def _days_in_reach(sessions: DailyTable, spans: DataFrame, gap: int) -> list[date]:
+    """The written days, but for those whose sessions all ended too long before the first span."""
+    written = sessions.days()
+    oldest = spans.agg(F.min(epoch_seconds("session_start"))).first()[0] if written else None
+    if oldest is None:
+        return []
+    first_day = timedelta(days=(oldest - gap) // DAY_SECONDS)
+    return [day for day in written if day - _EPOCH_DAY >= first_day]
 
 
 def start_sessions(
-    messages: DataFrame, sessions: DailyTable, schedule: Schedule, gap: int = GAP_SECONDS
+    messages: DataFrame, folder: str, schedule: Schedule, gap: int = GAP_SECONDS
 ) -> StreamingQuery:
-    """Keep the sessions current. A late row extends one, or joins two and replaces them.
-
-    Sessions that ended more than `gap` seconds before a batch's oldest row are not touched.
-    """
+    """Keep the folder's `sessions_table` current. Sessions that are merged away disappear."""
+    sessions = sessions_table(messages.sparkSession, folder)
 
     def fold(batch: DataFrame, label: str) -> None:
         if sessions.holds(label):
             return
-        spans = (
-            refine_messages(batch, ("id",))
-            .where(HAS_KEY)
-            .groupBy("id", period_start("timestamp", gap).alias("period"))
-            .agg(
-                F.min("timestamp").alias("session_start"),
-                F.max("timestamp").alias("last_seen"),
-                F.count("*").alias("deliveries"),
-            )
-        )
-        with cached(spans.drop("period")) as incoming:
-            oldest = incoming.agg(F.min(epoch_seconds("session_start"))).first()[0]
-            if oldest is None:
-                return
-            first_day = timedelta(days=(oldest - gap) // DAY_SECONDS)
-            days = [day for day in sessions.days() if day - date(1970, 1, 1) >= first_day]
-            merged = merge_sessions(sessions.read(days).drop("day").unionByName(incoming), ["id"], gap)
-            sessions.replace_days(merged.withColumn("day", F.to_date("last_seen")), days, label)
+        with cached(_short_spans(refine_messages(batch, ("id",)).where(HAS_KEY), gap)) as spans:
+            days = _days_in_reach(sessions, spans, gap)
+            merged = merge_sessions(sessions.read(days).drop("day").unionByName(spans), ["id"], gap)
+            sessions.replace_days(merged.withColumn("day", F.to_date("last_seen")), label, days)
 
-    return start_batches(messages, fold, schedule)
+    return start_batches(messages, fold, schedule, spread_by="message_id")
 
 
 def stream_coverage_sessions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, gap: int = GAP_SECONDS, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the topic into each asset's periods without a gap of more than ten minutes."""
+    """Stream the topic into each asset's periods without a gap of more than ten minutes.
+
+    There is a row per session, open ones too, with its first and last snapshot time and the number
+    of rows delivered. A late row extends a session, or joins two into one.
+    """
     folder = work_folder(spark, "stream_coverage_sessions", work_dir)
-    sessions = sessions_table(spark, f"{folder}/sessions")
     messages = retained_topic(spark, data_dir).stream()
-    start_sessions(messages, sessions, drain_in(folder)).awaitTermination()
-    return sessions.read().drop("day")
+    start_sessions(messages, folder, drain_in(folder), gap).awaitTermination()
+    return sessions_table(spark, folder).read().drop("day")

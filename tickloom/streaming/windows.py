@@ -1,6 +1,6 @@
 """Figures per time window, kept current from the stream: hourly candles and sliding means.
 
-A batch is reduced to partial figures, and these are combined with the written ones of the same days.
+A batch is reduced to partial figures, which are combined with the written ones of the same days.
 """
 
 from collections.abc import Callable
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numbers import TICKS_PER_UNIT, ticks
-from tickloom.functions.strict_json import integer_of, parse_object, utf8_text
 from tickloom.functions.times import HOUR_SECONDS, period_start, seconds, snapshot_time
-from tickloom.plans.ingest.refine import DELIVERY_TYPE, refine_messages
+from tickloom.plans.ingest.refine import (
+    DELIVERY_TYPE,
+    flatten_snapshots,
+    parse_messages,
+    refine_messages,
+    type_values,
+)
 from tickloom.plans.quotes import HAS_KEY, HAS_PRICE
 from tickloom.schema import AMOUNT, MESSAGE_SCHEMA
-from tickloom.sources.sinks import Sink
 from tickloom.sources.tables import AppendTable, DailyTable, days_of
 from tickloom.sources.topics import retained_topic
 from tickloom.sources.workspace import cached, work_folder
@@ -27,68 +31,88 @@ _PLACED_PRICE = f"struct<timestamp timestamp_ntz, delivery {DELIVERY_TYPE}, pric
 
 
 def _fold_into(
-    table: DailyTable, partial: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
+    table: DailyTable, parts: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
 ) -> None:
+    """Add a batch's `parts` to a table. `combine` must accept its own results as parts."""
     if table.holds(label):
         return
-    with cached(partial) as incoming:
-        days = days_of(incoming)
-        both = table.read(days).select(*incoming.columns).unionByName(incoming)
-        table.replace_days(combine(both), days, label)
+    with cached(combine(parts)) as incoming:
+        written = table.read(days_of(incoming))
+        table.replace_days(combine(written.unionByName(incoming)), label)
 
 
-def hourly_candles_table(spark: SparkSession, path: str) -> DailyTable:
+def hourly_candles_table(spark: SparkSession, folder: str) -> DailyTable:
+    """`opening` and `closing` keep where the open and close came from, to place late rows."""
     prices = ", ".join(f"{name}_price {AMOUNT}" for name in ("open", "high", "low", "close"))
     schema = (
         f"id string, hour_start timestamp_ntz, {prices}, deliveries bigint, "
         f"opening {_PLACED_PRICE}, closing {_PLACED_PRICE}, day date"
     )
-    return DailyTable(spark, path, schema)
+    return DailyTable(spark, f"{folder}/candles", schema)
+
+
+def _single_row_candles(rows: DataFrame) -> DataFrame:
+    placed = F.struct("timestamp", "delivery", "priceUsd")
+    return rows.select(
+        "id",
+        period_start("timestamp", HOUR_SECONDS).alias("hour_start"),
+        placed.alias("opening"),
+        placed.alias("closing"),
+        F.col("priceUsd").alias("high_price"),
+        F.col("priceUsd").alias("low_price"),
+        F.lit(1).alias("deliveries"),
+    )
 
 
 def _combine_candles(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy("id", "hour_start", "day")
-        .agg(
-            F.min("opening").alias("opening"),
-            F.max("closing").alias("closing"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.sum("deliveries").alias("deliveries"),
-        )
-        .withColumns(
-            {"open_price": F.col("opening.priceUsd"), "close_price": F.col("closing.priceUsd")}
-        )
+    candles = parts.groupBy("id", "hour_start").agg(
+        F.min("opening").alias("opening"),
+        F.max("closing").alias("closing"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.sum("deliveries").alias("deliveries"),
+    )
+    return candles.withColumns(
+        {
+            "open_price": F.col("opening.priceUsd"),
+            "close_price": F.col("closing.priceUsd"),
+            "day": F.to_date("hour_start"),
+        }
     )
 
 
-def start_candles(messages: DataFrame, candles: DailyTable, schedule: Schedule) -> StreamingQuery:
-    """Keep each asset's hourly open, high, low and close, for the unfinished hour too."""
+def start_candles(messages: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
+    """Keep the folder's `hourly_candles_table` current, for the unfinished hour too."""
+    candles = hourly_candles_table(messages.sparkSession, folder)
 
     def fold(batch: DataFrame, label: str) -> None:
-        placed = F.struct("timestamp", "delivery", "priceUsd")
         rows = refine_messages(batch, ("id", "priceUsd")).where(f"{HAS_KEY} AND {HAS_PRICE}")
-        parts = rows.select(
-            "id",
-            period_start("timestamp", HOUR_SECONDS).alias("hour_start"),
-            F.to_date("timestamp").alias("day"),
-            placed.alias("opening"),
-            placed.alias("closing"),
-            F.col("priceUsd").alias("high_price"),
-            F.col("priceUsd").alias("low_price"),
-            F.lit(1).alias("deliveries"),
-        )
-        _fold_into(candles, _combine_candles(parts), _combine_candles, label)
-
-    return start_batches(messages, fold, schedule)
-
-
-def sliding_means_table(spark: SparkSession, path: str) -> DailyTable:
+        _fold_into(candles, _single_row_candles(rows), _combine_candles, label)
+
+    return start_batches(messages, fold, schedule, spread_by="message_id")
+
+
+def sliding_means_table(spark: SparkSession, folder: str) -> DailyTable:
     schema = (
         "symbol string, window_start timestamp_ntz, deliveries bigint, mean_price double, "
         "total_ticks double, day date"
     )
-    return DailyTable(spark, path, schema)
+    return DailyTable(spark, f"{folder}/means", schema)
+
+
+def late_messages_table(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/late", MESSAGE_SCHEMA)
+
+
+def _window_totals(rows: DataFrame) -> DataFrame:
+    """Rows are added up per quarter hour first, so only the sums are copied to four windows."""
+    quarters = (
+        rows.where("symbol IS NOT NULL")
+        .groupBy("symbol", period_start("timestamp", SLIDE_SECONDS).alias("quarter"))
+        .agg(F.count("*").alias("deliveries"), F.sum(ticks("priceUsd")).alias("total_ticks"))
+    )
+    window = F.window("quarter", f"{HOUR_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+    return quarters.withColumn("window_start", window["start"])
 
 
 def _combine_means(parts: DataFrame) -> DataFrame:
@@ -100,52 +124,49 @@ def _combine_means(parts: DataFrame) -> DataFrame:
 
 
 def start_sliding_means(
-    messages: DataFrame,
-    means: DailyTable,
-    late: Sink,
-    schedule: Schedule,
-    max_delay: int = HOUR_SECONDS,
+    messages: DataFrame, folder: str, schedule: Schedule, max_delay: int = HOUR_SECONDS
 ) -> StreamingQuery:
-    """Keep each symbol's mean price over one-hour windows that start every quarter hour.
+    """Keep the folder's `sliding_means_table` current, and fill its `late_messages_table`.
 
-    A message received more than `max_delay` seconds after its snapshot goes to `late` instead. That
-    depends on the message alone, so a replay sets aside the same ones.
+    A message is late if it was received more than `max_delay` seconds after its snapshot. Unlike a
+    watermark, that depends on the message alone, so a replay sets aside the same ones.
     """
+    means = sliding_means_table(messages.sparkSession, folder)
+    late = late_messages_table(messages.sparkSession, folder)
+    is_late = snapshot_time(F.col("timestamp")) < F.col("received_at") - seconds(max_delay)
 
     def fold(batch: DataFrame, label: str) -> None:
-        sent = parse_object(utf8_text(F.col("value")), "timestamp variant")["timestamp"]
-        earliest_allowed = F.col("received_at") - seconds(max_delay)
-        late.append(batch.where(snapshot_time(integer_of(sent)) < earliest_allowed), label)
-
-        rows = refine_messages(batch, ("symbol", "priceUsd"))
-        quarters = (
-            rows.where(F.col("symbol").isNotNull() & (F.col("timestamp") >= earliest_allowed))
-            .groupBy("symbol", period_start("timestamp", SLIDE_SECONDS).alias("quarter"))
-            .agg(F.count("*").alias("deliveries"), F.sum(ticks("priceUsd")).alias("total_ticks"))
-        )
-        window = F.window("quarter", f"{HOUR_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-        parts = quarters.withColumn("window_start", window["start"])
-        _fold_into(means, _combine_means(parts), _combine_means, label)
+        parsed = parse_messages(batch, ("symbol", "priceUsd"))
+        # Both outputs share one parse. Only the late messages need to keep their bytes.
+        with cached(parsed.withColumn("value", F.when(is_late, F.col("value")))) as judged:
+            late.append(judged.where(is_late), label)
+            rows = type_values(flatten_snapshots(judged.where(~is_late)))
+            _fold_into(means, _window_totals(rows), _combine_means, label)
 
-    return start_batches(messages, fold, schedule)
+    return start_batches(messages, fold, schedule, spread_by="message_id")
 
 
 def stream_candles(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the topic into hourly open, high, low and close prices per asset."""
+    """Stream the topic into hourly open, high, low and close prices per asset.
+
+    All delivered rows with a positive price count, however late, ordered by snapshot time and then
+    by their place in the topic. `deliveries` is their number, repeats and corrections included.
+    """
     folder = work_folder(spark, "stream_candles", work_dir)
-    candles = hourly_candles_table(spark, f"{folder}/candles")
     messages = retained_topic(spark, data_dir).stream()
-    start_candles(messages, candles, drain_in(folder)).awaitTermination()
-    return candles.read().drop("opening", "closing", "day")
+    start_candles(messages, folder, drain_in(folder)).awaitTermination()
+    return hourly_candles_table(spark, folder).read().drop("opening", "closing", "day")
 
 
 def stream_sliding_mean(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, max_delay: int = HOUR_SECONDS, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the topic into one-hour sliding mean prices, with late messages set aside."""
+    """Stream the topic into one-hour sliding mean prices, with late messages set aside.
+
+    There is a row per symbol and window, and a window starts every quarter hour. Zeros and repeats
+    enter the mean, as they do in the page's chart.
+    """
     folder = work_folder(spark, "stream_sliding_mean", work_dir)
-    means = sliding_means_table(spark, f"{folder}/means")
-    late = AppendTable(spark, f"{folder}/late", MESSAGE_SCHEMA)
     messages = retained_topic(spark, data_dir).stream()
-    start_sliding_means(messages, means, late, drain_in(folder)).awaitTermination()
-    return means.read().drop("total_ticks", "day")
+    start_sliding_means(messages, folder, drain_in(folder), max_delay).awaitTermination()
+    return sliding_means_table(spark, folder).read().drop("total_ticks", "day")
