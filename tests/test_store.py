@@ -45,9 +45,9 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
 def test_only_written_and_named_days_are_replaced(spark, tmp_path):
     table = DailyTable(spark, tmp_path, SCHEMA)
     first = spark.createDataFrame([(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY)], SCHEMA)
-    table.replace_days(first, [], "first")
-    table.replace_days(spark.createDataFrame([(4, TUESDAY)], SCHEMA), [WEDNESDAY], "second")
-    table.replace_days(first, [], "first")
+    table.replace_days(first, "first")
+    table.replace_days(spark.createDataFrame([(4, TUESDAY)], SCHEMA), "second", [WEDNESDAY])
+    table.replace_days(first, "first")
     assert_rows(table.read(), [(1, MONDAY), (4, TUESDAY)])
     assert_rows(table.read([WEDNESDAY]), [])
 

@@ -13,10 +13,15 @@ from tests.comparing import assert_rows, assert_same_result, rows_of, run_sql
 from tickloom.jobs import JOBS
 from tickloom.plans.ingest.refine import Audit
 from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
-from tickloom.sources.datasets import topic_messages
 from tickloom.sources.folders import Folder
 from tickloom.sources.sinks import ConnectorSink, QuoteStore
-from tickloom.sources.topics import ParquetTopic, TextTopic, records_as_messages, replay_in_order
+from tickloom.sources.topics import (
+    ParquetTopic,
+    TextTopic,
+    in_topic_order,
+    records_as_messages,
+    retained_topic,
+)
 from tickloom.statements import statements
 from tickloom.streaming import alerts, publish
 from tickloom.streaming.refine import start_refining
@@ -102,12 +107,16 @@ def test_alerts_equal_a_walk_through_the_topic(spark, data_dir):
 
 def test_anchors_survive_stops_between_batches(spark, set_conf, awkward_data, tmp_path):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    messages = topic_messages(spark, awkward_data)
-    topic = replay_in_order(messages, f"{tmp_path}/topic", {"maxFilesPerTrigger": "3"})
-    table = alerts.alerts_table(spark, f"{tmp_path}/alerts")
+    messages = read_rows(awkward_data, "topic_messages")
+    for part in range(2):
+        path = tmp_path / "topic_messages.parquet" / f"{part}.parquet"
+        write_rows(path, "topic_messages", messages[part::2])
+    dump = retained_topic(spark, str(tmp_path))
+    topic = in_topic_order(dump, f"{tmp_path}/topic", {"maxFilesPerTrigger": "3"})
+    table = alerts.alerts_table(spark, str(tmp_path))
 
     def run():
-        alerts.start_alerts(topic.stream(), table, drain_in(tmp_path)).awaitTermination()
+        alerts.start_alerts(topic.stream(), str(tmp_path), drain_in(tmp_path)).awaitTermination()
 
     for after in (True, False):
         with stopped_at_first_commit(after):
@@ -186,12 +195,12 @@ def test_landed_json_files_are_published_in_landing_order(spark, tmp_path):
 def test_a_late_row_joins_two_sessions_across_midnight(spark, tmp_path):
     for number, second in enumerate([-600, 600, 0]):
         deliver(tmp_path / "topic_messages.parquet", number, "a", time=at(second))
-        sessions = JOBS["stream_coverage_sessions"](spark, str(tmp_path), str(tmp_path))
+        sessions = JOBS["stream_coverage_sessions"](spark, str(tmp_path), work_dir=str(tmp_path))
     assert_rows(sessions, [("a", at(-600), at(600), 3)])
 
 
 def test_late_messages_go_to_the_side_output(spark, awkward_data, tmp_path):
-    JOBS["stream_sliding_mean"](spark, awkward_data, str(tmp_path))
+    JOBS["stream_sliding_mean"](spark, awkward_data, work_dir=str(tmp_path))
     late = """SELECT message_id FROM snapshots
               WHERE origin = 'topic' AND epoch_ms(received_at) - millis // 1000 * 1000 > 3600000"""
     written = spark.read.parquet(f"{tmp_path}/late").select("message_id")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_amount
 from tickloom.functions.strict_json import (
-    integer_of,
     is_json,
     mark_strings,
     marked_type,
@@ -13,7 +12,7 @@ from tickloom.functions.strict_json import (
     parsed_once,
     utf8_text,
 )
-from tickloom.plans.ingest.refine import flatten_messages, parse_snapshot
+from tickloom.plans.ingest.refine import flatten_snapshots, parse_messages
 from tickloom.schema import AMOUNT_COLUMNS, ELEMENT_COLUMNS
 from tickloom.sources.datasets import topic_messages
 from tickloom.sources.tables import write_new_table
@@ -33,7 +32,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
     incomplete = (
         F.when(snapshot["data"].isNull(), "no_data")
         .when(F.size(snapshot["data"]) == 0, "empty_data")
-        .when(integer_of(snapshot["timestamp"]).isNull(), "bad_timestamp")
+        .when(F.col("timestamp").isNull(), "bad_timestamp")
     )
     reason = (
         F.when(snapshot.isNotNull(), incomplete)
@@ -43,7 +42,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         .otherwise("bad_data")
     )
     return (
-        messages.withColumn("snapshot", parsed_once(parse_snapshot(F.col("value"), ("id",))))
+        parse_messages(messages, ("id",))
         .select(*messages.columns, reason.alias("reason"), size.alias("size_bytes"))
         .where("reason IS NOT NULL")
     )
@@ -51,7 +50,8 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 
 def profile_numbers(messages: DataFrame) -> DataFrame:
     """Per amount field: how many source values are stored as 0 for which reason, and how many not."""
-    values = flatten_messages(messages, AMOUNT_COLUMNS).unpivot([], AMOUNT_COLUMNS, "field", "text")
+    elements = flatten_snapshots(parse_messages(messages, AMOUNT_COLUMNS))
+    values = elements.unpivot([], AMOUNT_COLUMNS, "field", "text")
     text, amount = F.col("text"), F.col("amount")
     kind = (
         F.when(amount != 0, "kept")

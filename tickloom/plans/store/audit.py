@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.running import accumulate, running_last
 from tickloom.plans.ingest.refine import refine_messages
 from tickloom.plans.quotes import HAS_KEY
-from tickloom.schema import AMOUNT_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY
+from tickloom.schema import AMOUNT_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES
 from tickloom.sources.datasets import stored_quotes, topic_messages
 
 
