@@ -68,23 +68,35 @@ def _orderly_quotes(rng: random.Random) -> list[dict]:
         prices += [rng.randint(1, 500) for _ in IDS[13:]]
         for place, (asset, price) in enumerate(zip(IDS[7:], prices)):
             if rng.random() < 0.93:
+                chain = place + day % 2 if place < 4 else asset
                 columns = {
                     "marketCapUsd": rng.choice([100, price, 10**9]),
                     "rank": rng.choice([50, 50, 150]),
-                    "explorer": f"https://chain.example/{(place + day % 2) if place < 4 else asset}",
+                    "explorer": f"https://chain.example/{chain}",
                 }
                 rows += [quote(asset, at(s, day), price, **columns) for s in rng.sample(SECONDS, 4)]
     return rows
 
 
+def _shaky_peg() -> list[dict]:
+    """One dollar, but for a break across midnight and one that is still going on."""
+    times = [at(second, day) for day in range(3) for second in SECONDS]
+    breaks = {14: 0.97, 15: 1.02, len(times) - 1: 0.5}
+    return [quote("shaky", time, breaks.get(place, 1)) for place, time in enumerate(times)]
+
+
 def _stored_quotes(rng: random.Random) -> list[dict]:
     rows = [_noisy_quote(rng) for _ in range(1600)] + _orderly_quotes(rng)
     rows = [row for row in rows if not row["timestamp"] or row["timestamp"].day != 13]
-    copies = [quote("vorlith", at(300, 2), rng.choice([1, 1, 2]), symbol="VORL") for _ in range(1200)]
-    crowd = [quote(f"late-{n}", at(86399, 8), n, rank=rng.choice([None, n // 2])) for n in range(130)]
+    copies = [
+        quote("vorlith", at(300, 2), rng.choice([1, 1, 2]), symbol="VORL") for _ in range(1200)
+    ]
+    crowd = [
+        quote(f"late-{n}", at(86399, 8), n, rank=rng.choice([None, n // 2])) for n in range(130)
+    ]
     rows += copies + crowd
     rng.shuffle(rows)
-    return rows
+    return rows + _shaky_peg()
 
 
 def _text(rng: random.Random, time: datetime) -> str:
@@ -108,7 +120,8 @@ def _topic_messages(rng: random.Random, stored: list[dict]) -> list[dict]:
     deliveries = []
     for _ in range(300):
         time = _moment(rng, range(10, 14))
-        deliveries.append((_text(rng, time), time + timedelta(0, rng.choice([-1, 1, 3600, 3600.001]))))
+        text, lag = _text(rng, time), rng.choice([-1, 1, 3600, 3600.001])
+        deliveries.append((text, time + timedelta(seconds=lag)))
     for row in rng.sample([row for row in stored if row["timestamp"]], 40):
         replay = {"data": [row], "timestamp": millis(row["timestamp"])}
         deliveries.append((json.dumps(replay, default=str), at(days=10)))
@@ -131,10 +144,11 @@ def _feed_responses(rng: random.Random) -> list[dict]:
 
 def _page_requests(rng: random.Random) -> list[dict]:
     days = [None, *(at(days=day).date() for day in [-4000, -12, -7, -7, 0, 2, 2, 8, 4000])]
+    offsets = [timedelta(seconds=offset) for offset in (0, 0, 0.5, -0.5)]
     return [
         {
             "request_id": 5 * number,
-            "requested_at": _moment(rng, range(-13, 11)) + timedelta(0, rng.choice([0, 0, 0.5, -0.5])),
+            "requested_at": _moment(rng, range(-13, 11)) + rng.choice(offsets),
             "symbol": rng.choice([*SYMBOLS, "VORL", "VORL", "COIN-9", "UNKNOWN"]),
             "date_from": rng.choice(days),
             "date_to": rng.choice(days),

@@ -10,13 +10,17 @@ from tickloom.session import open_session
 
 # A zone whose clocks change within the data's weeks: no result may depend on it.
 SESSION_ZONE = "America/New_York"
+# On tables this small, the JVM's optimizing compiler costs more time than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = open_session(
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": SESSION_ZONE,
@@ -41,6 +45,13 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_on_a_cluster(set_conf: Callable[[str, object], None]) -> None:
+    """Keep Spark from merging small partitions and broadcasting small tables."""
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tests.comparing import assert_same_result
 from tickloom.cli import job_choices, main
 from tickloom.jobs import JOBS
 
@@ -23,6 +24,18 @@ def test_the_stages_chain_through_folders(spark, small_data, tmp_path, capsys):
     assert store.count() == copy.where("ingestBy = 'tester'").count() > 0
 
 
+def test_a_follower_keeps_its_table_from_the_topic(spark, awkward_data, tmp_path):
+    command = (
+        f"follow quarantine --topic {awkward_data}/topic_messages.parquet --output {tmp_path} "
+        f"--checkpoint {tmp_path}/progress --drain"
+    )
+    for _ in range(2):
+        main(command.split())
+    expected = JOBS["message_quarantine"](spark, awkward_data)
+    followed = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert_same_result(followed.select(*expected.columns), expected)
+
+
 def test_a_named_job_runs_with_its_choices(spark, small_data, tmp_path):
     main(f"run rank_report --data {small_data} --set size=3 --output {tmp_path}/out".split())
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
@@ -40,3 +53,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == sorted(JOBS)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_a_job_is_described_with_its_choices(capsys):
+    main(["describe", "currency_convert"])
+    text = capsys.readouterr().out
+    assert "latest stored price" in text and "--set amount=...  (default: 2.5)" in text

@@ -29,7 +29,8 @@ def evaluation(spark, folder):
 
 
 def test_quantiles_are_close_in_rank(spark, data_dir):
-    changes = dict(select(data_dir, "SELECT day, list(changePercent24Hr) FROM stored_floats GROUP BY day"))
+    by_day = "SELECT day, list(changePercent24Hr) FROM stored_floats GROUP BY day"
+    changes = dict(select(data_dir, by_day))
     for day, count, *quantiles in rows_of(sketches.approx_change_quantiles(spark, data_dir)):
         values = np.array(changes.pop(day))
         assert count == len(values) and quantiles == sorted(quantiles)
@@ -57,16 +58,19 @@ def test_hot_symbols_stand_out_from_a_long_tail(spark, tmp_path):
     symbols = [*Counter(counts).elements(), *(f"rare-{n}" for n in range(27_401))]
     random.Random(0).shuffle(symbols)
     requests = [{"request_id": n, "symbol": symbol} for n, symbol in enumerate(symbols)]
-    found = sketches.approx_hot_symbols(spark, write_data(tmp_path, page_requests=requests)).collect()
+    data = write_data(tmp_path, page_requests=requests)
+    found = sketches.approx_hot_symbols(spark, data).collect()
     assert {row.total_requests for row in found} == {40_000}
-    assert {row.symbol: row.requests for row in found} == pytest.approx({"VORL": 12_000, "": 400}, abs=50)
+    estimates = {row.symbol: row.requests for row in found}
+    assert estimates == pytest.approx({"VORL": 12_000, "": 400}, abs=50)
 
 
 def test_predicted_moves_beat_repeating_the_last(spark, market_data, tmp_path):
     found = volatility_forecast(spark, market_data, work_dir=str(tmp_path))
     held_out = select(
         market_data,
-        """SELECT id, day, abs(daily_return) AS move, lag(move, 1, 0) OVER (PARTITION BY id ORDER BY day)
+        """SELECT id, day, abs(daily_return) AS move,
+                  lag(move, 1, 0) OVER (PARTITION BY id ORDER BY day)
            FROM close_returns QUALIFY day >= '2025-03-24'""",
     )
     assert_rows(found.drop("predicted_move"), [row[:3] for row in held_out])
@@ -137,10 +141,12 @@ def test_imputation_does_not_see_held_out_averages(spark, small_data, tmp_path):
 
 def test_clusters_are_compact_and_settled(spark, market_data):
     found = asset_clusters(spark, market_data)
-    profiles = """SELECT id, median(abs(daily_return)), log10(median(cap)), median(volumeUsd24Hr / cap)
-                  FROM (SELECT *, if(marketCapUsd > 0, marketCapUsd::DOUBLE, NULL) AS cap FROM closes)
-                  LEFT JOIN close_returns USING (id, day)
-                  GROUP BY id HAVING count(daily_return) >= 5 AND count(cap) > 0"""
+    profiles = """
+        SELECT id, median(abs(daily_return)), log10(median(cap)), median(volumeUsd24Hr / cap)
+        FROM (SELECT *, if(marketCapUsd > 0, marketCapUsd::DOUBLE, NULL) AS cap FROM closes)
+        LEFT JOIN close_returns USING (id, day)
+        GROUP BY id HAVING count(daily_return) >= 5 AND count(cap) > 0
+    """
     assert_rows(found.drop("cluster_id"), select(market_data, profiles))
 
     rows = found.toPandas()
@@ -184,13 +190,15 @@ def test_planted_faults_are_the_only_anomalies(spark, tmp_path):
         prices[100] *= 1.05
         volumes[288] *= 10
         volumes[400] = 0
+        ranks = [90 if n == 500 else 7 for n in range(600)]
         rows += [
-            quote(asset, at(300 * n), prices[n], volumeUsd24Hr=volumes[n], rank=90 if n == 500 else 7)
+            quote(asset, at(300 * n), prices[n], volumeUsd24Hr=volumes[n], rank=ranks[n])
             for n in range(600)
         ]
     scores = quote_anomaly_scores(spark, write_data(tmp_path, stored_quotes=rows))
     faults = [("calm", 100, "price")]
-    faults += [(asset, *fault) for asset in ("calm", "wild") for fault in [(288, "volume"), (500, "rank")]]
+    for asset in ("calm", "wild"):
+        faults += [(asset, 288, "volume"), (asset, 500, "rank")]
     assert_rows(
         scores.where("is_anomaly").select("id", "timestamp", "main_signal"),
         [(asset, at(300 * place), signal) for asset, place, signal in faults],

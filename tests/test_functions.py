@@ -27,10 +27,9 @@ def evaluate(spark, values, kind, *functions):
 def test_texts_show_the_exact_value_of_the_nearest_double(spark):
     rng = random.Random(0)
     texts = ["0", "1", "1.00001", "0.125", "0.375", "2.675", "-0.001", "999.995", "0.005", "9" * 33]
-    texts += [
-        f"{rng.choice('+-')}{rng.randrange(10 ** rng.randint(0, 33))}.{rng.choice([5, 125, 99999]):03}"
-        for _ in range(3000)
-    ]
+    for _ in range(3000):
+        sign, whole = rng.choice("+-"), rng.randrange(10 ** rng.randint(0, 33))
+        texts.append(f"{sign}{whole}.{rng.choice([5, 125, 99999]):03}")
     found = evaluate(
         spark,
         [amount(text) for text in texts],
@@ -58,7 +57,8 @@ def test_amounts_are_read_or_null(spark, set_conf, ansi):
         "1e-99999999": "0",
         "9" * 33: "9" * 33,
     }
-    junk = ["", "-", "N/A", "NaN", "Infinity", "1,000", "1e400", "1e2147483647", "9" * 33 + ".999995"]
+    junk = ["", "-", "N/A", "NaN", "Infinity", "1,000"]
+    junk += ["1e400", "1e2147483647", "9" * 33 + ".999995"]
     found = evaluate(spark, [*readable, *junk, None], pa.string(), numbers.parse_amount)
     assert [value for (value,) in found] == [*map(Decimal, readable.values()), *[None] * 10]
 
@@ -78,7 +78,8 @@ def test_a_mean_survives_a_sum_that_overflows(spark):
 
 
 def test_times_ignore_the_session_zone(spark):
-    moments = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30), datetime(1969, 1, 1, 0, 30)]
+    clock_changes = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30)]
+    moments = [*clock_changes, datetime(1969, 1, 1, 0, 30)]
     found = evaluate(
         spark,
         moments,
@@ -91,7 +92,11 @@ def test_times_ignore_the_session_zone(spark):
 
     instant = datetime(2025, 3, 9, 2, 30, 0, 123456, timezone.utc)
     found = evaluate(
-        spark, [instant], pa.timestamp("us", "UTC"), times.utc_time, lambda _: times.time_literal(instant)
+        spark,
+        [instant],
+        pa.timestamp("us", "UTC"),
+        times.utc_time,
+        lambda _: times.time_literal(instant),
     )
     assert found == [(instant.replace(tzinfo=None),) * 2]
 

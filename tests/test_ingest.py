@@ -28,11 +28,12 @@ def test_missing_values_get_their_defaults(spark, tmp_path):
     data = with_messages(
         tmp_path,
         '{"data":[null],"timestamp":1670000000999}',
-        '{"timestamp":"1","data":[{"id":" a ","rank":2,"priceUsd":1.5,"Supply":"3","explorer":""}]}',
+        '{"timestamp":"1",'
+        '"data":[{"id":" a ","rank":2,"priceUsd":1.5,"Supply":"3","explorer":""}]}',
     )
-    rows = ingest_refine(spark, data).select("id", "rank", "priceUsd", "supply", "explorer", "timestamp")
+    rows = ingest_refine(spark, data)
     assert_rows(
-        rows,
+        rows.select("id", "rank", "priceUsd", "supply", "explorer", "timestamp"),
         [
             (None, None, amount(0), amount(0), "N/D", datetime(2022, 12, 2, 16, 53, 20)),
             (" a ", 2, amount(1.5), amount(0), "", None),
@@ -41,11 +42,14 @@ def test_missing_values_get_their_defaults(spark, tmp_path):
 
 
 def test_bare_values_keep_their_text(spark, tmp_path):
-    element = '{"id":true,"rank":7,"supply":1234567890123456789.123450,"priceUsd":-1E+3,"name":"\\u00e9"}'
+    element = (
+        '{"id":true,"rank":7,"supply":1234567890123456789.123450,"priceUsd":-1E+3,"name":"\\u00e9"}'
+    )
     data = with_messages(tmp_path, f'{{"data":[{element}]}}')
     flat = ingest_flatten(spark, data).select("id", "rank", "supply", "priceUsd", "name")
     assert_rows(flat, [("true", "7", "1234567890123456789.123450", "-1E+3", "é")])
-    assert_rows(ingest_refine(spark, data).select("supply"), [(amount("1234567890123456789.12345"),)])
+    stored = ingest_refine(spark, data)
+    assert_rows(stored.select("supply"), [(amount("1234567890123456789.12345"),)])
 
 
 def test_a_backfill_can_be_run_again(spark, small_data, tmp_path):
@@ -90,7 +94,9 @@ def test_publishing_keeps_every_json_line_and_reports_the_rest(spark, data_dir,
 
 def test_of_a_repeated_key_the_last_counts(spark, tmp_path):
     text = '{"timestamp": 1, "data": [], "data": [{"id": 1, "id": "a"}], "timestamp": 2}'
-    data = write_data(tmp_path, feed_responses=[response(1, text)], topic_messages=[message(1, text)])
+    data = write_data(
+        tmp_path, feed_responses=[response(1, text)], topic_messages=[message(1, text)]
+    )
     [published] = publish_normalize(spark, data).collect()
     assert (json.loads(published.value), *published[3:]) == (json.loads(text), 2, 1)
     assert_rows(ingest_flatten(spark, data).select("id", "timestamp"), [("a", 2)])
@@ -111,7 +117,8 @@ def test_the_quarantine_keeps_the_original_bytes(spark, tmp_path):
 def test_zeros_are_told_apart_at_any_exponent(spark, tmp_path):
     texts = ["0e50", "-0.0", "1e-999", "0.0000049", "0.000005", "1e33", None]
     data = with_messages(tmp_path, snapshot(at(), *({"supply": text} for text in texts)))
-    assert_rows(number_loss_profile(spark, data).where("field = 'supply'"), [("supply", 1, 1, 2, 2, 1)])
+    profile = number_loss_profile(spark, data)
+    assert_rows(profile.where("field = 'supply'"), [("supply", 1, 1, 2, 2, 1)])
 
 
 def test_republished_messages_refine_to_the_stored_rows(spark, data_dir, tmp_path):
@@ -122,10 +129,12 @@ def test_republished_messages_refine_to_the_stored_rows(spark, data_dir, tmp_pat
     assert_rows(refine_messages(written).select(*QUOTE_COLUMNS), select(data_dir, used))
     assert_rows(written.selectExpr("string(value)"), rows_of(pages.select("value")))
 
-    paged = f"""SELECT timestamp, (place - 1) // 100 + 1 AS page_no, list(id ORDER BY place)
-                FROM (SELECT *, row_number() OVER (PARTITION BY timestamp ORDER BY rank, id) AS place
-                      FROM ({used}))
-                GROUP BY timestamp, page_no"""
+    paged = f"""
+        SELECT timestamp, (place - 1) // 100 + 1 AS page_no, list(id ORDER BY place)
+        FROM (SELECT *, row_number() OVER (PARTITION BY timestamp ORDER BY rank, id) AS place
+              FROM ({used}))
+        GROUP BY timestamp, page_no
+    """
     expected = {(time, page_no): ids for time, page_no, ids in select(data_dir, paged)}
     for time, page_no, count, first_id, last_id, value in rows_of(pages):
         ids = expected.pop((time, page_no))
@@ -137,7 +146,8 @@ def test_republished_messages_refine_to_the_stored_rows(spark, data_dir, tmp_pat
 @pytest.mark.parametrize("ansi", [True, False])
 def test_republished_amounts_are_plain_with_five_places(spark, set_conf, tmp_path, ansi):
     set_conf("spark.sql.ansi.enabled", ansi)
-    data = write_data(tmp_path, stored_quotes=[quote("a", at(), 0.00001, supply=0, maxSupply=10**30)])
+    stored = quote("a", at(), 0.00001, supply=0, maxSupply=10**30)
+    data = write_data(tmp_path, stored_quotes=[stored])
     [element] = json.loads(snapshot_republish(spark, data).first().value)["data"]
     assert (element["priceUsd"], element["supply"]) == ("0.00001", "0.00000")
     assert element["maxSupply"] == f"{10**30}.00000"

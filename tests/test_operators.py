@@ -23,13 +23,6 @@ from tickloom.operators.salting import lookup_join
 SERIES = "key string, timestamp timestamp_ntz, value int"
 
 
-@pytest.fixture
-def as_on_a_cluster(set_conf):
-    """Keep Spark from merging small partitions and broadcasting small tables."""
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-
-
 @pytest.fixture(scope="module")
 def series_rows():
     rng = random.Random(0)
@@ -81,7 +74,8 @@ def test_a_single_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster):
 
 def test_neighbours_are_found_across_days(spark, series_rows):
     def columns(order):
-        return {"back": F.lag("timestamp", 3).over(order), "ahead": F.lead("timestamp", 2).over(order)}
+        back, ahead = F.lag("timestamp", 3), F.lead("timestamp", 2)
+        return {"back": back.over(order), "ahead": ahead.over(order)}
 
     series = spark.createDataFrame(series_rows, SERIES)
     plain = series.withColumns(columns(Window.partitionBy("key").orderBy("timestamp")))
@@ -89,7 +83,7 @@ def test_neighbours_are_found_across_days(spark, series_rows):
 
 
 def test_a_value_that_returns_within_a_day_starts_a_new_run(spark):
-    points = [(at(0), 1), (at(1), 2), (at(2), 1), (at(days=1), 1), (at(days=5), 1), (at(1, 5), None)]
+    points = [(at(0), 1), (at(1), 2), (at(2), 1), (at(0, 1), 1), (at(0, 5), 1), (at(1, 5), None)]
     series = spark.createDataFrame([("a", *point) for point in points], SERIES)
     assert_rows(
         equal_runs(series, ["key"], ["value"]),
@@ -120,7 +114,8 @@ def test_as_of_join_finds_the_nearest_row(spark, as_on_a_cluster, series_rows, w
     rows = spark.createDataFrame(probes, "n int, key string, time timestamp_ntz")
     series = spark.createDataFrame(series_rows, SERIES)
     found = join_as_of(rows, series, ["key"], F.col("time"), "n", within, forward)
-    assert_rows(found.select("n", "match.timestamp"), [(n, nearest(*probe)) for n, *probe in probes])
+    wanted = [(n, nearest(*probe)) for n, *probe in probes]
+    assert_rows(found.select("n", "match.timestamp"), wanted)
 
 
 def test_groups_follow_long_chains_and_large_hubs(spark, as_on_a_cluster):

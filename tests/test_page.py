@@ -10,7 +10,9 @@ from tests.expected import select
 from tickloom.plans.page import build
 from tickloom.plans.page.charts import price_pivot
 from tickloom.plans.page.export import column_names, export_wide_prices
+from tickloom.plans.page.misses import request_outcomes, symbol_suggestions
 from tickloom.plans.page.ranking import HEADINGS
+from tickloom.plans.page.requests import request_kpis
 from tickloom.sources.datasets import stored_quotes
 
 
@@ -32,6 +34,8 @@ def test_the_page_follows_the_choices_but_ranks_the_whole_store(store, tmp_path)
     assert_rows(page.symbols.select("symbol", "position"), [("BIG", 1), ("SMALL", 2)])
     header = page.header.select("name", "rank", "price_text", "change_text", "usd_value")
     assert rows_of(header) == [("Small", 3, "1.00000", "-0.00%", 3.0)]
+    icons = page.header.select("icon_path", "converter_icon_path")
+    assert rows_of(icons) == [("128/color/small.png", "svg/color/small.svg")]
     assert rows_of(page.series) == [(at(0), 0.5, 1.0), (at(0, 1), 1.0, 1.0)]
     assert page.rank_table.columns == ["position", *HEADINGS.values(), "color"]
     assert rows_of(page.rank_table) == [
@@ -68,7 +72,7 @@ def test_column_names_differ_in_more_than_case():
 
 
 @pytest.mark.parametrize("sheet_columns", [1000, 40])
-def test_the_wide_export_holds_every_point_of_every_symbol(spark, data_dir, tmp_path, sheet_columns):
+def test_the_wide_export_holds_every_symbols_points(spark, data_dir, tmp_path, sheet_columns):
     prices = export_wide_prices(stored_quotes(spark, data_dir), str(tmp_path), sheet_columns)
     legend = spark.read.parquet(f"{tmp_path}/legend")
     keys = ["sheet"] if "sheet" in prices.columns else []
@@ -78,3 +82,27 @@ def test_the_wide_export_holds_every_point_of_every_symbol(spark, data_dir, tmp_
     named = cells.join(legend, [*keys, "column"]).select("symbol", "timestamp", "price")
     assert_rows(named, select(data_dir, points))
     assert len(prices.columns) - len(keys) - 1 == min(sheet_columns, legend.count())
+
+
+def test_the_ready_requests_are_those_that_get_an_answer(spark, awkward_data):
+    ready = request_outcomes(spark, awkward_data).where("outcome = 'ready'")
+    answered = request_kpis(spark, awkward_data)
+    assert_rows(ready.select("request_id"), rows_of(answered.select("request_id")))
+
+
+def test_suggestions_prefer_fewer_edits_and_then_the_better_rank(spark, tmp_path):
+    ranks = {"VORL": 1, "VORK": 2, "ÄÖ": 3, "VORM": None}
+    meant = {
+        " vork": ("VORK", 0),
+        "VORX": ("VORL", 1),
+        "VRM": ("VORM", 1),
+        "ÄÖÜ": ("ÄÖ", 1),
+        "OVRL": (None, None),
+    }
+    data = write_data(
+        tmp_path,
+        stored_quotes=[quote(symbol, at(), rank=rank) for symbol, rank in ranks.items()],
+        page_requests=[{"symbol": symbol} for symbol in [*meant, *ranks, None] * 2],
+    )
+    wanted = [(symbol, 2, *suggestion) for symbol, suggestion in meant.items()]
+    assert_rows(symbol_suggestions(spark, data), wanted)

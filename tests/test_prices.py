@@ -1,5 +1,7 @@
 """Trend lines, simplified lines, and comparisons that have to be exact."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -7,8 +9,11 @@ from tests.building import amount, at, millis, quote, write_data
 from tests.comparing import assert_rows, rows_of
 from tests.expected import price_histories
 from tickloom.plans.market.indexes import capped_index_weights
-from tickloom.plans.prices.averages import chart_simplify, ema_trend
+from tickloom.plans.prices.averages import chart_simplify
+from tickloom.plans.prices.pegs import peg_breaks
+from tickloom.plans.prices.repair import price_repair
 from tickloom.plans.prices.risk import max_drawdown
+from tickloom.plans.prices.trends import ema_trend, relative_strength
 from tickloom.plans.quality.values import price_spikes, quote_rule_violations
 
 
@@ -33,6 +38,40 @@ def test_exponential_averages_follow_the_recurrence(spark, set_conf, data_dir):
     assert_rows(ema_trend(spark, data_dir), wanted)
 
 
+def test_relative_strength_follows_wilders_smoothing(spark, data_dir):
+    wanted = []
+    for asset, history in price_histories(data_dir).items():
+        rise = fall = None
+        for (_, before), (time, price) in pairwise(history):
+            up, down = float(max(price - before, 0)), float(max(before - price, 0))
+            rise = up if rise is None else (13 * rise + up) / 14
+            fall = down if fall is None else (13 * fall + down) / 14
+            strength = 100 * rise / (rise + fall) if rise + fall > 1e-12 else None
+            wanted.append((asset, time, rise, fall, strength))
+    assert_rows(relative_strength(spark, data_dir), wanted)
+
+
+def test_a_peg_break_lasts_across_days_and_may_be_open(spark, tmp_path):
+    pegged = [1.005] * 20 + [0.9, 0.8, 1.2] + [0.995] * 16 + [1.00501]
+    data = with_prices(tmp_path, pegged=pegged, loose=pegged[1:])
+    assert_rows(
+        peg_breaks(spark, data),
+        [
+            ("pegged", at(600_000), at(690_000), 3, amount(0.8), amount(1.2)),
+            ("pegged", at(1_170_000), None, 1, amount(1.00501), amount(1.00501)),
+        ],
+    )
+
+
+def test_missing_prices_are_estimated_from_nearby_quotes_only(spark, tmp_path):
+    prices = [(-100, 10), (0, 0), (300, 30), (300, 0), (3900, -1), (3901, 0)]
+    data = write_data(tmp_path, stored_quotes=[quote("a", at(s), price) for s, price in prices])
+    assert_rows(
+        price_repair(spark, data).select("timestamp", "estimate"),
+        [(at(0), 15.0), (at(3900), 30.0), (at(3901), None)],
+    )
+
+
 def yardstick_size(history) -> int:
     """How many points remain if every change of more than 0.25% is kept."""
     kept = [history[0]]
@@ -47,7 +86,10 @@ def assert_within_one_percent(kept, histories):
     for asset, history in histories.items():
         corners = sorted(row[1:] for row in kept if row[0] == asset)
         assert {history[0], history[-1]} <= set(corners) <= set(history)
-        points, line = (np.array([(millis(t), p) for t, p in rows], float) for rows in (history, corners))
+        points, line = (
+            np.array([(millis(time), price) for time, price in rows], float)
+            for rows in (history, corners)
+        )
         assert np.abs(np.interp(points[:, 0], *line.T) / points[:, 1] - 1).max() <= 0.01
 
 

@@ -4,14 +4,12 @@ import pytest
 
 from tests.comparing import assert_same_result, run_sql
 from tickloom.jobs import JOBS
-from tickloom.statements import statements
+from tickloom.statements import STATED_JOBS, statement
 
-STATEMENTS = statements()
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_agrees_with_its_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
+    expected = run_sql(data_dir, statement(name))
     assert len(expected) > 0
     assert_same_result(JOBS[name](spark, data_dir), expected)
 

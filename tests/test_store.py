@@ -4,6 +4,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -42,6 +43,18 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_tasks_that_die_while_writing_add_their_rows_once(spark, set_conf, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("planned failure")
+
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    table = AppendTable(spark, tmp_path, "id bigint")
+    table.append(spark.range(0, 200, 1, 2).mapInArrow(die_on_first_attempt, "id bigint"), "load")
+    assert_rows(table.read(), [(number,) for number in range(200)])
+
+
 def test_only_written_and_named_days_are_replaced(spark, tmp_path):
     table = DailyTable(spark, tmp_path, SCHEMA)
     first = spark.createDataFrame([(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY)], SCHEMA)

@@ -22,7 +22,7 @@ from tickloom.sources.topics import (
     records_as_messages,
     retained_topic,
 )
-from tickloom.statements import statements
+from tickloom.statements import statement
 from tickloom.streaming import alerts, publish
 from tickloom.streaming.refine import start_refining
 from tickloom.streaming.runner import Schedule, drain_in
@@ -87,7 +87,7 @@ def stored_ids(store):
 )
 def test_stops_and_disorder_do_not_change_the_result(spark, awkward_data, tmp_path, name, tables):
     result = run_with_stops(spark, name, awkward_data, tables, tmp_path)
-    assert_same_result(result, run_sql(awkward_data, statements()[name]))
+    assert_same_result(result, run_sql(awkward_data, statement(name)))
 
 
 def test_refining_stores_every_message_once_despite_stops(spark, data_dir, tmp_path):
@@ -97,8 +97,8 @@ def test_refining_stores_every_message_once_despite_stops(spark, data_dir, tmp_p
 
 
 def test_publishing_sends_every_line_once_despite_stops(spark, awkward_data, tmp_path):
-    published = run_with_stops(spark, "publish_normalize", awkward_data, ["feed_responses"], tmp_path)
-    assert_same_result(published, publish.publish_normalize(spark, awkward_data))
+    sent = run_with_stops(spark, "publish_normalize", awkward_data, ["feed_responses"], tmp_path)
+    assert_same_result(sent, publish.publish_normalize(spark, awkward_data))
 
 
 def test_alerts_equal_a_walk_through_the_topic(spark, data_dir):
@@ -176,7 +176,8 @@ def test_any_spark_format_can_be_the_sink(spark, tmp_path, sink_format):
 
 def test_kafka_records_become_messages(spark):
     records = spark.sql(
-        "SELECT 9L AS offset, 2 AS partition, TIMESTAMP '2025-03-20T00:00:00Z' AS timestamp, X'31' AS value"
+        "SELECT 9L AS offset, 2 AS partition, "
+        "TIMESTAMP '2025-03-20T00:00:00Z' AS timestamp, X'31' AS value"
     )
     assert rows_of(records_as_messages(records)) == [(9, 2, at(), b"1")]
 
@@ -184,7 +185,9 @@ def test_kafka_records_become_messages(spark):
 def test_landed_json_files_are_published_in_landing_order(spark, tmp_path):
     landed = tmp_path / "landed"
     landed.mkdir()
-    for age, (name, body) in enumerate({"a.json": "[3]", "b.json": '{"a": 1}\r\n\noops\n2'}.items()):
+    # Made-up files, one with a deliberately corrupted line.
+    bodies = {"a.json": "[3]", "b.json": '{"a": 1}\r\n\noops\n2'}
+    for age, (name, body) in enumerate(bodies.items()):
         (landed / name).write_text(body)
         os.utime(landed / name, (0, 1_800_000_000 - age))
     topic = publish.publish_landed(publish.landed_files(spark, str(landed)), str(tmp_path))

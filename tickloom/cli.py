@@ -19,11 +19,20 @@ from tickloom.session import open_session
 from tickloom.sources.datasets import read_store
 from tickloom.sources.sinks import ConnectorSink, QuoteStore, Sink
 from tickloom.sources.topics import KafkaTopic, ParquetTopic, TextTopic, Topic
-from tickloom.streaming import publish
+from tickloom.streaming import alerts, publish, quarantine, serving, sessions, windows
 from tickloom.streaming.refine import START_POSITIONS, DistinctQuoteStore, start_refining
 from tickloom.streaming.runner import Schedule
 
 _FOLDER_TOPICS = {"parquet": ParquetTopic, "text": TextTopic}
+_FOLLOWERS = {
+    "alerts": alerts.start_alerts,
+    "candles": windows.start_candles,
+    "latest-quotes": serving.start_latest_quotes,
+    "quarantine": quarantine.start_quarantine,
+    "rank-board": serving.start_rank_board,
+    "sessions": sessions.start_sessions,
+    "sliding-means": windows.start_sliding_means,
+}
 _READ_AS = {
     str: str,
     int: int,
@@ -42,12 +51,15 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _choices_of(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
 def job_choices(job: Callable, given: Sequence[tuple[str, str]]) -> dict[str, object]:
     """Named texts as a job's keyword arguments, each read by the type that the job declares."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
     readers = {
         parameter.name: _READ_AS[kind]
-        for parameter in parameters
+        for parameter in _choices_of(job)
         for kind in (*typing.get_args(parameter.annotation), parameter.annotation)
         if kind in _READ_AS
     }
@@ -86,6 +98,14 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(args: argparse.Namespace) -> None:
+    """Explain a named job and its choices."""
+    job = JOBS[args.job]
+    print(inspect.getdoc(job), end="\n\n")
+    for choice in _choices_of(job):
+        print(f"--set {choice.name}=...  (default: {choice.default})")
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a named job on a data folder."""
     job = JOBS[args.job]
@@ -119,6 +139,12 @@ def _refine(args: argparse.Namespace) -> None:
     start_refining(topic, sink, _schedule(args), args.start, _audit(args)).awaitTermination()
 
 
+def _follow(args: argparse.Namespace) -> None:
+    """Keep a table that is derived from the topic current."""
+    messages = _topic(open_session(), args).stream()
+    _FOLLOWERS[args.table](messages, args.output, _schedule(args)).awaitTermination()
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Refine all retained messages in one batch run."""
     spark = open_session()
@@ -162,8 +188,16 @@ def _schedule_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--drain", action="store_true", help="end when the input is used up")
 
 
-def _run_arguments(command: argparse.ArgumentParser) -> None:
+def _follow_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("table", choices=_FOLLOWERS)
+    command.add_argument("--output", required=True, help="folder for the table")
+
+
+def _job_argument(command: argparse.ArgumentParser) -> None:
     command.add_argument("job", choices=sorted(JOBS), metavar="JOB")
+
+
+def _run_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--data", required=True, help="folder with the input tables")
     _add_pairs(command, "--set", "one of the job's choices")
     command.add_argument("--output", help="new Parquet folder for the result")
@@ -191,10 +225,12 @@ def _page_arguments(command: argparse.ArgumentParser) -> None:
 _COMMANDS = {
     "publish": (_publish, _landing_arguments, _topic_arguments, _schedule_arguments),
     "refine": (_refine, _topic_arguments, _sink_arguments, _schedule_arguments),
+    "follow": (_follow, _follow_arguments, _topic_arguments, _schedule_arguments),
     "backfill": (_backfill, _topic_arguments, _sink_arguments),
     "page": (_page, _page_arguments),
-    "run": (_run, _run_arguments),
+    "run": (_run, _job_argument, _run_arguments),
     "list": (_list,),
+    "describe": (_describe, _job_argument),
 }
 
 
@@ -214,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, by default the one in the process's arguments."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)

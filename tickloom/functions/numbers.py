@@ -53,6 +53,7 @@ def growth(amount: Column | str, base: Column | str) -> Column:
 
 
 def percent_as_fraction(percent: Column) -> Column:
+    """The feed's percent units as the fraction that reports use."""
     return percent.cast("double") / 100
 
 

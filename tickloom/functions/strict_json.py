@@ -8,6 +8,8 @@ seal that follows it, and the check costs no second pass.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MEMBERS = "map<string, string>"
+
 _ITEMS = "_sealed_items"
 _FAULT = "_sealed_fault"
 _SEAL_KEY = "_sealed_end"
@@ -48,15 +50,20 @@ def is_json(text: Column) -> Column:
     return F.coalesce(F.exists(_sealed_items(text, "string"), intact), F.lit(False))
 
 
+def _unsealed(parsed: Column) -> Column:
+    items = parsed[_ITEMS]
+    sealed = (F.size(items) == 2) & F.get(items, 1)[_SEAL_KEY].isNotNull()
+    return F.when(parsed[_FAULT].isNull() & sealed, F.get(items, 0))
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of the given `name type` fields; null unless the text is one object that fits."""
+    return F.transform(_sealed_items(text, f"struct<{fields}, {_SEAL_KEY} boolean>"), _unsealed)[0]
 
-    def unsealed(parsed: Column) -> Column:
-        items = parsed[_ITEMS]
-        intact = parsed[_FAULT].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL_KEY]
-        return F.when(intact, F.get(items, 0))
 
-    return F.transform(_sealed_items(text, f"struct<{fields}, {_SEAL_KEY} boolean>"), unsealed)[0]
+def parse_members(text: Column) -> Column:
+    """A map of all keys to their values as text; null unless the text is one object."""
+    return F.transform(_sealed_items(text, MEMBERS), _unsealed)[0]
 
 
 def parsed_once(parse: Column) -> Column:

@@ -26,6 +26,7 @@ def _since_epoch(time: Column | str) -> Column:
 
 
 def utc_now() -> datetime:
+    """The present moment in UTC, without a zone."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
@@ -52,6 +53,7 @@ def epoch_millis(time: Column | str) -> Column:
 
 
 def from_epoch_seconds(count: Column) -> Column:
+    """The time that lies so many seconds after the epoch."""
     return _epoch() + count.cast("bigint").cast("interval second")
 
 
@@ -62,10 +64,12 @@ def snapshot_time(millis: Column) -> Column:
 
 
 def floor_to_second(time: Column | str) -> Column:
+    """The last whole second at or before a time."""
     return from_epoch_seconds(F.floor(_since_epoch(time).cast("decimal(19,6)")))
 
 
 def ceil_to_second(time: Column | str) -> Column:
+    """The first whole second at or after a time."""
     return from_epoch_seconds(F.ceil(_since_epoch(time).cast("decimal(19,6)")))
 
 

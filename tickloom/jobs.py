@@ -4,8 +4,18 @@ from tickloom.plans.assets import history, identity, supply
 from tickloom.plans.ingest import backfill, republish
 from tickloom.plans.market import comovement, indexes, rankings, totals
 from tickloom.plans.models import anomalies, clusters, factors, forecasts, imputation
-from tickloom.plans.page import build, catalog, charts, export, header, ranking, requests, selection
-from tickloom.plans.prices import alignment, averages, risk
+from tickloom.plans.page import (
+    build,
+    catalog,
+    charts,
+    export,
+    header,
+    misses,
+    ranking,
+    requests,
+    selection,
+)
+from tickloom.plans.prices import alignment, averages, pegs, repair, risk, rollups, trends
 from tickloom.plans.quality import coverage, delivery, messages, sketches, values
 from tickloom.plans.store import audit, candles, merge, upkeep
 from tickloom.streaming import (
@@ -56,6 +66,8 @@ _ALL = (
     ranking.rank_report,
     requests.request_kpis,
     requests.convert_asof,
+    misses.request_outcomes,
+    misses.symbol_suggestions,
     selection.refined_scan,
     selection.latest_snapshot,
     selection.range_select,
@@ -65,11 +77,15 @@ _ALL = (
     alignment.change_24h_check,
     averages.moving_average,
     averages.time_weighted_price,
-    averages.ema_trend,
+    trends.ema_trend,
     averages.chart_simplify,
     risk.daily_returns,
     risk.realized_volatility,
     risk.max_drawdown,
+    trends.relative_strength,
+    rollups.candle_rollups,
+    repair.price_repair,
+    pegs.peg_breaks,
     coverage.snapshot_completeness,
     coverage.quote_gaps,
     delivery.poll_health,

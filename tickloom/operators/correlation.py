@@ -120,7 +120,8 @@ def _compare_blocks(
     count, days = vectors.agg(F.count("*"), F.coalesce(span, F.lit(1))).first()
     if block_size is None:
         cores = series.sparkSession.sparkContext.defaultParallelism
-        block_size = max(_SMALLEST_BLOCK, min(_CELLS_PER_BLOCK / days, count / math.sqrt(4 * cores)))
+        fits_memory, fills_cores = _CELLS_PER_BLOCK / days, count / math.sqrt(4 * cores)
+        block_size = max(_SMALLEST_BLOCK, min(fits_memory, fills_cores))
     blocks = max(1, math.ceil(count / block_size))
 
     tiles = (
@@ -165,7 +166,7 @@ def best_correlated(
 def correlation_links(
     series: DataFrame, threshold: float, min_days: int, block_size: int | None = None
 ) -> DataFrame:
-    """For rows of (id, day, value): few edges that connect the ids correlated at least this much."""
+    """For rows of (id, day, value): few edges that connect ids correlated at least this much."""
 
     def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
         labels = np.arange(len(tile))

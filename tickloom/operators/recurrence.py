@@ -14,6 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+class Smoothing(NamedTuple):
+    """A value that is never null, and the share that its newest reading has in the average."""
+
+    value: Column
+    weight: float
+
+
 class _Step(NamedTuple):
     gain: Column
     decay: Column
@@ -62,39 +69,43 @@ def _solve(
 
 
 def exponential_averages(
-    series: DataFrame, keys: Sequence[str], value: Column, weights: Mapping[str, float]
+    series: DataFrame, keys: Sequence[str], **averages: Smoothing
 ) -> DataFrame:
-    """The keys, `timestamp`, and one average per named weight of the newest value.
-
-    Every average starts at its key's first value, which must not be null.
-    """
+    """The keys, `timestamp`, and the named averages, each starting at its key's first value."""
     day_keys = [*keys, "_day"]
-    later_rows = F.row_number().over(Window.partitionBy(*day_keys).orderBy(F.desc("timestamp"))) - 1
-    points = (
-        series.select(*keys, "timestamp", value.cast("double").alias("_value"))
-        .withColumn("_day", F.to_date("timestamp"))
-        .repartition(*day_keys)
-    )
-
-    days = points.withColumn("_later", later_rows).groupBy(*day_keys).agg(
-        F.count("*").alias("_rows"),
-        F.min_by("_value", "timestamp").alias("_first"),
-        *(
-            F.sum(weight * F.col("_value") * F.pow(1 - weight, "_later")).alias(name)
-            for name, weight in weights.items()
-        ),
-    )
-    day_steps = {
-        name: _Step(F.col(name), F.pow(1 - weight, "_rows"), F.col("_first"))
+    weights = {name: average.weight for name, average in averages.items()}
+    points = series.select(
+        *keys,
+        "timestamp",
+        F.to_date("timestamp").alias("_day"),
+        *(average.value.cast("double").alias(name) for name, average in averages.items()),
+    ).repartition(*day_keys)
+
+    steps = {
+        name: _Step(weight * F.col(name), F.lit(1.0 - weight), F.col("_start")[name])
         for name, weight in weights.items()
     }
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    starts = _solve(days, keys, "_day", day_steps, "_first").select(
-        *day_keys, *(F.coalesce(F.lag(name).over(by_day), "_first").alias(name) for name in weights)
-    )
+    started = points.join(_day_starts(points, keys, weights), day_keys, "left")
+    return _solve(started, day_keys, "timestamp", steps).drop("_day")
+
 
-    row_steps = {
-        name: _Step(weight * F.col("_value"), F.lit(1.0 - weight), F.col(name))
+def _day_starts(points: DataFrame, keys: Sequence[str], weights: Mapping[str, float]) -> DataFrame:
+    """Per key and day: `_start`, a struct of the averages before the day's first point."""
+    backwards = Window.partitionBy(*keys, "_day").orderBy(F.desc("timestamp"))
+    gains = [
+        F.sum(weight * F.col(name) * F.pow(1 - weight, "_later_rows")).alias(name)
+        for name, weight in weights.items()
+    ]
+    first = F.struct(*(F.min_by(name, "timestamp").alias(name) for name in weights))
+    days = (
+        points.withColumn("_later_rows", F.row_number().over(backwards) - 1)
+        .groupBy(*keys, "_day")
+        .agg(F.count("*").alias("_rows"), first.alias("_first"), *gains)
+    )
+    steps = {
+        name: _Step(F.col(name), F.pow(1 - weight, "_rows"), F.col("_first")[name])
         for name, weight in weights.items()
     }
-    return _solve(points.join(starts, day_keys), day_keys, "timestamp", row_steps).drop("_day")
+    day_before = F.lag(F.struct(*weights)).over(Window.partitionBy(*keys).orderBy("_day"))
+    day_ends = _solve(days, keys, "_day", steps, "_first")
+    return day_ends.select(*keys, "_day", F.coalesce(day_before, "_first").alias("_start"))

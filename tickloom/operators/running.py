@@ -5,20 +5,14 @@ block is reduced to one row, those rows are accumulated, and every block then ru
 with one extra row in front that stands for all earlier blocks.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tickloom.operators.salting import shuffle_partitions
-
-_SAMPLES_PER_PARTITION = 20
-_SAMPLES_PER_BLOCK = 5
-_MOST_SAMPLES = 100_000
+from tickloom.operators.blocks import Blocks, sampled_blocks
 
 
 @dataclass(frozen=True)
@@ -39,10 +33,12 @@ class Running:
 
 
 def running_sum(value: Column, inclusive: bool = True) -> Running:
+    """The sum so far. Unless `inclusive`, a row's own value is left out."""
     return Running(value, F.sum, F.sum, inclusive)
 
 
 def running_max(value: Column, inclusive: bool = True) -> Running:
+    """The greatest value so far. Unless `inclusive`, a row's own value is left out."""
     return Running(value, F.max, F.max, inclusive)
 
 
@@ -63,8 +59,9 @@ def accumulate_series(
 
     `order` starts with the series' time column. Rows without a time are not part of a series.
     """
-    blocked = series.withColumn("_block", F.to_date(order[0])).where(F.col("_block").isNotNull())
-    return _accumulate_blocks(_with_values(blocked, measures), keys, order, measures)
+    day = F.to_date(order[0])
+    timed = series.where(day.isNotNull())
+    return _accumulate_blocks(timed, keys, order, Blocks(F.lit(True), day), measures)
 
 
 def accumulate(
@@ -76,41 +73,41 @@ def accumulate(
 ) -> DataFrame:
     """Add running measures per group, in an order that has no ties (ascending, nulls first).
 
-    A sample shows which groups would fill a shuffle partition alone, and where to cut them. It
-    decides only how the work is spread: any cuts give the same result. If no group is that large,
-    the plan is one plain window.
+    The blocks come from a sample, which decides only how the work is spread: any blocks give the
+    same result. If no group is large, the plan is one plain window.
 
     The sample is drawn at once, so pass a table or a checkpoint, or in `sample_from` a cheaper
     frame whose keys are distributed alike.
     """
-    block = _sampled_block(rows if sample_from is None else sample_from, keys, order)
-    valued = _with_values(rows, measures)
-    if block is None:
-        return _run_through(valued, Window.partitionBy(*keys).orderBy(*order), measures)
-    return _accumulate_blocks(valued.withColumn("_block", block), keys, order, measures)
+    blocks = sampled_blocks(rows if sample_from is None else sample_from, keys, order)
+    if blocks is not None:
+        return _accumulate_blocks(rows, keys, order, blocks, measures)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    return _run_through(_with_values(rows, measures), in_group, measures)
 
 
 def _with_values(rows: DataFrame, measures: Mapping[str, Running]) -> DataFrame:
     return rows.withColumns({name: measure.value for name, measure in measures.items()})
 
 
-def _run_through(valued: DataFrame, order: WindowSpec, measures: Mapping[str, Running]) -> DataFrame:
-    return valued.withColumns({name: measures[name].over(name, order) for name in measures})
+def _run_through(rows: DataFrame, order: WindowSpec, measures: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: measure.over(name, order) for name, measure in measures.items()})
 
 
 def _accumulate_blocks(
-    valued: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
+    blocks: Blocks,
     measures: Mapping[str, Running],
 ) -> DataFrame:
-    """Rows carry `_block`, which rises with `order`, or is null in groups that are not cut."""
+    valued = _with_values(rows.withColumn("_block", F.when(blocks.is_cut, blocks.number)), measures)
     totals = {name: measure.of_block(name) for name, measure in measures.items()}
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        valued.where(F.col("_block").isNotNull())
+        valued.where(blocks.is_cut)
         .groupBy(*keys, "_block")
         .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumns({name: total.over(earlier_blocks) for name, total in totals.items()})
@@ -119,39 +116,6 @@ def _accumulate_blocks(
     in_block = Window.partitionBy(*keys, "_block").orderBy(F.desc_nulls_last("_carried"), *order)
     return (
         _run_through(valued.unionByName(carried, allowMissingColumns=True), in_block, measures)
-        .where(F.col("_carried").isNull())
+        .where("_carried IS NULL")
         .drop("_block", "_carried")
     )
-
-
-def _sampled_cuts(keyed: DataFrame) -> list[Row]:
-    """Sorted keys, as JSON, at which to cut the large groups. The sample has a fixed size."""
-    wanted = min(_SAMPLES_PER_PARTITION * shuffle_partitions(keyed), _MOST_SAMPLES)
-    drawn = keyed.sample(min(1.0, wanted / max(keyed.count(), 1)), seed=0)
-    sample = drawn.orderBy("key").limit(2 * wanted).withColumn("key", F.to_json("key")).collect()
-    sizes = Counter(row.group for row in sample)
-    of_large_groups = [row for row in sample if sizes[row.group] >= _SAMPLES_PER_PARTITION]
-    return of_large_groups[::_SAMPLES_PER_BLOCK]
-
-
-def _sampled_block(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> Column | None:
-    """The number of cuts up to a row, null in groups that are not cut; `None` if none is."""
-    parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order)]
-    sort_key = F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    keyed = rows.select(sort_key.alias("key"), group.alias("group"))
-    cuts = _sampled_cuts(keyed)
-    if not cuts:
-        return None
-
-    listed = F.lit(f"[{','.join(cut.key for cut in cuts)}]")
-    boundaries = F.from_json(listed, ArrayType(keyed.schema["key"].dataType))
-
-    def bisect(passed: Column, step: Column) -> Column:
-        reached = F.get(boundaries, passed + step - 1) <= sort_key
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.when(group.isin({cut.group for cut in cuts}), F.aggregate(steps, F.lit(0), bisect))

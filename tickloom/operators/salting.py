@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

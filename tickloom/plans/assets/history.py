@@ -37,6 +37,11 @@ def label_versions(store: DataFrame) -> DataFrame:
 
 
 def asset_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the table of every asset's versions of symbol, name and explorer link."""
+    """Write the table of every asset's versions of symbol, name and explorer link.
+
+    The table is `history` in the work folder. A version holds from `valid_from` up to, but not
+    including, `valid_to`, so a quote's labels can be looked up by its time. Rows without a symbol
+    or name are passed over and end no version.
+    """
     path = f"{work_folder(spark, 'asset_history', work_dir)}/history"
     return write_new_table(label_versions(stored_quotes(spark, data_dir)), path)

@@ -37,7 +37,8 @@ def identity_groups(store: DataFrame) -> DataFrame:
 
     Each id is linked only to the least id that shares a label, never to all of them.
     """
-    labels = checkpointed(store.where("id IS NOT NULL").select("id", "symbol", "explorer").distinct())
+    identified = store.where("id IS NOT NULL")
+    labels = checkpointed(identified.select("id", "symbol", "explorer").distinct())
     uses = labels.unpivot("id", ["symbol", "explorer"], "kind", "label").where(
         (F.col("label") != "") & ~((F.col("kind") == "explorer") & (F.col("label") == NO_EXPLORER))
     )
@@ -47,10 +48,19 @@ def identity_groups(store: DataFrame) -> DataFrame:
 
 
 def symbol_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbols that stand for several assets, whose figures the page would mix."""
+    """Symbols that stand for several assets, whose figures the page would mix.
+
+    The page selects by symbol, not by id. With `shared_snapshots` at 0 the symbol was only handed
+    on from one asset to another; above 0 the chart averages different assets.
+    """
     return shared_symbols(stored_quotes(spark, data_dir))
 
 
 def asset_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of ids whose histories are entangled through renames, migrations or shared symbols."""
+    """Groups of ids whose histories are entangled through renames, migrations or shared symbols.
+
+    Two ids are linked if they ever had the same symbol or explorer link; empty and filled-in values
+    link nothing. Every id gets a row with its group's least id and size, and an unlinked one is a
+    group of its own.
+    """
     return identity_groups(stored_quotes(spark, data_dir))

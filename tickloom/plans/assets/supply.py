@@ -35,5 +35,9 @@ def dilution(store: DataFrame) -> DataFrame:
 
 
 def supply_dilution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per asset: how its supply grew, how much of the limit is issued, and its diluted value."""
+    """Per asset: how its supply grew, how much of the limit is issued, and its diluted value.
+
+    Growth runs from the first to the last known supply. The diluted value is the last known limit
+    at the last known price. A figure is null if one of its inputs was never known.
+    """
     return dilution(stored_quotes(spark, data_dir))

@@ -49,12 +49,18 @@ def parse_messages(messages: DataFrame, fields: Sequence[str] = ELEMENT_COLUMNS)
     case-sensitive, and element keys other than `fields` are skipped by the parser.
     """
     element = ", ".join(f"{name} string" for name in fields)
-    text = quote_fractions(utf8_text(F.col("value")))
+    payload = F.col("value").cast("string")
+    text = F.when(F.is_valid_utf8(payload), quote_fractions(payload))
     snapshot = parse_object(text, f"data array<struct<{element}>>, timestamp variant")
     parsed = messages.withColumn("snapshot", parsed_once(snapshot))
     return parsed.withColumn("timestamp", integer_of(F.col("snapshot.timestamp")))
 
 
+def snapshot_millis(payload: Column) -> Column:
+    """Only the `timestamp` of a message that is one JSON object, whatever its `data` holds."""
+    return integer_of(parse_object(utf8_text(payload), "timestamp variant")["timestamp"])
+
+
 def flatten_snapshots(parsed: DataFrame) -> DataFrame:
     """One row per element of `parse_messages`, with its fields as text and its `delivery`.
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.defaults import PAGE_SIZE
 from tickloom.functions.times import epoch_seconds
 from tickloom.operators.running import accumulate, running_count
-from tickloom.plans.quotes import last_stored
-from tickloom.schema import AMOUNT_COLUMNS, ELEMENT_COLUMNS
+from tickloom.plans.quotes import HAS_KEY, last_stored
+from tickloom.schema import ELEMENT_COLUMNS
 from tickloom.sources.datasets import stored_quotes
 from tickloom.sources.sinks import Sink
 from tickloom.sources.topics import TextTopic
@@ -20,15 +20,14 @@ def snapshot_pages(store: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     An asset appears once per snapshot, as it was stored last. Refining the messages gives exactly
     those rows back. Only one page's elements are ever gathered into a list.
     """
+    keyed = store.where(HAS_KEY)
+    fields = [F.col(name).cast("string").alias(name) for name in ELEMENT_COLUMNS]
+    assets = last_stored(keyed, *ELEMENT_COLUMNS).withColumn("text", F.to_json(F.struct(*fields)))
     order = [F.isnull("rank"), "rank", "id"]
-    assets = last_stored(store, *ELEMENT_COLUMNS).withColumns(
-        {name: F.col(name).cast("string") for name in AMOUNT_COLUMNS}
-    )
-    placed = accumulate(assets, ["timestamp"], order, sample_from=store, place=running_count())
+    placed = accumulate(assets, ["timestamp"], order, sample_from=keyed, place=running_count())
 
     page_no = (F.floor((F.col("place") - 1) / page_size) + 1).cast("int").alias("page_no")
-    text = F.to_json(F.struct(*(F.col(name).cast("string") for name in ELEMENT_COLUMNS)))
-    elements = F.sort_array(F.collect_list(F.struct("place", "id", text.alias("text"))))
+    elements = F.sort_array(F.collect_list(F.struct("place", "id", "text")))
     pages = placed.groupBy("timestamp", page_no).agg(elements.alias("elements"))
 
     data, millis = F.array_join("elements.text", ","), epoch_seconds("timestamp") * 1000

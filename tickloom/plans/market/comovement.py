@@ -21,6 +21,7 @@ def betas(closes: DataFrame, leader_id: str, min_days: int = 5) -> DataFrame:
     """
     returns = returns_of(closes)
     leader = returns.where(F.col("id") == leader_id).select("day", F.col("daily_return").alias("x"))
+    # The leader has at most one return per calendar day.
     pairs = returns.withColumnRenamed("daily_return", "y").join(F.broadcast(leader), "day")
     fitted = pairs.groupBy("id").agg(
         F.count("*").alias("paired_days"),
@@ -47,22 +48,35 @@ def closest_peers(closes: DataFrame, count: int = 5) -> DataFrame:
 
 
 def families(closes: DataFrame, threshold: float = 0.95) -> DataFrame:
-    """Group the assets that are linked, through any chain, by a correlation of `threshold` or more."""
+    """Group the assets linked, through any chain, by a correlation of `threshold` or more."""
     closes = checkpointed(closes)
     links = correlation_links(_return_series(closes), threshold, MIN_COMMON_DAYS)
     return connected_groups(closes.select("id").distinct(), links)
 
 
 def leader_beta(spark: SparkSession, data_dir: str, leader_id: str = LEADER_ID) -> DataFrame:
-    """How strongly each asset follows the leading asset, by a regression of daily returns."""
+    """How strongly each asset follows the leading asset, by a regression of daily returns.
+
+    A `beta` of 2 means that the asset tends to move twice as far as the leader, and `correlation`
+    tells how reliably. An asset needs five days on which both have a return.
+    """
     return betas(closes_of(stored_quotes(spark, data_dir)), leader_id)
 
 
 def correlated_peers(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """For every asset, the five others whose daily returns move most like its own."""
+    """For every asset, the five others whose daily returns move most like its own.
+
+    Each pair is judged by Pearson's correlation over the days that both have, if there are ten and
+    neither is constant over them. The search is exact: every asset is a candidate, and a weak or
+    negative correlation can still be among the best.
+    """
     return closest_peers(closes_of(stored_quotes(spark, data_dir)), count)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
-    """Families of assets that move as one, such as wrapped copies of the same coin."""
+    """Families of assets that move as one, such as wrapped copies of the same coin.
+
+    Pairs are judged as in `correlated_peers` and linked from `threshold` on. Every quoted id gets a
+    row with its family's least id and size, and an unlinked one is a family of its own.
+    """
     return families(closes_of(stored_quotes(spark, data_dir)), threshold)

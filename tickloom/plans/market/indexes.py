@@ -55,7 +55,8 @@ def capped_weights(closes: DataFrame, ceiling: float = 0.1) -> DataFrame:
         .agg(F.sum("marketCapUsd").alias("total"), F.count("*").alias("members"))
         .where(F.col("members") > most_capped)
     )
-    larger = Window.partitionBy("day").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    by_size = Window.partitionBy("day").orderBy("position")
+    larger = by_size.rowsBetween(Window.unboundedPreceding, -1)
     uncapped = F.col("total") - F.zeroifnull(F.sum("marketCapUsd").over(larger))
     factors = (
         top_rows_per_group(members, ["day"], [F.desc("marketCapUsd")], most_capped + 1)
@@ -65,14 +66,24 @@ def capped_weights(closes: DataFrame, ceiling: float = 0.1) -> DataFrame:
         .agg(F.max("factor").alias("factor"))
     )
     weight = F.least(F.lit(ceiling), F.col("factor") * F.col("marketCapUsd"))
+    # There is one factor per calendar day.
     return members.join(F.broadcast(factors), "day").select("day", "id", weight.alias("weight"))
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A chained daily index of the whole market, weighted by market cap, that starts at 1000."""
+    """A chained daily index of the whole market, weighted by market cap, that starts at 1000.
+
+    Each day is compared with the last earlier day that has any close, so an outage is bridged.
+    `members` are the assets that closed on both, weighted by their market cap on the earlier one.
+    Without members the level stays where it was.
+    """
     return chained_index(closes_of(stored_quotes(spark, data_dir), "marketCapUsd"))
 
 
 def capped_index_weights(spark: SparkSession, data_dir: str, ceiling: float = 0.1) -> DataFrame:
-    """Daily index weights by market cap, with no asset above 10% and the excess passed on."""
+    """Daily index weights by market cap, with no asset above 10% and the excess passed on.
+
+    What the largest assets lose goes to the others in proportion to their size. A day with too few
+    assets to leave any of them below the ceiling has no rows.
+    """
     return capped_weights(closes_of(stored_quotes(spark, data_dir), "marketCapUsd"), ceiling)

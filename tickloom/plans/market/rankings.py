@@ -26,7 +26,8 @@ def leaderboards(closes: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     ranked = accumulate_by_size(capitalized(closes), position=running_count())
     by_day = Window.partitionBy("id").orderBy("day")
     position = F.col("position").cast("int")
-    previous = F.when(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag(position).over(by_day))
+    ranked_day_before = F.lag("day").over(by_day) == F.date_sub("day", 1)
+    previous = F.when(ranked_day_before, F.lag(position).over(by_day))
     return ranked.select(
         "day",
         position.alias("position"),
@@ -67,6 +68,7 @@ def listing_movements(store: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     )
     last_listed, next_listed = F.lag("day").over(own_days), F.lead("day").over(own_days)
     entry = F.when(last_listed.isNull(), "new").otherwise("returned")
+    # The calendar has one row per day.
     moves = listed.join(F.broadcast(calendar), "day").withColumns(
         {
             "entry": F.when(~last_listed.eqNullSafe(F.col("before")), entry),
@@ -78,15 +80,28 @@ def listing_movements(store: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 
 
 def daily_leaderboard(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
-    """Every day's top 100 by closing market cap, with each asset's position the day before."""
+    """Every day's top 100 by closing market cap, with each asset's position the day before.
+
+    The source's own rank plays no role, and ties go by id. `previous_position` can lie beyond the
+    table, and is null if the asset had no close with a market cap on the previous calendar day.
+    """
     return leaderboards(closes_of(stored_quotes(spark, data_dir), "symbol", "marketCapUsd"), size)
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Each day's ten greatest gainers and losers by the reported 24-hour change."""
+    """Each day's ten greatest gainers and losers by the reported 24-hour change.
+
+    The change is that of each asset's close. A side has fewer rows if fewer assets moved its way,
+    and an unchanged asset is on neither.
+    """
     return top_movers(closes_of(stored_quotes(spark, data_dir), "changePercent24Hr"), size)
 
 
 def listing_changes(spark: SparkSession, data_dir: str, size: int = PAGE_SIZE) -> DataFrame:
-    """Assets that enter or leave the source's top 100 from one day to the next."""
+    """Assets that enter or leave the source's top 100 from one day to the next.
+
+    An asset is listed on a day if any of its rows has such a rank. It is `new` the first time,
+    `returned` after that, and has `left` on the first day without it. The store's first day has
+    nothing to compare with and gives no rows.
+    """
     return listing_movements(stored_quotes(spark, data_dir), size)

@@ -10,4 +10,5 @@ passes(day, factor, pass) AS (
            pass + 1
     FROM passes JOIN members USING (day) WHERE pass < 10 GROUP BY day, pass
 )
-SELECT day, id, least(0.1, factor * cap) AS weight FROM members JOIN passes USING (day) WHERE pass = 10
+SELECT day, id, least(0.1, factor * cap) AS weight
+FROM members JOIN passes USING (day) WHERE pass = 10

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT DISTINCT id, timestamp::DATE AS day, dense_rank() OVER (ORDER BY timestamp::DATE) AS day_no
+    SELECT DISTINCT id, timestamp::DATE AS day,
+           dense_rank() OVER (ORDER BY timestamp::DATE) AS day_no
     FROM stored WHERE id IS NOT NULL AND timestamp IS NOT NULL AND rank BETWEEN 1 AND 100
 ),
 carried AS (SELECT id, day_no + 1 AS day_no FROM listed)

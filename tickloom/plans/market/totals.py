@@ -34,6 +34,7 @@ def cap_shares(closes: DataFrame) -> DataFrame:
     members = capitalized(closes)
     totals = members.groupBy("day").agg(F.sum("marketCapUsd").alias("total"))
     added = accumulate_by_size(members, so_far=running_sum(F.col("marketCapUsd")))
+    # There is one total per calendar day.
     return added.join(F.broadcast(totals), "day").select(
         "day",
         "id",
@@ -43,11 +44,19 @@ def cap_shares(closes: DataFrame) -> DataFrame:
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily market totals and breadth, by rank tier and overall."""
+    """Daily market totals and breadth, by rank tier and overall.
+
+    Each asset counts once a day, with its close. Breadth is the number of assets whose reported
+    change is `rising`, `falling` or `flat`. A day's three tiers add up to its `all` row.
+    """
     measures = ("rank", "marketCapUsd", "volumeUsd24Hr", "changePercent24Hr")
     return tier_totals(closes_of(stored_quotes(spark, data_dir), *measures))
 
 
 def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every asset's daily share of the total market cap, and how concentrated the market is."""
+    """Every asset's daily share of the total market cap, and how concentrated the market is.
+
+    `cumulative_share` adds the shares from the largest asset down and ends at 1, so it tells how
+    few assets make up most of the market. Closes without a market cap are left out.
+    """
     return cap_shares(closes_of(stored_quotes(spark, data_dir), "marketCapUsd"))

@@ -1,9 +1,10 @@
 """How unusual each quote is, measured against its own asset's habits.
 
 A quote's price, volume, supply and rank are compared with the median of the three quotes before it,
-so a single bad quote does not also accuse its successor. Each asset's covariance of these four moves
-is learned with the extreme ones cut back, and the score is the Mahalanobis distance under it: a
-move counts more if it is large for the asset, or comes without the moves that usually go with it.
+so a single bad quote does not also accuse its successor. Each asset's covariance of these four
+moves is learned from their fourth roots, on which the faults themselves have little hold. The score
+is the Mahalanobis distance: a move counts more if it is large for the asset, or comes without the
+moves that usually go with it.
 """
 
 from itertools import combinations_with_replacement
@@ -16,18 +17,19 @@ from pyspark.sql import functions as F
 from tickloom.defaults import POLL_SECONDS
 from tickloom.functions.times import epoch_seconds
 from tickloom.operators.neighbours import with_neighbours
-from tickloom.operators.salting import lookup_join
 from tickloom.plans.quotes import quotes_of
 from tickloom.sources.datasets import stored_quotes
 from tickloom.sources.workspace import checkpointed
 
+ANOMALY_SCORE = 8.0
+
 # Moves this small are never remarkable, however still an asset has been: log steps, and one rank.
 _NOISE_FLOORS = {"price": 5e-4, "volume": 5e-3, "supply": 1e-3, "rank": 1.0}
 _SIGNALS = tuple(_NOISE_FLOORS)
 _PAIRS = tuple(combinations_with_replacement(range(len(_SIGNALS)), 2))
 _BASELINE_QUOTES = 3
-_USUAL_SHARE = 0.9
-_CUT_BACK_FACTOR = 2.0
+# The mean square root of the size of a standard normal variable.
+_NORMAL_ROOT = 0.8222
 
 
 def _moves(quotes: DataFrame) -> DataFrame:
@@ -56,41 +58,44 @@ def _moves(quotes: DataFrame) -> DataFrame:
 
     timed = levels.withColumn("second", epoch_seconds("timestamp"))
     moves = with_neighbours(timed, ["id"], against_baseline, reach=_BASELINE_QUOTES)
-    return moves.select("id", "timestamp", *(F.col(f"{name}_move").alias(name) for name in _SIGNALS))
+    signals = [F.col(f"{name}_move").alias(name) for name in _SIGNALS]
+    return moves.select("id", "timestamp", F.to_date("timestamp").alias("day"), *signals)
 
 
-def _invert(moments: pd.Series) -> pd.Series:
-    """Upper triangles of covariance matrices, to those of their inverses."""
+def _precision(moments: pd.Series) -> pd.Series:
+    """Mean products of the moves' roots to inverse covariances, both as upper triangles."""
     upper = tuple(np.array(_PAIRS).T)
-    matrices = np.zeros((len(moments), len(_SIGNALS), len(_SIGNALS)))
-    matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = np.stack(moments)
-    inverses = np.linalg.inv(matrices + np.diag(list(_NOISE_FLOORS.values())) ** 2)
+    products = np.zeros((len(moments), len(_SIGNALS), len(_SIGNALS)))
+    products[:, upper[0], upper[1]] = products[:, upper[1], upper[0]] = np.stack(moments)
+    # This keeps the roots' correlations, and gives a normal signal its own variance.
+    stretch = products.diagonal(axis1=1, axis2=2) ** 1.5 / _NORMAL_ROOT**2
+    covariances = products * stretch[:, :, None] * stretch[:, None, :]
+    inverses = np.linalg.inv(covariances + np.diag(list(_NOISE_FLOORS.values())) ** 2)
     return pd.Series(list(inverses[:, upper[0], upper[1]]))
 
 
 def learn_habits(moves: DataFrame) -> DataFrame:
-    """Per asset: `precision`, the upper triangle of the inverse covariance of its usual moves."""
-    limits = moves.groupBy("id").agg(
-        *(
-            (_CUT_BACK_FACTOR * F.percentile_approx(F.abs(name), _USUAL_SHARE, 200)).alias(
-                f"{name}_limit"
-            )
-            for name in _SIGNALS
-        )
+    """Per asset: its `days`, and `precision`, the upper triangle of its inverse covariance."""
+    roots = moves.withColumns(
+        {name: F.signum(name) * F.sqrt(F.sqrt(F.abs(name))) for name in _SIGNALS}
     )
-    usual = [F.signum(name) * F.least(F.abs(name), f"{name}_limit") for name in _SIGNALS]
-    moments = F.array(*(F.avg(usual[i] * usual[j]) for i, j in _PAIRS))
+    daily = roots.groupBy("id", "day").agg(
+        F.count("*").alias("quotes"),
+        F.array(*(F.sum(F.col(_SIGNALS[i]) * F.col(_SIGNALS[j])) for i, j in _PAIRS)).alias("sums"),
+    )
+    means = [F.sum(F.col("sums")[cell]) / F.sum("quotes") for cell in range(len(_PAIRS))]
     return (
-        lookup_join(moves, limits, ["id"], spread_by="timestamp")
-        .groupBy("id")
-        .agg(moments.alias("moments"))
-        .select("id", F.pandas_udf(_invert, "array<double>")("moments").alias("precision"))
+        daily.groupBy("id")
+        .agg(F.collect_list("day").alias("days"), F.array(*means).alias("means"))
+        .select("id", "days", F.pandas_udf(_precision, "array<double>")("means").alias("precision"))
     )
 
 
-def score_quotes(quotes: DataFrame, threshold: float = 8.0) -> DataFrame:
+def score_quotes(quotes: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """Per quote: its `score` in usual moves, the `main_signal` behind it, and `is_anomaly`."""
     moves = checkpointed(_moves(quotes))
+    # The habits are repeated for each of the asset's days, so that the join spreads a hot asset.
+    habits = learn_habits(moves).select("id", F.explode("days").alias("day"), "precision")
     terms = {
         (i, j): F.col("precision")[cell] * F.col(_SIGNALS[i]) * F.col(_SIGNALS[j])
         for cell, (i, j) in enumerate(_PAIRS)
@@ -102,7 +107,7 @@ def score_quotes(quotes: DataFrame, threshold: float = 8.0) -> DataFrame:
     ]
     score = F.col("score")
     return (
-        lookup_join(moves, learn_habits(moves), ["id"], spread_by="timestamp")
+        moves.join(habits, ["id", "day"], "left")
         .withColumn("score", F.sqrt(F.greatest(squared, F.lit(0.0))))
         .select(
             "id",
@@ -114,6 +119,13 @@ def score_quotes(quotes: DataFrame, threshold: float = 8.0) -> DataFrame:
     )
 
 
-def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every quote by how unusual its price, volume, supply and rank are for its asset."""
-    return score_quotes(quotes_of(stored_quotes(spark, data_dir), "volumeUsd24Hr", "supply", "rank"))
+def quote_anomaly_scores(
+    spark: SparkSession, data_dir: str, threshold: float = ANOMALY_SCORE
+) -> DataFrame:
+    """Score every quote by how unusual its price, volume, supply and rank are for its asset.
+
+    An ordinary quote scores around 2, and from `threshold` on it is marked as an anomaly. The same
+    jump can be a fault in a calm asset and everyday business in a wild one.
+    """
+    quotes = quotes_of(stored_quotes(spark, data_dir), "volumeUsd24Hr", "supply", "rank")
+    return score_quotes(quotes, threshold)

@@ -40,11 +40,16 @@ def cluster_profiles(profiles: DataFrame, kinds: int = 5, seed: int = 1) -> Data
 
     scaled = [F.col(name) / spread for name, spread in zip(FEATURES, spreads) if spread]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    kmeans = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
+    return kmeans.fit(points).transform(points).drop("features")
 
 
 def asset_clusters(spark: SparkSession, data_dir: str, kinds: int = 5) -> DataFrame:
-    """Cluster the assets into five kinds by their typical move, size and turnover."""
+    """Cluster the assets into five kinds by their typical move, size and turnover.
+
+    The features are medians over an asset's closes: the size of its daily return, the base-10
+    logarithm of its market cap, and its volume as a share of that cap. The clusters' numbers mean
+    nothing in themselves.
+    """
     closes = closes_of(stored_quotes(spark, data_dir), "marketCapUsd", "volumeUsd24Hr")
     return cluster_profiles(asset_profiles(closes), kinds)

@@ -91,5 +91,10 @@ def factor_loadings(closes: DataFrame, factors: int = 3) -> DataFrame:
 
 
 def market_factors(spark: SparkSession, data_dir: str, factors: int = 3) -> DataFrame:
-    """The market's three main common movements, and every asset's exposure to them."""
+    """The market's three main common movements, and every asset's exposure to them.
+
+    Assets with at least ten daily returns take part. Returns are clipped at 50% so that bad prices
+    do not become factors, and a missing one counts as the asset's mean. A factor's sign is
+    arbitrary.
+    """
     return factor_loadings(closes_of(stored_quotes(spark, data_dir)), factors)

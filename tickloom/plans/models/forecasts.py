@@ -85,12 +85,20 @@ def _mean_error(prediction: str) -> Column:
 def volatility_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, work_dir: str | None = None
 ) -> DataFrame:
-    """Predict the size of each asset's next daily move; report the error beside a naive guess's."""
+    """Predict how far each asset's price will move on the next day.
+
+    There is a row per asset and day from `cutoff` on, with the size of its daily return and the
+    prediction. The mean error, and that of simply repeating the last move, are logged and written
+    to `evaluation` in the work folder.
+    """
     moves = predict_moves(closes_of(stored_quotes(spark, data_dir)), cutoff)
     held_out = moves.where(F.col("day") >= cutoff).select(
         "id", "day", "actual_move", "predicted_move", "last_move"
     )
-    errors = {"model_error": _mean_error("predicted_move"), "baseline_error": _mean_error("last_move")}
+    errors = {
+        "model_error": _mean_error("predicted_move"),
+        "baseline_error": _mean_error("last_move"),
+    }
     folder = work_folder(spark, "volatility_forecast", work_dir)
     return deliver(held_out, errors, folder).drop("last_move")
 
@@ -98,7 +106,11 @@ def volatility_forecast(
 def price_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, work_dir: str | None = None
 ) -> DataFrame:
-    """Forecast each asset's next daily close with an 80% interval; report how often that held."""
+    """Forecast each asset's next daily close with an 80% interval.
+
+    There is a row per close from `cutoff` on that follows one on the day before. The share of those
+    closes that fell inside their interval is logged and written to `evaluation` in the work folder.
+    """
     forecasts = predict_closes(closes_of(stored_quotes(spark, data_dir)), cutoff)
     covered = F.col("actual_close").between(F.col("lower_bound"), F.col("upper_bound"))
     scores = {"coverage": F.avg(covered.cast("double"))}

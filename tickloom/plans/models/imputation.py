@@ -55,8 +55,15 @@ def _holdout_error(estimate: str) -> Column:
 def vwap_impute(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, work_dir: str | None = None
 ) -> DataFrame:
-    """Estimate missing 24-hour average prices; report the median error on held-out known ones."""
+    """Estimate the 24-hour average price of quotes that were stored without one.
+
+    Known averages from `cutoff` on are estimated too, as a test. Their median relative error, and
+    that of simply taking the price, are logged and written to `evaluation` in the work folder.
+    """
     quotes = quotes_of(stored_quotes(spark, data_dir), "vwap24Hr", "changePercent24Hr")
-    errors = {"model_error": _holdout_error("estimate"), "baseline_error": _holdout_error("priceUsd")}
+    errors = {
+        "model_error": _holdout_error("estimate"),
+        "baseline_error": _holdout_error("priceUsd"),
+    }
     folder = work_folder(spark, "vwap_impute", work_dir)
     return deliver(estimate_vwap(quotes, cutoff), errors, folder).drop("priceUsd")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.display import icon_path
+from tickloom.functions.display import CONVERTER_ICON, icon_path
 from tickloom.plans.page.catalog import list_symbols
 from tickloom.plans.page.charts import long_series
 from tickloom.plans.page.header import header_figures, header_texts, usd_value
@@ -15,7 +15,7 @@ from tickloom.plans.page.ranking import for_display, rank_table
 from tickloom.plans.page.selection import newest_day, select_symbol
 from tickloom.sources.datasets import stored_quotes
 from tickloom.sources.tables import write_new_table
-from tickloom.sources.workspace import work_folder
+from tickloom.sources.workspace import run_together, work_folder
 
 READY = "ready"
 WAITING_FOR_RANGE = "waiting for both ends of the date range"
@@ -49,7 +49,7 @@ class Page:
     rank_table: DataFrame
 
 
-def _select(store: DataFrame, symbols: DataFrame, choices: Choices) -> DataFrame:
+def _selection(store: DataFrame, symbols: DataFrame, choices: Choices) -> DataFrame:
     symbol, days = choices.symbol, (choices.date_from, choices.date_to)
     if symbol is None:
         best = symbols.where("position = 1").first()
@@ -59,27 +59,39 @@ def _select(store: DataFrame, symbols: DataFrame, choices: Choices) -> DataFrame
     return store.limit(0) if None in (symbol, *days) else select_symbol(store, symbol, *days)
 
 
+def _header(selection: DataFrame, amount: float) -> DataFrame:
+    return header_texts(
+        header_figures(selection),
+        icon_path(F.col("symbol")).alias("icon_path"),
+        icon_path(F.col("symbol"), CONVERTER_ICON).alias("converter_icon_path"),
+        F.col("priceUsd").alias("current_price"),
+        F.col("change_fraction"),
+        F.lit(float(amount)).alias("amount"),
+        usd_value(amount),
+    )
+
+
+def _series(selection: DataFrame) -> DataFrame:
+    return long_series(selection).drop("symbol", "stored_rows").orderBy("timestamp")
+
+
 def build_page(store: DataFrame, folder: str, choices: Choices = Choices()) -> Page:
     """Write `symbols`, `header`, `series` and `rank_table` into a new folder.
 
     The symbol list and the rank table come from the whole store. Choices that select nothing are
     reported in the status and are no failure.
     """
-    symbols = write_new_table(list_symbols(store), f"{folder}/symbols")
-    ranks = write_new_table(for_display(rank_table(store)), f"{folder}/rank_table")
-
-    selection = _select(store, symbols, choices)
-    texts = header_texts(
-        header_figures(selection),
-        icon_path(F.col("symbol")).alias("icon_path"),
-        F.col("priceUsd").alias("current_price"),
-        F.col("change_fraction"),
-        F.lit(float(choices.amount)).alias("amount"),
-        usd_value(choices.amount),
+    symbols, ranks = run_together(
+        store.sparkSession,
+        lambda: write_new_table(list_symbols(store), f"{folder}/symbols"),
+        lambda: write_new_table(for_display(rank_table(store)), f"{folder}/rank_table"),
+    )
+    selection = _selection(store, symbols, choices)
+    header, series = run_together(
+        store.sparkSession,
+        lambda: write_new_table(_header(selection, choices.amount), f"{folder}/header"),
+        lambda: write_new_table(_series(selection), f"{folder}/series"),
     )
-    header = write_new_table(texts, f"{folder}/header")
-    points = long_series(selection).select("timestamp", "priceUsd", "marketCapUsd")
-    series = write_new_table(points.orderBy("timestamp"), f"{folder}/series")
 
     status = READY
     if header.isEmpty():

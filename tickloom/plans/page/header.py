@@ -22,12 +22,22 @@ IS_SELECTABLE = "symbol IS NOT NULL AND timestamp IS NOT NULL"
 _MEASURES = ("priceUsd", "supply", "maxSupply", "marketCapUsd", "volumeUsd24Hr")
 
 
-def end_rows() -> list[Column]:
-    """Aggregates `first_row` and `last_row`. Results for parts combine again by min and max."""
-    return [
-        F.min(F.struct(*ROW_ORDER, "name", "rank")).alias("first_row"),
-        F.max(F.struct(*ROW_ORDER, *_MEASURES, "changePercent24Hr")).alias("last_row"),
-    ]
+def end_rows(selection: DataFrame, *keys: str) -> DataFrame:
+    """Per group: its number of `rows`, its `first_row` and its `last_row`.
+
+    Results for parts of a group combine again by sum, min and max.
+    """
+    row = F.struct(*ROW_ORDER, "name", "rank", *_MEASURES, "changePercent24Hr")
+    return (
+        selection.where(IS_SELECTABLE)
+        .select(*keys, row.alias("row"))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("row").alias("first_row"),
+            F.max("row").alias("last_row"),
+        )
+    )
 
 
 def latest_measures() -> list[Column]:
@@ -40,8 +50,7 @@ def latest_measures() -> list[Column]:
 
 def header_figures(selection: DataFrame) -> DataFrame:
     """Per symbol: its first name and rank, and its last timestamp and measures."""
-    ends = selection.where(IS_SELECTABLE).groupBy("symbol").agg(*end_rows())
-    return ends.select(
+    return end_rows(selection, "symbol").select(
         "symbol", "first_row.name", "first_row.rank", "last_row.timestamp", *latest_measures()
     )
 

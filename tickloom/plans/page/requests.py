@@ -7,12 +7,7 @@ from tickloom.functions.times import floor_to_second
 from tickloom.operators.asof import join_as_of
 from tickloom.operators.picking import keep_last
 from tickloom.operators.salting import answer_once
-from tickloom.plans.page.header import (
-    IS_SELECTABLE,
-    end_rows,
-    latest_measures,
-    usd_value,
-)
+from tickloom.plans.page.header import IS_SELECTABLE, end_rows, latest_measures, usd_value
 from tickloom.plans.quotes import HAS_PRICE
 from tickloom.sources.datasets import page_requests, stored_quotes
 from tickloom.sources.workspace import checkpointed
@@ -20,11 +15,7 @@ from tickloom.sources.workspace import checkpointed
 
 def _range_ends(choices: DataFrame, store: DataFrame) -> DataFrame:
     """Per symbol and day on which a chosen range starts or ends: what lies before and after it."""
-    daily = (
-        store.where(IS_SELECTABLE)
-        .groupBy("symbol", F.to_date("timestamp").alias("day"))
-        .agg(F.count("*").alias("rows"), *end_rows())
-    )
+    daily = end_rows(store.withColumn("day", F.to_date("timestamp")), "symbol", "day")
     ends = choices.select("symbol", F.explode(F.array("date_from", "date_to")).alias("day"))
     up_to_day = Window.partitionBy("symbol").orderBy("day")
     from_day_on = Window.partitionBy("symbol").orderBy(F.desc("day"))

@@ -1,8 +1,10 @@
-"""Selecting stored rows. Every filter here reaches the Parquet scan.
+"""Selecting stored rows. Symbols match exactly, with case and white space, and repeated rows stay.
 
-Symbols match exactly, with case and white space, and repeated rows stay.
+Spark cannot skip Parquet row groups by a zone-less time, so a large store should be partitioned by
+`day`, as those that this library writes are. Selections then read only their own days.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,11 @@ def select_days(store: DataFrame, date_from: date | None, date_to: date | None)
     return store
 
 
+def select_listed_days(store: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Rows of some UTC days, which need not be adjacent."""
+    return store.where(day_of(store).isin(*days))
+
+
 def select_symbol(store: DataFrame, symbol: str, date_from: date, date_to: date) -> DataFrame:
     """One symbol's rows from one UTC day to another, both included."""
     return select_days(store, date_from, date_to).where(F.col("symbol") == symbol)

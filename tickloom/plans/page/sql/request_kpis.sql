@@ -1,5 +1,6 @@
 WITH selections AS (
-    SELECT choice.*, count(*) AS selected_rows, min(row_order) AS first_row, max(row_order) AS last_row
+    SELECT choice.*, count(*) AS selected_rows,
+           min(row_order) AS first_row, max(row_order) AS last_row
     FROM (SELECT DISTINCT symbol, date_from, date_to FROM page_requests) choice
     JOIN stored_floats ON stored_floats.symbol = choice.symbol AND day BETWEEN date_from AND date_to
     GROUP BY ALL

@@ -33,7 +33,9 @@ def standing_prices(quotes: DataFrame, longest: int) -> DataFrame:
     return followed.withColumns({"since": since, "until": until}).drop("next")
 
 
-def fill_grid(quotes: DataFrame, step: int = POLL_SECONDS, max_age: int = HOUR_SECONDS) -> DataFrame:
+def fill_grid(
+    quotes: DataFrame, step: int = POLL_SECONDS, max_age: int = HOUR_SECONDS
+) -> DataFrame:
     """At every multiple of `step` seconds, each asset's last price if younger than `max_age`."""
     first = F.col("since") + F.pmod(-F.col("since"), F.lit(step))
     covered = F.when(first < F.col("until"), F.sequence(first, F.col("until") - 1, F.lit(step)))
@@ -75,15 +77,27 @@ def recompute_change(quotes: DataFrame) -> DataFrame:
 
 
 def price_grid_fill(spark: SparkSession, data_dir: str, step: int = POLL_SECONDS) -> DataFrame:
-    """All assets on a five-minute grid, with the last price carried over gaps below an hour."""
+    """All assets on a five-minute grid, with the last price carried over gaps below an hour.
+
+    Assets are polled at uneven times; on the grid they can be compared row by row. `quoted_at`
+    tells how old each price is. No price comes from the future, and longer gaps have no rows.
+    """
     return fill_grid(quotes_of(stored_quotes(spark, data_dir)), step)
 
 
 def cross_rates(spark: SparkSession, data_dir: str, base_id: str = LEADER_ID) -> DataFrame:
-    """Every quote in units of a base asset in place of USD."""
+    """Every quote in units of a base asset in place of USD.
+
+    The rate uses the base's latest quote up to then, whose time is `base_at`. Both are null if that
+    quote is more than one poll interval old.
+    """
     return rates_against(quotes_of(stored_quotes(spark, data_dir)), base_id)
 
 
 def change_24h_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24-hour change recomputed from stored prices, beside the one the source reported."""
+    """The 24-hour change recomputed from stored prices, beside the one the source reported.
+
+    Both are in percent. A quote is compared with its asset's last quote from 24 to 26 hours before,
+    and has no row without one. A wide difference points to a bad price at either end.
+    """
     return recompute_change(quotes_of(stored_quotes(spark, data_dir), "changePercent24Hr"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickloom.defaults import POLL_SECONDS
 from tickloom.functions.numbers import TICKS_PER_UNIT, ticks
 from tickloom.functions.times import DAY_SECONDS, epoch_seconds
-from tickloom.operators.recurrence import exponential_averages
 from tickloom.operators.simplify import simplify_series
 from tickloom.plans.prices.alignment import standing_prices
 from tickloom.plans.quotes import quotes_of
@@ -25,7 +24,7 @@ def trailing_figures(quotes: DataFrame, length: int = DAY_SECONDS) -> DataFrame:
     placed = quotes.withColumn("shift", F.explode(F.lit([0, 1]))).withColumns(
         {
             "block": F.floor(second / length) + F.col("shift"),
-            # At equal offsets the earlier block's quote comes first, as it has just left the window.
+            # At equal offsets the earlier block's quote comes first: it just left the window.
             "place": 2 * F.pmod(second, F.lit(length)) - F.col("shift"),
             "current": F.when(own, F.col("priceUsd")),
             "earlier": F.when(~own, F.col("priceUsd")),
@@ -61,24 +60,27 @@ def weigh_by_time(quotes: DataFrame, longest: int = POLL_SECONDS) -> DataFrame:
 
 
 def moving_average(spark: SparkSession, data_dir: str, length: int = DAY_SECONDS) -> DataFrame:
-    """The trailing 24-hour mean, high and low price at every quote."""
+    """The trailing 24-hour mean, high and low price at every quote, as overlays for the chart.
+
+    The window goes by time: it ends with the quote and leaves out one that is exactly `length`
+    seconds older. `quotes` tells how full it is, which matters after a pause in the polling.
+    """
     return trailing_figures(quotes_of(stored_quotes(spark, data_dir)), length)
 
 
 def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily mean prices weighted by how long each stood, so uneven polling does not bias them."""
-    return weigh_by_time(quotes_of(stored_quotes(spark, data_dir)))
-
+    """Daily mean prices weighted by how long each stood, so uneven polling does not bias them.
 
-def ema_trend(
-    spark: SparkSession, data_dir: str, fast_span: int = 12, slow_span: int = 26
-) -> DataFrame:
-    """A fast and a slow exponential moving average of every asset's price, quote by quote."""
-    weights = {"ema_fast": 2 / (fast_span + 1), "ema_slow": 2 / (slow_span + 1)}
-    quotes = quotes_of(stored_quotes(spark, data_dir))
-    return exponential_averages(quotes, ["id"], F.col("priceUsd"), weights)
+    A price stands until the asset's next quote, but no longer than one poll interval, and counts
+    for both days if it stands across midnight. `covered_seconds` is the day's time with a price.
+    """
+    return weigh_by_time(quotes_of(stored_quotes(spark, data_dir)))
 
 
 def chart_simplify(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
-    """Every asset's price history as a short line that stays within 1% of all its quotes."""
+    """Every asset's price history as a short line that stays within 1% of all its quotes.
+
+    The rows are quotes, unchanged, and include each asset's first and last. Straight lines between
+    them pass every omitted quote at no more than `tolerance` of its price.
+    """
     return simplify_series(quotes_of(stored_quotes(spark, data_dir)), ["id"], "priceUsd", tolerance)

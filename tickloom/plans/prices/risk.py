@@ -59,10 +59,11 @@ def _with_peak(quotes: DataFrame) -> DataFrame:
             "peak": F.struct("priceUsd", (-epoch_seconds("timestamp")).alias("age")),
         }
     )
-    earlier_days = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    openings = marked.groupBy("id", "day").agg(F.max(F.max("peak")).over(earlier_days).alias("prior"))
+    by_day = Window.partitionBy("id").orderBy("day")
+    prior = F.max(F.max("peak")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    openings = marked.groupBy("id", "day").agg(prior.alias("prior"))
     in_day = Window.partitionBy("id", "day").orderBy("timestamp")
-    return marked.join(openings, ["id", "day"]).withColumn(
+    return marked.join(openings, ["id", "day"], "left").withColumn(
         "peak", F.greatest("prior", F.max("peak").over(in_day))
     )
 
@@ -103,15 +104,27 @@ def worst_drawdowns(quotes: DataFrame) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every asset's daily close with its one-day, seven-day and cumulative return."""
+    """Every asset's daily close with its one-day, seven-day and cumulative return.
+
+    Returns are fractions. They go by the calendar, so one is null if the asset has no close on the
+    exact earlier day. The cumulative return counts from the asset's first close.
+    """
     return period_returns(closes_of(stored_quotes(spark, data_dir)))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every asset's daily realized volatility, from its quote-to-quote moves."""
+    """Every asset's daily realized volatility, from its quote-to-quote moves.
+
+    Moves across a pause of more than ten minutes are left out, and the rest are scaled up to a
+    whole day, so days with different coverage can be compared. Spikes are not removed.
+    """
     return daily_volatility(quotes_of(stored_quotes(spark, data_dir)))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's worst fall from an earlier peak, and when it recovered."""
+    """Each asset's worst fall from an earlier peak, and when it recovered.
+
+    The fall is a fraction of the peak price; of equal falls the earliest counts. `recovered_at` is
+    null while the price has not come back, and an asset that never fell has 0 and no times.
+    """
     return worst_drawdowns(quotes_of(stored_quotes(spark, data_dir)))

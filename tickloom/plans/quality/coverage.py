@@ -65,10 +65,20 @@ def find_gaps(store: DataFrame, longer_than: int = GAP_SECONDS) -> DataFrame:
 
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored snapshot, checked for repeated assets and for missing or doubly held ranks."""
+    """Every stored snapshot, checked for repeated assets and for missing or doubly held ranks.
+
+    A sound snapshot has one row per asset and every rank between its least and greatest exactly
+    once. `repeated_assets` point to replays, `missing_ranks` to lost elements, and
+    `contested_ranks` are held by several assets.
+    """
     return check_snapshots(stored_quotes(spark, data_dir))
 
 
 def quote_gaps(spark: SparkSession, data_dir: str, longer_than: int = GAP_SECONDS) -> DataFrame:
-    """The holes in each asset's history, and whether the whole feed was silent during them."""
+    """The holes in each asset's history, and whether the whole feed was silent during them.
+
+    A hole lies between two consecutive snapshots of an asset that are more than `longer_than`
+    seconds apart, whatever their prices. If the feed was silent, the polling was down; otherwise
+    the source left the asset out.
+    """
     return find_gaps(stored_quotes(spark, data_dir), longer_than)

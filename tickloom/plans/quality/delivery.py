@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.strict_json import integer_of, parse_object, utf8_text
 from tickloom.functions.times import HOUR_SECONDS, epoch_millis, floor_to_second, period_start
 from tickloom.operators.running import accumulate, running_count, running_max, running_sum
+from tickloom.plans.ingest.refine import snapshot_millis
 from tickloom.plans.ingest.responses import succeeded
 from tickloom.sources.datasets import feed_responses, topic_messages
 from tickloom.sources.workspace import checkpointed
@@ -35,7 +35,9 @@ def hourly_poll_health(responses: DataFrame) -> DataFrame:
     return (
         parts.withColumn("length", F.sum(F.expr("throttled + failed + unanswered")).over(so_far))
         .groupBy("hour_start")
-        .agg(*(F.sum(name).alias(name) for name in _OUTCOMES), F.max("length").alias("worst_streak"))
+        .agg(
+            *(F.sum(name).alias(name) for name in _OUTCOMES), F.max("length").alias("worst_streak")
+        )
     )
 
 
@@ -44,15 +46,15 @@ def daily_delivery_lag(messages: DataFrame) -> DataFrame:
 
     A message is out of order if an earlier one in the topic had a later snapshot time.
     """
-    sent = integer_of(parse_object(utf8_text(F.col("value")), "timestamp variant")["timestamp"])
-    timed = checkpointed(messages.select("message_id", "part_no", "received_at", sent.alias("sent")))
+    sent = snapshot_millis(F.col("value"))
+    position = ["message_id", "part_no"]
+    timed = checkpointed(messages.select(*position, "received_at", sent.alias("sent")))
     lags = timed.where("sent IS NOT NULL").withColumns(
         {
             "day": F.to_date("received_at"),
             "lag": F.try_subtract(epoch_millis("received_at"), F.col("sent")),
         }
     )
-    position = ["message_id", "part_no"]
 
     newest = running_max(F.col("sent"), inclusive=False)
     days = (
@@ -83,10 +85,18 @@ def daily_delivery_lag(messages: DataFrame) -> DataFrame:
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly health of the polling: successes, failures by kind and the longest failure streak."""
+    """Hourly health of the polling: successes, failures by kind and the longest failure streak.
+
+    A poll `succeeded` below status 400, was `throttled` at 429, `failed` at any other, or went
+    `unanswered`. A streak counts the polls since the last success and carries on across hours.
+    """
     return hourly_poll_health(feed_responses(spark, data_dir))
 
 
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: how late, and how far out of order, snapshots reach the topic."""
+    """Per day: how late, and how far out of order, snapshots reach the topic.
+
+    The lag runs from the snapshot's time to the broker's, in milliseconds, and is negative where
+    the clocks disagree. These figures tell how long a consumer has to wait for stragglers.
+    """
     return daily_delivery_lag(topic_messages(spark, data_dir))

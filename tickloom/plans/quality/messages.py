@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import parse_amount
 from tickloom.functions.strict_json import (
+    MEMBERS,
     is_json,
     mark_strings,
     marked_type,
-    parse_object,
+    parse_members,
     parsed_once,
     utf8_text,
 )
@@ -49,7 +50,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 
 
 def profile_numbers(messages: DataFrame) -> DataFrame:
-    """Per amount field: how many source values are stored as 0 for which reason, and how many not."""
+    """Per amount field: how many source values become 0 for which reason, and how many do not."""
     elements = flatten_snapshots(parse_messages(messages, AMOUNT_COLUMNS))
     values = elements.unpivot([], AMOUNT_COLUMNS, "field", "text")
     text, amount = F.col("text"), F.col("amount")
@@ -71,36 +72,36 @@ def profile_numbers(messages: DataFrame) -> DataFrame:
     )
 
 
-def _members(marked_object: Column) -> Column:
-    return F.map_entries(F.from_json(marked_object, "map<string, string>"))
-
-
 def _last_of_each_key(members: Column) -> Column:
-    keys = members["key"]
+    """The entries of a parsed object. Of a key that it repeats, only the last stays."""
+    keys, entries = F.map_keys(members), F.map_entries(members)
 
-    def is_last(member: Column, index: Column) -> Column:
-        return F.array_position(F.reverse(keys), member["key"]) == F.size(keys) - index
+    def is_last(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - index
 
     all_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
-    return F.when(all_distinct, members).otherwise(F.filter(members, is_last))
+    return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
+
+
+def _objects_in(marked: Column) -> Column:
+    """An array's items as maps, null where one is no object. Only a mixed array is read twice."""
+    items = F.from_json(marked, "array<string>")
+    one_by_one = F.transform(items, lambda item: F.from_json(item, MEMBERS))
+    return F.coalesce(F.from_json(marked, f"array<{MEMBERS}>"), one_by_one, F.array())
 
 
 def observed_keys(messages: DataFrame) -> DataFrame:
-    """Every key and JSON type seen in messages and in their elements, and whether it is declared."""
-    text = utf8_text(F.col("value"))
-    complete = messages.where(parse_object(text, "timestamp string").isNotNull())
-    marked = complete.select("received_at", mark_strings(text).alias("message"))
-
-    data = F.from_json("message", "sdata string")["sdata"]
-    elements = F.coalesce(F.from_json(data, "array<string>"), F.array())
-    objects = marked.select(
-        "received_at", F.posexplode(F.concat(F.array("message"), elements)).alias("place", "object")
-    ).where(F.col("object").startswith("{"))
-
-    keys = objects.withColumn("members", _members(F.col("object"))).select(
+    """Every key and JSON type seen in messages and their elements, and whether it is declared."""
+    message = parsed_once(parse_members(mark_strings(utf8_text(F.col("value")))))
+    data = F.map_from_entries(_last_of_each_key(F.col("message")))["sdata"]
+    objects = messages.select("received_at", message.alias("message")).select(
+        "received_at",
+        F.posexplode(F.concat(F.array("message"), _objects_in(data))).alias("place", "object"),
+    )
+    keys = objects.select(
         "received_at",
         F.when(F.col("place") == 0, "message").otherwise("element").alias("scope"),
-        F.inline(_last_of_each_key(F.col("members"))),
+        F.inline(_last_of_each_key(F.col("object"))),
     )
     field = F.col("field")
     declared = F.when(F.col("scope") == "message", field.isin("data", "timestamp"))
@@ -122,17 +123,31 @@ def observed_keys(messages: DataFrame) -> DataFrame:
 def message_quarantine(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Set aside, with their bytes and a reason, the messages that refining drops or cannot date."""
+    """Set aside, with their bytes and a reason, the messages that refining drops or cannot date.
+
+    The reason is the first that applies of `empty`, `not_json`, `not_object`, `no_data`, `bad_data`
+    (no array of objects), `empty_data` and `bad_timestamp` (no JSON integer). Only the last kind
+    still gives rows. The table is `quarantine` in the work folder.
+    """
     path = f"{work_folder(spark, 'message_quarantine', work_dir)}/quarantine"
     quarantine = write_new_table(faulty_messages(topic_messages(spark, data_dir)), path)
     return quarantine.select("message_id", "reason", "size_bytes")
 
 
 def number_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the store's zeros stand for: missing, unreadable, truly zero or rounded-away numbers."""
+    """What the store's zeros stand for: missing, unreadable, truly zero or rounded-away numbers.
+
+    Refining stores all four as 0, so only the topic can still tell them apart. There is a row per
+    amount field, whose five counts add up to the number of elements. A number that is too large
+    counts as unreadable.
+    """
     return profile_numbers(topic_messages(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types that the source really sends, beside what the schema declares."""
+    """The keys and JSON types that the source really sends, beside what the schema declares.
+
+    Refining ignores unknown keys, so a renamed field silently turns into zeros. Here it shows as a
+    row that is not `declared`, with the times at which it was first and last received.
+    """
     return observed_keys(topic_messages(spark, data_dir))

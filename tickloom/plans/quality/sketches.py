@@ -31,7 +31,7 @@ def change_quantiles(store: DataFrame) -> DataFrame:
 
 
 def distinct_counts(store: DataFrame) -> DataFrame:
-    """Per day: estimated distinct assets and quotes. The trailing week merges the daily sketches."""
+    """Per day: estimated distinct assets and quotes. The trailing week merges daily sketches."""
     sketched = {"assets": F.xxhash64("id"), "quotes": F.xxhash64("id", "timestamp")}
     daily = (
         store.where(HAS_KEY)
@@ -42,13 +42,13 @@ def distinct_counts(store: DataFrame) -> DataFrame:
         )
     )
     aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_DAYS - 1))))
-    same_day = F.col("age") == 0
+    same_day, estimate = F.col("age") == 0, F.hll_sketch_estimate
     return (
         aged.groupBy(F.date_add("day", "age").alias("day"))
         .agg(
             F.max(F.when(same_day, F.col("stored_rows"))).alias("stored_rows"),
-            *(F.max(F.when(same_day, F.hll_sketch_estimate(name))).alias(name) for name in sketched),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_7d") for name in sketched),
+            *(F.max(F.when(same_day, estimate(name))).alias(name) for name in sketched),
+            *(estimate(F.hll_union_agg(name)).alias(f"{name}_7d") for name in sketched),
         )
         .where("stored_rows IS NOT NULL")
     )
@@ -70,15 +70,27 @@ def hot_symbols(requests: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate daily distribution of the 24-hour change across the market."""
+    """The approximate daily distribution of the 24-hour change across the market.
+
+    Every stored row of the day counts, zeros and repeats too. Each quantile is a value that occurs
+    that day, and `stored_rows` is exact.
+    """
     return change_quantiles(stored_quotes(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct assets and quotes per day and trailing week, beside the stored rows."""
+    """Estimated distinct assets and quotes per day and trailing week, beside the stored rows.
+
+    A quote here is a distinct id and timestamp, so the distance between `stored_rows` and `quotes`
+    shows duplication, and a drop in `assets` lost coverage. The estimates are typically within 1%.
+    """
     return distinct_counts(stored_quotes(spark, data_dir))
 
 
 def approx_hot_symbols(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The symbols that the page is asked for most, whose results are worth preparing ahead."""
+    """The symbols that the page is asked for most, whose results are worth preparing ahead.
+
+    Every symbol with at least `share` of the requests is listed with its estimated count.
+    `total_requests` is the exact number of requests that name a symbol.
+    """
     return hot_symbols(page_requests(spark, data_dir), share)

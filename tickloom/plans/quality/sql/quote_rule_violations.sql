@@ -2,7 +2,8 @@ SELECT _id, rule
 FROM (
     SELECT _id,
            id IS NULL OR timestamp IS NULL AS missing_key,
-           coalesce(trim(symbol, ' '), '') = '' OR coalesce(trim(name, ' '), '') = '' AS missing_label,
+           coalesce(trim(symbol, ' '), '') = ''
+               OR coalesce(trim(name, ' '), '') = '' AS missing_label,
            rank IS NULL OR rank < 1 AS bad_rank,
            priceUsd = 0 AS no_price,
            least(supply, maxSupply, marketCapUsd, volumeUsd24Hr, priceUsd, vwap24Hr) < 0

@@ -92,15 +92,28 @@ def find_spikes(quotes: DataFrame) -> DataFrame:
 
 
 def quote_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rule that a stored row breaks."""
+    """Every rule that a stored row breaks.
+
+    The rules are those of `standard_rules`: a missing key or label, a bad rank, no price, a
+    negative amount, more supply than its limit, and a market cap that does not fit price and
+    supply. Clean rows give nothing.
+    """
     return broken_rules(stored_quotes(spark, data_dir), standard_rules())
 
 
 def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of at least six quotes and an hour in which the source repeated a price."""
+    """Stretches of at least six quotes and an hour in which the source repeated a price.
+
+    Such a run suggests that the source's own feed was stuck, unless the asset is pegged. Pauses in
+    the polling do not end it, and it is `ongoing` if it holds the asset's latest quote.
+    """
     return find_frozen(quotes_of(stored_quotes(spark, data_dir)))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single bad prices that stand far from their neighbours in time."""
+    """Single bad prices that stand far from their neighbours in time.
+
+    A quote is a spike if it is off the median of up to five quotes on each side by more than a
+    factor of 1.5. Quotes with fewer than four neighbours are not judged.
+    """
     return find_spikes(quotes_of(stored_quotes(spark, data_dir)))

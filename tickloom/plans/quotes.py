@@ -31,7 +31,7 @@ def closes_of(store: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_daily_return(closes: DataFrame) -> DataFrame:
-    """Add `previous_close` and `daily_return`, null unless the id closed the calendar day before."""
+    """Add `previous_close` and `daily_return`, null unless the id closed on the day before."""
     by_day = Window.partitionBy("id").orderBy("day")
     follows_a_close = F.lag("day").over(by_day) == F.date_sub("day", 1)
     return closes.withColumn(

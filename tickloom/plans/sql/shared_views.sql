@@ -18,7 +18,8 @@ snapshots AS NOT MATERIALIZED (
            CASE WHEN json_type(text, '$.timestamp') IN ('BIGINT', 'UBIGINT')
                 THEN try_cast(text ->> '$.timestamp' AS BIGINT) END AS millis,
            json_extract(
-               regexp_replace(text, '([^\\]":\s*)(-?\d+[.eE][\d.eE+-]*)', '\1"\2"', 'g'), '$.data[*]'
+               regexp_replace(text, '([^\\]":\s*)(-?\d+[.eE][\d.eE+-]*)', '\1"\2"', 'g'),
+               '$.data[*]'
            ) AS data
     FROM (SELECT 'topic' AS origin, message_id, received_at, text FROM message_texts
           UNION ALL
@@ -65,7 +66,8 @@ quotes AS (
     QUALIFY row_number() OVER (PARTITION BY id, timestamp ORDER BY _id DESC) = 1
 ),
 closes AS (
-    SELECT * FROM quotes QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY timestamp DESC) = 1
+    SELECT * FROM quotes
+    QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY timestamp DESC) = 1
 ),
 close_returns AS (
     SELECT today.id, today.day, (today.ticks - before.ticks) / before.ticks AS daily_return

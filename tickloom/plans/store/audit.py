@@ -5,32 +5,45 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.running import accumulate, running_last
 from tickloom.plans.ingest.refine import refine_messages
+from tickloom.plans.page.selection import day_of, select_listed_days
 from tickloom.plans.quotes import HAS_KEY
-from tickloom.schema import AMOUNT_COLUMNS, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES
+from tickloom.schema import AMOUNT_COLUMNS, ELEMENT_COLUMNS, QUOTE_KEY
 from tickloom.sources.datasets import stored_quotes, topic_messages
+from tickloom.sources.tables import days_of
+from tickloom.sources.workspace import checkpointed
 
 
 def reconcile(delivered: DataFrame, store: DataFrame) -> DataFrame:
     """Per day: how many rows both sides have, and how many only one has, counting copies.
 
-    The two sides are counted in one aggregation, so copies are never joined with each other.
+    The two sides are counted in one aggregation, so copies are never joined with each other. A
+    topic retains few days; the store's other days are only counted, and their values are not read.
     """
 
-    def side(rows: DataFrame, is_stored: bool) -> DataFrame:
-        timed = rows.where("timestamp IS NOT NULL")
-        return timed.select(*QUOTE_COLUMNS, F.lit(is_stored).alias("is_stored"))
-
-    counts = (
-        side(delivered, False)
-        .unionByName(side(store, True))
-        .groupBy(*QUOTE_KEY, *QUOTE_VALUES)
-        .agg(F.count_if(~F.col("is_stored")).alias("sent"), F.count_if("is_stored").alias("stored"))
+    def side(rows: DataFrame, counter: str) -> DataFrame:
+        return rows.where("timestamp IS NOT NULL").select(
+            day_of(rows).alias("day"),
+            "timestamp",
+            F.struct(*ELEMENT_COLUMNS).alias("element"),
+            *(F.lit(int(name == counter)).alias(name) for name in ("sent", "stored")),
+        )
+
+    sent = checkpointed(side(delivered, "sent"))
+    compared = (
+        sent.unionByName(side(select_listed_days(store, days_of(sent)), "stored"))
+        .groupBy("day", "timestamp", "element")
+        .agg(F.sum("sent").alias("sent"), F.least(F.sum("sent"), F.sum("stored")).alias("matched"))
     )
-    matched = F.least("sent", "stored")
-    return counts.groupBy(F.to_date("timestamp").alias("day")).agg(
-        F.sum(matched).alias("matched_rows"),
-        F.sum(F.col("sent") - matched).alias("missing_rows"),
-        F.sum(F.col("stored") - matched).alias("surplus_rows"),
+    stored = side(store, "stored").select("day", "stored")
+    totals = {name: F.zeroifnull(F.sum(name)) for name in ("sent", "stored", "matched")}
+    return (
+        compared.unionByName(stored, allowMissingColumns=True)
+        .groupBy("day")
+        .agg(
+            totals["matched"].alias("matched_rows"),
+            (totals["sent"] - totals["matched"]).alias("missing_rows"),
+            (totals["stored"] - totals["matched"]).alias("surplus_rows"),
+        )
     )
 
 
@@ -49,10 +62,11 @@ def audit_runs(store: DataFrame) -> DataFrame:
     A row is compared with the one stored just before it under the same id and timestamp. It is new
     without one, replayed if all amounts are equal, and corrected otherwise.
     """
-    amounts = F.struct(*AMOUNT_COLUMNS)
-    earlier = running_last(F.struct("_id", amounts.alias("amounts")), inclusive=False)
-    rows = accumulate(store, QUOTE_KEY, ["_id"], previous=earlier)
-    keyed, previous = F.expr(HAS_KEY), F.col("previous.amounts")
+    version = F.struct("_id", F.struct(*AMOUNT_COLUMNS).alias("amounts")).alias("version")
+    versions = store.select(*QUOTE_KEY, "_id", "ingestBy", "ingestAt", version)
+    earlier = running_last(F.col("version"), inclusive=False)
+    rows = accumulate(versions, QUOTE_KEY, ["_id"], previous=earlier)
+    keyed, amounts, previous = F.expr(HAS_KEY), F.col("version.amounts"), F.col("previous.amounts")
     return rows.groupBy("ingestBy", "ingestAt").agg(
         F.count_if(keyed & previous.isNull()).alias("new_rows"),
         F.count_if(keyed & (previous == amounts)).alias("replayed_rows"),

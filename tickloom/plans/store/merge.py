@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.picking import keep_last
 from tickloom.plans.ingest.refine import refine_messages
 from tickloom.plans.quotes import HAS_KEY, last_stored
-from tickloom.schema import QUOTE_COLUMNS, QUOTE_KEY, QUOTE_SCHEMA, QUOTE_VALUES
+from tickloom.schema import QUOTE_KEY, QUOTE_SCHEMA, QUOTE_VALUES
 from tickloom.sources.datasets import stored_quotes, topic_messages
 from tickloom.sources.tables import AppendTable, DailyTable, days_of
 from tickloom.sources.workspace import cached, work_folder

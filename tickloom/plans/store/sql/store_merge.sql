@@ -5,7 +5,8 @@ WITH target AS (
 incoming AS (
     SELECT * EXCLUDE (message_id, element_no, received_at)
     FROM deliveries WHERE id IS NOT NULL AND timestamp IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id, timestamp ORDER BY message_id DESC, element_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY id, timestamp
+                               ORDER BY message_id DESC, element_no DESC) = 1
 )
 SELECT incoming.*,
        CASE WHEN target.id IS NULL THEN 'inserted'

@@ -22,12 +22,16 @@ _log = logging.getLogger(__name__)
 
 def drop_copies(store: DataFrame) -> DataFrame:
     """Of rows equal in all quote columns keep the first stored, and count them in `copies`."""
-    # Grouping by the key first lets the sort tell most rows apart without reading their amounts.
-    values = F.struct(*QUOTE_VALUES).alias("values")
-    copies = store.groupBy(*QUOTE_KEY, values).agg(
-        F.min(F.struct("_id", *AUDIT_TYPES)).alias("first"), F.count("*").alias("copies")
+    # As structs, the amounts pass through the sorts and the shuffle without being decoded.
+    packed = store.select(
+        *QUOTE_KEY,
+        F.struct(*QUOTE_VALUES).alias("values"),
+        F.struct("_id", *AUDIT_TYPES).alias("origin"),
     )
-    return copies.select("*", "values.*", "first.*").select(*STORE_COLUMNS, "copies")
+    copies = packed.groupBy(*QUOTE_KEY, "values").agg(
+        F.min("origin").alias("origin"), F.count("*").alias("copies")
+    )
+    return copies.select("*", "values.*", "origin.*").select(*STORE_COLUMNS, "copies")
 
 
 def thin_history(store: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:

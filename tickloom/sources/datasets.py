@@ -14,17 +14,20 @@ _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+def use_all_cores(scan: DataFrame, key: str, same_files: DataFrame | None = None) -> DataFrame:
     """Deal a scan's rows out by `key` if its files would keep half of the cores or more idle.
 
     JSON compresses well and is slow to parse, so a few small files can be a lot of work. Input
-    with enough splits, as any large table has, is returned as it is and never shuffled.
+    with enough splits, as any large table has, is returned as it is and never shuffled. A stream
+    cannot tell its splits and is judged by `same_files`, a batch read.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = (scan if same_files is None else same_files).rdd.getNumPartitions()
+    return scan.repartition(cores, key) if 2 * splits <= cores else scan
 
 
 def read_store(
@@ -39,19 +42,23 @@ def read_store(
 
 
 def stored_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The append-only store: a row per asset, snapshot and delivery."""
     return read_store(spark, table_path(data_dir, "stored_quotes"))
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the topic still holds, normally one snapshot each."""
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "topic_messages"))
     return use_all_cores(messages, "message_id")
 
 
 def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's landed answers, one per poll."""
     return spark.read.schema(RESPONSE_SCHEMA).parquet(table_path(data_dir, "feed_responses"))
 
 
 def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The choices that visitors made, one row per run of the market page."""
     return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(data_dir, "page_requests"))
 
 

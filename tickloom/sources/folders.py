@@ -42,6 +42,7 @@ class Folder:
         self._files.setTimes(self._location, epoch_millis, -1)
 
     def rename_to(self, target: "Folder") -> None:
+        """Move the folder to a path that does not exist yet."""
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 

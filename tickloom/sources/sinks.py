@@ -14,6 +14,8 @@ _SIGN_BIT = -(2**63)
 
 
 class Sink(Protocol):
+    """Anything that takes rows batch by batch: a store, a topic or another table."""
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add one batch. A retry brings the same rows under the same label."""
 
@@ -33,6 +35,7 @@ class QuoteStore(AppendTable):
         super().__init__(spark, path, f"{STORE_SCHEMA}, day date")
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Store refined, stamped rows that carry their `delivery`."""
         row_id = F.concat(
             F.lit(f"{self._next_number():08X}"),
             _sortable_hex(F.col("delivery.message_id")),
@@ -53,5 +56,6 @@ class ConnectorSink:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Write the refined columns with the format's batch writer."""
         writer = rows.select(*REFINED_COLUMNS).write.format(self.format)
         writer.options(**self.options).mode("append").save()

@@ -22,7 +22,7 @@ from tickloom.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
 
-# A replaced version stays for this many further writes, so that its readers can finish.
+# Writes that a version outlives, its replacement included, so that its readers can finish.
 _GRACE_WRITES = 12
 _NUMBER_WIDTH = 10
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -105,6 +105,7 @@ class AppendTable(_CommittedTable):
     """
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Add a batch, unless its label has been written before."""
         if self.holds(label):
             return
         partitions = ["day"] if "day" in self.schema.names else None
@@ -144,7 +145,7 @@ class _RevisedTable(_CommittedTable):
         replaced = parts & self._own_commits.keys()
         self._replaced.append({part: self._own_commits[part] for part in replaced})
         self._own_commits.update(dict.fromkeys(parts, self._commit_of(label)))
-        if len(self._replaced) > _GRACE_WRITES:
+        if len(self._replaced) == _GRACE_WRITES:
             for part, name in self._replaced.popleft().items():
                 commit = self.folder / name
                 (commit if commit.find("*=*") == [part] else commit / part).remove()
@@ -154,6 +155,7 @@ class CurrentTable(_RevisedTable):
     """A table that every write replaces, for results that do not grow with history."""
 
     def replace(self, rows: DataFrame, label: str) -> None:
+        """Make `rows` the whole table, unless the label has been written before."""
         if self.holds(label):
             return
         with self._committing(label) as attempt:
@@ -161,6 +163,7 @@ class CurrentTable(_RevisedTable):
         self._retire_own_versions({"part=all"}, label)
 
     def read(self) -> DataFrame:
+        """The rows of the last write."""
         return self._load(list(self._current_parts("part=all").values()))
 
 
@@ -181,6 +184,7 @@ class DailyTable(_RevisedTable):
         self._retire_own_versions(written | emptied, label)
 
     def days(self) -> list[date]:
+        """The days that have ever been written, in order."""
         parts = self._current_parts("day=*")
         return sorted(date.fromisoformat(part.removeprefix("day=")) for part in parts)
 

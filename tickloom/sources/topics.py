@@ -19,6 +19,8 @@ from tickloom.sources.tables import AppendTable
 
 
 class Topic(Protocol):
+    """A log of messages that can be read whole, followed as a stream, and added to."""
+
     #: Whether the source itself can start at its end. A folder's backlog has to be skipped.
     can_seek: bool
 

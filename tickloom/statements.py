@@ -1,20 +1,23 @@
 """Jobs restated in plain DuckDB SQL, with their default choices and no regard for scale.
 
-A statement lies in the `sql` folder beside its job and has the job's name. The tests compare the two.
+A statement lies in the `sql` folder beside its job and has the job's name. The tests compare the
+two; no job runs these statements.
 """
 
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _SHARED_VIEWS = _PACKAGE / "plans" / "sql" / "shared_views.sql"
+_FILES = {file.stem: file for file in _PACKAGE.glob("**/sql/*.sql") if file != _SHARED_VIEWS}
 
+STATED_JOBS = sorted(_FILES)
 
-def with_shared_views(statement: str) -> str:
+
+def with_shared_views(select: str) -> str:
     """Make a statement that uses the shared views runnable over the four tables alone."""
-    return f"WITH\n{_SHARED_VIEWS.read_text()}SELECT * FROM (\n{statement}\n)"
+    return f"WITH\n{_SHARED_VIEWS.read_text()}SELECT * FROM (\n{select}\n)"
 
 
-def statements() -> dict[str, str]:
-    """The runnable statement of every job that has one, by the job's name."""
-    files = sorted(set(_PACKAGE.glob("**/sql/*.sql")) - {_SHARED_VIEWS})
-    return {file.stem: with_shared_views(file.read_text()) for file in files}
+def statement(job: str) -> str:
+    """The runnable statement of one of the `STATED_JOBS`."""
+    return with_shared_views(_FILES[job].read_text())

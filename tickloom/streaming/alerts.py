@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from decimal import Decimal, localcontext
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tickloom.functions.times import epoch_seconds, from_epoch_seconds
 from tickloom.plans.ingest.refine import refine_messages
 from tickloom.plans.quotes import HAS_KEY, HAS_PRICE
 from tickloom.schema import AMOUNT
+from tickloom.sources.datasets import use_all_cores
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import in_topic_order, retained_topic
 from tickloom.sources.workspace import work_folder
@@ -27,22 +29,25 @@ from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
 ALERT_MOVE = Decimal("0.05")
 
-_TOPIC_ORDER = ["message_id", "part_no", "element_no"]
 _EXACT_DIGITS = 76
+# More seconds than there are between the first and the last possible timestamp.
+_ALL_SECONDS = 2**39
 
 
 def _advancing(rows: pd.DataFrame) -> pd.DataFrame:
-    """In topic order, the rows that are later than all earlier rows of their asset."""
-    rows = rows.sort_values(_TOPIC_ORDER, ignore_index=True)
-    newest = rows.groupby("id")["second"].cummax()
-    return rows[rows["second"] == newest].drop_duplicates(["id", "second"])
+    """By asset and in topic order, the rows that are later than all earlier rows of their asset."""
+    _, assets = np.unique(rows["id"].to_numpy(), return_inverse=True)
+    order = np.lexsort((rows["element_no"], rows["part_no"], rows["message_id"], assets))
+    clock = (assets * _ALL_SECONDS + rows["second"].to_numpy())[order]
+    _, advances = np.unique(np.maximum.accumulate(clock), return_index=True)
+    return rows.take(order[advances])
 
 
 def _walk(
     move: Decimal, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """One asset's alerts in one batch. Chunks are thinned as they come, to a row per second."""
-    rows = None
+    rows = _advancing(next(chunks))
     for chunk in chunks:
         rows = _advancing(pd.concat([rows, chunk]))
 
@@ -84,6 +89,7 @@ def price_alerts(messages: DataFrame, move: Decimal = ALERT_MOVE) -> DataFrame:
 
 
 def alerts_table(spark: SparkSession, folder: str) -> AppendTable:
+    """Every alert so far."""
     schema = f"id string, timestamp timestamp_ntz, anchor_price {AMOUNT}, priceUsd {AMOUNT}"
     return AppendTable(spark, f"{folder}/alerts", schema)
 
@@ -114,5 +120,6 @@ def stream_price_alerts(
     """
     folder = work_folder(spark, "stream_price_alerts", work_dir)
     topic = in_topic_order(retained_topic(spark, data_dir), f"{folder}/topic")
-    start_alerts(topic.stream(), folder, drain_in(folder), move).awaitTermination()
+    messages = use_all_cores(topic.stream(), "message_id", same_files=topic.read())
+    start_alerts(messages, folder, drain_in(folder), move).awaitTermination()
     return alerts_table(spark, folder).read()

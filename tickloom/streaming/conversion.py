@@ -50,6 +50,7 @@ def convert_at_next_quote(requests: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def answers_table(spark: SparkSession, folder: str) -> DailyTable:
+    """One answer per request, filed under the day of the request."""
     schema = (
         f"{_REQUEST_SCHEMA}, quoted_at timestamp_ntz, priceUsd {AMOUNT}, usd_value double, day date"
     )

@@ -49,7 +49,7 @@ def landed_files(
 
 
 def rejects_table(spark: SparkSession, path: str) -> AppendTable:
-    """What could not be published: failed responses and lines that are not JSON, with their text."""
+    """What could not be published, with its text: failed responses and lines that are not JSON."""
     return AppendTable(spark, path, REJECT_SCHEMA)
 
 

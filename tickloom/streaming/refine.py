@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.defaults import POLL_SECONDS
+from tickloom.functions.times import period_start
 from tickloom.operators.picking import keep_first
 from tickloom.plans.ingest.backfill import load_messages
 from tickloom.plans.ingest.refine import Audit
@@ -20,20 +22,29 @@ START_POSITIONS = ("earliest", "latest")
 class DistinctQuoteStore(QuoteStore):
     """A store that never holds the same quote twice, however late a copy comes.
 
-    Copies share their day, so a batch is compared with only the stored days that it has rows for.
+    Copies share their timestamp. So a batch reads only the stored days that it has rows for, and
+    is compared with only the poll intervals among them that it has rows for.
     """
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Store the first delivery of each quote that is not there yet."""
         if self.holds(label):
             return
         compared = (*QUOTE_KEY, *QUOTE_VALUES)
         firsts = keep_first(rows, compared, ["delivery"])
         with cached(firsts.withColumn("day", F.to_date("timestamp"))) as incoming:
-            stored = self.read([*days_of(incoming), None])
+            stored = self._stored_beside(incoming)
             same_quote = [incoming[name].eqNullSafe(stored[name]) for name in compared]
             unseen = gathered_by_day(incoming.join(stored, same_quote, "anti"))
             super().append(unseen.sortWithinPartitions("day", "delivery"), label)
 
+    def _stored_beside(self, incoming: DataFrame) -> DataFrame:
+        interval = period_start("timestamp", POLL_SECONDS)
+        # A day has 288 intervals, so the calendar bounds what is broadcast.
+        touched = F.broadcast(incoming.select(interval.alias("touched")).distinct())
+        same_days = self.read([*days_of(incoming), None])
+        return same_days.join(touched, interval.eqNullSafe(F.col("touched")), "semi")
+
 
 def start_refining(
     topic: Topic,

@@ -1,5 +1,7 @@
 """Starting a stream whose batches are written exactly once."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +14,8 @@ from tickloom.sources.folders import Folder
 
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -52,8 +56,9 @@ def start_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
         if stream_id is None:
             raise RuntimeError("Spark did not name the stream that this batch belongs to")
-        rows = use_all_cores(batch, spread_by) if spread_by else batch
-        write_batch(rows, f"{stream_id}-{batch_id}")
+        label, began = f"{stream_id}-{batch_id}", time.monotonic()
+        write_batch(use_all_cores(batch, spread_by) if spread_by else batch, label)
+        _log.info("batch %s took %.1f s", label, time.monotonic() - began)
 
     def start(write: Callable[[DataFrame, int], None], drain: bool) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(write)

@@ -25,11 +25,13 @@ from tickloom.streaming.runner import Schedule, drain_in, start_batches
 def latest_quotes_table(
     spark: SparkSession, folder: str, fields: Sequence[str] = ELEMENT_COLUMNS
 ) -> CurrentTable:
+    """One row per asset: the given fields of its newest quote."""
     schema = f"{schema_of(*fields, 'timestamp')}, delivery {DELIVERY_TYPE}"
     return CurrentTable(spark, f"{folder}/latest", schema)
 
 
 def rank_board_table(spark: SparkSession, folder: str) -> CurrentTable:
+    """The best-ranked assets of the newest snapshot, by `position`."""
     schema = f"position int, {schema_of('timestamp', *RANK_COLUMNS)}"
     return CurrentTable(spark, f"{folder}/board", schema)
 

@@ -1,6 +1,7 @@
 WITH moments AS (
     SELECT id, timestamp, count(*) AS copies,
-           timestamp - lag(timestamp) OVER (PARTITION BY id ORDER BY timestamp) > INTERVAL 600 SECOND
+           timestamp - lag(timestamp) OVER (PARTITION BY id ORDER BY timestamp)
+               > INTERVAL 600 SECOND
                AS opens
     FROM deliveries WHERE id IS NOT NULL AND timestamp IS NOT NULL GROUP BY id, timestamp
 )

@@ -16,6 +16,7 @@ from tickloom.plans.ingest.refine import (
     flatten_snapshots,
     parse_messages,
     refine_messages,
+    snapshot_millis,
     type_values,
 )
 from tickloom.plans.quotes import HAS_KEY, HAS_PRICE
@@ -93,6 +94,7 @@ def start_candles(messages: DataFrame, folder: str, schedule: Schedule) -> Strea
 
 
 def sliding_means_table(spark: SparkSession, folder: str) -> DailyTable:
+    """`total_ticks` keeps a window's sum of prices, so that later batches can add to it."""
     schema = (
         "symbol string, window_start timestamp_ntz, deliveries bigint, mean_price double, "
         "total_ticks double, day date"
@@ -101,6 +103,7 @@ def sliding_means_table(spark: SparkSession, folder: str) -> DailyTable:
 
 
 def late_messages_table(spark: SparkSession, folder: str) -> AppendTable:
+    """The messages that came too late for the sliding means, with their original bytes."""
     return AppendTable(spark, f"{folder}/late", MESSAGE_SCHEMA)
 
 
@@ -136,7 +139,9 @@ def start_sliding_means(
     is_late = snapshot_time(F.col("timestamp")) < F.col("received_at") - seconds(max_delay)
 
     def fold(batch: DataFrame, label: str) -> None:
-        parsed = parse_messages(batch, ("symbol", "priceUsd"))
+        parsed = parse_messages(batch, ("symbol", "priceUsd")).withColumn(
+            "timestamp", F.coalesce("timestamp", snapshot_millis(F.col("value")))
+        )
         # Both outputs share one parse. Only the late messages need to keep their bytes.
         with cached(parsed.withColumn("value", F.when(is_late, F.col("value")))) as judged:
             late.append(judged.where(is_late), label)
