@@ -1,22 +1,46 @@
 """Every job that has a SQL statement returns what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparing import assert_same_result, run_sql
+from tests.comparing import assert_rows, rows_of, run_sql
 from tickloom.jobs import JOBS
 from tickloom.statements import STATED_JOBS, statement
 
+JOBS_AT_ONCE = 4
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected tests' runs, by job and data. Jobs this small leave most cores idle alone."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
 
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, statement(name))
+def test_job_agrees_with_its_statement(runs, request, name, data):
+    expected = run_sql(request.getfixturevalue(data), statement(name))
+    result = runs[name, data].result()
     assert len(expected) > 0
-    assert_same_result(JOBS[name](spark, data_dir), expected)
+    assert result.column_names == expected.column_names
+    assert_rows(result, rows_of(expected))
 
 
+@pytest.mark.parametrize("data", ["empty_data"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_accepts_empty_tables(spark, empty_data, name):
-    rows = JOBS[name](spark, empty_data).collect()
+def test_job_accepts_empty_tables(runs, name, data):
+    rows = rows_of(runs[name, data].result())
     if name == "number_loss_profile":
         assert [row[1:] for row in rows] == [(0, 0, 0, 0, 0)] * 7
     else:
