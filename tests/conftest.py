@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*,2]",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.driver.memory": "4g",
+            # Generated code that does not compile fails the test, rather than running slowly.
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": SESSION_ZONE,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from tests import expected
 from tests.building import at
-from tests.comparing import assert_rows, assert_same_result
+from tests.comparing import assert_rows, assert_same_result, rows_of
 from tickloom.operators.asof import join_as_of
 from tickloom.operators.components import connected_groups
 from tickloom.operators.correlation import best_correlated, correlation_links
+from tickloom.operators.narrowing import narrowed_to
 from tickloom.operators.neighbours import with_neighbours
 from tickloom.operators.running import accumulate, running_count, running_max, running_sum
 from tickloom.operators.runs import equal_runs
 from tickloom.operators.salting import lookup_join
+from tickloom.operators.widening import widen
 
 SERIES = "key string, timestamp timestamp_ntz, value int"
 
@@ -72,6 +74,21 @@ def test_a_single_hot_key_is_spread_over_the_tasks(spark, as_on_a_cluster):
     assert largest_share(lookup_join(rows, lookup, ["key"], spread_by="id")) < 0.4
 
 
+@pytest.mark.parametrize("most, kept", [(3, [0, 4]), (2, range(6))])
+def test_too_many_keys_are_not_broadcast_and_narrow_nothing(spark, most, kept):
+    assert_rows(narrowed_to(spark.range(6), spark.range(0, 12, 4), most), [(n,) for n in kept])
+
+
+def test_cells_become_wide_rows_in_order(spark, as_on_a_cluster):
+    rng = random.Random(0)
+    wide = [(key, *(rng.choice([None, rng.random()]) for _ in "abcd")) for key in range(200)]
+    wide = [row for row in wide if any(row[1:])]
+    cells = [(key, slot, value) for key, *row in wide for slot, value in enumerate(row) if value]
+    rng.shuffle(cells)
+    found = widen(spark.createDataFrame(cells, "key int, slot int, value double"), ["key"], "abcd")
+    assert (found.columns, rows_of(found)) == (["key", *"abcd"], wide)
+
+
 def test_neighbours_are_found_across_days(spark, series_rows):
     def columns(order):
         back, ahead = F.lag("timestamp", 3), F.lead("timestamp", 2)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.components import connected_groups
+from tickloom.operators.narrowing import narrowed_to
 from tickloom.operators.salting import lookup_join
 from tickloom.schema import NO_EXPLORER
 from tickloom.sources.datasets import stored_quotes
@@ -16,7 +17,7 @@ def shared_symbols(store: DataFrame) -> DataFrame:
     The list is gathered from distinct pairs, so it grows with a symbol's ids, not with its rows.
     """
     rows = store.where("id IS NOT NULL AND symbol != ''")
-    holders = (
+    holders = checkpointed(
         rows.select("symbol", "id")
         .distinct()
         .groupBy("symbol")
@@ -24,7 +25,8 @@ def shared_symbols(store: DataFrame) -> DataFrame:
         .where(F.size("ids") > 1)
     )
     overlaps = (
-        rows.groupBy("symbol", "timestamp")
+        narrowed_to(rows, holders.select("symbol"))
+        .groupBy("symbol", "timestamp")
         .agg((F.min("id") != F.max("id")).alias("shared"))
         .groupBy("symbol")
         .agg(F.count(F.when(F.col("shared"), F.col("timestamp"))).alias("shared_snapshots"))

@@ -32,34 +32,44 @@ _BASELINE_QUOTES = 3
 _NORMAL_ROOT = 0.8222
 
 
+def _levels() -> Column:
+    """A quote's time and signals, on scales where steps are comparable. A stored 0 is unknown."""
+
+    def magnitude(name: str) -> Column:
+        return F.asinh(F.nullifzero(F.col(name).cast("double")))
+
+    return F.struct(
+        epoch_seconds("timestamp").alias("second"),
+        F.log("priceUsd").alias("price"),
+        magnitude("volumeUsd24Hr").alias("volume"),
+        magnitude("supply").alias("supply"),
+        F.col("rank").cast("double").alias("rank"),
+    )
+
+
+def _step(name: str) -> Column:
+    """A level less the median of the three before it, or the last known of them if one is not."""
+    a, b, c = (F.col("earlier")[back][name] for back in range(_BASELINE_QUOTES))
+    median = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+    baseline = F.when((a + b + c).isNull(), F.coalesce(a, b, c)).otherwise(median)
+    return F.col("levels")[name] - baseline
+
+
 def _moves(quotes: DataFrame) -> DataFrame:
     """The signals' moves, scaled to one poll interval. An unknown value does not move."""
-    levels = quotes.selectExpr(
-        "id",
-        "timestamp",
-        "ln(priceUsd) AS price",
-        "sign(volumeUsd24Hr) * ln(1D + abs(nullif(volumeUsd24Hr, 0))) AS volume",
-        "sign(supply) * ln(1D + abs(nullif(supply, 0))) AS supply",
-        "double(rank) AS rank",
-    )
 
-    def against_baseline(order: WindowSpec) -> dict[str, Column]:
-        def baseline(value: Column) -> Column:
-            a, b, c = (F.lag(value, k + 1).over(order) for k in range(_BASELINE_QUOTES))
-            median = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
-            return F.when((a + b + c).isNull(), F.coalesce(a, b, c)).otherwise(median)
-
-        polls = (F.col("second") - baseline(F.col("second"))) / POLL_SECONDS
-        pace = F.sqrt(F.greatest(polls, F.lit(1.0)))
-        return {
-            f"{name}_move": F.zeroifnull((F.col(name) - baseline(F.col(name))) / pace)
-            for name in _SIGNALS
-        }
-
-    timed = levels.withColumn("second", epoch_seconds("timestamp"))
-    moves = with_neighbours(timed, ["id"], against_baseline, reach=_BASELINE_QUOTES)
-    signals = [F.col(f"{name}_move").alias(name) for name in _SIGNALS]
-    return moves.select("id", "timestamp", F.to_date("timestamp").alias("day"), *signals)
+    def earlier(order: WindowSpec) -> dict[str, Column]:
+        lags = [F.lag("levels", back + 1).over(order) for back in range(_BASELINE_QUOTES)]
+        return {"earlier": F.array(*lags)}
+
+    levels = quotes.select("id", "timestamp", _levels().alias("levels"))
+    pace = F.sqrt(F.greatest(_step("second") / POLL_SECONDS, F.lit(1.0)))
+    moves = [F.zeroifnull(_step(name) / F.col("pace")).alias(name) for name in _SIGNALS]
+    return (
+        with_neighbours(levels, ["id"], earlier, reach=_BASELINE_QUOTES)
+        .withColumn("pace", pace)
+        .select("id", "timestamp", F.to_date("timestamp").alias("day"), *moves)
+    )
 
 
 def _precision(moments: pd.Series) -> pd.Series:

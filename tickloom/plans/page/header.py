@@ -13,11 +13,10 @@ from tickloom.defaults import REPORT_FROM, REPORT_TO
 from tickloom.functions.display import fixed_text, percent_text, price_text
 from tickloom.functions.numbers import percent_as_fraction
 from tickloom.operators.picking import keep_last
-from tickloom.plans.page.selection import select_days, select_newest_day
+from tickloom.plans.page.selection import IS_SELECTABLE, select_days, select_newest_day
 from tickloom.sources.datasets import stored_quotes
 
 ROW_ORDER = ("timestamp", "id", "_id")
-IS_SELECTABLE = "symbol IS NOT NULL AND timestamp IS NOT NULL"
 
 _MEASURES = ("priceUsd", "supply", "maxSupply", "marketCapUsd", "volumeUsd24Hr")
 

@@ -1,12 +1,12 @@
 """The rank table of the newest snapshot."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import PAGE_SIZE
 from tickloom.functions.display import percent_text, price_text, sign_color
 from tickloom.functions.numbers import percent_as_fraction
-from tickloom.operators.picking import top_rows
+from tickloom.operators.picking import ascending, top_rows
 from tickloom.plans.page.selection import select_newest_snapshot
 from tickloom.sources.datasets import stored_quotes
 from tickloom.sources.tables import write_new_table
@@ -25,11 +25,6 @@ HEADINGS = {
 }
 
 
-def ascending(*columns: str) -> list[Column]:
-    """Sort by these columns, with nulls last."""
-    return [F.asc_nulls_last(name) for name in columns]
-
-
 def rank_table(store: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """The newest snapshot's best-ranked rows as display text, with a colour for the change."""
     best = top_rows(select_newest_snapshot(store), ascending("rank", "id", "_id"), size)

@@ -7,7 +7,8 @@ from tickloom.functions.times import floor_to_second
 from tickloom.operators.asof import join_as_of
 from tickloom.operators.picking import keep_last
 from tickloom.operators.salting import answer_once
-from tickloom.plans.page.header import IS_SELECTABLE, end_rows, latest_measures, usd_value
+from tickloom.plans.page.header import end_rows, latest_measures, usd_value
+from tickloom.plans.page.selection import IS_SELECTABLE
 from tickloom.plans.quotes import HAS_PRICE
 from tickloom.sources.datasets import page_requests, stored_quotes
 from tickloom.sources.workspace import checkpointed

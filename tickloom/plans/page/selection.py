@@ -15,6 +15,9 @@ from tickloom.functions.numbers import percent_as_fraction
 from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
 from tickloom.sources.datasets import stored_quotes
 
+# The rows that some choice of symbol and days can select.
+IS_SELECTABLE = "symbol IS NOT NULL AND timestamp IS NOT NULL"
+
 _FLOAT_MEASURES = ("marketCapUsd", "volumeUsd24Hr", "priceUsd", "vwap24Hr")
 
 

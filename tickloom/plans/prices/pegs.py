@@ -2,9 +2,10 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.narrowing import narrowed_to
 from tickloom.operators.running import accumulate_series, running_max
 from tickloom.plans.quotes import quotes_of
 from tickloom.sources.datasets import stored_quotes
@@ -15,10 +16,13 @@ PEG_BAND = Decimal("0.005")
 _PEGGED_PERCENT = 90
 
 
+def _on_peg(band: Decimal) -> Column:
+    return F.col("priceUsd").between(1 - band, 1 + band)
+
+
 def _pegged_quotes(quotes: DataFrame, band: Decimal) -> DataFrame:
     """The quotes of assets that are nearly always within the band, each marked `on_peg` or not."""
-    on_peg = F.col("priceUsd").between(1 - band, 1 + band)
-    marked = quotes.withColumns({"day": F.to_date("timestamp"), "on_peg": on_peg})
+    marked = quotes.withColumns({"day": F.to_date("timestamp"), "on_peg": _on_peg(band)})
     by_day = marked.where("day IS NOT NULL").repartition("id", "day")
 
     asset = Window.partitionBy("id")
@@ -58,4 +62,6 @@ def peg_breaks(spark: SparkSession, data_dir: str, band: Decimal = PEG_BAND) ->
     quotes within `band` of 1 USD. `restored_at` is the first quote back inside the band, and is
     null while the break goes on.
     """
-    return find_peg_breaks(quotes_of(stored_quotes(spark, data_dir)), band)
+    store = stored_quotes(spark, data_dir)
+    ever_on_peg = store.where(_on_peg(band)).select("id")
+    return find_peg_breaks(quotes_of(narrowed_to(store, ever_on_peg)), band)

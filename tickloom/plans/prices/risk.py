@@ -58,7 +58,7 @@ def _with_peak(quotes: DataFrame) -> DataFrame:
             "day": F.to_date("timestamp"),
             "peak": F.struct("priceUsd", (-epoch_seconds("timestamp")).alias("age")),
         }
-    )
+    ).repartition("id", "day")
     by_day = Window.partitionBy("id").orderBy("day")
     prior = F.max(F.max("peak")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     openings = marked.groupBy("id", "day").agg(prior.alias("prior"))

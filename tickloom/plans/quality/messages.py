@@ -52,7 +52,9 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 def profile_numbers(messages: DataFrame) -> DataFrame:
     """Per amount field: how many source values become 0 for which reason, and how many do not."""
     elements = flatten_snapshots(parse_messages(messages, AMOUNT_COLUMNS))
-    values = elements.unpivot([], AMOUNT_COLUMNS, "field", "text")
+    # After `unpivot`, Spark 4.1 generates code for the parse that does not compile.
+    named = F.arrays_zip(F.lit(list(AMOUNT_COLUMNS)), F.array(*AMOUNT_COLUMNS))
+    values = elements.select(F.inline(named).alias("field", "text"))
     text, amount = F.col("text"), F.col("amount")
     kind = (
         F.when(amount != 0, "kept")

@@ -16,8 +16,8 @@ from tickloom.defaults import GAP_SECONDS
 from tickloom.functions.times import ceil_to_second, seconds
 from tickloom.operators.asof import join_as_of
 from tickloom.operators.picking import keep_last
-from tickloom.plans.page.header import IS_SELECTABLE
 from tickloom.plans.page.requests import conversion_columns
+from tickloom.plans.page.selection import IS_SELECTABLE
 from tickloom.plans.quotes import HAS_PRICE
 from tickloom.schema import AMOUNT, REQUEST_SCHEMA, STORE_SCHEMA, schema_of
 from tickloom.sources.datasets import stream_files, table_path

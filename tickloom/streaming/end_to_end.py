@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import PAGE_SIZE
 from tickloom.functions.numbers import percent_as_fraction
-from tickloom.operators.picking import top_rows
-from tickloom.plans.page.ranking import RANK_COLUMNS, ascending
+from tickloom.operators.picking import ascending, top_rows
+from tickloom.plans.page.ranking import RANK_COLUMNS
 from tickloom.plans.page.selection import select_newest_snapshot
 from tickloom.sources.datasets import table_path
 from tickloom.sources.sinks import QuoteStore

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import PAGE_SIZE
-from tickloom.operators.picking import keep_last, top_rows
+from tickloom.operators.picking import ascending, keep_last, top_rows
 from tickloom.plans.ingest.refine import DELIVERY_TYPE, refine_messages
-from tickloom.plans.page.ranking import RANK_COLUMNS, ascending
+from tickloom.plans.page.ranking import RANK_COLUMNS
 from tickloom.plans.page.selection import select_newest_snapshot
 from tickloom.plans.quotes import HAS_KEY
 from tickloom.schema import ELEMENT_COLUMNS, schema_of
