@@ -85,6 +85,16 @@ def _shaky_peg() -> list[dict]:
     return [quote("shaky", time, breaks.get(place, 1)) for place, time in enumerate(times)]
 
 
+def _migrations() -> list[dict]:
+    """Ids under one name: two take over, then an overlap, another supply and too long a pause."""
+    spans = [(-12, -11, 100), (-10, -9, 105), (-2, -1, 100), (-1, -1, 100), (0, 0, 94), (8, 8, 94)]
+    return [
+        quote(f"moved-{place}", at(days=day), 2 + place, symbol="MOVE", name="Move", supply=supply)
+        for place, (*days, supply) in enumerate(spans)
+        for day in days
+    ]
+
+
 def _stored_quotes(rng: random.Random) -> list[dict]:
     rows = [_noisy_quote(rng) for _ in range(1600)] + _orderly_quotes(rng)
     rows = [row for row in rows if not row["timestamp"] or row["timestamp"].day != 13]
@@ -96,7 +106,7 @@ def _stored_quotes(rng: random.Random) -> list[dict]:
     ]
     rows += copies + crowd
     rng.shuffle(rows)
-    return rows + _shaky_peg()
+    return rows + _shaky_peg() + _migrations()
 
 
 def _text(rng: random.Random, time: datetime) -> str:

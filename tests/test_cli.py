@@ -43,6 +43,13 @@ def test_a_named_job_runs_with_its_choices(spark, small_data, tmp_path):
         main(f"run rank_report --data {small_data} --set colour=red".split())
 
 
+def test_a_missing_input_or_taken_output_is_a_plain_message(spark, small_data, tmp_path):
+    with pytest.raises(SystemExit, match="stored_quotes.parquet does not exist"):
+        main(f"run day_select --data {tmp_path}".split())
+    with pytest.raises(SystemExit, match="nothing is overwritten"):
+        main(f"run day_select --data {small_data} --output {tmp_path}".split())
+
+
 def test_choices_are_read_by_their_declared_type():
     choices = job_choices(JOBS["price_pivot"], [("symbols", "A,B"), ("date_to", "2025-03-20")])
     assert choices == {"symbols": ["A", "B"], "date_to": date(2025, 3, 20)}

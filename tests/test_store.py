@@ -1,5 +1,6 @@
 """Output tables, and the jobs that maintain the store."""
 
+import random
 from datetime import date
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.building import amount, at, quote, write_data
 from tests.comparing import assert_rows, assert_same_result, rows_of
 from tests.expected import select
+from tickloom.plans.store.audit import control_totals
 from tickloom.plans.store.candles import daily_candles_refresh
 from tickloom.plans.store.merge import KeyedStore, store_merge
 from tickloom.plans.store.upkeep import apply_retention, drop_copies, store_compact
@@ -75,6 +77,25 @@ def test_a_writer_retires_only_its_own_old_versions(spark, tmp_path):
     assert remaining == ["earlier-run", *(f"v{version}" for version in range(3, 15))]
 
 
+def test_retiring_old_days_never_changes_what_is_read(spark, tmp_path):
+    rng, current, written = random.Random(0), {}, 0
+    table = DailyTable(spark, tmp_path, SCHEMA)
+    for version in range(18):
+        days = [MONDAY, TUESDAY] if version == 0 else [rng.choice([TUESDAY, WEDNESDAY])]
+        rows = spark.range(1).select(F.lit(version).alias("n"), F.explode(F.lit(days)).alias("day"))
+        table.replace_days(rows, f"v{version}")
+        current |= dict.fromkeys(days, version)
+        written += len(days)
+        assert_rows(table.read(), [(n, day) for day, n in current.items()])
+    assert len(list(tmp_path.glob("*/day=*"))) < written
+
+
+def test_control_totals_count_copies_and_rows_without_a_key(spark, tmp_path):
+    rows = [quote("a", at(), 2), quote("a", at(), 2), quote(None, at(), 1), quote("a", None, 7)]
+    totals = control_totals(stored_quotes(spark, write_data(tmp_path, stored_quotes=rows)))
+    assert_rows(totals, [(at(), 3, 1, amount(5)), (None, 1, 1, amount(7))])
+
+
 def test_an_existing_path_is_never_overwritten(spark, tmp_path):
     write_new_table(spark.range(1), f"{tmp_path}/table")
     with pytest.raises(AnalysisException, match="already exists"):

@@ -3,6 +3,7 @@
 import os
 import random
 from contextlib import contextmanager
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +17,7 @@ from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
 from tickloom.sources.folders import Folder
 from tickloom.sources.sinks import ConnectorSink, QuoteStore
 from tickloom.sources.topics import (
+    KafkaTopic,
     ParquetTopic,
     TextTopic,
     in_topic_order,
@@ -101,6 +103,11 @@ def test_publishing_sends_every_line_once_despite_stops(spark, awkward_data, tmp
     assert_same_result(sent, publish.publish_normalize(spark, awkward_data))
 
 
+def test_each_faulty_message_is_set_aside_once_despite_stops(spark, awkward_data, tmp_path):
+    kept = run_with_stops(spark, "stream_quarantine", awkward_data, ["topic_messages"], tmp_path)
+    assert_same_result(kept, run_sql(awkward_data, statement("message_quarantine")))
+
+
 def test_alerts_equal_a_walk_through_the_topic(spark, data_dir):
     assert_rows(alerts.stream_price_alerts(spark, data_dir), expected.alerts(data_dir))
 
@@ -182,6 +189,18 @@ def test_kafka_records_become_messages(spark):
     assert rows_of(records_as_messages(records)) == [(9, 2, at(), b"1")]
 
 
+def test_kafka_gets_the_topic_the_start_and_the_callers_options(spark):
+    session = Mock()
+    KafkaTopic(session, "quotes", "broker.example", {"maxOffsetsPerTrigger": "9"}).stream("latest")
+    source, options, load, *_ = session.readStream.mock_calls
+    assert (source.args, load.kwargs) == (("kafka",), {"subscribe": "quotes"})
+    assert options.kwargs == {
+        "kafka.bootstrap.servers": "broker.example",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "9",
+    }
+
+
 def test_landed_json_files_are_published_in_landing_order(spark, tmp_path):
     landed = tmp_path / "landed"
     landed.mkdir()

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tickloom.defaults import POLL_SECONDS
@@ -33,6 +34,10 @@ _FOLLOWERS = {
     "sessions": sessions.start_sessions,
     "sliding-means": windows.start_sliding_means,
 }
+_PATH_PROBLEMS = {
+    "PATH_ALREADY_EXISTS": "exists already, and nothing is overwritten",
+    "PATH_NOT_FOUND": "does not exist",
+}
 _READ_AS = {
     str: str,
     int: int,
@@ -254,4 +259,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    args.action(args)
+    try:
+        args.action(args)
+    except AnalysisException as error:
+        problem = _PATH_PROBLEMS.get(error.getCondition())
+        if problem is None:
+            raise
+        [path] = error.getMessageParameters().values()
+        raise SystemExit(f"tickloom: {path} {problem}") from None

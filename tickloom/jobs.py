@@ -1,6 +1,6 @@
 """The named jobs. Each takes `(spark, data_dir)` and optional choices, and returns a DataFrame."""
 
-from tickloom.plans.assets import history, identity, supply
+from tickloom.plans.assets import history, identity, succession, supply
 from tickloom.plans.ingest import backfill, republish
 from tickloom.plans.market import comovement, indexes, rankings, totals
 from tickloom.plans.models import anomalies, clusters, factors, forecasts, imputation
@@ -23,6 +23,7 @@ from tickloom.streaming import (
     conversion,
     end_to_end,
     publish,
+    quarantine,
     refine,
     serving,
     sessions,
@@ -33,6 +34,7 @@ _ALL = (
     history.asset_history,
     identity.symbol_collisions,
     identity.asset_identity_groups,
+    succession.asset_succession,
     supply.supply_dilution,
     backfill.ingest_refine,
     backfill.ingest_flatten,
@@ -111,6 +113,7 @@ _ALL = (
     publish.publish_normalize,
     refine.stream_refine,
     refine.stream_dedupe,
+    quarantine.stream_quarantine,
     serving.stream_latest_quotes,
     serving.stream_rank_board,
     sessions.stream_coverage_sessions,

@@ -147,6 +147,8 @@ def in_topic_order(
     copy, label = ParquetTopic(messages.sparkSession, path, options), uuid.uuid4().hex
     copy.append(messages.orderBy("message_id", "part_no"), label)
     folder, now = Folder(messages.sparkSession, path), int(time.time())
-    for age, segment in enumerate(reversed(folder.find(f"commit=*_{label}/part-*"))):
+    # A file's number outgrows its padding at 100,000, so longer names come later.
+    segments = sorted(folder.find(f"commit=*_{label}/part-*"), key=len)
+    for age, segment in enumerate(reversed(segments)):
         (folder / segment).set_modified(1000 * (now - age))
     return copy

@@ -6,7 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.plans.quality.messages import faulty_messages
 from tickloom.schema import MESSAGE_SCHEMA
 from tickloom.sources.tables import AppendTable
-from tickloom.streaming.runner import Schedule, start_batches
+from tickloom.sources.topics import retained_topic
+from tickloom.sources.workspace import work_folder
+from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -16,10 +18,22 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def start_quarantine(messages: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
-    """Append to the folder's `quarantine_table` what `message_quarantine` finds in one run."""
+    """Append every faulty message, once, to the folder's `quarantine_table`."""
     quarantine = quarantine_table(messages.sparkSession, folder)
 
     def append(batch: DataFrame, label: str) -> None:
         quarantine.append(faulty_messages(batch), label)
 
     return start_batches(messages, append, schedule, spread_by="message_id")
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the topic's faulty messages into a quarantine table as they arrive.
+
+    The reasons are those of `message_quarantine`, which can only see what the topic still retains.
+    Run beside the refining stream, this keeps the bytes of everything that it drops.
+    """
+    folder = work_folder(spark, "stream_quarantine", work_dir)
+    messages = retained_topic(spark, data_dir).stream()
+    start_quarantine(messages, folder, drain_in(folder)).awaitTermination()
+    return quarantine_table(spark, folder).read().select("message_id", "reason", "size_bytes")
