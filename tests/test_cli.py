@@ -1,6 +1,8 @@
 """The command line, from landed responses to the page."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -66,3 +68,8 @@ def test_a_job_is_described_with_its_choices(capsys):
     main(["describe", "currency_convert"])
     text = capsys.readouterr().out
     assert "latest stored price" in text and "--set amount=...  (default: 2.5)" in text
+
+
+def test_the_job_list_in_the_documentation_is_complete():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", text, re.MULTILINE)) == sorted(JOBS)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import expected
-from tests.building import at, message, read_rows, response, snapshot, write_rows
+from tests.building import at, message, quote, read_rows, response, snapshot, write_rows
 from tests.comparing import assert_rows, assert_same_result, rows_of, run_sql
 from tickloom.jobs import JOBS
 from tickloom.plans.ingest.refine import Audit
@@ -221,6 +221,24 @@ def test_a_late_row_joins_two_sessions_across_midnight(spark, tmp_path):
     assert_rows(sessions, [("a", at(-600), at(600), 3)])
 
 
+def test_a_waiting_request_is_answered_by_the_next_days_first_quote(spark, tmp_path):
+    times = {1: at(-7200), 2: at(-599.5)}
+    requests = [
+        {"request_id": number, "requested_at": time, "symbol": "A", "amount": 2.0}
+        for number, time in times.items()
+    ]
+    write_rows(tmp_path / "page_requests.parquet", "page_requests", requests)
+
+    def answers_after(number, arrived):
+        path = tmp_path / "stored_quotes.parquet" / f"{number}.parquet"
+        write_rows(path, "stored_quotes", [arrived])
+        answers = JOBS["stream_convert"](spark, str(tmp_path), work_dir=str(tmp_path))
+        return answers.select("request_id", "usd_value")
+
+    assert_rows(answers_after(0, quote("a", at(-7200), 3)), [(1, 6.0), (2, None)])
+    assert_rows(answers_after(1, quote("a", at(0), 5)), [(1, 6.0), (2, 10.0)])
+
+
 def test_late_messages_go_to_the_side_output(spark, awkward_data, tmp_path):
     JOBS["stream_sliding_mean"](spark, awkward_data, work_dir=str(tmp_path))
     late = """SELECT message_id FROM snapshots

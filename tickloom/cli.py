@@ -24,6 +24,8 @@ from tickloom.streaming import alerts, publish, quarantine, serving, sessions, w
 from tickloom.streaming.refine import START_POSITIONS, DistinctQuoteStore, start_refining
 from tickloom.streaming.runner import Schedule
 
+# Streams look at the topic often, so that a snapshot does not wait a second poll interval.
+_TOPIC_CADENCE = 10
 _FOLDER_TOPICS = {"parquet": ParquetTopic, "text": TextTopic}
 _FOLLOWERS = {
     "alerts": alerts.start_alerts,
@@ -189,7 +191,7 @@ def _sink_arguments(command: argparse.ArgumentParser) -> None:
 
 def _schedule_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
-    command.add_argument("--cadence", type=int, default=POLL_SECONDS, help="seconds per batch")
+    command.add_argument("--cadence", type=int, default=_TOPIC_CADENCE, help="seconds per batch")
     command.add_argument("--drain", action="store_true", help="end when the input is used up")
 
 
@@ -247,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for add_arguments in argument_groups:
             add_arguments(command)
+    commands.choices["publish"].set_defaults(cadence=POLL_SECONDS)
     commands.choices["refine"].add_argument("--start", choices=START_POSITIONS, default="earliest")
     commands.choices["backfill"].add_argument(
         "--label", default="backfill", help="names the load; a store takes each label once"

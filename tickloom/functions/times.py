@@ -4,13 +4,14 @@
 around its clock changes. Subtracting and adding intervals does not.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
+EPOCH_DAY = date(1970, 1, 1)
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range of a Spark timestamp.
 _FIRST_SECOND = -62_135_596_800

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.operators.picking import keep_first
 from tickloom.operators.salting import lookup_join
 from tickloom.plans.page.catalog import best_ranks
-from tickloom.plans.page.selection import day_of
 from tickloom.sources.datasets import page_requests, stored_quotes
+from tickloom.sources.tables import day_of
 from tickloom.sources.workspace import checkpointed
 
 

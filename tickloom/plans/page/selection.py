@@ -7,13 +7,14 @@ Spark cannot skip Parquet row groups by a zone-less time, so a large store shoul
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LEADER_SYMBOL, REPORT_DAY, REPORT_FROM, REPORT_TO
 from tickloom.functions.numbers import percent_as_fraction
 from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
 from tickloom.sources.datasets import stored_quotes
+from tickloom.sources.tables import day_of
 
 # The rows that some choice of symbol and days can select.
 IS_SELECTABLE = "symbol IS NOT NULL AND timestamp IS NOT NULL"
@@ -21,11 +22,6 @@ IS_SELECTABLE = "symbol IS NOT NULL AND timestamp IS NOT NULL"
 _FLOAT_MEASURES = ("marketCapUsd", "volumeUsd24Hr", "priceUsd", "vwap24Hr")
 
 
-def day_of(store: DataFrame) -> Column:
-    """A row's UTC day: the partition column if there is one, so that other days are not read."""
-    return F.col("day") if "day" in store.columns else F.to_date("timestamp")
-
-
 def select_days(store: DataFrame, date_from: date | None, date_to: date | None) -> DataFrame:
     """Rows from one UTC day to another, both included. `None` leaves that end open."""
     if date_from is not None:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.running import accumulate, running_last
 from tickloom.plans.ingest.refine import refine_messages
-from tickloom.plans.page.selection import day_of, select_listed_days
+from tickloom.plans.page.selection import select_listed_days
 from tickloom.plans.quotes import HAS_KEY
 from tickloom.schema import AMOUNT_COLUMNS, ELEMENT_COLUMNS, QUOTE_KEY
 from tickloom.sources.datasets import stored_quotes, topic_messages
-from tickloom.sources.tables import days_of
+from tickloom.sources.tables import day_of, days_of
 from tickloom.sources.workspace import checkpointed
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import SECOND_LOAD_AT
 from tickloom.functions.times import time_literal
-from tickloom.plans.page.selection import day_of, select_listed_days
+from tickloom.plans.page.selection import select_listed_days
 from tickloom.plans.quotes import HAS_KEY, HAS_PRICE, quotes_of
 from tickloom.schema import AMOUNT
 from tickloom.sources.datasets import stored_quotes
@@ -36,8 +36,7 @@ def refresh_candles(candles: DailyTable, store: DataFrame, load: DataFrame, labe
 
     A correction may withdraw a high or a low, so a candle cannot be patched from the load alone.
     """
-    priced = load.where(f"{HAS_KEY} AND {HAS_PRICE}")
-    touched = select_listed_days(store, days_of(priced.withColumn("day", day_of(load))))
+    touched = select_listed_days(store, days_of(load.where(f"{HAS_KEY} AND {HAS_PRICE}")))
     candles.replace_days(daily_candles(quotes_of(touched)), label)
 
 

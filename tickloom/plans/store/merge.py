@@ -8,14 +8,10 @@ from tickloom.plans.ingest.refine import refine_messages
 from tickloom.plans.quotes import HAS_KEY, last_stored
 from tickloom.schema import QUOTE_KEY, QUOTE_SCHEMA, QUOTE_VALUES
 from tickloom.sources.datasets import stored_quotes, topic_messages
-from tickloom.sources.tables import AppendTable, DailyTable, days_of
+from tickloom.sources.tables import AppendTable, DailyTable, days_of, with_day
 from tickloom.sources.workspace import cached, work_folder
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", F.to_date("timestamp"))
-
-
 def upsert(target: DataFrame, incoming: DataFrame) -> DataFrame:
     """Replace whole rows by key, with the effect in `action`. Both sides have one row per key."""
 
@@ -50,16 +46,16 @@ class KeyedStore:
         """Start from an append-only store, with each key's last stored row. This happens once."""
         self.unkeyed.append(store.where(f"NOT ({HAS_KEY})"), label)
         kept = last_stored(store, *QUOTE_VALUES).withColumn("action", F.lit("kept"))
-        self.quotes.replace_days(_with_day(kept), label)
+        self.quotes.replace_days(with_day(kept), label)
 
     def merge(self, messages: DataFrame, label: str) -> None:
         """Refine and merge topic messages. A key's last delivery wins, and a label counts once."""
-        with cached(_with_day(refine_messages(messages))) as rows:
+        with cached(refine_messages(messages)) as rows:
             self.unkeyed.append(rows.where(f"NOT ({HAS_KEY})"), label)
             keyed = rows.where(HAS_KEY)
             incoming = keep_last(keyed, QUOTE_KEY, ["delivery"])
             merged = upsert(self.quotes.read(days_of(keyed)), incoming)
-            self.quotes.replace_days(_with_day(merged), label)
+            self.quotes.replace_days(with_day(merged), label)
 
 
 def store_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from tickloom.plans.page.selection import newest_day, select_days
 from tickloom.plans.quotes import HAS_KEY
 from tickloom.schema import AUDIT_TYPES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, STORE_COLUMNS
 from tickloom.sources.datasets import stored_quotes
-from tickloom.sources.tables import write_new_history
+from tickloom.sources.tables import gathered_by_day, write_new_history
 from tickloom.sources.workspace import work_folder
 
 RECENT_DAYS = 7
@@ -38,13 +38,15 @@ def thin_history(store: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     """The rows worth retaining, each with the `tier` that keeps it.
 
     All rows of the store's last `recent_days` stay (`recent`), and all without id or timestamp
-    (`unkeyed`). Of the rest, each asset keeps its last row per clock hour (`hourly`).
+    (`unkeyed`). Of the rest, each asset keeps its last row per clock hour (`hourly`). Only those
+    older rows are shuffled.
     """
     cutoff = (newest_day(store) or date.max) - timedelta(days=recent_days - 1)
     keyed = store.where(HAS_KEY)
     older = select_days(keyed, None, cutoff - timedelta(days=1)).select(
         *STORE_COLUMNS, period_start("timestamp", HOUR_SECONDS).alias("hour")
     )
+    hourly = gathered_by_day(keep_last(older, ["id", "hour"], ["timestamp", "_id"]))
 
     def tier(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*STORE_COLUMNS, F.lit(name).alias("tier"))
@@ -52,7 +54,7 @@ def thin_history(store: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     return (
         tier(store.where(f"NOT ({HAS_KEY})"), "unkeyed")
         .unionByName(tier(select_days(keyed, cutoff, None), "recent"))
-        .unionByName(tier(keep_last(older, ["id", "hour"], ["timestamp", "_id"]), "hourly"))
+        .unionByName(tier(hourly, "hourly"))
     )
 
 
@@ -74,7 +76,7 @@ def store_compact(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     is partitioned by day and sorted by symbol.
     """
     path = f"{work_folder(spark, 'store_compact', work_dir)}/quotes"
-    return write_new_history(drop_copies(stored_quotes(spark, data_dir)), path)
+    return write_new_history(gathered_by_day(drop_copies(stored_quotes(spark, data_dir))), path)
 
 
 def store_retention(

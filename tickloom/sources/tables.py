@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,14 +28,24 @@ _NUMBER_WIDTH = 10
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+def day_of(rows: DataFrame) -> Column:
+    """A row's UTC day: the partition column if there is one, so that other days are not read."""
+    return F.col("day") if "day" in rows.columns else F.to_date("timestamp")
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add the column `day`, unless it is there."""
+    return rows.withColumn("day", day_of(rows))
+
+
 def days_of(rows: DataFrame) -> list[date]:
-    """The distinct non-null values of `day`. The calendar bounds the list, not the row count."""
-    return sorted(row.day for row in rows.select("day").dropna().distinct().collect())
+    """The rows' distinct days, in order. The calendar bounds the list, not the row count."""
+    return sorted(day for (day,) in rows.select(day_of(rows)).distinct().collect() if day)
 
 
 def gathered_by_day(rows: DataFrame) -> DataFrame:
-    """Give each day few files. Spark splits a day that is too large for one task."""
-    return rows.hint("rebalance", "day")
+    """Give each `day` few files. Spark splits a day that is too large for one task."""
+    return with_day(rows).hint("rebalance", "day")
 
 
 def write_new_table(rows: DataFrame, path: str) -> DataFrame:
@@ -45,9 +55,12 @@ def write_new_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_new_history(rows: DataFrame, path: str) -> DataFrame:
-    """Like `write_new_table`, laid out so that a selection by day and symbol reads little."""
-    by_day = gathered_by_day(rows.withColumn("day", F.to_date("timestamp")))
-    by_day.sortWithinPartitions("day", "symbol", "timestamp").write.partitionBy("day").parquet(path)
+    """Like `write_new_table`, laid out so that a selection by day and symbol reads little.
+
+    A task writes a file for each of its days, so shuffled rows should be `gathered_by_day` first.
+    """
+    in_order = with_day(rows).sortWithinPartitions("day", "symbol", "timestamp")
+    in_order.write.partitionBy("day").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("day")
 
 

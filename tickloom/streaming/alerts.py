@@ -9,9 +9,11 @@ one price per asset.
 from collections.abc import Iterator
 from decimal import Decimal, localcontext
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,12 +35,14 @@ _EXACT_DIGITS = 76
 # More seconds than there are between the first and the last possible timestamp.
 _ALL_SECONDS = 2**39
 
+_Rows = TypeVar("_Rows", pd.DataFrame, pa.RecordBatch)
 
-def _advancing(rows: pd.DataFrame) -> pd.DataFrame:
+
+def _advancing(rows: _Rows) -> _Rows:
     """By asset and in topic order, the rows that are later than all earlier rows of their asset."""
-    _, assets = np.unique(rows["id"].to_numpy(), return_inverse=True)
+    _, assets = np.unique(np.asarray(rows["id"]), return_inverse=True)
     order = np.lexsort((rows["element_no"], rows["part_no"], rows["message_id"], assets))
-    clock = (assets * _ALL_SECONDS + rows["second"].to_numpy())[order]
+    clock = (assets * _ALL_SECONDS + np.asarray(rows["second"]))[order]
     _, advances = np.unique(np.maximum.accumulate(clock), return_index=True)
     return rows.take(order[advances])
 
@@ -74,7 +78,7 @@ def price_alerts(messages: DataFrame, move: Decimal = ALERT_MOVE) -> DataFrame:
         .select("id", "delivery.*", epoch_seconds("timestamp").alias("second"), "priceUsd")
     )
     alerts = (
-        rows.mapInPandas(lambda batches: map(_advancing, batches), rows.schema)
+        rows.mapInArrow(lambda batches: map(_advancing, batches), rows.schema)
         .groupBy("id")
         .applyInPandasWithState(
             partial(_walk, move),

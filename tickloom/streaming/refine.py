@@ -31,8 +31,7 @@ class DistinctQuoteStore(QuoteStore):
         if self.holds(label):
             return
         compared = (*QUOTE_KEY, *QUOTE_VALUES)
-        firsts = keep_first(rows, compared, ["delivery"])
-        with cached(firsts.withColumn("day", F.to_date("timestamp"))) as incoming:
+        with cached(keep_first(rows, compared, ["delivery"])) as incoming:
             stored = self._stored_beside(incoming)
             same_quote = [incoming[name].eqNullSafe(stored[name]) for name in compared]
             unseen = gathered_by_day(incoming.join(stored, same_quote, "anti"))

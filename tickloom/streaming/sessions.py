@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import GAP_SECONDS
-from tickloom.functions.times import DAY_SECONDS, epoch_seconds, period_start
+from tickloom.functions.times import DAY_SECONDS, EPOCH_DAY, epoch_seconds, period_start
 from tickloom.operators.runs import merge_sessions
 from tickloom.plans.ingest.refine import refine_messages
 from tickloom.plans.quotes import HAS_KEY
@@ -19,7 +19,6 @@ from tickloom.streaming.runner import Schedule, drain_in, start_batches
 _SESSION_SCHEMA = (
     "id string, session_start timestamp_ntz, last_seen timestamp_ntz, deliveries bigint, day date"
 )
-_EPOCH_DAY = date(1970, 1, 1)
 
 
 def sessions_table(spark: SparkSession, folder: str) -> DailyTable:
@@ -47,7 +46,7 @@ def _days_in_reach(sessions: DailyTable, spans: DataFrame, gap: int) -> list[dat
     if oldest is None:
         return []
     first_day = timedelta(days=(oldest - gap) // DAY_SECONDS)
-    return [day for day in written if day - _EPOCH_DAY >= first_day]
+    return [day for day in written if day - EPOCH_DAY >= first_day]
 
 
 def start_sessions(
