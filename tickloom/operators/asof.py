@@ -71,11 +71,13 @@ def join_as_of(
     spread_by: str,
     within: int | None = None,
     forward: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """`match_as_of` for any number of rows per key and second: each such pair is matched once."""
+    """`match_as_of` for any number of rows per key and second, by way of `answer_once`."""
 
     def answer(asked: DataFrame) -> DataFrame:
         return match_as_of(asked, series, keys, F.col("_second"), within, forward)
 
     timed = rows.withColumn("_second", at)
-    return answer_once(timed, [*keys, "_second"], answer, spread_by).drop("_second")
+    keyed = timed if keys_from is None else keys_from.withColumn("_second", at)
+    return answer_once(timed, [*keys, "_second"], answer, spread_by, keyed).drop("_second")

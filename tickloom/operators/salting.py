@@ -16,23 +16,34 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def answer_once(
-    rows: DataFrame, keys: Sequence[str], answer: Callable[[DataFrame], DataFrame], spread_by: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    answer: Callable[[DataFrame], DataFrame],
+    spread_by: str,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Work out an answer once per distinct key, and join it to all rows with that key.
 
     `answer` gets one row per key and adds columns, keeping those it got. Rows whose key it leaves
     out get nulls. The join is salted with a hash of `spread_by`, a column that varies within a key.
     An answer is copied only to the salts that its key really has, so rare keys cost nothing extra.
+
+    Finding the keys takes a pass of its own. `keys_from` can give a cheaper frame for it, which has
+    to hold every combination of keys and `spread_by` that the rows do.
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
-    salted = rows.withColumn("_salt", salt)
-    asked = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    keyed = rows if keys_from is None else keys_from
+    asked = keyed.groupBy(*keys).agg(F.collect_set(salt).alias("_salt"))
     answers = answer(asked).withColumn("_salt", F.explode("_salt"))
-    return salted.join(answers, [*keys, "_salt"], "left").drop("_salt")
+    return rows.withColumn("_salt", salt).join(answers, [*keys, "_salt"], "left").drop("_salt")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """A salted left join with a table of any size that has one row per key."""
-    return answer_once(rows, keys, lambda asked: asked.join(lookup, list(keys)), spread_by)
+    return answer_once(rows, keys, lambda asked: asked.join(lookup, [*keys]), spread_by, keys_from)

@@ -51,10 +51,13 @@ def fill_grid(
     )
 
 
-def rates_against(quotes: DataFrame, base_id: str, max_age: int = POLL_SECONDS) -> DataFrame:
+def rates_against(store: DataFrame, base_id: str, max_age: int = POLL_SECONDS) -> DataFrame:
     """Each quote in units of the base asset's latest quote, if that is at most `max_age` older."""
+    quotes = quotes_of(store)
     base = quotes.where(F.col("id") == base_id).select("timestamp", "priceUsd")
-    matched = join_as_of(quotes, base, [], F.col("timestamp"), spread_by="id", within=max_age)
+    matched = join_as_of(
+        quotes, base, [], F.col("timestamp"), spread_by="id", within=max_age, keys_from=store
+    )
     return matched.select(
         "id",
         "timestamp",
@@ -91,7 +94,7 @@ def cross_rates(spark: SparkSession, data_dir: str, base_id: str = LEADER_ID) ->
     The rate uses the base's latest quote up to then, whose time is `base_at`. Both are null if that
     quote is more than one poll interval old.
     """
-    return rates_against(quotes_of(stored_quotes(spark, data_dir)), base_id)
+    return rates_against(stored_quotes(spark, data_dir), base_id)
 
 
 def change_24h_check(spark: SparkSession, data_dir: str) -> DataFrame:
