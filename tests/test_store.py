@@ -1,7 +1,7 @@
 """Output tables, and the jobs that maintain the store."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +9,10 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.building import amount, at, quote, write_data
+from tests.building import amount, at, message, quote, snapshot, write_data
 from tests.comparing import assert_rows, assert_same_result, rows_of
 from tests.expected import select
-from tickloom.plans.store.audit import control_totals
+from tickloom.plans.store.audit import control_totals, topic_store_reconcile
 from tickloom.plans.store.candles import daily_candles_refresh
 from tickloom.plans.store.merge import KeyedStore, store_merge
 from tickloom.plans.store.upkeep import apply_retention, drop_copies, store_compact
@@ -145,3 +145,14 @@ def test_a_later_load_rewrites_only_its_days_and_can_withdraw_a_high(spark, tmp_
         candles = daily_candles_refresh(spark, data, work_dir=str(tmp_path))
         assert_rows(candles.select("high_price", "quotes"), [(amount(5), 1), (amount(7), 1)])
     assert [path.name for path in tmp_path.glob("candles/*second-load/day=*")] == ["day=2025-03-18"]
+
+
+def test_snapshots_at_the_ends_of_the_calendar_are_reconciled(spark, tmp_path):
+    times = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]
+    data = write_data(
+        tmp_path,
+        stored_quotes=[quote("stored", time) for time in times],
+        topic_messages=[message(n, snapshot(time, {"id": "sent"})) for n, time in enumerate(times)],
+    )
+    assert_rows(topic_store_reconcile(spark, data), [(time.date(), 0, 1, 1) for time in times])
+    assert_rows(daily_candles_refresh(spark, data).select("day"), [(t.date(),) for t in times])

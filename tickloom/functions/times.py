@@ -38,6 +38,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def day_literal(day: date) -> Column:
+    """A constant day. `lit` fails before the year 1000, where a junk snapshot time can lie."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def seconds(count: int) -> Column:
     """A constant interval to add to or subtract from a time."""
     return F.expr(f"INTERVAL {count:d} SECONDS")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import LEADER_SYMBOL, REPORT_DAY, REPORT_FROM, REPORT_TO
 from tickloom.functions.numbers import percent_as_fraction
+from tickloom.functions.times import day_literal
 from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
 from tickloom.sources.datasets import stored_quotes
 from tickloom.sources.tables import day_of
@@ -25,15 +26,15 @@ _FLOAT_MEASURES = ("marketCapUsd", "volumeUsd24Hr", "priceUsd", "vwap24Hr")
 def select_days(store: DataFrame, date_from: date | None, date_to: date | None) -> DataFrame:
     """Rows from one UTC day to another, both included. `None` leaves that end open."""
     if date_from is not None:
-        store = store.where(day_of(store) >= date_from)
+        store = store.where(day_of(store) >= day_literal(date_from))
     if date_to is not None:
-        store = store.where(day_of(store) <= date_to)
+        store = store.where(day_of(store) <= day_literal(date_to))
     return store
 
 
 def select_listed_days(store: DataFrame, days: Sequence[date]) -> DataFrame:
     """Rows of some UTC days, which need not be adjacent."""
-    return store.where(day_of(store).isin(*days))
+    return store.where(day_of(store).isin(*map(day_literal, days)))
 
 
 def select_symbol(store: DataFrame, symbol: str, date_from: date, date_to: date) -> DataFrame:
