@@ -112,6 +112,11 @@ def test_alerts_equal_a_walk_through_the_topic(spark, data_dir):
     assert_rows(alerts.stream_price_alerts(spark, data_dir), expected.alerts(data_dir))
 
 
+def test_alerts_do_not_depend_on_how_an_assets_rows_are_chunked(spark, set_conf, awkward_data):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    assert_rows(alerts.stream_price_alerts(spark, awkward_data), expected.alerts(awkward_data))
+
+
 def test_anchors_survive_stops_between_batches(spark, set_conf, awkward_data, tmp_path):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     messages = read_rows(awkward_data, "topic_messages")

@@ -47,14 +47,21 @@ def _advancing(rows: _Rows) -> _Rows:
     return rows.take(order[advances])
 
 
+def _thinned(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """The advancing rows of all chunks. What is held is thinned whenever it has doubled."""
+    held = []
+    for chunk in chunks:
+        held.append(chunk)
+        if sum(map(len, held)) > 2 * len(held[0]):
+            held = [_advancing(pd.concat(held))]
+    return _advancing(pd.concat(held))
+
+
 def _walk(
     move: Decimal, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """One asset's alerts in one batch. Chunks are thinned as they come, to a row per second."""
-    rows = _advancing(next(chunks))
-    for chunk in chunks:
-        rows = _advancing(pd.concat([rows, chunk]))
-
+    """One asset's alerts in one batch."""
+    rows = _thinned(chunks)
     newest, anchor = state.getOption or (rows["second"].iloc[0], rows["priceUsd"].iloc[0])
     alerts = []
     with localcontext(prec=_EXACT_DIGITS):
