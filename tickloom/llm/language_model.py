@@ -53,19 +53,24 @@ def _shared_outputs(tokens: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The common tokens, commonest first, and the place of each output in the softmax."""
+    """The common tokens, commonest first, of which the first `own` are outputs themselves.
+
+    `places` tells where each output stands in the softmax.
+    """
 
     tokens: pa.BinaryArray
     counts: np.ndarray
+    own: int
     places: np.ndarray
 
     def own_outputs_only(self) -> "_Vocabulary":
-        return _Vocabulary(pa.concat_arrays([self.tokens[:_OWN_OUTPUTS]]), None, self.places)
+        tokens = pa.concat_arrays([self.tokens[: self.own]])
+        return replace(self, tokens=tokens, counts=self.counts[: self.own])
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's rank, which is the vocabulary's size if it is uncommon, and its output."""
         ranks = batches.places_in(self.tokens, tokens)
-        shares = ranks >= min(_OWN_OUTPUTS, len(self.tokens))
+        shares = ranks >= self.own
         outputs = ranks.copy()
         outputs[shares] = _shared_outputs(tokens.filter(shares))
         return ranks, self.places[outputs]
@@ -152,8 +157,12 @@ def _common_tokens(counts: DataFrame, most: int) -> tuple[_Vocabulary, int, int]
     too_rare = int(count[np.cumsum(tokens) > most].max(initial=0))
     common = counts.where(F.col("count") > too_rare).toArrow()
     common = common.sort_by([("count", "descending"), ("token", "ascending")])
-    places = np.arange(OUTPUTS, dtype=np.uint32)
-    vocabulary = _Vocabulary(common["token"].combine_chunks(), common["count"].to_numpy(), places)
+    vocabulary = _Vocabulary(
+        tokens=common["token"].combine_chunks(),
+        counts=common["count"].to_numpy(),
+        own=int(tokens[np.cumsum(tokens) <= _OWN_OUTPUTS].sum()),
+        places=np.arange(OUTPUTS, dtype=np.uint32),
+    )
     return vocabulary, int(count @ tokens), int(tokens.sum())
 
 
@@ -161,7 +170,7 @@ def _output_masses(counts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
     """The sum of the smoothed counts behind every output."""
     starts = counts.groupBy(F.substring("token", 1, 2)).agg(F.sum("count"), F.count("*")).toArrow()
     start, total, distinct = (column.combine_chunks() for column in starts.columns)
-    own = vocabulary.counts[:_OWN_OUTPUTS] + SMOOTHING
+    own = vocabulary.counts[: vocabulary.own] + SMOOTHING
     masses = np.zeros(OUTPUTS)
     masses[: len(own)], masses[_OWN_OUTPUTS:] = own, SMOOTHING
     np.add.at(masses, _shared_outputs(start), total.to_numpy() + SMOOTHING * distinct.to_numpy())
