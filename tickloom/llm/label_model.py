@@ -80,7 +80,7 @@ def _maximised(votes: np.ndarray, weights: np.ndarray, posteriors: np.ndarray) -
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 30
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, iterations: int = 1000
 ) -> LabelModel:
     """Fit to rows of votes that occur `counts` times. `labels` is NaN where it is unknown.
 
@@ -93,5 +93,7 @@ def fit_label_model(
     posteriors = 1 - 0.25 ** votes.sum(axis=1)
     for _ in range(iterations):
         model = _maximised(votes, weights, np.where(known, labels, posteriors))
-        posteriors = model.posteriors(votes)
+        before, posteriors = posteriors, model.posteriors(votes)
+        if np.allclose(before, posteriors, rtol=0, atol=1e-5):
+            break
     return model
