@@ -150,15 +150,13 @@ def text_slices(
         yield from (batch[rows] for rows in _slices(batch["text"], most_bytes))
 
 
-def text_function(
-    compute: Callable[..., pa.Array], returns: str, most_bytes: int = SLICE_BYTES
-) -> Callable[..., Column]:
+def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that calls `compute` on slices of its arguments, the first being text."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in _slices(columns[0], most_bytes):
+            for rows in _slices(columns[0], SLICE_BYTES):
                 yield compute(*(column[rows] for column in columns))
 
     return F.arrow_udf(over_slices, returns)

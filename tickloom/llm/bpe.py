@@ -44,8 +44,6 @@ _HIDDEN_BYTES = [code for code in range(256) if not chr(code).isprintable() or c
 _BYTE_OF_CHARACTER = dict(enumerate(_HIDDEN_BYTES, 256))
 _CHARACTER_OF_BYTE = {code: character for character, code in _BYTE_OF_CHARACTER.items()}
 
-#: Bytes of text per batch. The more there are, the more often each of their words repeats.
-ENCODED_TOGETHER = 8 * 2**20
 _ROWS_DECODED_TOGETHER = 1000
 
 
@@ -186,7 +184,7 @@ def encode(docs: DataFrame, file: str) -> DataFrame:
     """
     codec = batches.shared_with_tasks(docs.sparkSession, load_codec(file))
     ids_of = batches.text_function(
-        lambda texts: batches.as_lists(*codec.value.encode(texts)), "array<int>", ENCODED_TOGETHER
+        lambda texts: batches.as_lists(*codec.value.encode(texts)), "array<int>"
     )
     return docs.withColumn("token_ids", ids_of("text"))
 
@@ -220,6 +218,5 @@ def round_trip(docs: DataFrame, file: str) -> DataFrame:
         packed = batches.as_binary(ids.astype("<u4"), 4 * bounds)
         return batches.as_struct(packed_ids=packed, decoded=codec.value.decode(ids, bounds))
 
-    fields = "struct<packed_ids: binary, decoded: string>"
-    both = batches.text_function(there_and_back, fields, ENCODED_TOGETHER)
+    both = batches.text_function(there_and_back, "struct<packed_ids: binary, decoded: string>")
     return with_fields(docs, both("text"))

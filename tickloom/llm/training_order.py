@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import batches
-from tickloom.llm.bpe import ENCODED_TOGETHER, load_codec
+from tickloom.llm.bpe import load_codec
 from tickloom.sources.folders import Folder
 
 # Spark's text writer puts this after every record, and passes the record's own bytes through. That
@@ -193,7 +193,7 @@ def write_training_order(
     shared = batches.shared_with_tasks(spark, codec)
 
     def tokenize(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        for part in batches.text_slices(parts, ENCODED_TOGETHER):
+        for part in batches.text_slices(parts, 2 * batches.SLICE_BYTES):
             ids, bounds = shared.value.encode(part["text"])
             yield part, np.insert(ids.astype(token_type), bounds[1:], end_id)
 
