@@ -24,7 +24,9 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_corpus(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=enumerate(ODD_TEXTS),
-        labels=[(0, 0, 0), (1, None, None), (5, 0, 1), (5, 1, 0), (9, 1, 0), (None, 1, 1), (99, 1, 1)],
+        labels=[
+            (0, 0, 0), (1, None, None), (5, 0, 1), (5, 1, 0), (9, 1, 0), (None, 1, 1), (99, 1, 1)
+        ],
         benchmark=[(2, ITEM), (10, ITEM), (3, None), (4, "?!"), (5, "two, words"), (6, "A a a")],
         pages=enumerate(ODD_URLS),
     )

@@ -60,7 +60,9 @@ ODD_TEXTS = [
 def as_table(table: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows of one of the tables. Columns that a row leaves out are null."""
     columns = SCHEMAS[table]
-    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns.items()))
+    return pa.Table.from_pylist(
+        [dict(zip(columns, row)) for row in rows], pa.schema(columns.items())
+    )
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[tuple]) -> DataFrame:

@@ -88,18 +88,24 @@ def test_any_merge_table_encodes_like_merging_step_by_step(seed):
         return word
 
     words = [draw.choices([0, 1], k=length) for length in [*range(1, 40), 300]]
-    found = MergeTable(2, list(merges)).encode(np.concatenate(words), batches.bounds_of([*map(len, words)]))
+    found = MergeTable(2, list(merges)).encode(
+        np.concatenate(words), batches.bounds_of([*map(len, words)])
+    )
     assert batches.as_lists(*found).to_pylist() == [merged(word) for word in words]
 
 
 def test_a_byte_level_tokenizer_gives_the_text_back(spark):
-    file, docs = bpe.tokenizer_file(BYTE_TOKENIZER), with_clashing_columns(documents(spark, ODD_TEXTS))
+    file, docs = bpe.tokenizer_file(BYTE_TOKENIZER), with_clashing_columns(
+        documents(spark, ODD_TEXTS)
+    )
     result = bpe.decode(bpe.encode(docs, file), file).select("doc_id", "decoded", "`a.b`")
     assert_rows(result, [(number, text or "", "own") for number, text in enumerate(ODD_TEXTS)])
 
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
-    rows = spark.createDataFrame([([64, None, -5, 99_999, 65],), ([127],), (None,)], "token_ids array<int>")
+    rows = spark.createDataFrame(
+        [([64, None, -5, 99_999, 65],), ([127],), (None,)], "token_ids array<int>"
+    )
     decoded = bpe.decode(rows, bpe.tokenizer_file(BYTE_TOKENIZER)).select("decoded")
     assert_rows(decoded, [("ab",), ("�",), ("",)])
 

@@ -1,5 +1,7 @@
 """The quality and toxicity classifiers. The insults and the junk here are made up for the tests."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -19,8 +21,8 @@ def scores_of(spark, model, texts):
 
 
 @pytest.mark.parametrize("query", LABEL_OF)
-def test_held_out_documents_are_classified_well(spark, sample_data, query):
-    data_dir = sample_data.replace("sf0.01", "sf0.1")
+def test_held_out_documents_are_classified_well(spark, query):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     rows = query(spark, data_dir).where("held_out").join(labels, "doc_id").toPandas()
     right = rows.predicted == rows[LABEL_OF[query]]
@@ -41,7 +43,9 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory, query):
 
     def scores(flipped):
         labels = [(n, *[(n + (n in flipped)) % 2] * 2) for n, _ in texts]
-        return query(spark, write_corpus(tmp_path_factory.mktemp("data"), documents=texts, labels=labels))
+        return query(
+            spark, write_corpus(tmp_path_factory.mktemp("data"), documents=texts, labels=labels)
+        )
 
     honest = scores(flipped=[])
     held_out = [row.doc_id for row in honest.where("held_out").collect()]
@@ -71,7 +75,8 @@ def test_quality_is_learned_from_a_bounded_sample(spark):
     docs = with_clashing_columns(documents(spark, map(text, range(200))))
     labels = frame(spark, "labels", [(n, int(n % 3 > 0)) for n in range(200)])
     model = fit_quality_model(docs, labels, max_labels=30)
-    assert list(scores_of(spark, model, map(text, range(300, 306))) > 0.5) == [False, True, True] * 2
+    scores = scores_of(spark, model, map(text, range(300, 306)))
+    assert list(scores > 0.5) == [False, True, True] * 2
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 1), (1, 1), (2, None)], 0.75)])

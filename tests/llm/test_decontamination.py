@@ -34,7 +34,9 @@ def test_hits_agree_with_their_statement(spark, corpus_dir):
 def test_the_automaton_finds_the_longest_match_at_every_position(seed):
     draw = random.Random(seed)
     items = [bytes(draw.choices(range(3), k=length)) for length in (0, 1, 9, 9, 200)] + [bytes(150)]
-    texts = [bytes(draw.choices(range(4), k=150)), b"", items[4][:90], items[4][90:] * 2, bytes(400)]
+    texts = [
+        bytes(draw.choices(range(4), k=150)), b"", items[4][:90], items[4][90:] * 2, bytes(400)
+    ]
     expected = [
         max(n for n in range(stop + 1) if any(text[stop - n : stop] in item for item in items))
         for text in texts
@@ -60,14 +62,18 @@ def test_overlapping_items_match_as_by_brute_force(spark, automaton_bytes):
                     ids.add(str(number))
         return len(hit), sorted(ids)
 
-    benchmark = benchmark_of(spark, map(" ".join, items), limits=Limits(5), automaton_bytes=automaton_bytes)
+    benchmark = benchmark_of(
+        spark, map(" ".join, items), limits=Limits(5), automaton_bytes=automaton_bytes
+    )
     found = benchmark.find_in(with_clashing_columns(documents(spark, map(" ".join, texts))))
     expected = [(number, *overlap(text)) for number, text in enumerate(texts)]
     assert_rows(found.select("doc_id", "n_hit", "item_ids"), expected)
 
 
 def test_a_match_counts_by_its_length_or_by_its_share_of_the_item(spark):
-    benchmark = benchmark_of(spark, ["a b c d", "1 2 3 4 5 6 7 8 9"], limits=Limits(5, coverage=0.75))
+    benchmark = benchmark_of(
+        spark, ["a b c d", "1 2 3 4 5 6 7 8 9"], limits=Limits(5, coverage=0.75)
+    )
     docs = documents(spark, ["é B, c; d!", "a b", "1 2 3 4", "2 3 4 5 6 7"])
     found = benchmark.find_in(docs).orderBy("doc_id").select("longest_match", "spans").collect()
     assert found == [(3, [(3, 10)]), (0, []), (0, []), (6, [(0, 11)])]

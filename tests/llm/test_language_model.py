@@ -38,7 +38,9 @@ def test_counts_and_base_scores_are_exact(spark, corpus_dir):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in texts}
     scores = counted_scores(texts.values(), [texts[n] for n in texts if not held_out[n]])
     result = language_model_scores(spark, corpus_dir).toArrow()
-    assert_rows(result.drop("score"), [(*own, *score) for own, score in zip(held_out.items(), scores)])
+    assert_rows(
+        result.drop("score"), [(*own, *score) for own, score in zip(held_out.items(), scores)]
+    )
     assert np.isfinite(result["score"]).all() and (result["score"].to_numpy() < 0).all()
 
 
@@ -58,7 +60,9 @@ def test_scores_depend_neither_on_partitions_nor_on_how_many_counts_are_broadcas
 
     first, second = (model.score(docs).orderBy("doc_id").toPandas() for model in (whole, joined))
     np.testing.assert_allclose(first, second, rtol=1e-5)
-    np.testing.assert_allclose(second.base_score, [row[3] for row in counted_scores(texts, texts[:50])])
+    np.testing.assert_allclose(
+        second.base_score, [row[3] for row in counted_scores(texts, texts[:50])]
+    )
 
 
 def test_word_order_is_learned(spark):

@@ -37,7 +37,9 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark, tmp_path):
     docs = documents(spark, ["text"] * 2000)
 
     def order(rows, seed, name):
-        return ids_in_order(shuffle_into_shards(rows, f"{tmp_path}/{name}", 3, seed, bucket_bytes=3000))
+        return ids_in_order(
+            shuffle_into_shards(rows, f"{tmp_path}/{name}", 3, seed, bucket_bytes=3000)
+        )
 
     first = order(docs, 1, "first")
     assert first == order(docs.repartition(5), 1, "dealt") != order(docs, 2, "other")
@@ -49,7 +51,9 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark, tmp_path):
 
 def test_a_flood_of_one_record_is_spread_over_all_buckets(spark, tmp_path):
     rows = [(7, "copy")] * 9000 + [(None, f"{n:04}") for n in range(6000)] + [(8, "text")]
-    written = shuffle_into_shards(frame(spark, "documents", rows), f"{tmp_path}/s", 1, bucket_bytes=18_000)
+    written = shuffle_into_shards(
+        frame(spark, "documents", rows), f"{tmp_path}/s", 1, bucket_bytes=18_000
+    )
     assert_rows(written.select("doc_id", "text"), rows)
     buckets = written.groupBy(F.input_file_name()).count().collect()
     assert max(bucket["count"] for bucket in buckets) < 1700

@@ -19,7 +19,9 @@ END = 50256
 def written(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("sequences") / "shards"
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
-    return folder, write_training_order(docs, str(folder), tokenizer_file(BYTE_TOKENIZER), 64, 600, 5)
+    return folder, write_training_order(
+        docs, str(folder), tokenizer_file(BYTE_TOKENIZER), 64, 600, 5
+    )
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 255, 256, 257, 5000])
@@ -48,7 +50,9 @@ def test_the_sequences_in_stream_order_are_all_documents_ids(spark, written):
 
 def test_a_reader_resumes_at_any_slot(spark, written):
     folder, layout = written
-    in_order = [row.token_ids for row in read_sequences(spark, str(folder)).orderBy("slot").collect()]
+    in_order = [
+        row.token_ids for row in read_sequences(spark, str(folder)).orderBy("slot").collect()
+    ]
     sizes = [file.stat().st_size for file in sorted(folder.glob("shard-*.bin"))]
     assert len(sizes) > 2 and set(sizes[:-1]) == {600 * layout.record.itemsize}
     for slot in (0, 599, 600, 777, layout.sequences - 1, layout.sequences):

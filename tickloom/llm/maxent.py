@@ -103,7 +103,7 @@ class FactoredSoftmax:
         """For every token of some non-empty texts, how likely its output is after those before."""
         totals = np.zeros(len(outputs))
         for tokens, _, chosen, probabilities in self._predictions(outputs, bounds):
-            totals[tokens] += np.log10(probabilities.take(np.arange(len(chosen)) * CHOICES + chosen))
+            totals[tokens] += np.log10(probabilities[np.arange(len(chosen)), chosen])
         return totals
 
     def add_counts(self, counts: np.ndarray, outputs: np.ndarray, bounds: np.ndarray) -> None:

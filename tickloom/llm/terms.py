@@ -41,7 +41,8 @@ class TermBatch:
         distinct, lengths = coded.dictionary, pc.binary_length(coded.dictionary).to_numpy()
         terms, self._forms = [distinct], [np.arange(len(distinct))]
         for size in _STEM_BYTES:
-            marked = pc.binary_replace_slice(distinct.filter(lengths > size), size, 2**31, STEM_MARK)
+            longer = distinct.filter(lengths > size)
+            marked = pc.binary_replace_slice(longer, size, 2**31, STEM_MARK)
             stems, form = marked.dictionary_encode(), np.full(len(distinct), -1)
             form[lengths > size] = sum(map(len, terms)) + stems.indices.to_numpy()
             terms.append(stems.dictionary)

@@ -88,20 +88,21 @@ def _resolved(target: Column, base: Column) -> Column:
     """A link as an absolute URL."""
 
     def climb(folder: Column, dots: Column) -> Column:
-        return F.when(dots == "..", F.regexp_replace(folder, r"(?<=/)[^/]*/\z", "")).otherwise(folder)
+        parent = F.regexp_replace(folder, r"(?<=/)[^/]*/\z", "")
+        return F.when(dots == "..", parent).otherwise(folder)
 
     origin = F.concat(F.lit("http://"), host_of(base))
     leading_dots = r"^(?:\.\.?/)*+"
     steps = F.split(F.regexp_extract(target, leading_dots, 0), "/")
     start = F.concat(F.regexp_replace(path_of(base), r"/[^/]*\z", ""), F.lit("/"))
-    relative = F.concat(F.aggregate(steps, start, climb), F.regexp_replace(target, leading_dots, ""))
+    folder, name = F.aggregate(steps, start, climb), F.regexp_replace(target, leading_dots, "")
     return (
         F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
         .when(target.startswith("//"), F.concat(F.lit("http:"), target))
         .when(target.startswith("/"), F.concat(origin, target))
         .when(target.startswith("?"), F.concat(origin, path_of(base), target))
         .when(target.startswith("#"), base)
-        .otherwise(F.concat(origin, relative))
+        .otherwise(F.concat(origin, folder, name))
     )
 
 
@@ -112,7 +113,8 @@ def declared_links(pages: DataFrame) -> DataFrame:
         lambda tag: tag.rlike("(?i)canonical|refresh"),
     )
     # Unlike a plain explode, an outer one does not make Spark search the page twice.
-    found = pages.select("url", F.explode_outer(F.transform(tags, _declared_target)).alias("target"))
+    target = F.explode_outer(F.transform(tags, _declared_target))
+    found = pages.select("url", target.alias("target"))
     absolute = _resolved(F.col("target"), F.col("url"))
     return found.where(F.col("target") != "").select("url", absolute.alias("target"))
 
@@ -132,7 +134,8 @@ def _blocked_addresses(pages: DataFrame, links: DataFrame, rules: Sequence[UrlRu
     components = components_of(links.select(address_of(url), address_of(F.col("target"))))
     seeds = staged(blocked.join(components, "node", "left"), "blocked")
     in_graph = F.col("component").isNotNull()
-    tainted = seeds.where(in_graph).groupBy("component").agg(F.min("blocked_by").alias("blocked_by"))
+    least_rule = F.min("blocked_by").alias("blocked_by")
+    tainted = seeds.where(in_graph).groupBy("component").agg(least_rule)
     aliases = lookup_join(components, tainted, ["component"], spread_by="node").dropna()
     addresses = aliases.unionByName(seeds.where(~in_graph))
     return addresses.select(F.col("node").alias("address"), "blocked_by")
