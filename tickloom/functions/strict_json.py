@@ -2,17 +2,21 @@
 
 Spark stops reading after the first value, so `{"a":1} junk` would pass. Here the text is parsed as
 the first item of a two-item list. Only a text that is one whole value lets the parser reach the
-seal that follows it, and the check costs no second pass.
+seal that follows it, and the check costs no second pass. The seal is drawn at random, so no text
+can contain it.
 """
 
+import json
+import re
+import secrets
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MEMBERS = "map<string, string>"
 
-_ITEMS = "_sealed_items"
-_FAULT = "_sealed_fault"
-_SEAL_KEY = "_sealed_end"
+_ITEMS, _FAULT, _SEAL_KEY = (f"{name}_{secrets.token_hex(8)}" for name in ("items", "fault", "end"))
 _SEAL = f'{{"{_SEAL_KEY}":true}}'
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -25,8 +29,11 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_SPACE = rf'\G((?:{_STRING}|[^"\s]++)*+)\s++'
-_NEXT_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_NUMBER})(?=\s*+[,}}\]])'
-_ANY_FRACTION = r":\s*+-?\d++[.eE]"
+# Spark keeps the text of every integer but -0. As a time, that has to stay a number all the same.
+_INTEGER = r'(?:"timestamp"\s*+:\s*+-0|(?!-0)-?\d++)(?![.eE])'
+_NEXT_FRACTION = rf'\G((?:{_INTEGER}|{_STRING}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
+_ANY_FRACTION = r":\s*+(?:-0|-?\d++[.eE])"
+_TOKEN = rf'{_STRING}|[{{}}\[\]]|[^\s,:{{}}\[\]"]++'
 
 
 def utf8_text(payload: Column) -> Column:
@@ -80,7 +87,7 @@ def integer_of(variant: Column) -> Column:
 
 
 def quote_fractions(text: Column) -> Column:
-    """Put bare numbers with a fraction or exponent in quotes. Spark would read them as doubles."""
+    """Put -0, and bare numbers with a fraction or exponent, in quotes so that their text stays."""
     quoted = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
     return F.when(text.rlike(_ANY_FRACTION), quoted).otherwise(text)
 
@@ -90,6 +97,37 @@ def compact(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_SPACE, "$1")
 
 
+def may_repeat_a_key(text: Column) -> Column:
+    """True for all valid JSON in which an object has a key twice, and for hardly any other."""
+    return F.try_parse_json(text).isNull()
+
+
+def _last_of_each_key(text: str) -> str:
+    nested: list[list[str]] = [[]]
+    for token in re.findall(_TOKEN, text):
+        if token in ("{", "["):
+            nested.append([])
+            continue
+        if token == "]":
+            token = f"[{','.join(nested.pop())}]"
+        elif token == "}":
+            items = nested.pop()
+            last = {json.loads(key): f"{key}:{item}" for key, item in zip(items[::2], items[1::2])}
+            token = f"{{{','.join(last.values())}}}"
+        nested[-1].append(token)
+    return nested[0][0]
+
+
+def without_repeated_keys(text: Column) -> Column:
+    """Like `compact`, but only the last of a repeated key stays. This one runs in Python."""
+
+    @F.pandas_udf("string")
+    def rewritten(texts: pd.Series) -> pd.Series:
+        return texts.map(_last_of_each_key, na_action="ignore")
+
+    return rewritten(text)
+
+
 def mark_strings(text: Column) -> Column:
     """Start every key and string value with `s`, so a value read as text still shows its type."""
     return F.regexp_replace(text, f'\\G([^"]*+)"({_STRING_BODY})"', '$1"s$2"')

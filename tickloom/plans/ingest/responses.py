@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.strict_json import compact, integer_of, is_json
+from tickloom.functions.strict_json import (
+    compact,
+    integer_of,
+    is_json,
+    may_repeat_a_key,
+    without_repeated_keys,
+)
 
 REJECT_SCHEMA = "response_id bigint, status_code int, line_no int, reason string, text string"
 
@@ -34,16 +40,24 @@ def judge_lines(responses: DataFrame) -> DataFrame:
         (F.col("line_index") + 1).alias("line_no"),
         reason.alias("reason"),
         F.coalesce("line", "body").alias("text"),
+        may_repeat_a_key(F.col("line")).alias("irregular"),
     )
 
 
 def lines_as_messages(lines: DataFrame) -> DataFrame:
-    """The good lines of `judge_lines` as compact UTF-8 messages, in the order of their landing."""
-    return lines.where("reason IS NULL").select(
+    """The good lines of `judge_lines` as compact UTF-8 messages, in the order of their landing.
+
+    Of a repeated key only the last is published. The lines, which should be cached, are first
+    searched for that rare case, so that other batches need no Python.
+    """
+    good, text = lines.where("reason IS NULL"), compact(F.col("text"))
+    if good.where("irregular").count():
+        text = F.coalesce(without_repeated_keys(F.when(F.col("irregular"), F.col("text"))), text)
+    return good.select(
         F.col("response_id").alias("message_id"),
         F.col("line_no").alias("part_no"),
         F.col("fetched_at").alias("received_at"),
-        compact(F.col("text")).cast("binary").alias("value"),
+        text.cast("binary").alias("value"),
     )
 
 

@@ -13,12 +13,14 @@ from tickloom.functions.strict_json import (
     parsed_once,
     utf8_text,
 )
+from tickloom.functions.times import snapshot_time
 from tickloom.plans.ingest.refine import flatten_snapshots, parse_messages
 from tickloom.schema import AMOUNT_COLUMNS, ELEMENT_COLUMNS
 from tickloom.sources.datasets import topic_messages
 from tickloom.sources.tables import write_new_table
-from tickloom.sources.workspace import work_folder
+from tickloom.sources.workspace import cached, work_folder
 
+_OUT_OF_RANGE = "time_out_of_range"
 _ZERO = r"^\s*[+-]?(0+\.?0*|\.0+)([eE][+-]?\d+)?\s*\z"
 _NUMBER_KINDS = ("missing", "unreadable", "true_zero", "rounded_to_zero", "kept")
 
@@ -34,6 +36,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         F.when(snapshot["data"].isNull(), "no_data")
         .when(F.size(snapshot["data"]) == 0, "empty_data")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
+        .when(snapshot_time(F.col("timestamp")).isNull(), _OUT_OF_RANGE)
     )
     reason = (
         F.when(snapshot.isNotNull(), incomplete)
@@ -49,6 +52,12 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def by_fault_table(faulty: DataFrame) -> dict[str, DataFrame]:
+    """Split `faulty_messages` into malformed ones, and sound ones dated outside the calendar."""
+    is_sound = F.col("reason") == _OUT_OF_RANGE
+    return {"undatable": faulty.where(is_sound), "quarantine": faulty.where(~is_sound)}
+
+
 def profile_numbers(messages: DataFrame) -> DataFrame:
     """Per amount field: how many source values become 0 for which reason, and how many do not."""
     elements = flatten_snapshots(parse_messages(messages, AMOUNT_COLUMNS))
@@ -129,11 +138,14 @@ def message_quarantine(
 
     The reason is the first that applies of `empty`, `not_json`, `not_object`, `no_data`, `bad_data`
     (no array of objects), `empty_data` and `bad_timestamp` (no JSON integer). Only the last kind
-    still gives rows. The table is `quarantine` in the work folder.
+    still gives rows. The table is `quarantine` in the work folder. Beside it, `undatable` has the
+    messages whose time lies outside the years 1 to 9999, as one in microseconds does.
     """
-    path = f"{work_folder(spark, 'message_quarantine', work_dir)}/quarantine"
-    quarantine = write_new_table(faulty_messages(topic_messages(spark, data_dir)), path)
-    return quarantine.select("message_id", "reason", "size_bytes")
+    folder = work_folder(spark, "message_quarantine", work_dir)
+    with cached(faulty_messages(topic_messages(spark, data_dir))) as faulty:
+        tables = by_fault_table(faulty).items()
+        written = {name: write_new_table(rows, f"{folder}/{name}") for name, rows in tables}
+    return written["quarantine"].select("message_id", "reason", "size_bytes")
 
 
 def number_loss_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,32 @@
 """The refining stream's dead letters, set aside before the topic forgets them."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.plans.quality.messages import faulty_messages
+from tickloom.plans.quality.messages import by_fault_table, faulty_messages
 from tickloom.schema import MESSAGE_SCHEMA
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import retained_topic
-from tickloom.sources.workspace import work_folder
+from tickloom.sources.workspace import cached, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
 
-def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
+def quarantine_table(spark: SparkSession, folder: str, name: str = "quarantine") -> AppendTable:
     """Faulty messages with their original bytes. The folder can be read again as a topic."""
     schema = f"{MESSAGE_SCHEMA}, reason string, size_bytes bigint"
-    return AppendTable(spark, f"{folder}/quarantine", schema)
+    return AppendTable(spark, f"{folder}/{name}", schema)
 
 
 def start_quarantine(messages: DataFrame, folder: str, schedule: Schedule) -> StreamingQuery:
-    """Append every faulty message, once, to the folder's `quarantine_table`."""
-    quarantine = quarantine_table(messages.sparkSession, folder)
+    """Append every faulty message, once, to the folder's `quarantine` or `undatable` table."""
+    table = cache(partial(quarantine_table, messages.sparkSession, folder))
 
     def append(batch: DataFrame, label: str) -> None:
-        quarantine.append(faulty_messages(batch), label)
+        with cached(faulty_messages(batch)) as faulty:
+            for name, rows in by_fault_table(faulty).items():
+                table(name).append(rows, label)
 
     return start_batches(messages, append, schedule, spread_by="message_id")
 
