@@ -9,6 +9,7 @@ from tickloom.schema import AMOUNT
 
 TICKS_PER_UNIT = 100_000
 
+_HIGH_UNIT = 10**16
 _PLAIN_NUMBER = r"^\s*([+-]?)(?=\.?\d)(\d*)(?:\.\d*)?\s*\z"
 
 
@@ -41,6 +42,17 @@ def ticks(amount: Column | str) -> Column:
     return F.rint(amount.cast("double") * TICKS_PER_UNIT)
 
 
+def summable_parts(amount: str) -> tuple[Column, Column]:
+    """An amount's high and low digits. Unlike the amount, each can be summed without overflow."""
+    high = F.expr(f"{amount} div {_HIGH_UNIT}").cast("decimal(28,0)")
+    return high, F.expr(f"{amount} % {_HIGH_UNIT}").cast("decimal(28,5)")
+
+
+def ticks_of_parts(high: Column, low: Column) -> Column:
+    """The `ticks` of an amount, or of a sum of amounts, given as `summable_parts`."""
+    return high.cast("double") * float(_HIGH_UNIT * TICKS_PER_UNIT) + ticks(low)
+
+
 def ratio(amount: Column | str, base: Column | str) -> Column:
     """`amount / base` as a double. Dividing the decimals would keep only six places."""
     return F.try_divide(ticks(amount), ticks(base))

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import ratio
+from tickloom.functions.numbers import ratio, summable_parts, ticks, ticks_of_parts
 from tickloom.operators.picking import keep_last, top_rows_per_group
 from tickloom.plans.quotes import closes_of
 from tickloom.sources.datasets import stored_quotes
@@ -50,22 +50,26 @@ def capped_weights(closes: DataFrame, ceiling: float = 0.1) -> DataFrame:
     """
     members = closes.where("marketCapUsd > 0")
     most_capped = math.floor(1 / ceiling)
+    high, low = summable_parts("marketCapUsd")
     totals = (
         members.groupBy("day")
-        .agg(F.sum("marketCapUsd").alias("total"), F.count("*").alias("members"))
+        .agg(F.sum(high).alias("high"), F.sum(low).alias("low"), F.count("*").alias("members"))
         .where(F.col("members") > most_capped)
     )
     by_size = Window.partitionBy("day").orderBy("position")
     larger = by_size.rowsBetween(Window.unboundedPreceding, -1)
-    uncapped = F.col("total") - F.zeroifnull(F.sum("marketCapUsd").over(larger))
+    uncapped = ticks_of_parts(
+        F.col("high") - F.zeroifnull(F.sum(high).over(larger)),
+        F.col("low") - F.zeroifnull(F.sum(low).over(larger)),
+    )
     factors = (
         top_rows_per_group(members, ["day"], [F.desc("marketCapUsd")], most_capped + 1)
         .join(totals, "day")
-        .withColumn("factor", (1 - ceiling * (F.col("position") - 1)) / uncapped.cast("double"))
+        .withColumn("factor", (1 - ceiling * (F.col("position") - 1)) / uncapped)
         .groupBy("day")
         .agg(F.max("factor").alias("factor"))
     )
-    weight = F.least(F.lit(ceiling), F.col("factor") * F.col("marketCapUsd"))
+    weight = F.least(F.lit(ceiling), F.col("factor") * ticks("marketCapUsd"))
     # There is one factor per calendar day.
     return members.join(F.broadcast(factors), "day").select("day", "id", weight.alias("weight"))
 

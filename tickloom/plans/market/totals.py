@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import ratio
+from tickloom.functions.numbers import summable_parts, ticks, ticks_of_parts
 from tickloom.operators.running import running_sum
 from tickloom.plans.market.rankings import accumulate_by_size, capitalized
 from tickloom.plans.quotes import closes_of
@@ -32,14 +32,15 @@ def tier_totals(closes: DataFrame) -> DataFrame:
 def cap_shares(closes: DataFrame) -> DataFrame:
     """Each close's share of its day's market cap, and the shares added up from the largest on."""
     members = capitalized(closes)
-    totals = members.groupBy("day").agg(F.sum("marketCapUsd").alias("total"))
-    added = accumulate_by_size(members, so_far=running_sum(F.col("marketCapUsd")))
+    high, low = summable_parts("marketCapUsd")
+    totals = members.groupBy("day").agg(ticks_of_parts(F.sum(high), F.sum(low)).alias("total"))
+    added = accumulate_by_size(members, high=running_sum(high), low=running_sum(low))
     # There is one total per calendar day.
     return added.join(F.broadcast(totals), "day").select(
         "day",
         "id",
-        ratio("marketCapUsd", "total").alias("cap_share"),
-        ratio("so_far", "total").alias("cumulative_share"),
+        (ticks("marketCapUsd") / F.col("total")).alias("cap_share"),
+        (ticks_of_parts(F.col("high"), F.col("low")) / F.col("total")).alias("cumulative_share"),
     )
 
 
