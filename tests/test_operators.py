@@ -148,18 +148,22 @@ def test_groups_follow_long_chains_and_large_hubs(spark, as_on_a_cluster):
     assert_rows(found, expected.groups(ids, links))
 
 
-@pytest.fixture(scope="module")
-def daily_values():
-    """Families of similar series with holes, an exact twin, and one constant but for a spike."""
-    rng = np.random.default_rng(0)
-    shapes = rng.normal(size=(20, 6))
-    values = shapes[:, rng.integers(6, size=60)] + rng.normal(size=(20, 60)) * rng.random(60) * 0.6
-    values[rng.random(values.shape) < 0.2] = np.nan
+@pytest.fixture(scope="module", params=[60, 700])
+def daily_values(request):
+    """Families of similar series with holes, an exact twin, and one constant but for a spike.
+
+    Beyond the first sixty, the series form two cohorts, with twins and a constant among them.
+    """
+    rng, count = np.random.default_rng(0), request.param
+    shapes = rng.normal(size=(20, 6))[:, rng.integers(6, size=count)]
+    values = shapes + rng.normal(size=(20, count)) * rng.random(count) * 0.6
+    values[:, :60][rng.random((20, 60)) < 0.2] = np.nan
+    values[:, 60:70], values[:, 70:71], values[:5, 600:] = shapes[:, :1], 0.3, np.nan
     values[:, 1] = 3 * values[:, 0]
     values[:, 2] = [1e6, *[0.1] * 19]
     values[:, 3] = [1e6, *values[1:, 4] * 1e-6]
     days = [at(days=day).date() for day in range(20)]
-    return pd.DataFrame(values, days, [f"s{number:02}" for number in range(60)])
+    return pd.DataFrame(values, days, [f"s{number:03}" for number in range(count)])
 
 
 def as_series(spark, wide):
@@ -167,8 +171,9 @@ def as_series(spark, wide):
     return spark.createDataFrame(cells, "id string, day date, value double")
 
 
-@pytest.mark.parametrize("block_size", [None, 9])
-def test_best_correlated_equals_comparing_all_pairs(spark, daily_values, block_size):
+@pytest.mark.parametrize("blocks", [None, 7])
+def test_best_correlated_equals_comparing_all_pairs(spark, daily_values, blocks):
+    block_size = blocks and daily_values.shape[1] // blocks + 1
     wanted = []
     for name, correlations in daily_values.corr(min_periods=12).items():
         peers = correlations.drop(name).dropna()
@@ -179,8 +184,9 @@ def test_best_correlated_equals_comparing_all_pairs(spark, daily_values, block_s
     assert_rows(best_correlated(as_series(spark, daily_values), 3, 12, block_size), wanted)
 
 
-@pytest.mark.parametrize("block_size", [None, 9])
-def test_correlation_links_connect_what_all_pairs_would(spark, daily_values, block_size):
+@pytest.mark.parametrize("blocks", [None, 7])
+def test_correlation_links_connect_what_all_pairs_would(spark, daily_values, blocks):
+    block_size = blocks and daily_values.shape[1] // blocks + 1
     pairs = daily_values.corr(min_periods=12).stack()
     links = correlation_links(as_series(spark, daily_values), 0.95, 12, block_size).collect()
     ids = daily_values.columns

@@ -1,13 +1,18 @@
 """Exact search for correlated daily series.
 
-Two series are compared over the days that both have, so there is no fixed vector per series that an
-index could prune by. Series are hashed into blocks of bounded size, and a task compares two blocks
-with matrix products. Pairs never become rows: a task emits only each series' best few partners, or
-one edge per linked series. The arithmetic still grows with the square of the number of series.
+Two series are compared over the days that both have. Series are hashed into blocks of bounded size,
+and a task compares two blocks with matrix products. Pairs never become rows: a task emits only each
+series' best few partners, or one edge per linked series.
+
+Most series have the same days as many others. Such cohorts are unit vectors, whose correlation is
+1 - d² / 2 at distance d. They are sorted along their main direction, and pairs that are too far
+apart along it to beat the threshold, or the last of a series' best so far, are skipped. That loses
+no pair, but the work for weakly correlated series still grows with the square of their number.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +27,18 @@ from tickloom.sources.workspace import checkpointed
 _SMALLEST_BLOCK = 256
 _CELLS_PER_BLOCK = 500_000
 _PAIRS_PER_STRIP = 250_000
+_SMALLEST_COHORT = 32
+_NEAREST = 64
+# Added to a squared distance, it covers rounding and the width of a tie.
+_ROUNDING = 1e-8
 # Below this share of the sum of squares, a variance from sums has lost too many digits.
 _WELL_CONDITIONED = 1e-4
 _TIE_PLACES = 9
 _PEER_SCHEMA = "id string, peer_id string, common_days bigint, correlation double, score double"
 
+#: Some rows and columns of a tile, with each pair's common days and correlation.
+_Strip = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 class _Matrices(NamedTuple):
     """Series by day, with 0 on absent days. `levels` numbers the distinct values of a series."""
@@ -70,33 +82,103 @@ def _correlate(left: _Matrices, right: _Matrices, min_days: int) -> tuple[np.nda
     with np.errstate(divide="ignore", invalid="ignore"):
         shared = common * (left.values @ right.values.T) - left_total * total
         correlation = np.where(comparable, shared / np.sqrt(left_spread * spread), -np.inf)
-    for row, column in zip(*np.nonzero(comparable & ~(left_precise & precise))):
-        days = left.present[row] * right.present[column] > 0
-        pair = left.values[row, days], right.values[column, days]
-        correlation[row, column] = np.corrcoef(*pair)[0, 1]
+    rows, columns = np.nonzero(comparable & ~(left_precise & precise))
+    at_once = max(1, _PAIRS_PER_STRIP // left.present.shape[1])
+    for start in range(0, len(rows), at_once):
+        row, column = rows[start : start + at_once], columns[start : start + at_once]
+        days = left.present[row] * right.present[column]
+        own, other = _unit(left.values[row], days), _unit(right.values[column], days)
+        correlation[row, column] = (own * other).sum(axis=1)
     return common, correlation
 
 
-def _strips(tile: pd.DataFrame, min_days: int, both_ways: bool) -> Iterator[tuple[np.ndarray, ...]]:
+def _unit(values: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """Rows that vary over some days, centred there and scaled to length 1."""
+    means = (values * days).sum(axis=1, keepdims=True) / days.sum(axis=-1, keepdims=True)
+    centred = (values - means) * days
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
+
+
+def _in_strips(rows: np.ndarray, width: int) -> list[np.ndarray]:
+    height = max(1, _PAIRS_PER_STRIP // max(width, 1))
+    return [rows[start : start + height] for start in range(0, len(rows) if width else 0, height)]
+
+
+def _cohorts(matrices: _Matrices, rows: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The large groups of series with exactly the same days, and all other series."""
+    calendars = np.packbits(matrices.present[rows] > 0, axis=1)
+    _, groups, sizes = np.unique(calendars, axis=0, return_inverse=True, return_counts=True)
+    groups, is_large = groups.ravel(), sizes >= _SMALLEST_COHORT
+    return [rows[groups == group] for group in np.flatnonzero(is_large)], rows[~is_large[groups]]
+
+
+def _cohort_strips(
+    matrices: _Matrices, rows: np.ndarray, columns: np.ndarray, min_days: int, floors: np.ndarray
+) -> Iterator[_Strip]:
+    """Compare two cohorts, leaving out pairs that cannot reach the row's entry in `floors`."""
+    days = matrices.present[rows[0]] * matrices.present[columns[0]]
+    if days.sum() < min_days:
+        return
+    rows, columns = (
+        side[np.ptp(matrices.levels[side][:, days > 0], axis=1) > 0] for side in (rows, columns)
+    )
+    if not len(rows) or not len(columns):
+        return
+    own, other = _unit(matrices.values[rows], days), _unit(matrices.values[columns], days)
+    direction = np.linalg.svd(other[:_SMALLEST_BLOCK] - other.mean(axis=0), False)[2][0]
+    own_along, along = own @ direction, other @ direction
+    order = np.argsort(along)
+    along = along[order]
+
+    def compared(strip: np.ndarray, places: np.ndarray) -> Iterator[_Strip]:
+        if len(partners := np.sort(order[places])):
+            correlation = own[strip] @ other[partners].T
+            common = np.broadcast_to(days.sum(), correlation.shape)
+            yield rows[strip], columns[partners], common, correlation
+
+    for strip in _in_strips(np.argsort(own_along), max(len(columns), _PAIRS_PER_STRIP // _NEAREST)):
+        # The nearest come first, so that the caller can raise the floors before the rest.
+        low, high = np.searchsorted(along, own_along[strip[[0, -1]]])
+        low, high = max(low - _NEAREST, 0), min(high + _NEAREST, len(along))
+        yield from compared(strip, np.r_[low:high])
+        reach = np.sqrt(2 - 2 * np.minimum(floors[rows[strip]], 1) + _ROUNDING)
+        first = np.searchsorted(along, (own_along[strip] - reach).min())
+        last = np.searchsorted(along, (own_along[strip] + reach).max(), "right")
+        yield from compared(strip, np.r_[first:low, high:last])
+
+
+def _block_strips(
+    matrices: _Matrices, rows: np.ndarray, columns: np.ndarray, min_days: int, floors: np.ndarray
+) -> Iterator[_Strip]:
+    (row_cohorts, stray_rows), (cohorts, strays) = (_cohorts(matrices, s) for s in (rows, columns))
+    for pair in product(row_cohorts, cohorts):
+        yield from _cohort_strips(matrices, *pair, min_days, floors)
+    for own, other in ((stray_rows, columns), (np.setdiff1d(rows, stray_rows), strays)):
+        partners = matrices.take(other)
+        for strip in _in_strips(own, len(other)):
+            yield strip, other, *_correlate(matrices.take(strip), partners, min_days)
+
+
+def _strips(
+    tile: pd.DataFrame, min_days: int, floors: np.ndarray, both_ways: bool
+) -> Iterator[_Strip]:
     """Compare a tile's two blocks, or its only block with itself, a few rows at a time."""
     matrices = _as_matrices(tile)
     blocks = list(tile.groupby("block").indices.values())
     directions = list(zip(blocks, reversed(blocks)))
-    for rows, columns in directions if both_ways else directions[:1]:
-        partners = matrices.take(columns)
-        height = max(1, _PAIRS_PER_STRIP // len(columns))
-        for strip in np.split(rows, range(height, len(rows), height)):
-            common, correlation = _correlate(matrices.take(strip), partners, min_days)
-            correlation[strip[:, None] == columns] = -np.inf
-            yield strip, columns, common, correlation
+    for sides in directions if both_ways else directions[:1]:
+        for rows, columns, common, correlation in _block_strips(matrices, *sides, min_days, floors):
+            correlation[rows[:, None] == columns] = -np.inf
+            yield rows, columns, common, correlation
 
 
-def _best_places(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's `count` greatest finite scores; ties go to the left."""
+def _best_places(scores: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Row, column and place of each row's `count` greatest finite scores; ties go to the left."""
     scores, rows, found = scores.copy(), np.arange(len(scores)), []
-    for _ in range(count):
+    for place in range(count):
         best = scores.argmax(axis=1)
-        found.append(np.stack([rows, best])[:, np.isfinite(scores[rows, best])])
+        places = np.stack([rows, best, np.full_like(rows, place)])
+        found.append(places[:, np.isfinite(scores[rows, best])])
         scores[rows, best] = -np.inf
     return tuple(np.hstack(found))
 
@@ -144,19 +226,25 @@ def best_correlated(
     """
 
     def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        ids, found = tile["id"].to_numpy(), []
-        for rows, columns, common, correlation in _strips(tile, min_days, both_ways=True):
+        found, best = [], np.full((len(tile), count), -np.inf)
+        for rows, columns, common, correlation in _strips(tile, min_days, best[:, 0], True):
             scores = correlation.round(_TIE_PLACES)
-            places = _best_places(scores, count)
-            peers = {
-                "id": ids[rows[places[0]]],
-                "peer_id": ids[columns[places[1]]],
-                "common_days": common[places].astype("int64"),
-                "correlation": correlation[places].clip(-1, 1),
-                "score": scores[places] + 0.0,
-            }
-            found.append(pd.DataFrame(peers))
-        return pd.concat(found)
+            row, column, place = _best_places(scores, count)
+            pairs = row, column
+            found.append((rows[row], columns[column], common[pairs], correlation[pairs]))
+            new = np.full((len(rows), count), -np.inf)
+            new[row, place] = scores[pairs]
+            best[rows] = np.sort(np.hstack([best[rows], new]))[:, count:]
+
+        own, peer, common, correlation = map(np.concatenate, zip(np.empty((4, 0), int), *found))
+        peers = {
+            "id": tile["id"].to_numpy()[own],
+            "peer_id": tile["id"].to_numpy()[peer],
+            "common_days": common.astype("int64"),
+            "correlation": correlation.clip(-1.0, 1.0),
+            "score": correlation.round(_TIE_PLACES) + 0.0,
+        }
+        return pd.DataFrame(peers)[peers["score"] >= best[own, 0]]
 
     candidates = _compare_blocks(series, min_days, best_in_tile, _PEER_SCHEMA, block_size)
     best = top_rows_per_group(candidates, ["id"], [F.desc("score"), F.asc("peer_id")], count)
@@ -169,8 +257,8 @@ def correlation_links(
     """For rows of (id, day, value): few edges that connect ids correlated at least this much."""
 
     def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        labels = np.arange(len(tile))
-        for rows, columns, _, correlation in _strips(tile, min_days, both_ways=False):
+        labels, floors = np.arange(len(tile)), np.full(len(tile), threshold)
+        for rows, columns, _, correlation in _strips(tile, min_days, floors, both_ways=False):
             left, right = np.nonzero(correlation >= threshold)
             labels = merge_labels(labels, rows[left], columns[right])
         return star_edges(tile["id"].to_numpy(), labels)

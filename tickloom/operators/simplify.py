@@ -19,28 +19,34 @@ from tickloom.sources.workspace import checkpointed
 _SAFETY = 1 - 1e-9
 # No line passes within a negative distance, so a point with this slack is always kept.
 _PINNED = -math.inf
+# Points that are looked at from a corner, before looking further.
+_FIRST_LOOK = 128
 
 
-def _corners(times: list[float], values: list[float], slack: list[float]) -> list[int]:
-    """From each corner, go to the farthest point whose line passes all points between in reach."""
+def _farthest(times: np.ndarray, values: np.ndarray, slack: np.ndarray) -> int:
+    """The farthest point whose line from the first passes all points between within their slack."""
+    stop = _FIRST_LOOK
+    while True:
+        run, rise = times[1:stop] - times[0], values[1:stop] - values[0]
+        lowest = np.maximum.accumulate((rise - slack[1:stop]) / run)
+        highest = np.minimum.accumulate((rise + slack[1:stop]) / run)
+        if lowest[-1] > highest[-1] or stop >= len(times):
+            slopes = rise[1:] / run[1:]
+            in_reach = np.flatnonzero((lowest[:-1] <= slopes) & (slopes <= highest[:-1]))
+            return int(in_reach[-1]) + 2 if len(in_reach) else 1
+        stop *= 4
+
+
+def _corners(times: np.ndarray, values: np.ndarray, slack: np.ndarray) -> np.ndarray:
     corners = [0]
     while (start := corners[-1]) < len(times) - 1:
-        lowest, highest, farthest = -math.inf, math.inf, start + 1
-        for index in range(start + 1, len(times)):
-            run, rise = times[index] - times[start], values[index] - values[start]
-            if lowest <= rise / run <= highest:
-                farthest = index
-            lowest = max(lowest, (rise - slack[index]) / run)
-            highest = min(highest, (rise + slack[index]) / run)
-            if lowest > highest:
-                break
-        corners.append(farthest)
-    return corners
+        corners.append(start + _farthest(times[start:], values[start:], slack[start:]))
+    return np.array(corners)
 
 
 def _simplify_line(times: np.ndarray, values: np.ndarray, slack: np.ndarray) -> tuple:
     """The corners' indexes, and how far each could move without a point losing the line."""
-    corners = np.array(_corners(times.tolist(), values.tolist(), slack.tolist()))
+    corners = _corners(times, values, slack)
     unused = slack - np.abs(np.interp(times, times[corners], values[corners]) - values)
     ahead = np.minimum.reduceat(unused, corners)
     return corners, np.minimum(ahead, np.r_[np.inf, ahead[:-1]])
