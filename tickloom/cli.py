@@ -2,20 +2,25 @@
 
 import argparse
 import inspect
+import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count, islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tickloom.defaults import POLL_SECONDS
+from tickloom.defaults import POLL_SECONDS, REFILL_ACTOR
 from tickloom.jobs import JOBS
-from tickloom.plans.ingest.backfill import load_messages
+from tickloom.plans.ingest.backfill import backfill, load_messages
 from tickloom.plans.ingest.refine import Audit
-from tickloom.plans.page.build import Choices, build_page
+from tickloom.plans.page.build import Choices, PageFolder
+from tickloom.plans.page.refresh import refreshed_pages
+from tickloom.plans.store.refill import refill
+from tickloom.plans.store.upkeep import compact_closed_days
 from tickloom.session import open_session
 from tickloom.sources.datasets import read_store
 from tickloom.sources.sinks import ConnectorSink, QuoteStore, Sink
@@ -28,7 +33,6 @@ from tickloom.streaming.runner import Schedule
 _TOPIC_CADENCE = 10
 _FOLDER_TOPICS = {"parquet": ParquetTopic, "text": TextTopic}
 _FOLLOWERS = {
-    "alerts": alerts.start_alerts,
     "candles": windows.start_candles,
     "latest-quotes": serving.start_latest_quotes,
     "quarantine": quarantine.start_quarantine,
@@ -48,6 +52,8 @@ _READ_AS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     Sequence[str]: lambda text: text.split(","),
+    Sequence[int]: lambda text: [int(item) for item in text.split(",")],
+    Mapping[str, str]: json.loads,
 }
 
 
@@ -148,23 +154,48 @@ def _refine(args: argparse.Namespace) -> None:
 
 def _follow(args: argparse.Namespace) -> None:
     """Keep a table that is derived from the topic current."""
-    messages = _topic(open_session(), args).stream()
-    _FOLLOWERS[args.table](messages, args.output, _schedule(args)).awaitTermination()
+    topic = _topic(open_session(), args)
+    if args.table == "alerts":
+        query = alerts.start_alerts(topic, args.output, _schedule(args))
+    else:
+        query = _FOLLOWERS[args.table](topic.stream(), args.output, _schedule(args))
+    query.awaitTermination()
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """Refine all retained messages in one batch run."""
+    """Refine retained messages in one batch run. A store gets those it has not had this way."""
+    if args.servers and not (args.sink or args.label):
+        raise SystemExit("tickloom backfill: Kafka's partitions share no position; pass a --label")
+    spark = open_session()
+    messages, sink = _topic(spark, args).read(), _sink(spark, args)
+    if args.sink or args.label:
+        load_messages(messages, sink, _audit(args), args.label or "backfill")
+    else:
+        backfill(messages, sink, _audit(args))
+
+
+def _refill(args: argparse.Namespace) -> None:
+    """Append to the store the rows of the topic that it lacks."""
     spark = open_session()
-    load_messages(_topic(spark, args).read(), _sink(spark, args), _audit(args), args.label)
+    store, messages = QuoteStore(spark, args.store), _topic(spark, args).read()
+    appended = refill(store, messages, Audit(REFILL_ACTOR))
+    print(f"refill: {appended.count()} rows")
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Drop the copies from the store's closed days, and gather its batches."""
+    compact_closed_days(QuoteStore(open_session(), args.store), args.before)
 
 
 def _page(args: argparse.Namespace) -> None:
-    """Write the tables of the market page."""
-    store = read_store(open_session(), args.store, args.store_format, dict(args.store_option))
+    """Refresh the tables of the market page."""
+    spark, options = open_session(), dict(args.store_option)
+    states = (read_store(spark, args.store, args.store_format, options) for _ in count())
     choices = Choices(args.symbol, args.date_from, args.date_to, args.amount)
-    page = build_page(store, args.output, choices)
-    print(f"page: {page.status}")
-    page.header.show(truncate=False, vertical=True)
+    pages = refreshed_pages(states, PageFolder(spark, args.output), choices, args.cadence)
+    for page in islice(pages, None if args.watch else 1):
+        print(f"page: {page.status}")
+        page.header.show(truncate=False, vertical=True)
 
 
 def _add_pairs(command: argparse.ArgumentParser, flag: str, meaning: str) -> None:
@@ -196,7 +227,7 @@ def _schedule_arguments(command: argparse.ArgumentParser) -> None:
 
 
 def _follow_arguments(command: argparse.ArgumentParser) -> None:
-    command.add_argument("table", choices=_FOLLOWERS)
+    command.add_argument("table", choices=["alerts", *_FOLLOWERS])
     command.add_argument("--output", required=True, help="folder for the table")
 
 
@@ -222,11 +253,17 @@ def _page_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--store", help="path of the store, unless its format needs none")
     command.add_argument("--store-format", default="parquet")
     _add_pairs(command, "--store-option", "an option for that format's reader")
-    command.add_argument("--output", required=True, help="new folder for the page's tables")
+    command.add_argument("--output", required=True, help="folder that keeps the page")
     command.add_argument("--symbol")
     command.add_argument("--date-from", type=date.fromisoformat)
     command.add_argument("--date-to", type=date.fromisoformat)
     command.add_argument("--amount", type=float, default=0.0, help="units to convert to USD")
+    command.add_argument("--watch", action="store_true", help="refresh until stopped")
+    command.add_argument("--cadence", type=int, default=POLL_SECONDS, help="seconds per refresh")
+
+
+def _store_argument(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--store", required=True, help="folder of the Parquet store")
 
 
 _COMMANDS = {
@@ -234,6 +271,8 @@ _COMMANDS = {
     "refine": (_refine, _topic_arguments, _sink_arguments, _schedule_arguments),
     "follow": (_follow, _follow_arguments, _topic_arguments, _schedule_arguments),
     "backfill": (_backfill, _topic_arguments, _sink_arguments),
+    "refill": (_refill, _topic_arguments, _store_argument),
+    "compact": (_compact, _store_argument),
     "page": (_page, _page_arguments),
     "run": (_run, _job_argument, _run_arguments),
     "list": (_list,),
@@ -252,7 +291,10 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["publish"].set_defaults(cadence=POLL_SECONDS)
     commands.choices["refine"].add_argument("--start", choices=START_POSITIONS, default="earliest")
     commands.choices["backfill"].add_argument(
-        "--label", default="backfill", help="names the load; a store takes each label once"
+        "--label", help="load all messages under this name, which a store takes once"
+    )
+    commands.choices["compact"].add_argument(
+        "--before", required=True, type=date.fromisoformat, help="the first day that is still open"
     )
     return parser
 

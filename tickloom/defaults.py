@@ -17,6 +17,9 @@ REPORT_TO = date(2025, 3, 27)
 REPORT_DAY = date(2025, 3, 28)
 TRAINING_CUTOFF = date(2025, 3, 24)
 SECOND_LOAD_AT = datetime(2025, 3, 20)
+FIRST_REFRESH_AT = datetime(2025, 3, 12)
+SECOND_REFRESH_AT = datetime(2025, 3, 22)
 
 BACKFILL_ACTOR = "backfill"
+REFILL_ACTOR = "refill"
 BACKFILL_AT = datetime(2025, 4, 7)

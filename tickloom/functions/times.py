@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
-EPOCH_DAY = date(1970, 1, 1)
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range of a Spark timestamp.
 _FIRST_SECOND = -62_135_596_800
@@ -58,6 +57,11 @@ def epoch_millis(time: Column | str) -> Column:
     return F.floor(_since_epoch(time).cast("decimal(19,6)") * 1000).cast("bigint")
 
 
+def epoch_hour(time: Column | str) -> Column:
+    """The number of a time's clock hour, counted from the epoch."""
+    return 24 * F.unix_date(F.to_date(time)) + F.hour(time)
+
+
 def from_epoch_seconds(count: Column) -> Column:
     """The time that lies so many seconds after the epoch."""
     return _epoch() + count.cast("bigint").cast("interval second")

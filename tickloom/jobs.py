@@ -12,12 +12,13 @@ from tickloom.plans.page import (
     header,
     misses,
     ranking,
+    refresh,
     requests,
     selection,
 )
-from tickloom.plans.prices import alignment, averages, pegs, repair, risk, rollups, trends
+from tickloom.plans.prices import alignment, averages, backtest, pegs, repair, risk, rollups, trends
 from tickloom.plans.quality import coverage, delivery, messages, sketches, values
-from tickloom.plans.store import audit, candles, merge, upkeep
+from tickloom.plans.store import audit, candles, merge, refill, upkeep
 from tickloom.streaming import (
     alerts,
     conversion,
@@ -56,6 +57,7 @@ _ALL = (
     forecasts.price_forecast,
     imputation.vwap_impute,
     build.market_page,
+    refresh.page_refresh,
     catalog.symbol_catalog,
     charts.price_pivot,
     charts.marketcap_pivot,
@@ -88,6 +90,7 @@ _ALL = (
     rollups.candle_rollups,
     repair.price_repair,
     pegs.peg_breaks,
+    backtest.breakout_backtest,
     coverage.snapshot_completeness,
     coverage.quote_gaps,
     delivery.poll_health,
@@ -105,11 +108,14 @@ _ALL = (
     audit.replay_audit,
     candles.daily_candles_refresh,
     merge.store_merge,
+    refill.store_refill,
     upkeep.store_compact,
     upkeep.store_retention,
     alerts.stream_price_alerts,
     conversion.stream_convert,
     end_to_end.feed_to_rank_report,
+    end_to_end.publish_in_order,
+    end_to_end.connector_page,
     publish.publish_normalize,
     refine.stream_refine,
     refine.stream_dedupe,

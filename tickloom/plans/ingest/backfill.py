@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.defaults import BACKFILL_ACTOR, BACKFILL_AT
 from tickloom.plans.ingest.refine import Audit, flatten_snapshots, parse_messages, refine_messages
 from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
-from tickloom.sources.datasets import topic_messages
+from tickloom.sources.datasets import topic_messages, use_all_cores
+from tickloom.sources.loads import next_load
 from tickloom.sources.sinks import QuoteStore, Sink
+from tickloom.sources.topics import retained_topic
 from tickloom.sources.workspace import work_folder
 
 
@@ -17,6 +19,12 @@ def load_messages(messages: DataFrame, sink: Sink, audit: Audit, label: str) ->
     sink.append(audit.stamp(refine_messages(messages), "ingest", "refined"), label)
 
 
+def backfill(messages: DataFrame, store: QuoteStore, audit: Audit) -> None:
+    """Load the messages whose `message_id` is greater than all that were backfilled before."""
+    if load := next_load(messages, "message_id", store.commits, "backfill"):
+        load_messages(use_all_cores(load.rows, "message_id"), store, audit, load.label)
+
+
 def ingest_refine(
     spark: SparkSession,
     data_dir: str,
@@ -27,10 +35,11 @@ def ingest_refine(
     """Backfill a store from all retained messages, by the stream's rules, and read it back.
 
     The store is `quotes` in the work folder, with one row per element of every readable message.
-    `actor` and `at` fill the audit columns. Running it again on the same folder adds nothing.
+    `actor` and `at` fill the audit columns. Run again on the same folder, it adds only the
+    messages that the topic has gained.
     """
     store = QuoteStore(spark, f"{work_folder(spark, 'ingest_refine', work_dir)}/quotes")
-    load_messages(topic_messages(spark, data_dir), store, Audit(actor, at), "backfill")
+    backfill(retained_topic(spark, data_dir).read(), store, Audit(actor, at))
     return store.read().select(*REFINED_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from tickloom.operators.running import accumulate, running_count
 from tickloom.plans.quotes import HAS_KEY, last_stored
 from tickloom.schema import ELEMENT_COLUMNS
 from tickloom.sources.datasets import stored_quotes
+from tickloom.sources.loads import next_load
 from tickloom.sources.sinks import Sink
 from tickloom.sources.topics import TextTopic
 from tickloom.sources.workspace import checkpointed, work_folder
@@ -41,7 +42,7 @@ def snapshot_pages(store: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def publish_pages(pages: DataFrame, topic: Sink, label: str = "republish") -> None:
+def publish_pages(pages: DataFrame, topic: Sink, label: str) -> None:
     """Write the result of `snapshot_pages` to a topic, positioned by snapshot time and page."""
     messages = pages.select(
         epoch_seconds("timestamp").alias("message_id"),
@@ -59,9 +60,13 @@ def snapshot_republish(
 
     The files are in `topic` in the work folder. There is a row per snapshot and page of 100 assets,
     with the message and the ids that it starts and ends with. Rows without id or timestamp belong
-    to no snapshot and are left out.
+    to no snapshot and are left out. Run again on the same folder, it publishes the snapshots that
+    have gained rows since, whose messages then correct the earlier ones.
     """
-    pages = checkpointed(snapshot_pages(stored_quotes(spark, data_dir)))
-    folder = work_folder(spark, "snapshot_republish", work_dir)
-    publish_pages(pages, TextTopic(spark, f"{folder}/topic"))
+    store = stored_quotes(spark, data_dir)
+    pages = checkpointed(snapshot_pages(store))
+    topic = TextTopic(spark, f"{work_folder(spark, 'snapshot_republish', work_dir)}/topic")
+    if load := next_load(store, "_id", topic.commits, "store"):
+        changed = load.rows.where(HAS_KEY).select("timestamp").distinct()
+        publish_pages(pages.join(changed, "timestamp", "semi"), topic, load.label)
     return pages

@@ -1,26 +1,36 @@
 """One whole run of the market page, written as tables for a front end to show."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickloom.defaults import PAGE_SIZE
 from tickloom.functions.display import CONVERTER_ICON, icon_path
-from tickloom.plans.page.catalog import list_symbols
+from tickloom.functions.times import time_literal
+from tickloom.plans.page.catalog import number_symbols
 from tickloom.plans.page.charts import long_series
 from tickloom.plans.page.header import header_figures, header_texts, usd_value
-from tickloom.plans.page.ranking import for_display, rank_table
-from tickloom.plans.page.selection import newest_day, select_symbol
+from tickloom.plans.page.ranking import for_display, ranked_texts
+from tickloom.plans.page.selection import select_days, select_symbol
+from tickloom.schema import AUDIT_TYPES
+from tickloom.sources.commits import Commits
 from tickloom.sources.datasets import stored_quotes
-from tickloom.sources.tables import write_new_table
-from tickloom.sources.workspace import run_together, work_folder
+from tickloom.sources.folders import Folder
+from tickloom.sources.workspace import cached, checkpointed, run_together, work_folder
 
 READY = "ready"
 WAITING_FOR_RANGE = "waiting for both ends of the date range"
 NOTHING_SELECTED = "no stored rows match the choices"
 
+_PAGE = "page=current"
+_TABLES = ("symbols", "header", "series", "rank_table")
+
 _log = logging.getLogger(__name__)
 
 
@@ -46,17 +56,40 @@ class Page:
     symbols: DataFrame
     header: DataFrame
     series: DataFrame
-    rank_table: DataFrame
+    ranking: DataFrame
+
+    @property
+    def rank_table(self) -> DataFrame:
+        """`ranking` as it is shown, without the exact price that it has for sorting."""
+        return self.ranking.drop("priceUsd")
+
+
+def _overview(store: DataFrame) -> tuple[DataFrame, str | None, datetime | None]:
+    """From a single scan: every symbol's best rank, the best symbol, and the newest time."""
+    measures = F.min("rank").alias("best_rank"), F.max("timestamp").alias("newest")
+    symbols = checkpointed(store.groupBy("symbol").agg(*measures))
+    order = F.struct(F.isnull("symbol"), F.isnull("best_rank"), "best_rank", "symbol")
+    best, newest = symbols.agg(F.min(order)["symbol"], F.max("newest")).first()
+    return symbols.where("symbol IS NOT NULL").drop("newest"), best, newest
+
+
+def _snapshot(store: DataFrame, time: datetime | None) -> DataFrame:
+    if time is None:
+        return store.limit(0)
+    same_day = select_days(store, time.date(), time.date())
+    return same_day.where(F.col("timestamp") == time_literal(time))
 
 
-def _selection(store: DataFrame, symbols: DataFrame, choices: Choices) -> DataFrame:
-    symbol, days = choices.symbol, (choices.date_from, choices.date_to)
-    if symbol is None:
-        best = symbols.where("position = 1").first()
-        symbol = best.symbol if best else None
-    if days == (None, None):
-        days = (newest_day(store),) * 2
-    return store.limit(0) if None in (symbol, *days) else select_symbol(store, symbol, *days)
+def _selection(
+    store: DataFrame, choices: Choices, best: str | None, newest: datetime | None
+) -> DataFrame:
+    symbol = best if choices.symbol is None else choices.symbol
+    days = choices.date_from, choices.date_to
+    if days == (None, None) and newest:
+        days = newest.date(), newest.date()
+    if None in (symbol, *days):
+        return store.limit(0)
+    return select_symbol(store, symbol, *days).drop("explorer", "vwap24Hr", *AUDIT_TYPES)
 
 
 def _header(selection: DataFrame, amount: float) -> DataFrame:
@@ -75,29 +108,65 @@ def _series(selection: DataFrame) -> DataFrame:
     return long_series(selection).drop("symbol", "stored_rows").orderBy("timestamp")
 
 
-def build_page(store: DataFrame, folder: str, choices: Choices = Choices()) -> Page:
-    """Write `symbols`, `header`, `series` and `rank_table` into a new folder.
+class PageFolder:
+    """The one place where a front end finds the page.
 
-    The symbol list and the rank table come from the whole store. Choices that select nothing are
-    reported in the status and are no failure.
+    A refresh writes `symbols`, `header`, `series` and `rank_table` as one commit, and the newest
+    commit is the page. So a reader gets one whole page, never parts of two.
     """
-    symbols, ranks = run_together(
-        store.sparkSession,
-        lambda: write_new_table(list_symbols(store), f"{folder}/symbols"),
-        lambda: write_new_table(for_display(rank_table(store)), f"{folder}/rank_table"),
-    )
-    selection = _selection(store, symbols, choices)
-    header, series = run_together(
-        store.sparkSession,
-        lambda: write_new_table(_header(selection, choices.amount), f"{folder}/header"),
-        lambda: write_new_table(_series(selection), f"{folder}/series"),
-    )
 
-    status = READY
-    if header.isEmpty():
-        status = WAITING_FOR_RANGE if choices.half_chosen else NOTHING_SELECTED
-        _log.warning("market page: %s", status)
-    return Page(status, symbols, header, series, ranks)
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._commits = Commits(Folder(spark, path))
+        self._schemas: dict[str, StructType] = {}
+
+    def refresh(self, store: DataFrame, choices: Choices = Choices()) -> Page:
+        """Write the page anew, and read it back.
+
+        The symbol list and the rank table come from the whole store. Choices that select nothing
+        are reported in the status and are no failure.
+        """
+        ranks, best, newest = _overview(store)
+        label = f"refresh-{self._commits.next_number()}"
+
+        def write(name: str, plan: Callable[[], DataFrame]) -> None:
+            rows = plan()
+            rows.write.parquet(f"{attempt.path}/{_PAGE}/{name}")
+            self._schemas[name] = rows.schema
+
+        with (
+            cached(_selection(store, choices, best, newest)) as selection,
+            self._commits.adding(label) as attempt,
+        ):
+            plans = (
+                lambda: number_symbols(ranks),
+                lambda: _header(selection, choices.amount),
+                lambda: _series(selection),
+                lambda: for_display(ranked_texts(_snapshot(store, newest), PAGE_SIZE, "priceUsd")),
+            )
+            run_together(self._spark, *(partial(write, *table) for table in zip(_TABLES, plans)))
+        self._commits.retire_own([_PAGE], label)
+        return self.read(choices)
+
+    def read(self, choices: Choices = Choices()) -> Page:
+        """The newest page. The choices that it was written for only word its status."""
+        if (newest := self._commits.newest()) is None:
+            raise FileNotFoundError(f"no page has been written to {self._commits.folder.path}")
+        folder = f"{self._commits.folder.path}/{newest}/{_PAGE}"
+        symbols, header, series, ranking = (
+            self._spark.read.load(f"{folder}/{name}", "parquet", self._schemas.get(name))
+            for name in _TABLES
+        )
+        status = READY
+        if header.isEmpty():
+            status = WAITING_FOR_RANGE if choices.half_chosen else NOTHING_SELECTED
+            _log.warning("market page: %s", status)
+        return Page(status, symbols, header, series, ranking)
+
+
+def build_page(store: DataFrame, folder: str, choices: Choices = Choices()) -> Page:
+    """Refresh the page in a `PageFolder` once."""
+    return PageFolder(store.sparkSession, folder).refresh(store, choices)
 
 
 def market_page(
@@ -112,7 +181,7 @@ def market_page(
     """Write the whole market page, and return its chart series with the header on every row.
 
     Without choices, the page shows the best-ranked symbol on the store's newest day. The work
-    folder gets the four tables of `build_page`. Choices that select nothing give no rows.
+    folder is a `PageFolder`, which a later run refreshes. Choices that select nothing give no rows.
     """
     folder = work_folder(spark, "market_page", work_dir)
     choices = Choices(symbol, date_from, date_to, amount)

@@ -4,6 +4,7 @@ The header names an asset by the first selected row and takes its figures from t
 ordered by timestamp, then id, then `_id`.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import REPORT_FROM, REPORT_TO
 from tickloom.functions.display import fixed_text, percent_text, price_text
-from tickloom.functions.numbers import percent_as_fraction
+from tickloom.functions.numbers import mean_amount, percent_as_fraction
 from tickloom.operators.picking import keep_last
 from tickloom.plans.page.selection import IS_SELECTABLE, select_days, select_newest_day
 from tickloom.sources.datasets import stored_quotes
@@ -21,10 +22,11 @@ ROW_ORDER = ("timestamp", "id", "_id")
 _MEASURES = ("priceUsd", "supply", "maxSupply", "marketCapUsd", "volumeUsd24Hr")
 
 
-def end_rows(selection: DataFrame, *keys: str) -> DataFrame:
+def end_rows(selection: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
     """Per group: its number of `rows`, its `first_row` and its `last_row`.
 
-    Results for parts of a group combine again by sum, min and max.
+    Results for parts of a group combine again by sum, min and max. `also` adds other aggregates of
+    the struct `row`.
     """
     row = F.struct(*ROW_ORDER, "name", "rank", *_MEASURES, "changePercent24Hr")
     return (
@@ -35,10 +37,24 @@ def end_rows(selection: DataFrame, *keys: str) -> DataFrame:
             F.count("*").alias("rows"),
             F.min("row").alias("first_row"),
             F.max("row").alias("last_row"),
+            *also,
         )
     )
 
 
+def point_figures(store: DataFrame) -> DataFrame:
+    """Per chart point: its rows and mean price, and the exact figures of a header for it alone."""
+    mean_price = mean_amount(F.col("row.priceUsd")).alias("mean_price")
+    return end_rows(store, "symbol", "timestamp", also=[mean_price]).selectExpr(
+        "symbol",
+        "timestamp",
+        "rows AS stored_rows",
+        "mean_price",
+        *(f"first_row.{name}" for name in ("name", "rank")),
+        *(f"last_row.{name}" for name in ("priceUsd", "supply", "marketCapUsd")),
+    )
+
+
 def latest_measures() -> list[Column]:
     """The header's numbers, out of `last_row`."""
     return [

@@ -25,9 +25,9 @@ HEADINGS = {
 }
 
 
-def rank_table(store: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """The newest snapshot's best-ranked rows as display text, with a colour for the change."""
-    best = top_rows(select_newest_snapshot(store), ascending("rank", "id", "_id"), size)
+def ranked_texts(snapshot: DataFrame, size: int = PAGE_SIZE, *extra: str) -> DataFrame:
+    """A snapshot's best-ranked rows as display text, with a colour for the change."""
+    best = top_rows(snapshot, ascending("rank", "id", "_id"), size)
     change = F.col("changePercent24Hr")
     return best.select(
         "position",
@@ -38,9 +38,15 @@ def rank_table(store: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
         price_text(F.col("volumeUsd24Hr")).alias("volume_text"),
         price_text(F.col("vwap24Hr")).alias("vwap_text"),
         sign_color(change).alias("color"),
+        *extra,
     )
 
 
+def rank_table(store: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """The `ranked_texts` of the store's newest snapshot."""
+    return ranked_texts(select_newest_snapshot(store), size)
+
+
 def for_display(table: DataFrame) -> DataFrame:
     """The result of `rank_table` in order, under the page's headings."""
     return table.orderBy("position").withColumnsRenamed(HEADINGS)

@@ -42,7 +42,8 @@ def answer_requests(requests: DataFrame, store: DataFrame) -> DataFrame:
     however long it is, and once for all the requests that chose it.
     """
 
-    def answer(choices: DataFrame) -> DataFrame:
+    def answer(asked: DataFrame) -> DataFrame:
+        choices = checkpointed(asked)
         ends = checkpointed(_range_ends(choices, store))
         starts = ends.select("symbol", F.col("day").alias("date_from"), "first_row", "rows_from")
         stops = ends.select(

@@ -1,16 +1,21 @@
 """The clean views of the store that the analyses share: quotes, daily closes and daily returns."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import growth
 from tickloom.operators.picking import keep_last
-from tickloom.schema import QUOTE_KEY
+from tickloom.schema import QUOTE_COLUMNS, QUOTE_KEY
 
 HAS_KEY = "id IS NOT NULL AND timestamp IS NOT NULL"
 HAS_PRICE = "priceUsd > 0"
 
 
+def quote_digest() -> Column:
+    """The SHA-256 of a row's thirteen quote columns, which copies and only copies share."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*QUOTE_COLUMNS)), 256))
+
+
 def last_stored(store: DataFrame, *columns: str) -> DataFrame:
     """One row per id and timestamp, the one stored last, with the key and the given columns."""
     rows = store.where(HAS_KEY).select(*dict.fromkeys([*QUOTE_KEY, "_id", *columns]))

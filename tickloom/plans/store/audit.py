@@ -56,6 +56,13 @@ def control_totals(store: DataFrame) -> DataFrame:
     )
 
 
+def versions_by_key(store: DataFrame) -> DataFrame:
+    """Per id and timestamp, null ones too: the number of stored rows and the last one's price."""
+    return store.groupBy(*QUOTE_KEY).agg(
+        F.count("*").alias("stored_rows"), F.max_by("priceUsd", "_id").alias("priceUsd")
+    )
+
+
 def audit_runs(store: DataFrame) -> DataFrame:
     """Per ingest run: its rows by kind, and the span of their snapshots.
 

@@ -11,7 +11,8 @@ from tickloom.plans.page.selection import select_listed_days
 from tickloom.plans.quotes import HAS_KEY, HAS_PRICE, quotes_of
 from tickloom.schema import AMOUNT
 from tickloom.sources.datasets import stored_quotes
-from tickloom.sources.tables import DailyTable, days_of
+from tickloom.sources.loads import next_load
+from tickloom.sources.tables import RevisedTable, days_of
 from tickloom.sources.workspace import work_folder
 
 CANDLE_SCHEMA = (
@@ -31,13 +32,13 @@ def daily_candles(quotes: DataFrame) -> DataFrame:
     )
 
 
-def refresh_candles(candles: DailyTable, store: DataFrame, load: DataFrame, label: str) -> None:
+def refresh_candles(candles: RevisedTable, store: DataFrame, load: DataFrame, label: str) -> None:
     """Rebuild the days that `load` touches from `store`, which already includes it.
 
     A correction may withdraw a high or a low, so a candle cannot be patched from the load alone.
     """
     touched = select_listed_days(store, days_of(load.where(f"{HAS_KEY} AND {HAS_PRICE}")))
-    candles.replace_days(daily_candles(quotes_of(touched)), label)
+    candles.replace(daily_candles(quotes_of(touched)), label)
 
 
 def daily_candles_refresh(
@@ -49,13 +50,15 @@ def daily_candles_refresh(
     """Build daily candles from the runs before a time, then bring in all later runs as a load.
 
     The runs are told apart by `ingestAt`. The second load rewrites only the days that it has quotes
-    for, and the table then equals one built from all rows at once. Applying a load again changes
-    nothing.
+    for, and the table then equals one built from all rows at once. Run again on the same folder,
+    it brings in the rows that the store has gained, and otherwise changes nothing.
     """
     store = stored_quotes(spark, data_dir)
     folder = work_folder(spark, "daily_candles_refresh", work_dir)
-    candles = DailyTable(spark, f"{folder}/candles", CANDLE_SCHEMA)
+    candles = RevisedTable(spark, f"{folder}/candles", CANDLE_SCHEMA, ["day"])
     is_early = F.col("ingestAt") < time_literal(second_load_at)
-    candles.replace_days(daily_candles(quotes_of(store.where(is_early))), "first-load")
-    refresh_candles(candles, store, store.where(~is_early), "second-load")
+    if first := next_load(store.where(is_early), "_id", candles.commits, "first-load"):
+        refresh_candles(candles, store if candles.commits.newest() else first.rows, *first)
+    if second := next_load(store.where(~is_early), "_id", candles.commits, "second-load"):
+        refresh_candles(candles, store, *second)
     return candles.read()

@@ -5,57 +5,75 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.picking import keep_last
 from tickloom.plans.ingest.refine import refine_messages
-from tickloom.plans.quotes import HAS_KEY, last_stored
-from tickloom.schema import QUOTE_KEY, QUOTE_SCHEMA, QUOTE_VALUES
+from tickloom.plans.quotes import HAS_KEY
+from tickloom.schema import QUOTE_KEY, QUOTE_SCHEMA, QUOTE_VALUES, schema_of
 from tickloom.sources.datasets import stored_quotes, topic_messages
-from tickloom.sources.tables import AppendTable, DailyTable, days_of, with_day
+from tickloom.sources.loads import Load, beyond_last_load, next_load
+from tickloom.sources.tables import AppendTable, RevisedTable, with_day
 from tickloom.sources.workspace import cached, work_folder
 
 
-def upsert(target: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Replace whole rows by key, with the effect in `action`. Both sides have one row per key."""
+def upsert(target: DataFrame, incoming: DataFrame, source: str) -> DataFrame:
+    """Bring in rows of the source `store` or `topic`. Both sides have one row per key.
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*QUOTE_KEY, F.struct(*QUOTE_VALUES).alias(name))
-
-    paired = packed(target, "old").join(packed(incoming, "new"), list(QUOTE_KEY), "full")
-    old, new = F.col("old"), F.col("new")
+    A key shows the topic's row if it has one, and `action` compares that with the store's. An
+    updated key keeps the store's row in `replaced`, so loads give the same table in any order.
+    """
+    values, was = F.struct(*QUOTE_VALUES), F.col("action")
+    sides = target.select(
+        *QUOTE_KEY,
+        F.when(was != "inserted", F.coalesce("replaced", values)).alias("store"),
+        F.when(was != "kept", values).alias("topic"),
+    )
+    paired = sides.join(incoming.select(*QUOTE_KEY, values.alias("new")), list(QUOTE_KEY), "full")
+    old, new = F.col("store"), F.col("topic")
     action = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), "kept")
         .when(old == new, "unchanged")
         .otherwise("updated")
     )
-    merged = paired.select(*QUOTE_KEY, F.coalesce(new, old).alias("row"), action.alias("action"))
-    return merged.select(*QUOTE_KEY, "row.*", "action")
+    merged = paired.withColumn(source, F.coalesce("new", source)).select(
+        *QUOTE_KEY,
+        F.coalesce(new, old).alias("row"),
+        action.alias("action"),
+        F.when(old != new, old).alias("replaced"),
+    )
+    return merged.select(*QUOTE_KEY, "row.*", "action", "replaced")
 
 
 class KeyedStore:
     """`quotes` has one row per id and timestamp. Rows without a full key go to `unkeyed`.
 
-    A load reads and rewrites only the days that it touches, and becomes visible all at once, so an
-    interrupted one is simply run again. `action` tells what the last load of a day did to a row.
+    A load takes what its source has gained since the last one. It reads and rewrites only the days
+    that it touches, and becomes visible all at once, so an interrupted one is simply run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{QUOTE_SCHEMA}, action string, day date"
-        self.quotes = DailyTable(spark, f"{folder}/quotes", schema)
+        replaced = f"replaced struct<{schema_of(*QUOTE_VALUES)}>"
+        schema = f"{QUOTE_SCHEMA}, action string, {replaced}, day date"
+        self.quotes = RevisedTable(spark, f"{folder}/quotes", schema, ["day"])
         self.unkeyed = AppendTable(spark, f"{folder}/unkeyed", QUOTE_SCHEMA)
 
-    def adopt(self, store: DataFrame, label: str = "adopted") -> None:
-        """Start from an append-only store, with each key's last stored row. This happens once."""
-        self.unkeyed.append(store.where(f"NOT ({HAS_KEY})"), label)
-        kept = last_stored(store, *QUOTE_VALUES).withColumn("action", F.lit("kept"))
-        self.quotes.replace_days(with_day(kept), label)
+    def adopt(self, store: DataFrame) -> None:
+        """Take over an append-only store, with each key's last stored row."""
+        if load := next_load(store, "_id", self.quotes.commits, "store"):
+            self._take(load, "store", "_id", order="_id")
+
+    def merge(self, messages: DataFrame) -> None:
+        """Refine and merge topic messages. A key's last delivery wins."""
+        if load := next_load(messages, "message_id", self.quotes.commits, "topic"):
+            with cached(refine_messages(load.rows)) as rows:
+                self._take(Load(rows, load.label), "topic", "delivery.message_id", order="delivery")
 
-    def merge(self, messages: DataFrame, label: str) -> None:
-        """Refine and merge topic messages. A key's last delivery wins, and a label counts once."""
-        with cached(refine_messages(messages)) as rows:
-            self.unkeyed.append(rows.where(f"NOT ({HAS_KEY})"), label)
-            keyed = rows.where(HAS_KEY)
-            incoming = keep_last(keyed, QUOTE_KEY, ["delivery"])
-            merged = upsert(self.quotes.read(days_of(keyed)), incoming)
-            self.quotes.replace_days(with_day(merged), label)
+    def _take(self, load: Load, source: str, position: str, order: str) -> None:
+        # An interrupted load may have set some of these rows aside already.
+        is_new = beyond_last_load(F.col(position), self.unkeyed.commits, source)
+        self.unkeyed.append(load.rows.where(is_new & ~F.expr(HAS_KEY)), load.label)
+        keyed = with_day(load.rows.where(HAS_KEY))
+        target = self.quotes.read(self.quotes.parts_of(keyed))
+        merged = upsert(target, keep_last(keyed, QUOTE_KEY, [order]), source)
+        self.quotes.replace(with_day(merged), load.label)
 
 
 def store_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -63,9 +81,9 @@ def store_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
     `action` is `inserted` for a key that only the topic has and `kept` for one that only the store
     has. A key of both is `unchanged` or `updated`; the incoming row wins even with zeros or nulls.
-    The input store is not touched.
+    The input store is not touched. Run again on the same folder, it takes what either has gained.
     """
     keyed = KeyedStore(spark, work_folder(spark, "store_merge", work_dir))
     keyed.adopt(stored_quotes(spark, data_dir))
-    keyed.merge(topic_messages(spark, data_dir), "topic")
-    return keyed.quotes.read().drop("day")
+    keyed.merge(topic_messages(spark, data_dir))
+    return keyed.quotes.read().drop("replaced", "day")

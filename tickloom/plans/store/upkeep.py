@@ -1,4 +1,4 @@
-"""Shrinking the store. Both jobs write a new table and leave their input as it is."""
+"""Shrinking the store. No job here deletes or overwrites any of its input."""
 
 import logging
 from datetime import date, timedelta
@@ -6,13 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR_SECONDS, period_start
+from tickloom.functions.times import HOUR_SECONDS, day_literal, period_start
 from tickloom.operators.picking import keep_last
 from tickloom.plans.page.selection import newest_day, select_days
 from tickloom.plans.quotes import HAS_KEY
 from tickloom.schema import AUDIT_TYPES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, STORE_COLUMNS
 from tickloom.sources.datasets import stored_quotes
-from tickloom.sources.tables import gathered_by_day, write_new_history
+from tickloom.sources.sinks import QuoteStore
+from tickloom.sources.tables import FOLDED, gathered_by_day, with_day, write_new_history
 from tickloom.sources.workspace import work_folder
 
 RECENT_DAYS = 7
@@ -34,6 +35,30 @@ def drop_copies(store: DataFrame) -> DataFrame:
     return copies.select("*", "values.*", "origin.*").select(*STORE_COLUMNS, "copies")
 
 
+def compact_closed_days(store: QuoteStore, first_open_day: date) -> None:
+    """Drop the copies from a store's closed days, and gather all its batches into one commit.
+
+    Only days that were appended to or have closed since the last time are rewritten. The commit
+    takes their place all at once, so an interrupted run loses nothing and is simply repeated. The
+    refining stream has to pause meanwhile, and then goes on from its checkpoint.
+    """
+    folds = [label for label in store.commits.by_label() if label.startswith(FOLDED)]
+    was_open = folds[-1].rpartition("before-")[2] if folds else ""
+    parts = [
+        (day,)
+        for (day,), appended in store.parts().items()
+        if appended or (day and was_open <= day < first_open_day.isoformat())
+    ]
+    if not parts:
+        return
+    rows = store.read(parts)
+    is_closed = (F.col("day") < day_literal(first_open_day)).eqNullSafe(True)
+    distinct = with_day(drop_copies(rows.where(is_closed)).drop("copies"))
+    gathered = gathered_by_day(distinct.unionByName(rows.where(~is_closed)))
+    label = f"{store.commits.next_number()}-before-{first_open_day}"
+    store.fold(gathered.sortWithinPartitions("day", "symbol", "timestamp"), parts, label)
+
+
 def thin_history(store: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     """The rows worth retaining, each with the `tier` that keeps it.
 
@@ -73,7 +98,8 @@ def store_compact(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     Rows are copies if they are equal in all thirteen quote columns, whatever their `_id` and audit
     stamp. Corrections differ in a value and all stay. The new table, `quotes` in the work folder,
-    is partitioned by day and sorted by symbol.
+    is partitioned by day and sorted by symbol. It is a copy for reports; a store that is still
+    appended to is compacted in its place by `compact_closed_days`.
     """
     path = f"{work_folder(spark, 'store_compact', work_dir)}/quotes"
     return write_new_history(gathered_by_day(drop_copies(stored_quotes(spark, data_dir))), path)

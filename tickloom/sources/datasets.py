@@ -6,9 +6,13 @@ a file or a folder named `<table>.parquet`.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.schema import MESSAGE_SCHEMA, REQUEST_SCHEMA, RESPONSE_SCHEMA, STORE_SCHEMA
+from tickloom.sources.folders import Folder
+from tickloom.sources.sinks import QuoteStore
+from tickloom.sources.tables import FOLDED
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
@@ -37,6 +41,8 @@ def read_store(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Stored quote rows, from files or a connector. Day partitions add the column `day`."""
+    if path and source_format == "parquet" and Folder(spark, path).find(f"commit=*_{FOLDED}*"):
+        return QuoteStore(spark, path).read()
     reader = spark.read.format(source_format).schema(STORE_SCHEMA).options(**(options or {}))
     return reader.load(path).drop("commit")
 
@@ -62,19 +68,27 @@ def page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(data_dir, "page_requests"))
 
 
+def landing_position() -> Column:
+    """A number for a row's file that rises with its modification time. Names break ties."""
+    landed_at = F.unix_millis("_metadata.file_modification_time")
+    return F.shiftleft(landed_at, 20) + F.pmod(F.xxhash64("_metadata.file_path"), F.lit(2**20))
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
     schema: str,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    split_backlog: bool = True,
 ) -> DataFrame:
     """The files under a path as a stream, oldest first.
 
     Unless the options limit it otherwise, a backlog comes in batches of one input split per core.
+    Without `split_backlog` it is one batch, in which the order of rows among files cannot matter.
     """
     settings = {"recursiveFileLookup": "true", **(options or {})}
-    if "maxFilesPerTrigger" not in settings:
+    if split_backlog and "maxFilesPerTrigger" not in settings:
         batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         settings.setdefault("maxBytesPerTrigger", str(batch_bytes))
     return spark.readStream.format(file_format).schema(schema).options(**settings).load(path)

@@ -1,7 +1,5 @@
 """Folder operations on any file system that Spark can reach."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
 
@@ -24,22 +22,15 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def _matches(self, pattern: str) -> Sequence:
-        return self._files.globStatus((self / pattern)._location) or []
-
     def find(self, pattern: str) -> list[str]:
-        """The sorted relative paths that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in self._matches(pattern))
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
-
-    def last(self, pattern: str) -> str | None:
-        """The greatest name among the children that match a glob pattern."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
-
-    def set_modified(self, epoch_millis: int) -> None:
-        self._files.setTimes(self._location, epoch_millis, -1)
+        """The sorted relative paths that match a glob pattern. They leave the JVM as one text."""
+        jvm, depth = self._spark.sparkContext._jvm, pattern.count("/") + 1
+        matches = self._files.globStatus((self / pattern)._location)
+        if not matches:
+            return []
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed.split("\0"))
 
     def rename_to(self, target: "Folder") -> None:
         """Move the folder to a path that does not exist yet."""

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schema import REFINED_COLUMNS, STORE_SCHEMA
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.loads import loaded_so_far, next_load
+from tickloom.sources.tables import AppendTable, gathered_by_day
 
-_SIGN_BIT = -(2**63)
+_ADOPTED = "adopted"
 
 
 class Sink(Protocol):
@@ -20,8 +21,18 @@ class Sink(Protocol):
         """Add one batch. A retry brings the same rows under the same label."""
 
 
-def _sortable_hex(number: Column) -> Column:
-    return F.lpad(F.hex(number.bitwiseXOR(_SIGN_BIT)), 16, "0")
+def _sortable_hex(number: Column, bits: int) -> Column:
+    """A signed number as digits that sort like it. Null comes first."""
+    flipped = number.cast("bigint").bitwiseXOR(-(2 ** (bits - 1)))
+    digits = F.lpad(F.hex(F.zeroifnull(flipped)), 16, "0")
+    return F.substring(digits, -(bits // 4), bits // 4)
+
+
+def _delivery_id() -> Column:
+    """Text that sorts like `delivery`: by message, then its part, then the place in it."""
+    widths = {"message_id": 64, "part_no": 32, "element_no": 32}
+    digits = [_sortable_hex(F.col("delivery")[name], bits) for name, bits in widths.items()]
+    return F.concat(*digits)
 
 
 class QuoteStore(AppendTable):
@@ -32,30 +43,39 @@ class QuoteStore(AppendTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{STORE_SCHEMA}, day date")
+        super().__init__(spark, path, f"{STORE_SCHEMA}, day date", ["day"])
+        self._id_prefix: tuple[str | None, str] = None, ""
+
+    def adopt(self, store: DataFrame) -> None:
+        """Copy another store's rows unchanged, each only once. Later appends sort after them."""
+        if load := next_load(store, "_id", self.commits, _ADOPTED):
+            super().append(gathered_by_day(load.rows), load.label)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Store refined, stamped rows that carry their `delivery`."""
-        row_id = F.concat(
-            F.lit(f"{self._next_number():08X}"),
-            _sortable_hex(F.col("delivery.message_id")),
-            _sortable_hex(F.monotonically_increasing_id()),
-        )
+        as_of, prefix = self._id_prefix
+        if (newest := self.commits.newest()) is None and self.folder.find("day=*"):
+            raise ValueError(f"{self.folder.path} is a plain copy; `adopt` it into a new store")
+        if as_of != newest:
+            prefix = loaded_so_far(self.commits, _ADOPTED)[1] or ""
+        row_id = F.concat(F.lit(f"{prefix}{self.commits.next_number():08X}"), _delivery_id())
         super().append(rows.withColumns({"_id": row_id, "day": F.to_date("timestamp")}), label)
+        self._id_prefix = self.commits.newest(), prefix
 
 
 @dataclass(frozen=True)
 class ConnectorSink:
     """A sink by Spark format name, such as `mongodb`, `jdbc` or `console`.
 
-    Such a sink cannot tell a retried batch from a new one, so delivery is at least once. Options
-    can hold credentials and are kept out of the object's printed form.
+    Every row gets an `_id` that is greater the later it stands in the topic. Delivery is at least
+    once, but a retried batch has the same ids, so a store that is keyed by them holds it once.
+    Options can hold credentials and are kept out of the object's printed form.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Write the refined columns with the format's batch writer."""
-        writer = rows.select(*REFINED_COLUMNS).write.format(self.format)
-        writer.options(**self.options).mode("append").save()
+        """Write `_id` and the refined columns with the format's batch writer."""
+        writer = rows.select(_delivery_id().alias("_id"), *REFINED_COLUMNS).write
+        writer.format(self.format).options(**self.options).mode("append").save()

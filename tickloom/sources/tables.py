@@ -1,31 +1,23 @@
-"""Parquet output that a retried batch or a rerun cannot damage.
+"""Parquet tables whose batches are `Commits`, and helpers for laying rows out by day.
 
-Spark writes a batch to a hidden folder, and one rename to `commit=<number>_<label>` makes it
-visible. The label names the batch, so a batch that is already there is skipped. Nothing is ever
-overwritten. A table has one writer at a time and needs a file system with atomic renames, as
-stream checkpoints do.
+A part is one partition folder, named by the tuple of its values. A batch reads and writes only its
+own parts, so its cost does not grow with the table.
 """
 
-import logging
-import re
-import uuid
-from collections import deque
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.sources.commits import Commits
 from tickloom.sources.folders import Folder
 
-_log = logging.getLogger(__name__)
+#: Starts the label of a commit that holds the rows of earlier ones.
+FOLDED = "folded-"
 
-# Writes that a version outlives, its replacement included, so that its readers can finish.
-_GRACE_WRITES = 12
-_NUMBER_WIDTH = 10
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def day_of(rows: DataFrame) -> Column:
@@ -65,144 +57,156 @@ def write_new_history(rows: DataFrame, path: str) -> DataFrame:
 
 
 class _CommittedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        by: Sequence[str] = (),
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.commits = Commits(self.folder)
         self.schema = StructType.fromDDL(schema)
+        self._by = list(by)
         self._format = file_format
+        self._any_part = self._name(["*"] * len(by))
+        self._holders: dict[str, list[str]] = {}
+        self._holders_as_of: str | None = None
 
     def holds(self, label: str) -> bool:
         """Whether the batch with this label has been written."""
-        held = self._commit_of(label) is not None
-        if held:
-            _log.info("%s already holds batch %s", self.folder.path, label)
-        return held
-
-    def _commit_of(self, label: str) -> str | None:
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label has only letters, digits, '_', '.' and '-': {label!r}")
-        return self.folder.last(f"commit={'?' * _NUMBER_WIDTH}_{label}")
-
-    def _last_commit(self) -> str | None:
-        return self.folder.last("commit=*")
-
-    def _next_number(self) -> int:
-        commit = self._last_commit()
-        return int(re.match(r"commit=(\d+)", commit)[1]) + 1 if commit else 0
-
-    @contextmanager
-    def _committing(self, label: str) -> Iterator[Folder]:
-        """Yield a hidden folder to fill, and make it the next commit."""
-        attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
-        try:
-            yield attempt
-            number = str(self._next_number()).zfill(_NUMBER_WIDTH)
-            attempt.rename_to(self.folder / f"commit={number}_{label}")
-        except Exception:
-            attempt.remove()
-            raise
-
-    def _load(self, parts: list[str]) -> DataFrame:
-        if not parts:
+        return label in self.commits.by_label()
+
+    def parts_of(self, rows: DataFrame) -> list[tuple]:
+        """The parts that some rows belong to. The calendar bounds the list, not the row count."""
+        return [tuple(part) for part in rows.select(*self._by).distinct().collect()]
+
+    def read(self, parts: Iterable[tuple] | None = None) -> DataFrame:
+        """All current rows, or those of some parts."""
+        holders = self._current_holders()
+        names = holders if parts is None else set(map(self._name, parts))
+        paths = [f"{commit}/{name}" for name in names for commit in holders.get(name, [])]
+        return self._load(paths)
+
+    def _name(self, part: Sequence) -> str:
+        values = (_NO_VALUE if value is None else value for value in part)
+        return "/".join(f"{column}={value}" for column, value in zip(self._by, values))
+
+    def _replaces(self, commit: str) -> bool:
+        """Whether a commit's parts stand in place of the earlier ones, rather than beside them."""
+        return True
+
+    def _note(self, commit: str, name: str) -> None:
+        if self._replaces(commit):
+            self._holders.pop(name, None)
+        self._holders.setdefault(name, []).append(commit)
+
+    def _current_holders(self) -> dict[str, list[str]]:
+        """For each part's folder name, the commits that hold its current rows."""
+        if (newest := self.commits.newest()) != self._holders_as_of:
+            commits = self.commits.by_label().values()
+            last_fold = max(filter(self._replaces, commits), default="")
+            in_use = {commit for commit in commits if commit > last_fold or self._replaces(commit)}
+            # Commits are opened by the hundred, so that most of the folded ones are passed over.
+            hundreds = ",".join({commit.partition("_")[0][:-2] for commit in in_use})
+            self._holders, self._holders_as_of = {}, newest
+            for path in self.folder.find(f"{{{hundreds}}}*/{self._any_part}".rstrip("/")):
+                commit, _, name = path.partition("/")
+                if commit in in_use:
+                    self._note(commit, name)
+        return self._holders
+
+    def _write(self, rows: DataFrame, label: str, clearing: Iterable[tuple] = ()) -> set[str]:
+        """Commit rows, and an empty folder for each other part in `clearing`. Names the parts."""
+        up_to_date = self._holders_as_of == self.commits.newest()
+        with self.commits.adding(label) as attempt:
+            writer = rows.select(*self.schema.names).write
+            writer.save(attempt.path, self._format, partitionBy=self._by or None)
+            written = set(attempt.find(self._any_part)) if self._by else {""}
+            emptied = set(map(self._name, clearing)) - written
+            for name in emptied:
+                (attempt / name).create()
+        if up_to_date:
+            self._holders_as_of = self.commits.newest()
+            for name in written | emptied:
+                self._note(self._holders_as_of, name)
+        return written | emptied
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        rows = reader.load([f"{self.folder.path}/{part}" for part in parts], self._format)
+        rows = reader.load([f"{self.folder.path}/{path}" for path in paths], self._format)
         return rows.select(*self.schema.names)
 
 
 class AppendTable(_CommittedTable):
-    """A table that only grows, and that any Spark reader can read.
+    """A table that only grows, partitioned by the columns `by`.
 
-    It is partitioned by `day` if its schema has that column.
+    Any Spark reader can read it until it has been folded. From then on, use `read`.
     """
 
+    def _replaces(self, commit: str) -> bool:
+        return commit.partition("_")[2].startswith(FOLDED)
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add a batch, unless its label has been written before."""
-        if self.holds(label):
-            return
-        partitions = ["day"] if "day" in self.schema.names else None
-        with self._committing(label) as attempt:
-            writer = rows.select(*self.schema.names).write
-            writer.save(attempt.path, self._format, partitionBy=partitions)
-
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """All rows, or those of some days; `None` among them stands for rows without a day."""
-        if days is None:
-            return self._load([""] if self._last_commit() else [])
-        names = ",".join(str(day or _NO_DAY) for day in days)
-        return self._load(self.folder.find(f"commit=*/day={{{names}}}") if names else [])
+        if label.startswith(FOLDED):
+            raise ValueError(f"only `fold` may use a label that starts with {FOLDED!r}")
+        if not self.holds(label):
+            self._write(rows, label)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were appended under a label."""
-        commit = self._commit_of(label)
+        commit = self.commits.by_label().get(label)
         return self._load([commit] if commit else [])
 
+    def parts(self) -> dict[tuple, bool]:
+        """Every part, its values as text, and whether it was appended to since the last fold."""
+        holders = self._current_holders()
+        return {_values_in(name): not self._replaces(held[-1]) for name, held in holders.items()}
 
-class _RevisedTable(_CommittedTable):
-    """A table whose parts are replaced whole. `read` picks the newest version of each part.
+    def fold(self, rows: DataFrame, parts: Iterable[tuple], label: str) -> None:
+        """Let `rows` stand for some parts, which must include all that were appended to."""
+        if left_out := {part for part, appended in self.parts().items() if appended} - set(parts):
+            raise ValueError(f"a fold would lose the rows appended to {left_out}")
+        self._write(rows, FOLDED + label, parts)
 
-    A writer clears away the versions that it wrote itself some time after replacing them, and then
-    forgets their labels. What earlier runs wrote is never removed.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema)
-        self._own_commits: dict[str, str] = {}
-        self._replaced: deque[dict[str, str]] = deque()
+class RevisedTable(_CommittedTable):
+    """A table partitioned by the columns `by`, in which a write replaces the parts it touches."""
 
-    def _current_parts(self, pattern: str) -> dict[str, str]:
-        return {path.split("/")[1]: path for path in self.folder.find(f"commit=*/{pattern}")}
+    def replace(self, rows: DataFrame, label: str, clearing: Iterable[tuple] = ()) -> None:
+        """Make `rows` the whole content of their parts. Other parts in `clearing` become empty."""
+        if not self.holds(label):
+            gathered = rows.select(*self.schema.names).hint("rebalance", *self._by)
+            self.commits.retire_own(self._write(gathered, label, clearing), label)
 
-    def _retire_own_versions(self, parts: set[str], label: str) -> None:
-        replaced = parts & self._own_commits.keys()
-        self._replaced.append({part: self._own_commits[part] for part in replaced})
-        self._own_commits.update(dict.fromkeys(parts, self._commit_of(label)))
-        if len(self._replaced) == _GRACE_WRITES:
-            for part, name in self._replaced.popleft().items():
-                commit = self.folder / name
-                (commit if commit.find("*=*") == [part] else commit / part).remove()
+    def parts(self) -> list[tuple]:
+        """The parts that have ever been written, with their values as text."""
+        return [_values_in(name) for name in self._current_holders()]
 
 
-class CurrentTable(_RevisedTable):
+class CurrentTable(_CommittedTable):
     """A table that every write replaces, for results that do not grow with history."""
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table, unless the label has been written before."""
         if self.holds(label):
             return
-        with self._committing(label) as attempt:
+        with self.commits.adding(label) as attempt:
             rows.select(*self.schema.names).write.parquet(f"{attempt.path}/part=all")
-        self._retire_own_versions({"part=all"}, label)
+        self.commits.retire_own(["part=all"], label)
 
     def read(self) -> DataFrame:
         """The rows of the last write."""
-        return self._load(list(self._current_parts("part=all").values()))
-
+        newest = self.commits.newest()
+        return self._load([f"{newest}/part=all"] if newest else [])
 
-class DailyTable(_RevisedTable):
-    """A table partitioned by `day`, in which a write replaces only the days that it touches."""
 
-    def replace_days(self, rows: DataFrame, label: str, clearing: Iterable[date] = ()) -> None:
-        """Make `rows` the whole content of their days. Other days in `clearing` become empty."""
-        if self.holds(label):
-            return
-        with self._committing(label) as attempt:
-            by_day = gathered_by_day(rows.select(*self.schema.names))
-            by_day.write.partitionBy("day").parquet(attempt.path)
-            written = set(attempt.find("day=*"))
-            emptied = {f"day={day}" for day in clearing} - written
-            for part in emptied:
-                (attempt / part).create()
-        self._retire_own_versions(written | emptied, label)
-
-    def days(self) -> list[date]:
-        """The days that have ever been written, in order."""
-        parts = self._current_parts("day=*")
-        return sorted(date.fromisoformat(part.removeprefix("day=")) for part in parts)
-
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All current rows, or those of some days."""
-        current = self._current_parts("day=*")
-        wanted = current if days is None else {f"day={day}" for day in days}
-        return self._load([path for part, path in current.items() if part in wanted])
+def _values_in(name: str) -> tuple:
+    values = (level.partition("=")[2] for level in name.split("/"))
+    return tuple(None if value == _NO_VALUE else value for value in values)

@@ -3,19 +3,32 @@
 Every topic delivers the columns of `MESSAGE_SCHEMA` and is also a sink for them.
 """
 
-import time
-import uuid
-from collections.abc import Mapping
-from typing import Protocol
+from collections.abc import Callable, Mapping
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_time
 from tickloom.schema import MESSAGE_SCHEMA
-from tickloom.sources.datasets import stream_files, table_path
+from tickloom.sources.commits import Commits
+from tickloom.sources.datasets import landing_position, stream_files, table_path
 from tickloom.sources.folders import Folder
-from tickloom.sources.tables import AppendTable
+
+TOPIC_ORDER = ("message_id", "part_no")
+
+_COMMITS_PER_BATCH = 1000
+_LINES_PER_FILE = 1000
+# Every commit has exactly one file of this name. It has no bytes only if there are no messages.
+_FIRST_FILE = "part-00000-*c000.*"
+_OWN_TEXT_FILE = r"/commit=(\d+)_[^/]*/part-(\d+)-[^/]*-c(\d+)\.txt"
+
+
+class Batches(NamedTuple):
+    """A stream, and how to get the messages that one of its batches stands for."""
+
+    stream: DataFrame
+    messages_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
 
 class Topic(Protocol):
@@ -28,7 +41,10 @@ class Topic(Protocol):
         """All retained messages."""
 
     def stream(self, start: str = "earliest") -> DataFrame:
-        """The messages as a stream."""
+        """The messages as a stream, for jobs to which their order of arrival does not matter."""
+
+    def in_order(self, start: str = "earliest") -> Batches:
+        """The messages in batches, each of which comes after all earlier ones in the topic."""
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Publish one batch of messages."""
@@ -38,31 +54,63 @@ class _FolderTopic:
     can_seek = False
     _format: str
     _schema: str
+    _format_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self._spark = spark
         self._path = str(path)
-        self._options = options
-        self._table = AppendTable(spark, path, self._schema, self._format)
+        self._options = {**(options or {}), **self._format_options}
+        self.commits = Commits(Folder(spark, path))
 
     def _as_messages(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _as_written(self, messages: DataFrame) -> DataFrame:
+        return messages.select(*TOPIC_ORDER, "received_at", F.col("value").cast("binary"))
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        reader = self._spark.read.options(recursiveFileLookup=True, **self._format_options)
+        return self._as_messages(reader.load(paths, self._format, self._schema))
+
+    def _files(self, split_backlog: bool) -> DataFrame:
+        source = self._spark, self._path, self._schema, self._format, self._options
+        return self._as_messages(stream_files(*source, split_backlog))
+
     def create(self) -> None:
-        """Make the folder, so that a stream can start before the first message."""
-        self._table.folder.create()
+        """Make the folder a topic of commits, so that a stream can start before any message."""
+        (self.commits.folder / "_published").create()
 
     def read(self) -> DataFrame:
-        reader = self._spark.read.format(self._format).schema(self._schema)
-        return self._as_messages(reader.option("recursiveFileLookup", "true").load(self._path))
+        return self._load([self._path])
 
     def stream(self, start: str = "earliest") -> DataFrame:
-        rows = stream_files(self._spark, self._path, self._schema, self._format, self._options)
-        return self._as_messages(rows)
+        return self._files(split_backlog=True)
+
+    def in_order(self, start: str = "earliest") -> Batches:
+        """A batch takes whole commits, and `maxFilesPerTrigger` counts those.
+
+        Files from elsewhere may hold their messages in any order, so by default a batch takes all
+        that have arrived.
+        """
+        if not (self.commits.folder / "_published").exists():
+            return Batches(self._files(split_backlog=False))
+
+        def whole_commits(batch: DataFrame) -> DataFrame:
+            return self._load([path.rpartition("/")[0] for (path,) in batch.collect()])
+
+        limits = {name: value for name, value in self._options.items() if "PerTrigger" in name}
+        limits = limits or {"maxFilesPerTrigger": str(_COMMITS_PER_BATCH)}
+        files = "path string, modificationTime timestamp, length bigint, content binary"
+        options = {**self._options, **limits, "pathGlobFilter": _FIRST_FILE}
+        first_files = stream_files(self._spark, self._path, files, "binaryFile", options)
+        return Batches(first_files.select("path"), whole_commits)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        value = F.col("value").cast(self._table.schema["value"].dataType)
-        self._table.append(rows.withColumn("value", value), label)
+        if label in self.commits.by_label():
+            return
+        self.create()
+        with self.commits.adding(label) as attempt:
+            self._as_written(rows).write.save(attempt.path, self._format, **self._format_options)
 
 
 class ParquetTopic(_FolderTopic):
@@ -73,34 +121,62 @@ class ParquetTopic(_FolderTopic):
 
 
 class TextTopic(_FolderTopic):
-    """Line-delimited JSON files. A file's modification time is the position of all its lines."""
+    """Line-delimited JSON files, each small enough to be read whole.
+
+    A message's position is that of its file and then its line number. Published files are in topic
+    order by their names, and files from elsewhere go by their modification times.
+    """
 
     _format = "text"
     _schema = "value string"
+    _format_options = {"wholetext": "true", "maxRecordsPerFile": str(_LINES_PER_FILE)}
+
+    def _as_written(self, messages: DataFrame) -> DataFrame:
+        return _in_topic_order(messages).select(F.col("value").cast("string"))
 
     def _as_messages(self, rows: DataFrame) -> DataFrame:
-        modified = F.col("_metadata.file_modification_time")
-        return rows.select(
-            F.unix_micros(modified).alias("message_id"),
-            F.lit(None).cast("int").alias("part_no"),
-            utc_time(modified).alias("received_at"),
-            F.col("value").cast("binary"),
+        commit, task, file = (
+            F.regexp_extract("_metadata.file_path", _OWN_TEXT_FILE, group).try_cast("bigint")
+            for group in (1, 2, 3)
+        )
+        published = F.shiftleft(commit, 34) + F.shiftleft(task, 14) + file
+        # Latin-1 has a character for every byte, so broken UTF-8 reaches the parser as it is.
+        lines = F.split(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), r"\r\n|\r|\n")
+        numbered = rows.select(
+            F.coalesce(published, landing_position()).alias("message_id"),
+            utc_time(F.col("_metadata.file_modification_time")).alias("received_at"),
+            F.posexplode(lines).alias("part_no", "line"),
         )
+        value = F.encode("line", "ISO-8859-1").alias("value")
+        return numbered.where("line != ''").select(*TOPIC_ORDER, "received_at", value)
+
+
+def _in_topic_order(messages: DataFrame) -> DataFrame:
+    """Sort messages for a topic that keeps no positions. Those without any stay as they come."""
+    order = [name for name in TOPIC_ORDER if name in messages.columns]
+    numbered = messages.withColumn("_arrival", F.monotonically_increasing_id())
+    return numbered.orderBy(*order or ["_arrival"])
 
 
 class KafkaTopic:
     """A Kafka topic, through the `spark-sql-kafka-0-10` package. Publishing is at least once.
 
-    Messages are ordered by offset, so jobs that go by topic order need all the quotes of an asset
-    in one partition.
+    Kafka keeps order only within a partition and from one producer. So each batch is sorted and
+    sent by one task under one `key`. With `key=None` all tasks send at once, in no order.
     """
 
     can_seek = True
 
     def __init__(
-        self, spark: SparkSession, name: str, servers: str, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        name: str,
+        servers: str,
+        options: Mapping[str, str] | None = None,
+        key: str | None = "snapshots",
     ):
         self._spark = spark
+        self._key = key
         self._name = name
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
@@ -113,11 +189,20 @@ class KafkaTopic:
         reader = self._spark.readStream.format("kafka").options(**options)
         return records_as_messages(reader.load(subscribe=self._name))
 
+    def in_order(self, start: str = "earliest") -> Batches:
+        return Batches(self.stream(start))
+
     def append(self, rows: DataFrame, label: str) -> None:
-        writer = rows.select(F.col("value").cast("binary")).write.format("kafka")
+        writer = messages_as_records(rows, self._key).write.format("kafka")
         writer.options(**self._options).mode("append").save(topic=self._name)
 
 
+def messages_as_records(messages: DataFrame, key: str | None) -> DataFrame:
+    """Rows for Spark's Kafka sink. With a key they are one partition, in topic order."""
+    sent = messages if key is None else _in_topic_order(messages).coalesce(1)
+    return sent.select(F.lit(key).cast("string").alias("key"), F.col("value").cast("binary"))
+
+
 def records_as_messages(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the columns of `MESSAGE_SCHEMA`."""
     return records.select(
@@ -131,24 +216,3 @@ def records_as_messages(records: DataFrame) -> DataFrame:
 def retained_topic(spark: SparkSession, data_dir: str) -> ParquetTopic:
     """A data folder's `topic_messages` as a topic."""
     return ParquetTopic(spark, table_path(data_dir, "topic_messages"))
-
-
-def in_topic_order(
-    dump: ParquetTopic, path: str, options: Mapping[str, str] | None = None
-) -> ParquetTopic:
-    """A topic whose batches follow the messages' order, for files that hold them in any order.
-
-    A single file is a single batch and needs nothing. Several are sorted into a copy at `path`,
-    whose files are dated one second apart because a file stream goes by modification time.
-    """
-    messages = dump.read()
-    if len(messages.inputFiles()) <= 1:
-        return dump
-    copy, label = ParquetTopic(messages.sparkSession, path, options), uuid.uuid4().hex
-    copy.append(messages.orderBy("message_id", "part_no"), label)
-    folder, now = Folder(messages.sparkSession, path), int(time.time())
-    # A file's number outgrows its padding at 100,000, so longer names come later.
-    segments = sorted(folder.find(f"commit=*_{label}/part-*"), key=len)
-    for age, segment in enumerate(reversed(segments)):
-        (folder / segment).set_modified(1000 * (now - age))
-    return copy

@@ -5,6 +5,6 @@ the running query. The named jobs of `(spark, data_dir)` drain a data folder thr
 same `work_dir` again, they go on where they stopped.
 
 Quotes may come days late and still count, which rules out watermarks. State that grows with history
-therefore lives in the output tables, by day, where a batch touches only the days that it has rows
-for. Only state of fixed size per asset is kept in Spark's state store.
+therefore lives in the output tables, by hour, where a batch touches only the hours that it has rows
+for.
 """

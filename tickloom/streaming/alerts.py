@@ -1,124 +1,138 @@
 """An alert whenever an asset's price has moved far enough since its last alert.
 
-Each alert moves the anchor for the next, so an asset's rows have to be walked in order. Three
-things keep that walk short for a hot asset. Every task first drops the rows that cannot count,
-which leaves about one per second. Batches are limited in size. And the state is only one time and
-one price per asset.
+Each alert moves the anchor for the next, so an asset's rows have to be gone through in order. For a
+hot asset that stays short: all tasks first cut its rows down to one per second, the rest stream by
+without being held, and numpy searches them for the next crossing.
 """
 
 from collections.abc import Iterator
 from decimal import Decimal, localcontext
 from functools import partial
-from typing import TypeVar
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickloom.functions.times import epoch_seconds, from_epoch_seconds
-from tickloom.plans.ingest.refine import refine_messages
+from tickloom.operators.picking import keep_first, keep_last
+from tickloom.plans.ingest.refine import DELIVERY_TYPE, refine_messages
 from tickloom.plans.quotes import HAS_KEY, HAS_PRICE
-from tickloom.schema import AMOUNT
-from tickloom.sources.datasets import use_all_cores
-from tickloom.sources.tables import AppendTable
-from tickloom.sources.topics import in_topic_order, retained_topic
-from tickloom.sources.workspace import work_folder
+from tickloom.schema import AMOUNT, QUOTE_KEY, schema_of
+from tickloom.sources.tables import AppendTable, CurrentTable
+from tickloom.sources.topics import Topic, retained_topic
+from tickloom.sources.workspace import cached, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
 ALERT_MOVE = Decimal("0.05")
 
 _EXACT_DIGITS = 76
-# More seconds than there are between the first and the last possible timestamp.
-_ALL_SECONDS = 2**39
-
-_Rows = TypeVar("_Rows", pd.DataFrame, pa.RecordBatch)
-
-
-def _advancing(rows: _Rows) -> _Rows:
-    """By asset and in topic order, the rows that are later than all earlier rows of their asset."""
-    _, assets = np.unique(np.asarray(rows["id"]), return_inverse=True)
-    order = np.lexsort((rows["element_no"], rows["part_no"], rows["message_id"], assets))
-    clock = (assets * _ALL_SECONDS + np.asarray(rows["second"]))[order]
-    _, advances = np.unique(np.maximum.accumulate(clock), return_index=True)
-    return rows.take(order[advances])
-
-
-def _thinned(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """The advancing rows of all chunks. What is held is thinned whenever it has doubled."""
-    held = []
-    for chunk in chunks:
-        held.append(chunk)
-        if sum(map(len, held)) > 2 * len(held[0]):
-            held = [_advancing(pd.concat(held))]
-    return _advancing(pd.concat(held))
-
-
-def _walk(
-    move: Decimal, key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """One asset's alerts in one batch."""
-    rows = _thinned(chunks)
-    newest, anchor = state.getOption or (rows["second"].iloc[0], rows["priceUsd"].iloc[0])
-    alerts = []
-    with localcontext(prec=_EXACT_DIGITS):
-        for second, price in zip(rows["second"], rows["priceUsd"]):
-            if second > newest and abs(price - anchor) >= move * anchor:
-                alerts.append((*key, second, anchor, price))
-                anchor = price
-    state.update((int(max(newest, rows["second"].iloc[-1])), anchor))
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["id", "second", "anchor_price", "priceUsd"])
-
-
-def price_alerts(messages: DataFrame, move: Decimal = ALERT_MOVE) -> DataFrame:
-    """The stream of alerts for a stream of messages whose batches follow the topic's order.
-
-    An asset's first price is its anchor. Repeats and late rows never alert.
-    """
-    rows = (
-        refine_messages(messages, ("id", "priceUsd"))
-        .where(f"{HAS_KEY} AND {HAS_PRICE}")
-        .select("id", "delivery.*", epoch_seconds("timestamp").alias("second"), "priceUsd")
+# More than the rounding of doubles can hide of a relative move.
+_ROUNDING = 1e-12
+_FIRST_STRIDE = 64
+_PASSED_ON = ["id", "timestamp", "priceUsd", "delivery", "newest", "reached"]
+
+
+def crossings(
+    prices: pa.Array, rough: np.ndarray, anchor: Decimal, move: Decimal
+) -> Iterator[tuple[int, Decimal]]:
+    """The place and price of each alert. Doubles in `rough` find it, and decimals confirm it."""
+    at, stride = 0, _FIRST_STRIDE
+    while at < len(rough):
+        is_far = np.abs(rough[at : at + stride] / float(anchor) - 1) >= float(move) - _ROUNDING
+        if not is_far.any():
+            at, stride = at + stride, 2 * stride
+            continue
+        at += int(is_far.argmax())
+        price = prices[at].as_py()
+        with localcontext(prec=_EXACT_DIGITS):
+            crossed = abs(price - anchor) >= move * anchor
+        if crossed:
+            yield at, price
+            anchor = price
+        at, stride = at + 1, _FIRST_STRIDE
+
+
+def _walk(move: Decimal, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by asset and order, those that set an anchor, with the anchor before them."""
+    anchor = None
+    for batch in filter(len, batches):
+        prices, rough = batch["priceUsd"], batch["rough"].to_numpy()
+        is_first = batch["is_first"].to_numpy(zero_copy_only=False)
+        before: dict[int, Decimal | None] = {}
+        for start, stop in pairwise(np.union1d(np.flatnonzero(is_first), [0, len(batch)])):
+            if is_first[start]:
+                before[start], anchor, start = None, prices[start].as_py(), start + 1
+            for place, price in crossings(prices[start:stop], rough[start:stop], anchor, move):
+                before[start + place], anchor = anchor, price
+        setting = batch.select(_PASSED_ON).take(pa.array(list(before), pa.int64()))
+        yield setting.append_column("anchor_price", pa.array(before.values(), prices.type))
+
+
+def _anchor_rows(anchors: DataFrame, messages: DataFrame, move: Decimal) -> DataFrame:
+    """Each asset's old anchor or first row, and then its alerts, which have an `anchor_price`."""
+    rows = refine_messages(messages, ("id", "priceUsd")).where(f"{HAS_KEY} AND {HAS_PRICE}")
+    firsts = keep_first(rows.select(*anchors.columns), QUOTE_KEY, ["delivery"])
+    in_order = Window.partitionBy("id").orderBy("delivery", "is_anchor")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = F.max("timestamp").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    backwards = F.raise_error(F.concat(F.lit("the topic's order went backwards for "), "id"))
+    advances = (
+        F.when(F.col("seen").isNull(), True)
+        .when(F.col("is_anchor"), backwards)
+        .otherwise(F.col("timestamp") > F.col("seen"))
     )
-    alerts = (
-        rows.mapInArrow(lambda batches: map(_advancing, batches), rows.schema)
-        .groupBy("id")
-        .applyInPandasWithState(
-            partial(_walk, move),
-            outputStructType=f"id string, second bigint, anchor_price {AMOUNT}, priceUsd {AMOUNT}",
-            stateStructType=f"newest bigint, anchor {AMOUNT}",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+    ordered = (
+        firsts.unionByName(anchors.withColumn("is_anchor", F.lit(True)), allowMissingColumns=True)
+        .select(
+            "*",
+            seen.alias("seen"),
+            F.max("timestamp").over(whole).alias("newest"),
+            F.last("delivery").over(whole).alias("reached"),
         )
+        .where(advances)
+        .sortWithinPartitions("id", "delivery")
+        .selectExpr(*_PASSED_ON, "seen IS NULL AS is_first", "double(priceUsd) AS rough")
     )
-    time = from_epoch_seconds(F.col("second")).alias("timestamp")
-    return alerts.select("id", time, "anchor_price", "priceUsd")
+    schema = ordered.select(*_PASSED_ON, F.lit(None).cast(AMOUNT).alias("anchor_price")).schema
+    return ordered.mapInArrow(partial(_walk, move), schema)
 
 
-def alerts_table(spark: SparkSession, folder: str) -> AppendTable:
-    """Every alert so far."""
-    schema = f"id string, timestamp timestamp_ntz, anchor_price {AMOUNT}, priceUsd {AMOUNT}"
-    return AppendTable(spark, f"{folder}/alerts", schema)
+class AlertLog:
+    """A sink for messages in topic order. `alerts` has every alert so far.
 
+    `anchors` has a row per asset: its anchor price, its newest time and its place in the topic. An
+    asset's first price is its anchor, and repeats and late rows never alert. A batch that lies
+    before an asset's place in the topic fails, because its alerts would be wrong.
+    """
 
-def start_alerts(
-    messages: DataFrame, folder: str, schedule: Schedule, move: Decimal = ALERT_MOVE
-) -> StreamingQuery:
-    """Append alerts to the folder's `alerts_table`. The anchors are kept in the checkpoint."""
-    alerts = alerts_table(messages.sparkSession, folder)
+    def __init__(self, spark: SparkSession, folder: str, move: Decimal = ALERT_MOVE):
+        key, price = schema_of(*QUOTE_KEY), f"priceUsd {AMOUNT}, delivery {DELIVERY_TYPE}"
+        alert, anchor = f"{key}, anchor_price {AMOUNT}, {price}", f"{key}, {price}"
+        self.alerts = AppendTable(spark, f"{folder}/alerts", alert)
+        self.anchors = CurrentTable(spark, f"{folder}/anchors", anchor)
+        self._move = move
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Raise a batch's alerts. The anchors move last, so a retry starts from the same ones."""
+        if self.anchors.holds(label):
+            return
+        with cached(_anchor_rows(self.anchors.read(), rows, self._move)) as anchoring:
+            self.alerts.append(anchoring.where("anchor_price IS NOT NULL"), label)
+            moved = keep_last(anchoring, ["id"], ["timestamp"]).selectExpr(
+                "id", "newest AS timestamp", "priceUsd", "reached AS delivery"
+            )
+            self.anchors.replace(moved, label)
 
-    def append(batch: DataFrame, label: str) -> None:
-        if alerts.holds(label):
-            # Spark saves the anchors while it computes a batch, so a retry has to be computed too.
-            batch.count()
-        else:
-            alerts.append(batch, label)
 
-    return start_batches(price_alerts(messages, move), append, schedule)
+def start_alerts(
+    topic: Topic, folder: str, schedule: Schedule, move: Decimal = ALERT_MOVE
+) -> StreamingQuery:
+    """Follow a topic in its order into the folder's `AlertLog`."""
+    batches = topic.in_order()
+    log = AlertLog(batches.stream.sparkSession, folder, move)
+    return start_batches(batches, log.append, schedule, spread_by="message_id")
 
 
 def stream_price_alerts(
@@ -130,7 +144,5 @@ def stream_price_alerts(
     which becomes the next anchor. Prices are compared exactly, and no alert is written twice.
     """
     folder = work_folder(spark, "stream_price_alerts", work_dir)
-    topic = in_topic_order(retained_topic(spark, data_dir), f"{folder}/topic")
-    messages = use_all_cores(topic.stream(), "message_id", same_files=topic.read())
-    start_alerts(messages, folder, drain_in(folder), move).awaitTermination()
-    return alerts_table(spark, folder).read()
+    start_alerts(retained_topic(spark, data_dir), folder, drain_in(folder), move).awaitTermination()
+    return AlertLog(spark, folder).alerts.read().drop("delivery")

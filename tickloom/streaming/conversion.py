@@ -2,18 +2,16 @@
 
 Either stream may run ahead of the other by any amount. A stream-stream join would have to keep both
 in its state for ever, and would pair each request with every quote of its wait. Here both streams
-are logged to a table. A request is answered at once, with nulls while it has no quote, and its hour
+are kept in tables. A request is answered at once, with nulls while it has no quote, and its hour
 is answered again when more of that hour's requests or quotes arrive.
 """
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import GAP_SECONDS
-from tickloom.functions.times import EPOCH_DAY, ceil_to_second, seconds
+from tickloom.functions.times import ceil_to_second, epoch_hour, seconds
 from tickloom.operators.asof import join_as_of
 from tickloom.operators.picking import keep_last
 from tickloom.plans.page.requests import conversion_columns
@@ -21,7 +19,7 @@ from tickloom.plans.page.selection import IS_SELECTABLE
 from tickloom.plans.quotes import HAS_PRICE
 from tickloom.schema import AMOUNT, REQUEST_SCHEMA, STORE_SCHEMA, schema_of
 from tickloom.sources.datasets import stream_files, table_path
-from tickloom.sources.tables import AppendTable, DailyTable
+from tickloom.sources.tables import AppendTable, RevisedTable
 from tickloom.sources.workspace import work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
@@ -49,71 +47,47 @@ def convert_at_next_quote(requests: DataFrame, prices: DataFrame) -> DataFrame:
     return answered.select(*_REQUEST, *conversion_columns())
 
 
-def answers_table(spark: SparkSession, folder: str) -> DailyTable:
-    """One answer per request, filed under the day of the request."""
+def answers_table(spark: SparkSession, folder: str) -> RevisedTable:
+    """Every request with its answer, filed under the hour of the request."""
     answer = f"quoted_at timestamp_ntz, priceUsd {AMOUNT}, usd_value double"
-    schema = f"{_REQUEST_SCHEMA}, {answer}, hour int, day date"
-    return DailyTable(spark, f"{folder}/answers", schema)
-
-
-def _events_table(spark: SparkSession, folder: str) -> AppendTable:
-    """Requests and prices as they arrived. A price has no `request_id`.
-
-    `hour` is a plain number, by which a scan can skip the files of a day's other hours.
-    """
-    schema = f"{_REQUEST_SCHEMA}, {schema_of(*_PRICE)}, hour int, day date"
-    return AppendTable(spark, f"{folder}/events", schema)
-
+    schema = f"{_REQUEST_SCHEMA}, {answer}, hour int"
+    return RevisedTable(spark, f"{folder}/answers", schema, ["hour"])
 
-def _epoch_hour(time: Column) -> Column:
-    return 24 * F.unix_date(F.to_date(time)) + F.hour(time)
 
-
-def _filed(rows: DataFrame, time: Column) -> DataFrame:
-    return rows.withColumns({"hour": _epoch_hour(time), "day": F.to_date(time)})
+def _prices_table(spark: SparkSession, folder: str) -> AppendTable:
+    schema = f"{schema_of('symbol', *_PRICE)}, hour int"
+    return AppendTable(spark, f"{folder}/prices", schema, ["hour"])
 
 
 def _hours_to_answer(events: DataFrame) -> set[int]:
     """The events' hours, and those in which the wait for a price began. There are 24 per day."""
-    waiting_since = _epoch_hour(F.col("timestamp") - seconds(LONGEST_WAIT))
+    waiting_since = epoch_hour(F.col("timestamp") - seconds(LONGEST_WAIT))
     pairs = events.select("hour", waiting_since).distinct().collect()
     return {hour for pair in pairs for hour in pair if hour is not None}
 
 
-def _days_of(hours: set[int]) -> set[date]:
-    offsets = {timedelta(days=hour // 24) for hour in hours}
-    first, last = date.min - EPOCH_DAY, date.max - EPOCH_DAY
-    return {EPOCH_DAY + offset for offset in offsets if first <= offset <= last}
-
-
-def _in_hours(hours: set[int]) -> Column:
-    """The list goes to Spark as one text; `isin` would make a call for each hour of a backlog."""
-    return F.expr(f"hour IN ({', '.join(map(str, sorted(hours)))})") if hours else F.lit(False)
-
-
 def start_converting(
     requests: DataFrame, quotes: DataFrame, folder: str, schedule: Schedule
 ) -> StreamingQuery:
     """Keep one row per request in the folder's `answers_table`."""
-    events = _events_table(requests.sparkSession, folder)
+    prices = _prices_table(requests.sparkSession, folder)
     answers = answers_table(requests.sparkSession, folder)
     is_request = F.col("request_id").isNotNull()
 
     def answer(batch: DataFrame, label: str) -> None:
-        events.append(batch, label)
-        hours = _hours_to_answer(events.read_batch(label))
-        waited = hours | {hour + 1 for hour in hours}
+        prices.append(batch.where(~is_request).hint("rebalance", "hour"), label)
+        hours = _hours_to_answer(batch)
+        earlier = answers.read((hour,) for hour in hours).select(*_REQUEST)
         answered = convert_at_next_quote(
-            events.read(_days_of(hours)).where(is_request & _in_hours(hours)),
-            events.read(_days_of(waited)).where(~is_request & _in_hours(waited)),
+            earlier.unionByName(batch.where(is_request).select(*_REQUEST)),
+            prices.read((hour + ahead,) for hour in hours for ahead in (0, 1)),
         )
-        untouched = answers.read(_days_of(hours)).where(~_in_hours(hours))
-        answers.replace_days(untouched.unionByName(_filed(answered, F.col("requested_at"))), label)
+        answers.replace(answered.withColumn("hour", epoch_hour("requested_at")), label)
 
-    prices = quotes.where(f"{IS_SELECTABLE} AND {HAS_PRICE}").select("symbol", *_PRICE)
-    arriving = requests.select(*_REQUEST).unionByName(prices, allowMissingColumns=True)
-    time = F.coalesce("requested_at", "timestamp")
-    return start_batches(_filed(arriving, time), answer, schedule)
+    priced = quotes.where(f"{IS_SELECTABLE} AND {HAS_PRICE}").select("symbol", *_PRICE)
+    events = requests.select(*_REQUEST).unionByName(priced, allowMissingColumns=True)
+    hour = epoch_hour(F.coalesce("requested_at", "timestamp"))
+    return start_batches(events.withColumn("hour", hour), answer, schedule)
 
 
 def stream_convert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

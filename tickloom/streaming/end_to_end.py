@@ -1,4 +1,6 @@
-"""All three stages in one run: publish, refine and report."""
+"""Several stages in one run: from the landed responses or the topic to what a reader sees."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +8,21 @@ from pyspark.sql import functions as F
 from tickloom.defaults import PAGE_SIZE
 from tickloom.functions.numbers import percent_as_fraction
 from tickloom.operators.picking import ascending, top_rows
+from tickloom.operators.running import accumulate, running_count
+from tickloom.plans.page.build import build_page
+from tickloom.plans.page.header import point_figures
 from tickloom.plans.page.ranking import RANK_COLUMNS
 from tickloom.plans.page.selection import select_newest_snapshot
-from tickloom.sources.datasets import table_path
-from tickloom.sources.sinks import QuoteStore
+from tickloom.sources.datasets import read_store, table_path
+from tickloom.sources.folders import Folder
+from tickloom.sources.sinks import ConnectorSink, QuoteStore
+from tickloom.sources.tables import AppendTable
+from tickloom.sources.topics import TOPIC_ORDER, Topic, retained_topic
 from tickloom.sources.workspace import work_folder
+from tickloom.streaming.alerts import AlertLog
 from tickloom.streaming.publish import landed_responses, publish_landed
 from tickloom.streaming.refine import start_refining
-from tickloom.streaming.runner import drain_in
+from tickloom.streaming.runner import drain_in, start_batches
 
 
 def run_all_stages(responses: DataFrame, folder: str, size: int = PAGE_SIZE) -> DataFrame:
@@ -49,3 +58,61 @@ def feed_to_rank_report(
     """
     responses = landed_responses(spark, table_path(data_dir, "feed_responses"))
     return run_all_stages(responses, work_folder(spark, "feed_to_rank_report", work_dir))
+
+
+def alerts_by_message(topic: Topic, folder: str) -> DataFrame:
+    """Drain a topic into an `AlertLog`, and list its messages as delivered, with their alerts."""
+    batches = topic.in_order()
+    spark = batches.stream.sparkSession
+    log, receipt = AlertLog(spark, folder), "batch bigint, message_id bigint, part_no int"
+    receipts = AppendTable(spark, f"{folder}/receipts", receipt)
+
+    def receive(messages: DataFrame, label: str) -> None:
+        log.append(messages, label)
+        batch = F.lit(receipts.commits.next_number()).cast("bigint")
+        receipts.append(messages.withColumn("batch", batch), label)
+
+    start_batches(batches, receive, drain_in(folder), spread_by="message_id").awaitTermination()
+    delivered = accumulate(receipts.read(), [], ["batch", *TOPIC_ORDER], position=running_count())
+    raised = log.alerts.read().select("delivery.*").groupBy(*TOPIC_ORDER).count()
+    return delivered.join(raised, list(TOPIC_ORDER), "left").select(
+        "position", *TOPIC_ORDER, F.zeroifnull("count").alias("alerts")
+    )
+
+
+def publish_in_order(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the landed responses, follow that topic for price alerts, and list what arrived.
+
+    `position` numbers the messages as the reader got them, which is by response and then line
+    however publisher and reader cut their batches. `alerts` counts those that a message raised.
+    The work folder gets the topic in `published` and the alerts in `followed`.
+    """
+    folder = work_folder(spark, "publish_in_order", work_dir)
+    responses = landed_responses(spark, table_path(data_dir, "feed_responses"))
+    topic = publish_landed(responses, f"{folder}/published")
+    delivered = alerts_by_message(topic, f"{folder}/followed")
+    return delivered.toDF("position", "response_id", "line_no", "alerts")
+
+
+def connector_page(
+    spark: SparkSession,
+    data_dir: str,
+    store_format: str = "json",
+    store_options: Mapping[str, str] | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Refine the topic into an outside store, write the page from it, and list its chart points.
+
+    The store is any Spark format, written and read with the same options. Without options it is
+    `store` in the work folder, and the page goes to `page` there. Each point has its mean price,
+    the name and rank of its first row and the figures of its last, so a later correction wins.
+    """
+    folder = work_folder(spark, "connector_page", work_dir)
+    if store_options is None:
+        store_options = {"path": f"{folder}/store"}
+        Folder(spark, store_options["path"]).create()
+    sink = ConnectorSink(store_format, store_options)
+    start_refining(retained_topic(spark, data_dir), sink, drain_in(folder)).awaitTermination()
+    store = read_store(spark, None, store_format, store_options)
+    build_page(store, f"{folder}/page")
+    return point_figures(store)

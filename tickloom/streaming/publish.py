@@ -15,7 +15,7 @@ from tickloom.plans.ingest.responses import (
     lines_as_messages,
 )
 from tickloom.schema import RESPONSE_SCHEMA
-from tickloom.sources.datasets import stream_files, table_path
+from tickloom.sources.datasets import landing_position, stream_files, table_path
 from tickloom.sources.sinks import Sink
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import ParquetTopic
@@ -28,8 +28,8 @@ _log = logging.getLogger(__name__)
 def landed_responses(
     spark: SparkSession, path: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A Parquet table of responses as a stream."""
-    return stream_files(spark, path, RESPONSE_SCHEMA, options=options)
+    """A Parquet table of responses as a stream. A backlog is one batch, so it stays in order."""
+    return stream_files(spark, path, RESPONSE_SCHEMA, options=options, split_backlog=False)
 
 
 def landed_files(
@@ -38,10 +38,8 @@ def landed_files(
     """Line-delimited JSON files as a stream, each the body of one successful response."""
     options = {**(options or {}), "wholetext": "true"}
     landed_at = F.col("_metadata.file_modification_time")
-    # Files that land in the same millisecond are told apart by their names.
-    name_bits = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(2**20))
     return stream_files(spark, path, "value string", "text", options).select(
-        (F.shiftleft(F.unix_millis(landed_at), 20) + name_bits).alias("response_id"),
+        landing_position().alias("response_id"),
         utc_time(landed_at).alias("fetched_at"),
         F.lit(200).alias("status_code"),
         F.col("value").alias("body"),

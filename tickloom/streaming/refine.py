@@ -1,48 +1,63 @@
 """The main job: turn the topic's snapshots into stored quote rows."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.defaults import POLL_SECONDS
-from tickloom.functions.times import period_start
+from tickloom.functions.times import epoch_hour
 from tickloom.operators.picking import keep_first
 from tickloom.plans.ingest.backfill import load_messages
 from tickloom.plans.ingest.refine import Audit
-from tickloom.schema import QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, REFINED_COLUMNS
+from tickloom.plans.quotes import quote_digest
+from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
 from tickloom.sources.sinks import QuoteStore, Sink
-from tickloom.sources.tables import days_of, gathered_by_day
+from tickloom.sources.tables import FOLDED, AppendTable, gathered_by_day
 from tickloom.sources.topics import Topic, retained_topic
 from tickloom.sources.workspace import cached, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
 START_POSITIONS = ("earliest", "latest")
 
+# Quotes without a time are dealt by their digests into hours beyond the calendar's end.
+_FIRST_SPARE_HOUR = 100_000_000
+_SPARE_HOURS = 256
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    spare_hour = (_FIRST_SPARE_HOUR + F.crc32("digest") % _SPARE_HOURS).cast("int")
+    digested = rows.withColumn("digest", quote_digest())
+    return digested.withColumn("hour", F.coalesce(epoch_hour("timestamp"), spare_hour))
+
 
 class DistinctQuoteStore(QuoteStore):
     """A store that never holds the same quote twice, however late a copy comes.
 
-    Copies share their timestamp. So a batch reads only the stored days that it has rows for, and
-    is compared with only the poll intervals among them that it has rows for.
+    `seen` has the digest of every stored quote, by the hour of its snapshot. Copies share their
+    timestamp, so a batch is compared with only the digests of the hours that it has rows for.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.seen = AppendTable(spark, f"{path}/_seen/digests", "digest binary, hour int", ["hour"])
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Store the first delivery of each quote that is not there yet."""
+        self._note_stored()
         if self.holds(label):
             return
-        compared = (*QUOTE_KEY, *QUOTE_VALUES)
-        with cached(keep_first(rows, compared, ["delivery"])) as incoming:
-            stored = self._stored_beside(incoming)
-            same_quote = [incoming[name].eqNullSafe(stored[name]) for name in compared]
-            unseen = gathered_by_day(incoming.join(stored, same_quote, "anti"))
-            super().append(unseen.sortWithinPartitions("day", "delivery"), label)
+        with cached(keep_first(_with_digest(rows), ["digest"], ["delivery"])) as incoming:
+            known = self.seen.read(self.seen.parts_of(incoming))
+            super().append(gathered_by_day(incoming.join(known, "digest", "anti")), label)
+        self._note_stored()
 
-    def _stored_beside(self, incoming: DataFrame) -> DataFrame:
-        interval = period_start("timestamp", POLL_SECONDS)
-        # A day has 288 intervals, so the calendar bounds what is broadcast.
-        touched = F.broadcast(incoming.select(interval.alias("touched")).distinct())
-        same_days = self.read([*days_of(incoming), None])
-        return same_days.join(touched, interval.eqNullSafe(F.col("touched")), "semi")
+    def _note_stored(self) -> None:
+        """Bring `seen` up to date, also with a batch that a stopped run stored but did not note."""
+        labels = (name for name in reversed(self.commits.by_label()) if not name.startswith(FOLDED))
+        for label in reversed(list(takewhile(lambda name: not self.seen.holds(name), labels))):
+            digests = _with_digest(self.read_batch(label)).select("digest", "hour")
+            self.seen.append(digests.hint("rebalance", "hour"), label)
 
 
 def start_refining(
@@ -61,7 +76,7 @@ def start_refining(
         raise ValueError(f"start must be one of {START_POSITIONS}, not {start!r}")
     stamp = audit or Audit()
     return start_batches(
-        topic.stream(start),
+        topic.in_order(start),
         lambda messages, label: load_messages(messages, sink, stamp, label),
         schedule,
         spread_by="message_id",

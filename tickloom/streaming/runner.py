@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.defaults import POLL_SECONDS
 from tickloom.sources.datasets import use_all_cores
 from tickloom.sources.folders import Folder
+from tickloom.sources.topics import Batches
 
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -36,7 +37,7 @@ def drain_in(folder: str) -> Schedule:
 
 
 def start_batches(
-    stream: DataFrame,
+    source: DataFrame | Batches,
     write_batch: Callable[[DataFrame, str], None],
     schedule: Schedule,
     spread_by: str | None = None,
@@ -51,13 +52,15 @@ def start_batches(
     `skip_backlog`, the very first start marks the existing files as done without reading them;
     restarts always resume.
     """
+    stream, messages_of = source if isinstance(source, Batches) else Batches(source)
 
     def write_labelled(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
         if stream_id is None:
             raise RuntimeError("Spark did not name the stream that this batch belongs to")
         label, began = f"{stream_id}-{batch_id}", time.monotonic()
-        write_batch(use_all_cores(batch, spread_by) if spread_by else batch, label)
+        rows = messages_of(batch)
+        write_batch(use_all_cores(rows, spread_by) if spread_by else rows, label)
         _log.info("batch %s took %.1f s", label, time.monotonic() - began)
 
     def start(write: Callable[[DataFrame, int], None], drain: bool) -> StreamingQuery:

@@ -1,29 +1,37 @@
 """The unbroken periods in which each asset was quoted."""
 
-from datetime import date, timedelta
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import GAP_SECONDS
-from tickloom.functions.times import DAY_SECONDS, EPOCH_DAY, epoch_seconds, period_start
+from tickloom.functions.times import epoch_hour, period_start, seconds
 from tickloom.operators.runs import merge_sessions
 from tickloom.plans.ingest.refine import refine_messages
 from tickloom.plans.quotes import HAS_KEY
-from tickloom.sources.tables import DailyTable
+from tickloom.sources.tables import RevisedTable
 from tickloom.sources.topics import retained_topic
 from tickloom.sources.workspace import cached, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
-_SESSION_SCHEMA = (
-    "id string, session_start timestamp_ntz, last_seen timestamp_ntz, deliveries bigint, day date"
+_SESSION = ("id", "session_start", "last_seen", "deliveries")
+_PART = ("first_hour", "last_hour")
+_SCHEMA = (
+    "id string, session_start timestamp_ntz, last_seen timestamp_ntz, deliveries bigint, "
+    "first_hour int, last_hour int"
 )
 
 
-def sessions_table(spark: SparkSession, folder: str) -> DailyTable:
-    """Sessions, filed under the day on which they were last seen."""
-    return DailyTable(spark, f"{folder}/sessions", _SESSION_SCHEMA)
+def sessions_table(spark: SparkSession, folder: str) -> RevisedTable:
+    """Sessions, filed by the hours in which they began and were last seen."""
+    return RevisedTable(spark, f"{folder}/sessions", _SCHEMA, _PART)
+
+
+def _filed(sessions: DataFrame) -> DataFrame:
+    hours = epoch_hour("session_start"), epoch_hour("last_seen")
+    return sessions.withColumns(dict(zip(_PART, hours)))
 
 
 def _short_spans(rows: DataFrame, gap: int) -> DataFrame:
@@ -39,14 +47,29 @@ def _short_spans(rows: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _days_in_reach(sessions: DailyTable, spans: DataFrame, gap: int) -> list[date]:
-    """The written days, but for those whose sessions all ended too long before the first span."""
-    written = sessions.days()
-    oldest = spans.agg(F.min(epoch_seconds("session_start"))).first()[0] if written else None
-    if oldest is None:
+def _parts_in_reach(sessions: RevisedTable, spans: DataFrame, gap: int) -> list[tuple]:
+    """The written parts whose stretch of time comes within `gap` seconds of some span."""
+    if not (written := sessions.parts()):
         return []
-    first_day = timedelta(days=(oldest - gap) // DAY_SECONDS)
-    return [day for day in written if day - EPOCH_DAY >= first_day]
+    earliest, latest = F.col("session_start") - seconds(gap), F.col("last_seen") + seconds(gap)
+    reached = spans.select(F.explode(F.sequence(epoch_hour(earliest), epoch_hour(latest))))
+    hours = sorted(hour for (hour,) in reached.distinct().collect())
+    return [
+        (first_hour, last_hour)
+        for first_hour, last_hour in written
+        if bisect_left(hours, int(first_hour)) < bisect_right(hours, int(last_hour))
+    ]
+
+
+def _fold_into(sessions: RevisedTable, spans: DataFrame, gap: int, label: str) -> None:
+    """Merge spans with the sessions in reach, and rewrite the parts that lose or gain one."""
+    near = sessions.read(_parts_in_reach(sessions, spans, gap))
+    merged = merge_sessions(near.select(*_SESSION).unionByName(spans), ["id"], gap)
+    with cached(_filed(merged)) as current:
+        versions = near.unionByName(current).groupBy(*_SESSION, *_PART).count()
+        changed = sessions.parts_of(versions.where("count = 1"))
+        is_changed = F.concat_ws("/", *_PART).isin([f"{first}/{last}" for first, last in changed])
+        sessions.replace(current.where(is_changed), label, clearing=changed)
 
 
 def start_sessions(
@@ -59,9 +82,7 @@ def start_sessions(
         if sessions.holds(label):
             return
         with cached(_short_spans(refine_messages(batch, ("id",)).where(HAS_KEY), gap)) as spans:
-            days = _days_in_reach(sessions, spans, gap)
-            merged = merge_sessions(sessions.read(days).drop("day").unionByName(spans), ["id"], gap)
-            sessions.replace_days(merged.withColumn("day", F.to_date("last_seen")), label, days)
+            _fold_into(sessions, spans, gap, label)
 
     return start_batches(messages, fold, schedule, spread_by="message_id")
 
@@ -77,4 +98,4 @@ def stream_coverage_sessions(
     folder = work_folder(spark, "stream_coverage_sessions", work_dir)
     messages = retained_topic(spark, data_dir).stream()
     start_sessions(messages, folder, drain_in(folder), gap).awaitTermination()
-    return sessions_table(spark, folder).read().drop("day")
+    return sessions_table(spark, folder).read().select(*_SESSION)

@@ -1,6 +1,6 @@
 """Figures per time window, kept current from the stream: hourly candles and sliding means.
 
-A batch is reduced to partial figures, which are combined with the written ones of the same days.
+A batch is reduced to partial figures, which are combined with the written ones of the same hours.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numbers import TICKS_PER_UNIT, ticks
-from tickloom.functions.times import HOUR_SECONDS, period_start, seconds, snapshot_time
+from tickloom.functions.times import HOUR_SECONDS, epoch_hour, period_start, seconds, snapshot_time
 from tickloom.plans.ingest.refine import (
     DELIVERY_TYPE,
     flatten_snapshots,
@@ -21,7 +21,7 @@ from tickloom.plans.ingest.refine import (
 )
 from tickloom.plans.quotes import HAS_KEY, HAS_PRICE
 from tickloom.schema import AMOUNT, MESSAGE_SCHEMA
-from tickloom.sources.tables import AppendTable, DailyTable, days_of
+from tickloom.sources.tables import AppendTable, RevisedTable
 from tickloom.sources.topics import retained_topic
 from tickloom.sources.workspace import cached, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
@@ -32,24 +32,24 @@ _PLACED_PRICE = f"struct<timestamp timestamp_ntz, delivery {DELIVERY_TYPE}, pric
 
 
 def _fold_into(
-    table: DailyTable, parts: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
+    table: RevisedTable, parts: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
 ) -> None:
     """Add a batch's `parts` to a table. `combine` must accept its own results as parts."""
     if table.holds(label):
         return
     with cached(combine(parts)) as incoming:
-        written = table.read(days_of(incoming))
-        table.replace_days(combine(written.unionByName(incoming)), label)
+        written = table.read(table.parts_of(incoming))
+        table.replace(combine(written.unionByName(incoming)), label)
 
 
-def hourly_candles_table(spark: SparkSession, folder: str) -> DailyTable:
+def hourly_candles_table(spark: SparkSession, folder: str) -> RevisedTable:
     """`opening` and `closing` keep where the open and close came from, to place late rows."""
     prices = ", ".join(f"{name}_price {AMOUNT}" for name in ("open", "high", "low", "close"))
     schema = (
         f"id string, hour_start timestamp_ntz, {prices}, deliveries bigint, "
-        f"opening {_PLACED_PRICE}, closing {_PLACED_PRICE}, day date"
+        f"opening {_PLACED_PRICE}, closing {_PLACED_PRICE}, hour int"
     )
-    return DailyTable(spark, f"{folder}/candles", schema)
+    return RevisedTable(spark, f"{folder}/candles", schema, ["hour"])
 
 
 def _single_row_candles(rows: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def _combine_candles(parts: DataFrame) -> DataFrame:
         {
             "open_price": F.col("opening.priceUsd"),
             "close_price": F.col("closing.priceUsd"),
-            "day": F.to_date("hour_start"),
+            "hour": epoch_hour("hour_start"),
         }
     )
 
@@ -93,13 +93,13 @@ def start_candles(messages: DataFrame, folder: str, schedule: Schedule) -> Strea
     return start_batches(messages, fold, schedule, spread_by="message_id")
 
 
-def sliding_means_table(spark: SparkSession, folder: str) -> DailyTable:
+def sliding_means_table(spark: SparkSession, folder: str) -> RevisedTable:
     """`total_ticks` keeps a window's sum of prices, so that later batches can add to it."""
     schema = (
         "symbol string, window_start timestamp_ntz, deliveries bigint, mean_price double, "
-        "total_ticks double, day date"
+        "total_ticks double, hour int"
     )
-    return DailyTable(spark, f"{folder}/means", schema)
+    return RevisedTable(spark, f"{folder}/means", schema, ["hour"])
 
 
 def late_messages_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -120,7 +120,7 @@ def _window_totals(rows: DataFrame) -> DataFrame:
 
 def _combine_means(parts: DataFrame) -> DataFrame:
     return (
-        parts.groupBy("symbol", "window_start", F.to_date("window_start").alias("day"))
+        parts.groupBy("symbol", "window_start", epoch_hour("window_start").alias("hour"))
         .agg(F.sum("deliveries").alias("deliveries"), F.sum("total_ticks").alias("total_ticks"))
         .withColumn("mean_price", F.col("total_ticks") / F.col("deliveries") / TICKS_PER_UNIT)
     )
@@ -160,7 +160,7 @@ def stream_candles(spark: SparkSession, data_dir: str, work_dir: str | None = No
     folder = work_folder(spark, "stream_candles", work_dir)
     messages = retained_topic(spark, data_dir).stream()
     start_candles(messages, folder, drain_in(folder)).awaitTermination()
-    return hourly_candles_table(spark, folder).read().drop("opening", "closing", "day")
+    return hourly_candles_table(spark, folder).read().drop("opening", "closing", "hour")
 
 
 def stream_sliding_mean(
@@ -174,4 +174,4 @@ def stream_sliding_mean(
     folder = work_folder(spark, "stream_sliding_mean", work_dir)
     messages = retained_topic(spark, data_dir).stream()
     start_sliding_means(messages, folder, drain_in(folder), max_delay).awaitTermination()
-    return sliding_means_table(spark, folder).read().drop("total_ticks", "day")
+    return sliding_means_table(spark, folder).read().drop("total_ticks", "hour")
