@@ -44,19 +44,27 @@ def price_histories(data_dir: str) -> dict[str, list[tuple]]:
 
 
 def alerts(data_dir: str) -> list[tuple]:
+    return [alert for _, alert in _raised(data_dir)]
+
+
+def alerts_by_message(data_dir: str) -> list[int]:
+    return [message_id for message_id, _ in _raised(data_dir)]
+
+
+def _raised(data_dir: str) -> list[tuple[int, tuple]]:
     rows = select(
         data_dir,
         """SELECT message_id, element_no, id, timestamp, priceUsd FROM deliveries
            WHERE id IS NOT NULL AND timestamp IS NOT NULL AND priceUsd > 0""",
     )
     newest, anchors, found = {}, {}, []
-    for _, _, asset, time, price in sorted(rows):
+    for message_id, _, asset, time, price in sorted(rows):
         if asset in newest and time <= newest[asset]:
             continue
         newest[asset] = time
         anchor = anchors.setdefault(asset, price)
         if 20 * abs(price - anchor) >= anchor:
-            found.append((asset, time, anchor, price))
+            found.append((message_id, (asset, time, anchor, price)))
             anchors[asset] = price
     return found
 

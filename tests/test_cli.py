@@ -3,12 +3,17 @@
 import re
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from tests.comparing import assert_same_result
+from tests.building import at, quote, write_rows
+from tests.comparing import assert_rows, assert_same_result
 from tickloom.cli import job_choices, main
 from tickloom.jobs import JOBS
+from tickloom.plans.page.build import PageFolder
+from tickloom.streaming import publish
+from tickloom.streaming.runner import Schedule
 
 
 def test_the_stages_chain_through_folders(spark, small_data, tmp_path, capsys):
@@ -18,14 +23,44 @@ def test_the_stages_chain_through_folders(spark, small_data, tmp_path, capsys):
         f"{topic} --checkpoint {tmp_path}/published --drain",
         f"refine {topic} --store {tmp_path}/store --checkpoint {tmp_path}/refined --drain",
         f"backfill {topic} --store {tmp_path}/copy --actor tester",
+        f"backfill {topic} --store {tmp_path}/copy --actor tester",
+        f"refill {topic} --store {tmp_path}/copy",
         f"page --store {tmp_path}/store --output {tmp_path}/page --amount 2",
     ]:
         main(command.split())
-    assert "page: ready" in capsys.readouterr().out
+    assert "refill: 0 rows\npage: ready" in capsys.readouterr().out
     store, copy = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("store", "copy"))
     assert store.count() == copy.where("ingestBy = 'tester'").count() > 0
 
 
+def test_alerts_do_not_depend_on_the_followers_batch_size(spark, sample_data, tmp_path):
+    topic = f"--topic {tmp_path}/topic --drain"
+    landed = f"--responses {sample_data}/feed_responses.parquet --rejects {tmp_path}/rejects"
+    main(f"publish {landed} {topic} --checkpoint {tmp_path}/published".split())
+    for name, option in {"whole": "", "single": "--topic-option maxFilesPerTrigger=1"}.items():
+        output = f"--output {tmp_path}/{name} --checkpoint {tmp_path}/{name}/progress"
+        main(f"follow alerts {topic} {option} {output}".split())
+    single, whole = (spark.read.parquet(str(path)) for path in sorted(tmp_path.glob("*/alerts")))
+    assert not whole.isEmpty()
+    assert_same_result(single.drop("commit"), whole.drop("commit"))
+
+
+def test_a_second_page_run_shows_the_newer_snapshot_in_the_same_place(spark, tmp_path):
+    for price in (1, 2):
+        write_rows(
+            tmp_path / "store" / f"{price}.parquet", "stored_quotes", [quote("a", at(price), price)]
+        )
+        main(f"page --store {tmp_path}/store --output {tmp_path}/page".split())
+        header = PageFolder(spark, f"{tmp_path}/page").read().header
+        assert_rows(header.select("current_price"), [(float(price),)])
+
+
+def test_publishing_runs_every_five_minutes_by_default(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "start_batches", started := Mock())
+    main(f"publish --responses {tmp_path} --rejects r --topic t --checkpoint c".split())
+    assert started.call_args.args[2] == Schedule("c") == Schedule("c", 300, drain=False)
+
+
 def test_a_follower_keeps_its_table_from_the_topic(spark, awkward_data, tmp_path):
     command = (
         f"follow quarantine --topic {awkward_data}/topic_messages.parquet --output {tmp_path} "

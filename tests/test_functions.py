@@ -8,6 +8,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.awkward import BROKEN_TEXTS
 from tests.building import EPOCH, amount, millis
@@ -20,7 +21,8 @@ DECIMAL = pa.decimal128(38, 5)
 
 
 def evaluate(spark, values, kind, *functions):
-    frame = spark.createDataFrame(pa.table({"x": pa.array(values, kind)}))
+    table = pa.table({"x": pa.array(values, kind)})
+    frame = spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
     return rows_of(frame.select(*(f(F.col("x")).alias(f"y{i}") for i, f in enumerate(functions))))
 
 

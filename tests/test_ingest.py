@@ -9,15 +9,18 @@ import pytest
 from tests.building import amount, at, message, quote, read_rows, response, snapshot, write_data
 from tests.comparing import assert_rows, rows_of
 from tests.expected import NOT_JSON, response_lines, select, strict_json
-from tickloom.plans.ingest.backfill import ingest_flatten, ingest_refine
-from tickloom.plans.ingest.refine import refine_messages
+from tickloom.plans.ingest.backfill import ingest_flatten, ingest_refine, load_messages
+from tickloom.plans.ingest.refine import Audit, refine_messages
 from tickloom.plans.ingest.republish import snapshot_republish
 from tickloom.plans.quality.messages import message_quarantine, number_loss_profile, schema_drift
 from tickloom.plans.quotes import quotes_of
-from tickloom.schema import QUOTE_COLUMNS
+from tickloom.schema import MESSAGE_SCHEMA, QUOTE_COLUMNS
 from tickloom.sources.datasets import read_store
+from tickloom.sources.sinks import QuoteStore
 from tickloom.sources.topics import TextTopic
+from tickloom.streaming.end_to_end import feed_to_rank_report
 from tickloom.streaming.publish import publish_normalize, rejects_table
+from tickloom.streaming.quarantine import stream_quarantine
 
 
 def with_messages(folder, *texts):
@@ -98,7 +101,7 @@ def test_of_a_repeated_key_the_last_counts(spark, tmp_path):
         tmp_path, feed_responses=[response(1, text)], topic_messages=[message(1, text)]
     )
     [published] = publish_normalize(spark, data).collect()
-    assert (json.loads(published.value), *published[3:]) == (json.loads(text), 2, 1)
+    assert published[2:] == ('{"timestamp":2,"data":[{"id":"a"}]}', 2, 1)
     assert_rows(ingest_flatten(spark, data).select("id", "timestamp"), [("a", 2)])
     assert_rows(
         schema_drift(spark, data).select("field", "json_type", "occurrences"),
@@ -106,6 +109,51 @@ def test_of_a_repeated_key_the_last_counts(spark, tmp_path):
     )
 
 
+def test_a_repeated_key_loses_no_row_and_no_digit_on_the_way_to_the_report(spark, tmp_path):
+    text = r'{"data":5,"d\u0061ta":[{"id":"a","name":"}\",","supply":1.50E+400}],"timestamp":1000}'
+    data = write_data(tmp_path, feed_responses=[response(1, f"{text}\n[1, 2]")])
+    published = [(text.replace('"data":5,', ""),), ("[1,2]",)]
+    assert_rows(publish_normalize(spark, data).select("value"), published)
+    assert_rows(feed_to_rank_report(spark, data).select("id"), [("a",)])
+
+
+def test_no_text_can_pass_for_the_end_of_its_own_parse(spark, tmp_path):
+    forged = '{"data":[{"id":"forged"}],"timestamp":1000},{"_sealed_end":true}]} junk'
+    sound = '{"data":[{"id":"sound"}],"timestamp":1000,"_sealed_end":"x"}'
+    data = write_data(
+        tmp_path,
+        feed_responses=[response(0, forged), response(1, sound)],
+        topic_messages=[message(0, forged), message(1, sound)],
+    )
+    assert_rows(publish_normalize(spark, data).select("value"), [(sound,)])
+    assert_rows(ingest_flatten(spark, data).select("id"), [("sound",)])
+    assert_rows(message_quarantine(spark, data).select("message_id", "reason"), [(0, "not_json")])
+
+
+def test_a_bare_negative_zero_keeps_its_sign(spark, tmp_path):
+    data = with_messages(tmp_path, '{"data":[{"supply":-0,"rank": -0 ,"id":-10}],"timestamp":-0}')
+    flat = ingest_flatten(spark, data).select("supply", "rank", "id", "timestamp")
+    assert_rows(flat, [("-0", "-0", "-10", 0)])
+
+
+@pytest.mark.parametrize("job", [message_quarantine, stream_quarantine])
+def test_times_outside_the_calendar_are_reported_beside_the_quarantine(spark, tmp_path, job):
+    in_microseconds = '{"data":[{}],"timestamp":1742428800000000}'
+    data = with_messages(tmp_path, snapshot(at(), {}), in_microseconds)
+    assert job(spark, data, str(tmp_path)).isEmpty()
+    undatable = spark.read.parquet(f"{tmp_path}/undatable").select("message_id", "reason")
+    assert_rows(undatable, [(1, "time_out_of_range")])
+
+
+def test_a_later_part_of_a_message_wins_in_any_row_order(spark, tmp_path):
+    parts = [
+        (1, n, at(), snapshot(at(), {"id": "a", "priceUsd": n}).encode()) for n in (2, None, 1)
+    ]
+    store = QuoteStore(spark, str(tmp_path))
+    load_messages(spark.createDataFrame(parts, MESSAGE_SCHEMA), store, Audit(), "load")
+    assert [row.priceUsd for row in store.read().orderBy("_id").collect()] == [0, 1, 2]
+
+
 def test_the_quarantine_keeps_the_original_bytes(spark, tmp_path):
     too_large = b'{"data":[{}],"timestamp":9223372036854775808}'
     data = with_messages(tmp_path, b"\xfe\xff", too_large, snapshot(at(), {}))

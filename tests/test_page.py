@@ -1,13 +1,15 @@
 """The market page as a whole, and its exports."""
 
 from datetime import date
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import at, quote, write_data
 from tests.comparing import assert_rows, rows_of
 from tests.expected import select
-from tickloom.plans.page import build
+from tickloom.plans.page import build, refresh
 from tickloom.plans.page.charts import price_pivot
 from tickloom.plans.page.export import column_names, export_wide_prices
 from tickloom.plans.page.misses import request_outcomes, symbol_suggestions
@@ -71,17 +73,44 @@ def test_column_names_differ_in_more_than_case():
     assert column_names(symbols) == names
 
 
-@pytest.mark.parametrize("sheet_columns", [1000, 40])
-def test_the_wide_export_holds_every_symbols_points(spark, data_dir, tmp_path, sheet_columns):
-    prices = export_wide_prices(stored_quotes(spark, data_dir), str(tmp_path), sheet_columns)
+def test_the_wide_export_holds_every_symbols_points(spark, data_dir, tmp_path):
+    prices = export_wide_prices(stored_quotes(spark, data_dir), str(tmp_path))
     legend = spark.read.parquet(f"{tmp_path}/legend")
-    keys = ["sheet"] if "sheet" in prices.columns else []
-    cells = prices.unpivot([*keys, "timestamp"], None, "column", "price").dropna()
+    cells = prices.unpivot("timestamp", None, "column", "price").dropna()
     points = """SELECT symbol, timestamp, avg(priceUsd) FROM stored_floats
                 WHERE symbol IS NOT NULL GROUP BY ALL"""
-    named = cells.join(legend, [*keys, "column"]).select("symbol", "timestamp", "price")
+    named = cells.join(legend, "column").select("symbol", "timestamp", "price")
     assert_rows(named, select(data_dir, points))
-    assert len(prices.columns) - len(keys) - 1 == min(sheet_columns, legend.count())
+    assert len(prices.columns) - 1 == legend.count()
+
+
+@pytest.mark.parametrize("count", [3, 2500])
+def test_any_number_of_symbols_gets_a_named_column_each(spark, tmp_path, count):
+    rows = [quote(f"s{n}", at(n % 2), n, rank=n) for n in range(count)]
+    export_wide_prices(
+        stored_quotes(spark, write_data(tmp_path, stored_quotes=rows)), str(tmp_path)
+    )
+    prices = pq.read_table(tmp_path / "prices")
+    assert prices.column_names == ["timestamp", *(f"S{n}" for n in range(count))]
+    assert rows_of(prices) == [
+        (at(second), *(n if n % 2 == second else None for n in range(count))) for second in (0, 1)
+    ]
+
+
+def test_a_failed_refresh_leaves_the_last_whole_page(spark, store, tmp_path, monkeypatch):
+    place = build.PageFolder(spark, f"{tmp_path}/page")
+    place.refresh(store.where("priceUsd < 1234"))
+    monkeypatch.setattr(build, "long_series", Mock(side_effect=OSError("planned failure")))
+    with pytest.raises(OSError, match="planned failure"):
+        place.refresh(store)
+    assert build.PageFolder(spark, f"{tmp_path}/page").read().rank_table.count() == 1
+
+
+def test_refreshes_come_five_minutes_apart(monkeypatch):
+    monkeypatch.setattr(refresh.time, "sleep", waited := Mock())
+    pages = refresh.refreshed_pages(["first", "second"], Mock())
+    next(pages), next(pages)
+    waited.assert_called_once_with(pytest.approx(300, abs=5))
 
 
 def test_the_ready_requests_are_those_that_get_an_answer(spark, awkward_data):

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -11,6 +12,13 @@ from tickloom.statements import STATED_JOBS, statement
 JOBS_AT_ONCE = 4
 
 
+def kind_of(column: pa.DataType) -> str:
+    """A type, but for the width of integers. DuckDB gives their sums as decimals without places."""
+    if pa.types.is_list(column):
+        return f"list of {kind_of(column.value_type)}"
+    return "integer" if pa.types.is_integer(column) or column == pa.decimal128(38) else str(column)
+
+
 @pytest.fixture(scope="module")
 def runs(spark, request):
     """The selected tests' runs, by job and data. Jobs this small leave most cores idle alone."""
@@ -34,6 +42,7 @@ def test_job_agrees_with_its_statement(runs, request, name, data):
     result = runs[name, data].result()
     assert len(expected) > 0
     assert result.column_names == expected.column_names
+    assert [*map(kind_of, result.schema.types)] == [*map(kind_of, expected.schema.types)]
     assert_rows(result, rows_of(expected))
 
 

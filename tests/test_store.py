@@ -17,7 +17,7 @@ from tickloom.plans.store.candles import daily_candles_refresh
 from tickloom.plans.store.merge import KeyedStore, store_merge
 from tickloom.plans.store.upkeep import apply_retention, drop_copies, store_compact
 from tickloom.sources.datasets import read_store, stored_quotes, topic_messages
-from tickloom.sources.tables import AppendTable, CurrentTable, DailyTable, write_new_table
+from tickloom.sources.tables import AppendTable, CurrentTable, RevisedTable, write_new_table
 from tickloom.sources.workspace import shared_folder, work_folder
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (3, 4, 5))
@@ -25,11 +25,11 @@ SCHEMA = "n int, day date"
 
 
 def test_a_label_is_appended_once(spark, tmp_path):
-    table = AppendTable(spark, tmp_path, SCHEMA)
+    table = AppendTable(spark, tmp_path, SCHEMA, ["day"])
     for n, day, label in [(1, MONDAY, "x_a"), (2, None, "a"), (3, MONDAY, "a"), (4, TUESDAY, "b")]:
         table.append(spark.createDataFrame([(n, day)], SCHEMA), label)
     assert_rows(table.read(), [(1, MONDAY), (2, None), (4, TUESDAY)])
-    assert_rows(table.read([None, TUESDAY]), [(2, None), (4, TUESDAY)])
+    assert_rows(table.read([(None,), (TUESDAY,)]), [(2, None), (4, TUESDAY)])
     for label in ("../elsewhere", "*"):
         with pytest.raises(ValueError, match="label"):
             table.append(table.read(), label)
@@ -58,13 +58,13 @@ def test_tasks_that_die_while_writing_add_their_rows_once(spark, set_conf, tmp_p
 
 
 def test_only_written_and_named_days_are_replaced(spark, tmp_path):
-    table = DailyTable(spark, tmp_path, SCHEMA)
+    table = RevisedTable(spark, tmp_path, SCHEMA, ["day"])
     first = spark.createDataFrame([(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY)], SCHEMA)
-    table.replace_days(first, "first")
-    table.replace_days(spark.createDataFrame([(4, TUESDAY)], SCHEMA), "second", [WEDNESDAY])
-    table.replace_days(first, "first")
+    table.replace(first, "first")
+    table.replace(spark.createDataFrame([(4, TUESDAY)], SCHEMA), "second", [(WEDNESDAY,)])
+    table.replace(first, "first")
     assert_rows(table.read(), [(1, MONDAY), (4, TUESDAY)])
-    assert_rows(table.read([WEDNESDAY]), [])
+    assert_rows(table.read([(WEDNESDAY,)]), [])
 
 
 def test_a_writer_retires_only_its_own_old_versions(spark, tmp_path):
@@ -79,11 +79,11 @@ def test_a_writer_retires_only_its_own_old_versions(spark, tmp_path):
 
 def test_retiring_old_days_never_changes_what_is_read(spark, tmp_path):
     rng, current, written = random.Random(0), {}, 0
-    table = DailyTable(spark, tmp_path, SCHEMA)
+    table = RevisedTable(spark, tmp_path, SCHEMA, ["day"])
     for version in range(18):
         days = [MONDAY, TUESDAY] if version == 0 else [rng.choice([TUESDAY, WEDNESDAY])]
         rows = spark.range(1).select(F.lit(version).alias("n"), F.explode(F.lit(days)).alias("day"))
-        table.replace_days(rows, f"v{version}")
+        table.replace(rows, f"v{version}")
         current |= dict.fromkeys(days, version)
         written += len(days)
         assert_rows(table.read(), [(n, day) for day, n in current.items()])
@@ -118,9 +118,9 @@ def test_merging_again_changes_no_values(spark, awkward_data, tmp_path):
     unkeyed = """FROM (SELECT * EXCLUDE (_id) FROM stored UNION ALL FROM refined)
                  WHERE id IS NULL OR timestamp IS NULL"""
     assert_rows(keyed.unkeyed.read(), select(awkward_data, unkeyed))
-    keyed.merge(topic_messages(spark, awkward_data), "replay")
-    again = keyed.quotes.read().where("action IN ('kept', 'unchanged')")
-    assert_rows(again.drop("action", "day"), [row[:-1] for row in merged])
+    replayed_at = F.col("message_id") + 1_000_000
+    keyed.merge(topic_messages(spark, awkward_data).withColumn("message_id", replayed_at))
+    assert_rows(keyed.quotes.read().drop("replaced", "day"), merged)
 
 
 def test_compacting_accounts_for_every_row_and_is_final(spark, awkward_data):
@@ -144,7 +144,8 @@ def test_a_later_load_rewrites_only_its_days_and_can_withdraw_a_high(spark, tmp_
     for _ in range(2):
         candles = daily_candles_refresh(spark, data, work_dir=str(tmp_path))
         assert_rows(candles.select("high_price", "quotes"), [(amount(5), 1), (amount(7), 1)])
-    assert [path.name for path in tmp_path.glob("candles/*second-load/day=*")] == ["day=2025-03-18"]
+    [rewritten] = tmp_path.glob("candles/*second-load*/day=*")
+    assert rewritten.name == "day=2025-03-18"
 
 
 def test_snapshots_at_the_ends_of_the_calendar_are_reconciled(spark, tmp_path):

@@ -1,26 +1,43 @@
 """Streams give the batch result in any order of arrival, and wherever they are stopped."""
 
+import json
 import os
 import random
+from collections import Counter
 from contextlib import contextmanager
 from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import expected
-from tests.building import at, message, quote, read_rows, response, snapshot, write_rows
+from tests.building import (
+    amount,
+    at,
+    message,
+    quote,
+    read_rows,
+    response,
+    snapshot,
+    write_data,
+    write_rows,
+)
 from tests.comparing import assert_rows, assert_same_result, rows_of, run_sql
+from tests.expected import NOT_JSON
 from tickloom.jobs import JOBS
 from tickloom.plans.ingest.refine import Audit
-from tickloom.schema import QUOTE_COLUMNS, REFINED_COLUMNS
+from tickloom.plans.page.build import READY, PageFolder, build_page
+from tickloom.schema import QUOTE_COLUMNS, STORE_COLUMNS
+from tickloom.sources.datasets import read_store
 from tickloom.sources.folders import Folder
 from tickloom.sources.sinks import ConnectorSink, QuoteStore
 from tickloom.sources.topics import (
     KafkaTopic,
     ParquetTopic,
     TextTopic,
-    in_topic_order,
+    messages_as_records,
     records_as_messages,
     retained_topic,
 )
@@ -46,6 +63,19 @@ def stopped_at_first_commit(after: bool):
             yield
 
 
+@contextmanager
+def captured_console(spark):
+    """Collect what the JVM prints to its console."""
+    jvm = spark.sparkContext._jvm
+    console = getattr(getattr(jvm.scala, "Console$"), "MODULE$")
+    original, printed = console.out(), jvm.java.io.ByteArrayOutputStream()
+    console.setOutDirect(jvm.java.io.PrintStream(printed))
+    try:
+        yield printed
+    finally:
+        console.setOutDirect(original)
+
+
 def run_with_stops(spark, name, source, tables, tmp_path):
     """Deliver the tables in three shuffled parts, and stop the job within the first two."""
     data, work = tmp_path / "data", str(tmp_path / "work")
@@ -117,25 +147,78 @@ def test_alerts_do_not_depend_on_how_an_assets_rows_are_chunked(spark, set_conf,
     assert_rows(alerts.stream_price_alerts(spark, awkward_data), expected.alerts(awkward_data))
 
 
-def test_anchors_survive_stops_between_batches(spark, set_conf, awkward_data, tmp_path):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    messages = read_rows(awkward_data, "topic_messages")
-    for part in range(2):
-        path = tmp_path / "topic_messages.parquet" / f"{part}.parquet"
-        write_rows(path, "topic_messages", messages[part::2])
-    dump = retained_topic(spark, str(tmp_path))
-    topic = in_topic_order(dump, f"{tmp_path}/topic", {"maxFilesPerTrigger": "3"})
-    table = alerts.alerts_table(spark, str(tmp_path))
+def test_anchors_survive_stops_between_batches(spark, awkward_data, tmp_path):
+    topic = ParquetTopic(spark, tmp_path / "topic", {"maxFilesPerTrigger": "1"})
+    messages = retained_topic(spark, awkward_data).read()
+    for part in range(3):
+        topic.append(messages.where(f"message_id div 900 = {part}").repartition(3), f"part-{part}")
 
     def run():
-        alerts.start_alerts(topic.stream(), str(tmp_path), drain_in(tmp_path)).awaitTermination()
+        alerts.start_alerts(topic, str(tmp_path), drain_in(tmp_path)).awaitTermination()
 
     for after in (True, False):
         with stopped_at_first_commit(after):
             run()
     run()
+    table = alerts.AlertLog(spark, str(tmp_path)).alerts
     assert len(table.folder.find("commit=*")) == 3
-    assert_rows(table.read(), expected.alerts(awkward_data))
+    assert_rows(table.read().drop("delivery"), expected.alerts(awkward_data))
+
+
+def test_alerts_fail_rather_than_go_backwards_in_the_topic(spark, tmp_path):
+    deliver(tmp_path / "topic_messages.parquet", 5, "a")
+    alerts.stream_price_alerts(spark, str(tmp_path), work_dir=str(tmp_path))
+    deliver(tmp_path / "topic_messages.parquet", 4, "a")
+    with pytest.raises(StreamingQueryException, match="went backwards for a"):
+        alerts.stream_price_alerts(spark, str(tmp_path), work_dir=str(tmp_path))
+
+
+def test_crossings_are_exact_for_prices_that_doubles_cannot_tell_apart():
+    limit = 105 * 10**28
+    prices = pa.array([amount(10**30)] * 200 + [amount(limit - 1), amount(limit)])
+    rough = np.array(prices.to_pylist(), float)
+    found = alerts.crossings(prices, rough, amount(10**30), alerts.ALERT_MOVE)
+    assert list(found) == [(201, limit)]
+
+
+def test_published_messages_arrive_in_order_with_their_alerts(spark, sample_data, tmp_path):
+    rows = sorted(read_rows(sample_data, "feed_responses"), key=lambda row: row["response_id"])
+    for run, landed in enumerate([rows[:100], rows[100:]]):
+        for part in range(2):
+            path = tmp_path / "feed_responses.parquet" / f"{run}-{part}.parquet"
+            write_rows(path, "feed_responses", landed[::-1][part::2])
+        delivered = JOBS["publish_in_order"](spark, str(tmp_path), str(tmp_path))
+
+    lines = sorted(line for line in expected.response_lines(sample_data) if line[2] is not NOT_JSON)
+    texts = [
+        message(place, json.dumps(line[2], default=str)) for place, line in enumerate(lines, 1)
+    ]
+    raised = Counter(
+        expected.alerts_by_message(write_data(tmp_path / "flat", topic_messages=texts))
+    )
+    assert raised
+    assert_rows(
+        delivered, [(place, *line[:2], raised[place]) for place, line in enumerate(lines, 1)]
+    )
+
+
+def test_a_text_topic_keeps_the_order_of_its_messages(spark, tmp_path):
+    topic = TextTopic(spark, tmp_path)
+    for start in (0, 2500):
+        numbers = spark.range(start, start + 2500).repartition(4)
+        topic.append(numbers.selectExpr("id AS message_id", "string(id) AS value"), f"from-{start}")
+    values = topic.read().orderBy("message_id", "part_no").select("value").collect()
+    assert [int(value) for (value,) in values] == list(range(5000))
+
+
+def test_kafka_gets_a_batch_in_order_under_one_key(spark):
+    numbers = spark.range(200).repartition(4)
+    messages = numbers.selectExpr(
+        "id div 2 AS message_id", "id % 2 AS part_no", "string(id) AS value"
+    )
+    records = messages_as_records(messages, "key")
+    assert records.rdd.getNumPartitions() == 1
+    assert rows_of(records) == [("key", b"%d" % number) for number in range(200)]
 
 
 def test_starting_at_the_end_skips_only_the_first_backlog(spark, tmp_path):
@@ -176,14 +259,29 @@ def test_a_running_stream_takes_messages_as_they_come(spark, tmp_path):
 
 @pytest.mark.parametrize("sink_format", ["json", "console"])
 def test_any_spark_format_can_be_the_sink(spark, tmp_path, sink_format):
-    deliver(tmp_path / "topic", 0, "a", "b")
+    deliver(tmp_path / "topic", 0, "first-asset", "second-asset")
     sink = ConnectorSink(sink_format, {"path": f"{tmp_path}/out", "ignoreNullFields": "false"})
-    query = start_refining(ParquetTopic(spark, tmp_path / "topic"), sink, drain_in(tmp_path))
-    query.awaitTermination()
+    with captured_console(spark) as printed:
+        query = start_refining(ParquetTopic(spark, tmp_path / "topic"), sink, drain_in(tmp_path))
+        query.awaitTermination()
     assert query.lastProgress["numInputRows"] >= 1 and "path" not in repr(sink)
     if sink_format == "json":
         written = spark.read.json(f"{tmp_path}/out")
-        assert (written.count(), set(written.columns)) == (2, set(REFINED_COLUMNS))
+        assert (written.count(), set(written.columns)) == (2, set(STORE_COLUMNS))
+    else:
+        assert all(
+            text in printed.toString() for text in ("first-asset", "second-asset", "1.00000")
+        )
+
+
+def test_the_page_is_the_same_whichever_format_holds_the_store(spark, awkward_data, tmp_path):
+    JOBS["connector_page"](spark, awkward_data, work_dir=f"{tmp_path}/json")
+    JOBS["stream_refine"](spark, awkward_data, work_dir=f"{tmp_path}/parquet")
+    from_json = PageFolder(spark, f"{tmp_path}/json/page").read()
+    from_parquet = build_page(read_store(spark, f"{tmp_path}/parquet/quotes"), f"{tmp_path}/page")
+    assert from_json.status == READY
+    for table in ("symbols", "header", "series", "ranking"):
+        assert_same_result(getattr(from_json, table), getattr(from_parquet, table))
 
 
 def test_kafka_records_become_messages(spark):
