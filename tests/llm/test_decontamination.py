@@ -27,7 +27,7 @@ def benchmark_of(spark, texts, **options):
 def test_hits_agree_with_their_statement(spark, corpus_dir):
     expected = run_sql(corpus_dir, BENCHMARK_HITS_SQL)
     assert any(expected["contaminated"].to_pylist())
-    assert_same_result(benchmark_overlap(spark, corpus_dir).drop("longest_match"), expected)
+    assert_same_result(benchmark_overlap(spark, corpus_dir), expected)
 
 
 @pytest.mark.parametrize("seed", range(10))
@@ -79,10 +79,12 @@ def test_a_match_counts_by_its_length_or_by_its_share_of_the_item(spark):
     assert found == [(3, [(3, 10)]), (0, []), (0, []), (6, [(0, 11)])]
 
 
-def test_passages_are_cut_out_and_clean_documents_stay_as_they_are(spark):
+@pytest.mark.parametrize("automaton_bytes", [70, 10_000])
+def test_passages_are_cut_out_and_clean_documents_stay_as_they_are(spark, automaton_bytes):
     before, after = prose(1), prose(2)
     texts = [before, None, "", f"{before} ({ITEM}) {after}", f"see {ITEM}", f"{before} p {ITEM} q"]
     docs = with_clashing_columns(documents(spark, texts))
-    cleaned = benchmark_of(spark, [ITEM, "p q"]).remove_from(docs)
+    cleaned = benchmark_of(spark, [ITEM, "p q"], automaton_bytes=automaton_bytes).remove_from(docs)
     assert cleaned.columns == docs.columns and "Exchange" not in plan_of(cleaned)
+    assert plan_of(cleaned).count("ArrowEvalPython") == 1
     assert_rows(cleaned.select("doc_id", "text"), enumerate([*texts[:3], f"{before} (\n) {after}"]))

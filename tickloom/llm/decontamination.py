@@ -8,12 +8,11 @@ found whatever its punctuation and spacing.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import batches
@@ -27,7 +26,7 @@ AUTOMATON_BYTES = 8 * 2**20
 _SPANS = "array<struct<start: int, stop: int>>"
 _OVERLAP = (
     "struct<n_words: long, n_hit: long, longest_match: long, item_ids: array<string>, "
-    f"spans: {_SPANS}, remainder: string>"
+    f"spans: {_SPANS}, remainder: string, matches_anew: boolean>"
 )
 
 
@@ -86,16 +85,24 @@ class _ItemIndex:
         texts, items = _distinct_pairs(*map(np.concatenate, zip(*found)))
         return batches.as_lists(self._ids.take(items), np.searchsorted(texts, np.arange(count + 1)))
 
-    def overlaps(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
-        """The texts' overlaps with these items. Hits and spans include the `earlier` ones."""
+    def _match(self, texts: pa.Array) -> tuple[batches.Words, np.ndarray, np.ndarray]:
+        """The words, and at each the length of the longest match and the window that ends there."""
         words = batches.split_words(texts, batches.NOT_ALPHANUMERIC)
-        owners, edges = batches.owners_of(words.bounds), batches.flat_bytes(texts)[1]
         symbols = batches.places_in(self._vocabulary, words.values)
         states, lengths = self._automaton.scan(symbols, words.bounds)
-        windows = self._automaton.longest_patterns(states, lengths)
+        return words, lengths, self._automaton.longest_patterns(states, lengths)
+
+    def _any_match(self, texts: pa.Array) -> np.ndarray:
+        words, _, windows = self._match(texts)
+        return batches.sums_of(windows != NO_PATTERN, words.bounds) > 0
+
+    def overlaps(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
+        """The texts' overlaps with these items. Hits and spans include the `earlier` ones."""
+        words, lengths, windows = self._match(texts)
+        owners, edges = batches.owners_of(words.bounds), batches.flat_bytes(texts)[1]
         lasts = np.flatnonzero(windows != NO_PATTERN)
 
-        changes = np.zeros(len(symbols) + 1, np.int32)
+        changes = np.zeros(len(windows) + 1, np.int32)
         earlier_words = [np.searchsorted(words.starts, at) for at in _span_bytes(earlier, edges)]
         own_words = lasts + 1 - self._automaton.widths[windows[lasts]], lasts + 1
         for starts, stops in (earlier_words, own_words):
@@ -110,6 +117,7 @@ class _ItemIndex:
             stop=(words.ends[closing] - edges[owners[closing]]).astype(np.int32),
         )
         spans = batches.as_lists(places, np.searchsorted(opening, words.bounds))
+        remainders = _remainders(texts, spans)
         longest = earlier.field("longest_match").to_numpy().copy()
         np.maximum.at(longest, owners[lasts], lengths[lasts])
         return batches.as_struct(
@@ -118,7 +126,8 @@ class _ItemIndex:
             longest_match=longest,
             item_ids=self._item_ids(owners[lasts], windows[lasts], len(texts)),
             spans=spans,
-            remainder=_remainders(texts, spans),
+            remainder=remainders,
+            matches_anew=self._any_match(remainders),
         )
 
 
@@ -140,50 +149,53 @@ class Benchmark:
         total = self._items.agg(F.sum(size)).first()[0]
         self._parts = math.ceil((total or 1) / automaton_bytes)
 
-    def _indexes(self) -> Iterator[_ItemIndex]:
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(self._parts))
-        for number in range(self._parts):
-            yield _ItemIndex(self._items.dropna().where(part == number).toArrow(), self._limits)
+    def _index(self, part: int) -> _ItemIndex:
+        in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(self._parts)) == part
+        return _ItemIndex(self._items.dropna().where(in_part).toArrow(), self._limits)
 
-    def _with_overlap(self, docs: DataFrame, text: Column, name: str) -> DataFrame:
+    def _with_overlap(self, docs: DataFrame, name: str) -> DataFrame:
+        """Pass through all automata, and on until each has seen the final remainder."""
         nothing = '{"longest_match": 0, "item_ids": [], "spans": []}'
-        docs = docs.withColumn(name, F.from_json(F.lit(nothing), _OVERLAP))
-        for number, index in enumerate(self._indexes()):
-            shared = batches.shared_with_tasks(docs.sparkSession, index)
+        docs, earlier = docs.withColumn(name, F.from_json(F.lit(nothing), _OVERLAP)), F.col(name)
+        for turn in range(2 * self._parts - 1):
+            shared = batches.shared_with_tasks(docs.sparkSession, self._index(turn % self._parts))
             scan = batches.text_function(
                 lambda *columns, shared=shared: shared.value.overlaps(*columns), _OVERLAP
             )
-            found = scan(text, name)
-            item_ids = F.array_union(found["item_ids"], F.col(name)["item_ids"])
-            merged = found.withField("item_ids", F.sort_array(item_ids))
+            found = scan("text", name)
+            item_ids = F.sort_array(F.array_union(found["item_ids"], earlier["item_ids"]))
+            anew = found["matches_anew"] | (earlier["matches_anew"] & F.lit(turn >= self._parts))
+            merged = found.withField("item_ids", item_ids).withField("matches_anew", anew)
             # Writing the rows in between keeps a task from holding two automata.
-            docs = (staged(docs, "decontamination") if number else docs).withColumn(name, merged)
+            docs = (staged(docs, "decontamination") if turn else docs).withColumn(name, merged)
         return docs
 
     def find_in(self, docs: DataFrame) -> DataFrame:
         """Add to every document how it overlaps with the items.
 
         `n_hit` of its `n_words` lie in matches that count, the longest having `longest_match`
-        words. `spans` are the runs of such words, as UTF-8 byte offsets from `start` up to `stop`,
-        and `remainder` is the text without them, or null if there are none. `item_ids` names the
-        matched items, sorted as strings. Null and empty texts have no words, and repeated rows are
-        all returned.
+        words. `item_ids` names the matched items, sorted as strings. `spans` are the runs of such
+        words, as UTF-8 byte offsets from `start` up to `stop`. `remainder` is the text without
+        them, or null if there are none, and `matches_anew` tells whether the words that this brings
+        together form a match. Null and empty texts have no words; repeated rows are all returned.
         """
         name = free_name(docs, "_overlap")
-        return with_fields(self._with_overlap(docs, F.col("text"), name), F.col(name)).drop(name)
+        return with_fields(self._with_overlap(docs, name), F.col(name)).drop(name)
 
     def remove_from(self, docs: DataFrame, max_hit_share: float = 0.5) -> DataFrame:
-        """Replace every matched span of `text` with a line break, and change nothing else.
+        """Replace every matched span of `text` with a line break, and update any `n_chars`.
 
         A document goes altogether if more than `max_hit_share` of its words are hit, or if the
-        words around a removed span form a match themselves. Null and empty texts stay.
+        words around a removed span form a match themselves. Documents without a match, null and
+        empty ones too, stay exactly as they are.
         """
         name = free_name(docs, "_overlap")
-        first, second = F.col(name), free_name(docs, "_remaining")
-        cut = self._with_overlap(docs, F.col("text"), name)
-        cut = cut.withColumn("text", F.coalesce(first["remainder"], "text"))
-        checked = self._with_overlap(cut, first["remainder"], second)
-        stays = (first["n_hit"] <= max_hit_share * first["n_words"]) & (F.col(second)["n_hit"] == 0)
-        # A filter would be pushed below the scans and make Spark run each of them twice.
+        found, remainder = F.col(name), F.col(name)["remainder"]
+        stays = (found["n_hit"] <= max_hit_share * found["n_words"]) & ~found["matches_anew"]
+        changed = {"text": F.coalesce(remainder, "text")}
+        if "n_chars" in docs.columns:
+            changed["n_chars"] = F.coalesce(F.length(remainder), "n_chars")
+        # A filter would be pushed below the scan and make Spark run it twice.
         once_if_stays = F.explode(F.array_repeat(F.lit(0), stays.cast("int")))
-        return checked.withColumn(second, once_if_stays).drop(name, second)
+        cut = self._with_overlap(docs, name).withColumns(changed)
+        return cut.withColumn(name, once_if_stays).drop(name)
