@@ -2,7 +2,7 @@ from tests.comparing import assert_rows, assert_same_result
 from tests.llm.corpora import documents, plan_of, prose, run_sql, with_clashing_columns
 from tickloom.llm.quality_rules import RULES, Rule, apply_rules, passing_rules
 from tickloom.llm.queries import quality_rule_verdicts
-from tickloom.llm.statements import QUALITY_COUNTS_SQL
+from tickloom.llm.statements import QUALITY_VERDICTS_SQL
 
 WORDS = prose(1).split()
 LINES = [" ".join(WORDS[at : at + 10]) for at in range(0, len(WORDS), 10)]
@@ -19,9 +19,9 @@ BROKEN = {
 }
 
 
-def test_counts_agree_with_their_statement(spark, corpus_dir):
+def test_verdicts_agree_with_their_statement(spark, corpus_dir):
     result = quality_rule_verdicts(spark, corpus_dir)
-    assert_same_result(result.drop("kept", "failed_rules"), run_sql(corpus_dir, QUALITY_COUNTS_SQL))
+    assert_same_result(result, run_sql(corpus_dir, QUALITY_VERDICTS_SQL))
     assert result.where("base_failed AND kept").isEmpty()
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.corpora import ITEM, prose, write_corpus
 from tickloom.llm import queries
+from tickloom.llm.__main__ import main
 
 PREDICTIONS = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
 COLUMNS = {
@@ -23,11 +24,11 @@ COLUMNS = {
     queries.url_verdicts: "page_id:bigint,host:string,path:string,rule:string,verdict:string,"
     "inherited_rule:string",
     queries.benchmark_overlap: "doc_id:bigint,n_words:bigint,n_hit:bigint,n_items:bigint,"
-    "items_sha256:string,contaminated:boolean,longest_match:bigint",
+    "items_sha256:string,contaminated:boolean",
 }
 
 
-@pytest.mark.parametrize("query", COLUMNS)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus, query):
     result = query(spark, empty_corpus)
     assert result.schema.simpleString() == f"struct<{COLUMNS[query]}>"
@@ -46,3 +47,10 @@ def test_repeated_rows_and_null_ids_are_all_returned(spark, tmp_path, query):
     )
     ids = [row[0] for row in query(spark, folder).collect()]
     assert (ids.count(1), ids.count(None)) == (3, 3)
+
+
+def test_a_query_runs_from_the_command_line(spark, small_data, tmp_path):
+    folders = f"--output {tmp_path}/shards --report {tmp_path}/report"
+    main(f"shuffled_shards --data {small_data} {folders}".split())
+    written = [f"{tmp_path}/shards", f"{tmp_path}/report", f"{small_data}/documents.parquet"]
+    assert len({spark.read.parquet(path).count() for path in written}) == 1

@@ -37,10 +37,8 @@ def test_blocks_spread_to_all_aliases_but_not_over_an_explicit_allow(spark):
         (None, canonical("http://x.net/es/1"), "allow", None),
         ("no scheme", canonical("http://e.org/1"), "allow", None),
     ]
-    redirects = spark.createDataFrame(
-        [("http://short.org/z", "http://hop.org"), ("http://hop.org", "http://c.org"), (None, None)],
-        "url string, target string",
-    )
+    hops = [("http://short.org/z", "http://hop.org"), ("http://hop.org", "http://c.org")]
+    redirects = spark.createDataFrame([*hops, (None, None)], "url string, target string")
     judged = judge_urls(pages_of(spark, cases), URL_RULES, redirects)
     assert_rows(judged.select("url", "html", "verdict", "inherited_rule"), cases)
 

@@ -133,7 +133,7 @@ def token_digests(docs: DataFrame) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `token_digests` of every document."""
+    """Every document's number of tokens, and digests of its ids and of their decoded text."""
     return token_digests(read_table(spark, data_dir, "documents"))
 
 
@@ -153,5 +153,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
     )
+
+
+QUERIES = (
+    url_verdicts,
+    quality_rule_verdicts,
+    quality_scores,
+    toxicity_scores,
+    language_model_scores,
+    simhash_groups,
+    benchmark_overlap,
+    bpe_round_trip,
+    shuffled_shards,
+    training_sequences,
+)

@@ -1,7 +1,9 @@
 """Results restated in plain DuckDB SQL, for the tests and with no regard for scale."""
 
-#: The counts of `quality_rule_verdicts`, and whether they break a base rule.
-QUALITY_COUNTS_SQL = r"""
+from tickloom.llm.stop_words import STOP_WORDS
+
+#: `quality_rule_verdicts`.
+QUALITY_VERDICTS_SQL = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body,
         regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
@@ -18,14 +20,34 @@ WITH split AS (
     QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS t(step) GROUP BY 1
+), stops AS (
+    SELECT doc_id, count(*) AS n_stop_words FROM placed
+    WHERE word IN (SELECT unnest([form, upper(form[1]) || form[2:]])
+                   FROM unnest({sorted(STOP_WORDS)}) AS t(form))
+    GROUP BY doc_id
+), judged AS (
+    SELECT doc_id, len(words) AS n_words,
+        length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n, 0) AS n_repeat_words,
+        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+        concat_ws(',',
+            if(n_words < 50, 'too_short', NULL),
+            if(2 * n_repeat_words > n_words, 'repeated_phrases', NULL),
+            if(word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words, 'word_length', NULL),
+            if(10 * n_symbols > n_words, 'symbols', NULL),
+            if(50 * coalesce(n_stop_words, 0) < n_words, 'few_stop_words', NULL),
+            if(length(array_to_string(list_distinct(lines), ''))
+                < 0.7 * length(array_to_string(lines, '')), 'repeated_lines', NULL),
+            if(len([1 FOR line IN lines IF regexp_matches(line, '^\s*[-*•‣◦▪]\s')])
+                > 0.9 * len(lines), 'bullet_lines', NULL),
+            if(len([1 FOR line IN lines IF regexp_matches(right(line, 8), '(\.\.\.|…)\s*$')])
+                > 0.3 * len(lines), 'ellipsis_lines', NULL)
+        ) AS failed_rules
+    FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN stops USING (doc_id)
 )
-SELECT doc_id, len(words) AS n_words,
-    length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
-    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-    coalesce(n, 0) AS n_repeat_words,
-    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM split LEFT JOIN covered USING (doc_id)
+SELECT * EXCLUDE (failed_rules), failed_rules = '' AS kept, failed_rules FROM judged
 """
 
 #: The host, path and fitting rule of `url_verdicts`, with that rule's verdict.
@@ -46,7 +68,7 @@ FROM parts p LEFT JOIN rules r
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
 
-#: `benchmark_overlap` without its longest match.
+#: `benchmark_overlap`.
 BENCHMARK_HITS_SQL = r"""
 WITH texts AS (
     SELECT false AS is_item, doc_id AS id, text FROM documents

@@ -144,7 +144,9 @@ def _blocked_addresses(pages: DataFrame, links: DataFrame, rules: Sequence[UrlRu
 def judge_urls(
     pages: DataFrame, rules: Sequence[UrlRule], redirects: DataFrame | None = None
 ) -> DataFrame:
-    """Add `host`, `path`, `rule`, `verdict` and `inherited_rule` to pages with `url` and `html`.
+    """Add `host`, `path`, `rule`, `verdict` and `inherited_rule` to pages.
+
+    Pages have a `page_id`, a `url` and their `html`.
 
     The longest rule that fits decides, so a URL that is explicitly allowed stays allowed whatever
     its aliases are. Without a rule, a page is blocked if a rule blocks any of its aliases, also one
