@@ -7,7 +7,6 @@ no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import read_table, staged
 from tickloom.llm.decontamination import Benchmark
@@ -34,9 +33,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out, count `n_chars` anew, and drop what is mostly benchmark."""
-    cleaned = Benchmark(read_table(spark, sf_dir, "benchmark")).remove_from(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    """Cut benchmark passages out of the texts, and drop what is mostly benchmark."""
+    return Benchmark(read_table(spark, sf_dir, "benchmark")).remove_from(docs)
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
