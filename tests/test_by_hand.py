@@ -172,3 +172,11 @@ def test_a_chart_keeps_peaks_whose_sum_overflows(spark, tmp_path):
     rows = [quote("a", at(second), price) for second, price in prices]
     points = run(spark, tmp_path, "chart_downsample", rows, width=1).select("priceUsd")
     assert_rows(points, [(1.0,), (1e33,), (-5e32,), (1.0,)])
+
+
+def test_a_huge_negative_volume_does_not_hide_an_assets_other_faults(spark, tmp_path):
+    rows = [quote("a", at(300 * step), 100 + step % 3) for step in range(200)]
+    rows += [quote("a", at(9000), 900), quote("a", at(30_000), 100, volumeUsd24Hr=-(10**9))]
+    scores = run(spark, tmp_path, "quote_anomaly_scores", rows)
+    flagged = scores.where("is_anomaly").select("timestamp", "main_signal")
+    assert_rows(flagged, [(at(9000), "price"), (at(30_000), "volume")])

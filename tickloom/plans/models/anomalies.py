@@ -1,11 +1,10 @@
 """How unusual each quote is, measured against its own asset's habits.
 
 A quote's price, volume, supply and rank are compared with the median of the three quotes before it,
-so a single bad quote does not also accuse its successor. After a pause in the polling those say
-little, and the three after it are used. Each asset's covariance of these four moves is learned from
-their fourth roots, on which the faults themselves have little hold. The score is the Mahalanobis
-distance: a move counts more if it is large for the asset, or comes without the moves that usually
-go with it.
+so a single bad quote does not also accuse its successor. Each asset's covariance of these four
+moves is learned from their fourth roots, on which the faults themselves have little hold. The score
+is the Mahalanobis distance: a move counts more if it is large for the asset, or comes without the
+moves that usually go with it.
 """
 
 from itertools import combinations_with_replacement
@@ -29,8 +28,6 @@ _NOISE_FLOORS = {"price": 5e-4, "volume": 5e-3, "supply": 1e-3, "rank": 1.0}
 _SIGNALS = tuple(_NOISE_FLOORS)
 _PAIRS = tuple(combinations_with_replacement(range(len(_SIGNALS)), 2))
 _BASELINE_QUOTES = 3
-# A quote follows a pause if the earlier quotes are this many times as far away as the later ones.
-_PAUSE_FACTOR = 3
 # The mean square root of the size of a standard normal variable.
 _NORMAL_ROOT = 0.8222
 
@@ -39,7 +36,9 @@ def _levels() -> Column:
     """A quote's time and signals, on scales where steps are comparable. A stored 0 is unknown."""
 
     def magnitude(name: str) -> Column:
-        return F.asinh(F.nullifzero(F.col(name).cast("double")))
+        # Spark's `asinh` of a large negative number is infinite.
+        value = F.nullifzero(F.col(name).cast("double"))
+        return F.signum(value) * F.asinh(F.abs(value))
 
     return F.struct(
         epoch_seconds("timestamp").alias("second"),
@@ -50,9 +49,9 @@ def _levels() -> Column:
     )
 
 
-def _step(side: str, name: str) -> Column:
-    """A level less the median of the three on one side, or the nearest known if one is not."""
-    a, b, c = (F.col(side)[away][name] for away in range(_BASELINE_QUOTES))
+def _step(name: str) -> Column:
+    """A level less the median of the three before it, or the last known of them if one is not."""
+    a, b, c = (F.col("earlier")[back][name] for back in range(_BASELINE_QUOTES))
     median = F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
     baseline = F.when((a + b + c).isNull(), F.coalesce(a, b, c)).otherwise(median)
     return F.col("levels")[name] - baseline
@@ -61,20 +60,15 @@ def _step(side: str, name: str) -> Column:
 def _moves(quotes: DataFrame) -> DataFrame:
     """The signals' moves, scaled to one poll interval. An unknown value does not move."""
 
-    def sides(order: WindowSpec) -> dict[str, Column]:
-        return {
-            side: F.array(*(shift("levels", n + 1).over(order) for n in range(_BASELINE_QUOTES)))
-            for side, shift in (("earlier", F.lag), ("later", F.lead))
-        }
+    def earlier(order: WindowSpec) -> dict[str, Column]:
+        lags = [F.lag("levels", back + 1).over(order) for back in range(_BASELINE_QUOTES)]
+        return {"earlier": F.array(*lags)}
 
     levels = quotes.select("id", "timestamp", _levels().alias("levels"))
-    behind, ahead = _step("earlier", "second"), -_step("later", "second")
-    after_pause = behind.isNull() | (behind > _PAUSE_FACTOR * (ahead + POLL_SECONDS))
-    pace = F.sqrt(F.greatest(F.abs(_step("side", "second")) / POLL_SECONDS, F.lit(1.0)))
-    moves = [F.zeroifnull(_step("side", name) / F.col("pace")).alias(name) for name in _SIGNALS]
+    pace = F.sqrt(F.greatest(_step("second") / POLL_SECONDS, F.lit(1.0)))
+    moves = [F.zeroifnull(_step(name) / F.col("pace")).alias(name) for name in _SIGNALS]
     return (
-        with_neighbours(levels, ["id"], sides, reach=_BASELINE_QUOTES)
-        .withColumn("side", F.when(after_pause, F.col("later")).otherwise(F.col("earlier")))
+        with_neighbours(levels, ["id"], earlier, reach=_BASELINE_QUOTES)
         .withColumn("pace", pace)
         .select("id", "timestamp", F.to_date("timestamp").alias("day"), *moves)
     )
