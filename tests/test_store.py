@@ -69,9 +69,11 @@ def test_only_written_and_named_days_are_replaced(spark, tmp_path):
 
 def test_a_writer_retires_only_its_own_old_versions(spark, tmp_path):
     CurrentTable(spark, tmp_path, "id bigint").replace(spark.range(1), "earlier-run")
-    table = CurrentTable(spark, tmp_path, "id bigint")
+    table, reader = (CurrentTable(spark, tmp_path, "id bigint") for _ in range(2))
     for version in range(15):
         table.replace(spark.range(version, version + 1, numPartitions=1), f"v{version}")
+        if version in (0, 14):
+            assert_rows(reader.read(), [(version,)])
     assert_rows(table.read(), [(14,)])
     remaining = [path.parent.name.split("_")[1] for path in sorted(tmp_path.glob("*/part=all"))]
     assert remaining == ["earlier-run", *(f"v{version}" for version in range(3, 15))]

@@ -31,8 +31,8 @@ class Commits:
 
     def by_label(self) -> dict[str, str]:
         """Each commit's folder name, oldest first."""
-        newest = next(reversed(self._names.values()), None)
-        if newest is None or (self.folder / f"{newest}/{_FOLLOWED}").exists():
+        newest = self._names and self.folder / next(reversed(self._names.values()))
+        if not newest or not newest.exists() or (newest / _FOLLOWED).exists():
             self._names = {name.partition("_")[2]: name for name in self.folder.find("commit=*")}
         return self._names
 

@@ -89,14 +89,14 @@ class _FolderTopic:
     def in_order(self, start: str = "earliest") -> Batches:
         """A batch takes whole commits, and `maxFilesPerTrigger` counts those.
 
-        Files from elsewhere may hold their messages in any order, so by default a batch takes all
-        that have arrived.
+        A folder that another program fills has no commits. Its files may hold their messages in any
+        order, so by default a batch takes all that have arrived.
         """
         if not (self.commits.folder / "_published").exists():
             return Batches(self._files(split_backlog=False))
 
         def whole_commits(batch: DataFrame) -> DataFrame:
-            return self._load([path.rpartition("/")[0] for (path,) in batch.collect()])
+            return self._load(sorted({path.rpartition("/")[0] for (path,) in batch.collect()}))
 
         limits = {name: value for name, value in self._options.items() if "PerTrigger" in name}
         limits = limits or {"maxFilesPerTrigger": str(_COMMITS_PER_BATCH)}
