@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +79,17 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("own").alias(name) for name in CLASHING_NAMES))
 
 
+def failing_at_first(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them dies at the end of its first attempt."""
+
+    def die_once(parts):
+        yield from parts
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("planned failure")
+
+    return rows.coalesce(2).mapInArrow(die_once, rows.schema)
+
+
 def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
     for table in SCHEMAS:
         pq.write_table(as_table(table, tables.get(table, [])), folder / f"{table}.parquet")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tests.llm.corpora import documents, frame, texts_in, with_clashing_columns
+from tests.llm.corpora import documents, failing_at_first, frame, texts_in, with_clashing_columns
 from tickloom.llm.queries import SHARDS, shuffled_shards
 from tickloom.llm.sharding import fisher_yates, shuffle_into_shards
 
@@ -33,7 +33,7 @@ def test_all_orders_of_a_bucket_are_equally_likely():
     assert len(orders) == 24 and 420 < min(orders.values()) <= max(orders.values()) < 580
 
 
-def test_the_order_follows_the_seed_and_not_the_partitioning(spark, tmp_path):
+def test_the_order_follows_the_seed_and_not_partitions_or_retries(spark, tmp_path):
     docs = documents(spark, ["text"] * 2000)
 
     def order(rows, seed, name):
@@ -43,6 +43,7 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark, tmp_path):
 
     first = order(docs, 1, "first")
     assert first == order(docs.repartition(5), 1, "dealt") != order(docs, 2, "other")
+    assert first == order(failing_at_first(docs), 1, "retried")
     assert abs(np.corrcoef(first, range(2000))[0, 1]) < 0.08
     for shard in Path(tmp_path, "first").glob("shard=*"):
         files = [pq.read_table(file)["slot"] for file in sorted(shard.glob("part-*"))]

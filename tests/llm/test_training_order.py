@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD_TEXTS, documents, frame, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, failing_at_first, frame, with_clashing_columns
 from tickloom.llm.bpe import tokenizer_file
 from tickloom.llm.queries import BYTE_TOKENIZER
 from tickloom.llm.training_order import (
@@ -68,7 +68,8 @@ def test_a_damaged_record_is_noticed(written):
         layout.records_in(bytes(data))
 
 
-def test_repeated_rows_and_null_ids_are_written(spark, tmp_path):
-    docs = frame(spark, "documents", [(1, "a"), (1, "a"), (None, "a"), (None, None)])
+def test_repeated_rows_and_null_ids_are_written_once_despite_retries(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, None)]
+    docs = failing_at_first(frame(spark, "documents", rows))
     write_training_order(docs, f"{tmp_path}/shards", tokenizer_file(BYTE_TOKENIZER), 7)
     assert sorted(*resume_from(f"{tmp_path}/shards")) == [64] * 3 + [END] * 4
