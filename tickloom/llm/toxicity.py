@@ -25,8 +25,10 @@ MAX_VOTERS = 22
 
 # How telling a term must be to enter a lexicon, and to be offered to the classifier.
 _MINED_PRECISION, _FEATURE_PRECISION = 0.6, 0.5
+# Multiples of this add up exactly, so the model does not depend on the order of rows.
+_LABEL_STEP = 2.0**-20
 _ITERATIONS = 400
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.2
 # The prior on a term's weight: lasso drops terms that others explain, and ridge keeps it finite.
 _LASSO, _RIDGE = 0.3, 0.01
 
@@ -70,7 +72,7 @@ def _fit_weights(hits: Hits, held: np.ndarray, flagged: np.ndarray, terms: int)
         gradient = np.append(slopes + _LASSO + _RIDGE * weights[:-1], intercept)
         momentum += 0.1 * (gradient - momentum)
         spread += 0.05 * (gradient**2 - spread)
-        rate = 2 * _LEARNING_RATE * (1 - iteration / _ITERATIONS)
+        rate = _LEARNING_RATE * (1 - iteration / _ITERATIONS)
         weights -= rate * momentum / (np.sqrt(spread) + 1e-9)
         weights[:-1] = weights[:-1].clip(0)
     return weights
@@ -120,7 +122,7 @@ def fit_toxicity_model(
 
     At most `max_labels` labels are used, to mine lexicons and to anchor the label model, which sees
     the votes on all documents. The classifier has at most `max_terms` terms, and is fitted on a
-    hashed sample of about `max_examples` documents as the label model labels them.
+    hashed sample of about `max_examples` documents, labelled by that model where need be.
 
     Null labels are ignored, and without any the fixed voters do the teaching. Null texts are empty
     and repeated rows count each time. Without documents, nothing is scored as toxic.
@@ -133,7 +135,8 @@ def fit_toxicity_model(
 
     def inferred(part: pa.RecordBatch, batch: TermBatch) -> np.ndarray:
         given = part["label"].to_numpy(zero_copy_only=False)
-        return np.where(np.isnan(given), label_model.posteriors(votes_on(batch, voters)), given)
+        label = np.where(np.isnan(given), label_model.posteriors(votes_on(batch, voters)), given)
+        return np.round(label / _LABEL_STEP) * _LABEL_STEP
 
     sample = thinned(docs, "doc_id", max_examples)
     terms = telling_terms(sample, inferred, max_terms, _FEATURE_PRECISION)
