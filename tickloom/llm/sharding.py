@@ -65,7 +65,7 @@ def shuffle_into_shards(
     path: str,
     shards: int,
     seed: int = 0,
-    key: Sequence[str] = ("doc_id",),
+    key: Sequence[str] = ("doc_id", "text"),
     size: Column | None = None,
     bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
@@ -76,8 +76,9 @@ def shuffle_into_shards(
     parameters, not on how the input is partitioned. The input is read three times.
 
     `key` names the columns that are hashed, and `size` gives a record's bytes, by default
-    `document_size`. Records with null or equal keys are all kept. If so many share a key that a
-    bucket grows to twice its size, that bucket is scattered again. No records give no shards.
+    `document_size`. Records with null or equal keys are all kept, and equal ones may swap slots
+    between runs. If so many share a key that a bucket grows to twice its size, that bucket is
+    scattered again. No records give no shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
