@@ -1,13 +1,15 @@
-WITH seen AS (
+WITH refreshes(refresh_no, cutoff) AS (
+    VALUES (1, TIMESTAMP '2025-03-12'), (2, '2025-03-22'), (3, 'infinity')
+),
+seen AS (
     SELECT refresh_no, floats.*, max(floats.timestamp) OVER (PARTITION BY refresh_no) AS newest
-    FROM stored_floats floats JOIN stored_quotes USING (_id)
-    JOIN (VALUES (1, TIMESTAMP '2025-03-12'), (2, '2025-03-22'), (3, 'infinity'))
-        AS refreshes(refresh_no, cutoff) ON ingestAt < cutoff
+    FROM stored_floats floats JOIN stored_quotes USING (_id) JOIN refreshes ON ingestAt < cutoff
 ),
 symbols AS (
     SELECT refresh_no, symbol, min(rank) AS best_rank,
            row_number() OVER (PARTITION BY refresh_no ORDER BY min(rank) NULLS LAST, symbol) AS place
-    FROM seen WHERE symbol IS NOT NULL GROUP BY refresh_no, symbol
+    FROM stored_quotes JOIN refreshes ON ingestAt < cutoff
+    WHERE symbol IS NOT NULL GROUP BY refresh_no, symbol
 ),
 selection AS (
     FROM seen JOIN symbols USING (refresh_no, symbol) WHERE place = 1 AND day = newest::DATE
