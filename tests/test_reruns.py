@@ -114,6 +114,20 @@ def test_one_store_is_refined_compacted_and_refined_again(spark, tmp_path, monke
     assert_rows(quotes, [("a", at(), amount(9)), ("a", at(days=1), amount(2))])
 
 
+def test_a_fold_fails_rather_than_lose_a_batch_that_came_meanwhile(spark, tmp_path):
+    messages = topic_messages(spark, write_data(tmp_path, topic_messages=[priced(1, at(), 1)]))
+    store, stream = (QuoteStore(spark, tmp_path / "store") for _ in range(2))
+    load_messages(messages, stream, Audit(), "before")
+
+    def overtaken(rows):
+        load_messages(messages, stream, Audit(), "meanwhile")
+        return rows
+
+    with pytest.raises(OSError, match="appended to"):
+        store.fold(overtaken, lambda part: False, "all")
+    assert store.read().count() == 2
+
+
 def test_a_running_writer_never_lists_its_commits_again(spark, tmp_path, monkeypatch):
     for number in range(300):
         (tmp_path / f"store/commit={number:010}_old-{number}/day=2020-01-01").mkdir(parents=True)

@@ -44,19 +44,17 @@ def compact_closed_days(store: QuoteStore, first_open_day: date) -> None:
     """
     folds = [label for label in store.commits.by_label() if label.startswith(FOLDED)]
     was_open = folds[-1].rpartition("before-")[2] if folds else ""
-    parts = [
-        (day,)
-        for (day,), appended in store.parts().items()
-        if appended or (day and was_open <= day < first_open_day.isoformat())
-    ]
-    if not parts:
-        return
-    rows = store.read(parts)
-    is_closed = (F.col("day") < day_literal(first_open_day)).eqNullSafe(True)
-    distinct = with_day(drop_copies(rows.where(is_closed)).drop("copies"))
-    gathered = gathered_by_day(distinct.unionByName(rows.where(~is_closed)))
-    label = f"{store.commits.next_number()}-before-{first_open_day}"
-    store.fold(gathered.sortWithinPartitions("day", "symbol", "timestamp"), parts, label)
+
+    def has_closed_since(part: tuple) -> bool:
+        return part[0] is not None and was_open <= part[0] < first_open_day.isoformat()
+
+    def compacted(rows: DataFrame) -> DataFrame:
+        is_closed = (F.col("day") < day_literal(first_open_day)).eqNullSafe(True)
+        distinct = with_day(drop_copies(rows.where(is_closed)).drop("copies"))
+        gathered = gathered_by_day(distinct.unionByName(rows.where(~is_closed)))
+        return gathered.sortWithinPartitions("day", "symbol", "timestamp")
+
+    store.fold(compacted, has_closed_since, f"before-{first_open_day}")
 
 
 def thin_history(store: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:

@@ -4,7 +4,7 @@ A part is one partition folder, named by the tuple of its values. A batch reads
 own parts, so its cost does not grow with the table.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,20 +57,12 @@ def write_new_history(rows: DataFrame, path: str) -> DataFrame:
 
 
 class _CommittedTable:
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, by: Sequence[str] = ()):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.commits = Commits(self.folder)
         self.schema = StructType.fromDDL(schema)
         self._by = list(by)
-        self._format = file_format
         self._any_part = self._name(["*"] * len(by))
         self._holders: dict[str, list[str]] = {}
         self._holders_as_of: str | None = None
@@ -122,8 +114,9 @@ class _CommittedTable:
         """Commit rows, and an empty folder for each other part in `clearing`. Names the parts."""
         up_to_date = self._holders_as_of == self.commits.newest()
         with self.commits.adding(label) as attempt:
-            writer = rows.select(*self.schema.names).write
-            writer.save(attempt.path, self._format, partitionBy=self._by or None)
+            if label.startswith(FOLDED) and self._holders_as_of != self.commits.newest():
+                raise OSError(f"{self.folder.path} was appended to after it was read for a fold")
+            rows.select(*self.schema.names).write.parquet(attempt.path, partitionBy=self._by)
             written = set(attempt.find(self._any_part)) if self._by else {""}
             emptied = set(map(self._name, clearing)) - written
             for name in emptied:
@@ -139,7 +132,7 @@ class _CommittedTable:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        rows = reader.load([f"{self.folder.path}/{path}" for path in paths], self._format)
+        rows = reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
         return rows.select(*self.schema.names)
 
 
@@ -164,16 +157,20 @@ class AppendTable(_CommittedTable):
         commit = self.commits.by_label().get(label)
         return self._load([commit] if commit else [])
 
-    def parts(self) -> dict[tuple, bool]:
-        """Every part, its values as text, and whether it was appended to since the last fold."""
+    def fold(
+        self, rewrite: Callable[[DataFrame], DataFrame], also: Callable[[tuple], bool], name: str
+    ) -> None:
+        """Rewrite as one commit the parts appended to since the last fold, and those of `also`."""
         holders = self._current_holders()
-        return {_values_in(name): not self._replaces(held[-1]) for name, held in holders.items()}
-
-    def fold(self, rows: DataFrame, parts: Iterable[tuple], label: str) -> None:
-        """Let `rows` stand for some parts, which must include all that were appended to."""
-        if left_out := {part for part, appended in self.parts().items() if appended} - set(parts):
-            raise ValueError(f"a fold would lose the rows appended to {left_out}")
-        self._write(rows, FOLDED + label, parts)
+        names = [
+            part
+            for part, commits in holders.items()
+            if not self._replaces(commits[-1]) or also(_values_in(part))
+        ]
+        if names:
+            rows = self._load([f"{commit}/{part}" for part in names for commit in holders[part]])
+            label = f"{FOLDED}{self.commits.next_number()}-{name}"
+            self._write(rewrite(rows), label, map(_values_in, names))
 
 
 class RevisedTable(_CommittedTable):
