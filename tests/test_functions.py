@@ -133,8 +133,11 @@ def test_strict_parsing_agrees_with_python_on_damaged_texts(spark):
         strict.is_json,
         lambda x: strict.parse_object(strict.quote_fractions(x), "a string").isNotNull(),
         strict.compact,
+        strict.is_regular_json,
     )
-    for text, (valid, is_object, compacted) in zip(texts, found):
+    assert found[0][-1]
+    for text, (valid, is_object, compacted, regular) in zip(texts, found):
+        assert valid or not regular, text
         content = strict_json(text)
         assert (valid, is_object) == (content is not NOT_JSON, isinstance(content, dict)), text
         assert not valid or strict_json(compacted) == content

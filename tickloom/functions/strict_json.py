@@ -97,9 +97,10 @@ def compact(text: Column) -> Column:
     return F.regexp_replace(text, _NEXT_SPACE, "$1")
 
 
-def may_repeat_a_key(text: Column) -> Column:
-    """True for all valid JSON in which an object has a key twice, and for hardly any other."""
-    return F.try_parse_json(text).isNull()
+def is_regular_json(text: Column) -> Column:
+    """Like `is_json`, but false if an object has a key twice or the text is huge. Never null."""
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_SEAL}]")))
+    return F.try_variant_get(items, f"$[1].{_SEAL_KEY}", "boolean").isNotNull()
 
 
 def _last_of_each_key(text: str) -> str:

@@ -7,7 +7,7 @@ from tickloom.functions.strict_json import (
     compact,
     integer_of,
     is_json,
-    may_repeat_a_key,
+    is_regular_json,
     without_repeated_keys,
 )
 
@@ -28,19 +28,22 @@ def judge_lines(responses: DataFrame) -> DataFrame:
     """One row per non-empty line of a successful response, and one per failed response.
 
     `reason` is null for a line that is one JSON value, otherwise `not_json` or `failed_response`.
-    Lines end at LF, CRLF or CR, and `line_no` counts them from 1, empty ones included.
+    Lines end at LF, CRLF or CR, and `line_no` counts them from 1, empty ones included. Only the
+    few `irregular` lines are parsed twice.
     """
     lines = F.when(succeeded(), _lines(F.col("body")))
     numbered = responses.select("*", F.posexplode_outer(lines).alias("line_index", "line"))
-    reason = F.when(~succeeded(), "failed_response").when(~is_json(F.col("line")), "not_json")
-    return numbered.where(~succeeded() | (F.col("line") != "")).select(
+    filled = numbered.where(~succeeded() | (F.col("line") != ""))
+    not_json = F.col("irregular") & ~is_json(F.col("line"))
+    reason = F.when(~succeeded(), "failed_response").when(not_json, "not_json")
+    return filled.withColumn("irregular", ~is_regular_json(F.col("line"))).select(
         "response_id",
         "fetched_at",
         "status_code",
         (F.col("line_index") + 1).alias("line_no"),
         reason.alias("reason"),
         F.coalesce("line", "body").alias("text"),
-        may_repeat_a_key(F.col("line")).alias("irregular"),
+        "irregular",
     )
 
 

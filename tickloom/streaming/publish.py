@@ -19,7 +19,7 @@ from tickloom.sources.datasets import landing_position, stream_files, table_path
 from tickloom.sources.sinks import Sink
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import ParquetTopic
-from tickloom.sources.workspace import cached, work_folder
+from tickloom.sources.workspace import cached, run_together, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
 _log = logging.getLogger(__name__)
@@ -58,8 +58,12 @@ def start_publishing(
 
     def publish(batch: DataFrame, label: str) -> None:
         with cached(judge_lines(batch)) as lines:
-            rejects.append(lines.where("reason IS NOT NULL"), label)
-            topic.append(lines_as_messages(lines), label)
+            messages, rejected = lines_as_messages(lines), lines.where("reason IS NOT NULL")
+            run_together(
+                batch.sparkSession,
+                lambda: topic.append(messages, label),
+                lambda: rejects.append(rejected, label),
+            )
 
     return start_batches(responses, publish, schedule, spread_by="response_id")
 
