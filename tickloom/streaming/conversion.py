@@ -20,7 +20,7 @@ from tickloom.plans.quotes import HAS_PRICE
 from tickloom.schema import AMOUNT, REQUEST_SCHEMA, STORE_SCHEMA, schema_of
 from tickloom.sources.datasets import stream_files, table_path
 from tickloom.sources.tables import AppendTable, RevisedTable
-from tickloom.sources.workspace import work_folder
+from tickloom.sources.workspace import run_together, work_folder
 from tickloom.streaming.runner import Schedule, drain_in, start_batches
 
 LONGEST_WAIT = GAP_SECONDS
@@ -75,14 +75,19 @@ def start_converting(
     is_request = F.col("request_id").isNotNull()
 
     def answer(batch: DataFrame, label: str) -> None:
-        prices.append(batch.where(~is_request).hint("rebalance", "hour"), label)
-        hours = _hours_to_answer(batch)
-        earlier = answers.read((hour,) for hour in hours).select(*_REQUEST)
+        hours, new_prices = _hours_to_answer(batch), batch.where(~is_request)
+        asked = answers.read((hour,) for hour in hours).select(*_REQUEST)
+        quoted = prices.read((hour + ahead,) for hour in hours for ahead in (0, 1))
+        # A retry may find its own prices written already. A price that comes twice does no harm.
         answered = convert_at_next_quote(
-            earlier.unionByName(batch.where(is_request).select(*_REQUEST)),
-            prices.read((hour + ahead,) for hour in hours for ahead in (0, 1)),
+            asked.unionByName(batch.where(is_request).select(*asked.columns)),
+            quoted.unionByName(new_prices.select(*quoted.columns)),
+        ).withColumn("hour", epoch_hour("requested_at"))
+        run_together(
+            batch.sparkSession,
+            lambda: prices.append(new_prices.hint("rebalance", "hour"), label),
+            lambda: answers.replace(answered, label),
         )
-        answers.replace(answered.withColumn("hour", epoch_hour("requested_at")), label)
 
     priced = quotes.where(f"{IS_SELECTABLE} AND {HAS_PRICE}").select("symbol", *_PRICE)
     events = requests.select(*_REQUEST).unionByName(priced, allowMissingColumns=True)
