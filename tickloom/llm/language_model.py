@@ -234,10 +234,12 @@ def train_language_model(
     masses = _output_masses(counts, vocabulary)[order]
     vocabulary = replace(vocabulary, places=np.argsort(order).astype(np.uint32))
 
-    # A task reads several splits, so that its gradient still stands for a split's worth of text.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, texts.rdd.getNumPartitions() // updates)
     softmax = FactoredSoftmax.untrained(masses, hash_bits)
+    # Every task sends a whole gradient. So it gets a split's worth of its batch, and spare cores
+    # are used only as far as each task still has more tokens than there are weights.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, total // updates // softmax.weights.size)
+    tasks = max(1, worthwhile, texts.rdd.getNumPartitions() // updates)
     for number in range(updates):
         batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == number).coalesce(tasks)
         gradient = _gradient_counts(batch, vocabulary.own_outputs_only(), softmax)
