@@ -135,19 +135,19 @@ class PairMap:
         return self._values[self._index.get_indexer(self._keys(first, second))]
 
 
-def _slices(texts: pa.Array, most_bytes: int) -> list[slice]:
+def _slices(texts: pa.Array) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     total = ends.max(initial=1)
-    firsts = np.unique(ends * -(-total // most_bytes) // (total + 1), return_index=True)[1]
-    return [slice(start, stop) for start, stop in zip(firsts, [*firsts[1:], len(texts)])]
+    firsts = np.unique(ends * -(-total // SLICE_BYTES) // (total + 1), return_index=True)[1]
+    yield from map(slice, firsts, [*firsts[1:], len(texts)])
+    # A worker outlives its task, and Arrow would keep its peak beside that of numpy.
+    pa.default_memory_pool().release_unused()
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `most_bytes` of `text` at most. No text is cut."""
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `SLICE_BYTES` of `text` at most. No text is cut."""
     for batch in batches:
-        yield from (batch[rows] for rows in _slices(batch["text"], most_bytes))
+        yield from (batch[rows] for rows in _slices(batch["text"]))
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
@@ -156,7 +156,7 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in _slices(columns[0], SLICE_BYTES):
+            for rows in _slices(columns[0]):
                 yield compute(*(column[rows] for column in columns))
 
     return F.arrow_udf(over_slices, returns)
