@@ -33,6 +33,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def restored_zone() -> Iterator[None]:
+    """A command line sets the shared session to UTC, which must not carry over to other tests."""
+    yield
+    if session := SparkSession.getActiveSession():
+        session.conf.set("spark.sql.session.timeZone", SESSION_ZONE)
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
