@@ -28,8 +28,8 @@ MAX_DISTANCE = 3
 
 # The seed of Spark's own `xxhash64`.
 _HASH_SEED = 42
-# A task sorts its variants in memory, at some 50 bytes each.
-_VARIANTS_PER_TASK = 3_000_000
+# A task sorts its variants in memory, at some 45 bytes each.
+_VARIANTS_PER_TASK = 2_000_000
 _MOST_BROADCAST_ROWS = 500_000
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
@@ -39,8 +39,9 @@ def _shingles(texts: pa.Array, length: int) -> tuple[pa.BinaryArray, np.ndarray]
     sizes = np.diff(words.bounds)
     bounds = batches.bounds_of(np.maximum(sizes - length + 1, sizes > 0))
     owners = batches.owners_of(bounds)
-    firsts, stops = np.arange(len(owners)) + (words.bounds - bounds)[owners], words.bounds[owners + 1]
-    parts = [words.values.take(pa.array(firsts + n, mask=firsts + n >= stops)) for n in range(length)]
+    firsts = np.arange(len(owners)) + (words.bounds - bounds)[owners]
+    left = words.bounds[owners + 1] - firsts
+    parts = [words.values.take(pa.array(firsts + n, mask=n >= left)) for n in range(length)]
     return pc.binary_join_element_wise(*parts, b" ", null_handling="skip"), bounds
 
 
@@ -93,7 +94,8 @@ def _colliding(fingerprints: np.ndarray, masks: np.ndarray, inner: list[int]) ->
     """
     variants = fingerprints ^ masks
     order = np.argsort(variants)
-    repeated = np.flatnonzero(np.diff(variants[order]) == 0)
+    ordered = variants[order]
+    repeated = np.flatnonzero(ordered[1:] == ordered[:-1])
     met = order[np.union1d(repeated, repeated + 1)]
     near = met[np.isin(masks[met], inner)]
     hubs, firsts = np.unique(variants[near], return_index=True)
@@ -116,11 +118,13 @@ def close_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> DataFram
 
     def collide(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(parts):
-            held = [column.to_numpy() for column in pa.concat_batches(held).columns]
+            held = [np.concatenate(chunks) for chunks in zip(*(part.columns for part in held))]
             yield pa.record_batch(list(_colliding(*held, inner).T), names=["low", "high"])
 
+    # A split of fingerprints is small in bytes, but grows several hundred times here.
+    dealt = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
     # A variant travels as its fingerprint and mask, which compress far better than the variant.
-    variants = fingerprints.select("fingerprint", F.explode(ball).alias("mask"))
+    variants = dealt.select("fingerprint", F.explode(ball).alias("mask"))
     met = variants.repartition(tasks, F.col("fingerprint").bitwiseXOR(F.col("mask")))
     pairs = met.mapInArrow(collide, "low long, high long").distinct()
     return pairs.where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= radius)
