@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import staged
 from tickloom.operators.salting import lookup_join
 
+# A hub takes the first name among its neighbours. If the order stays, they all take it next.
+_STEPS_PER_ORDER = 3
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     ways = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ("ab", "ba")]
@@ -19,7 +22,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _names(edges: DataFrame, step: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(step), n), F.col(n).alias("name")) for n in ("node", "other")]
+    seed = F.lit(step // _STEPS_PER_ORDER)
+    ranked = [F.struct(F.xxhash64(seed, n), F.col(n).alias("name")) for n in ("node", "other")]
     return _both_ways(edges).groupBy("node").agg(F.min(F.least(*ranked))["name"].alias("component"))
 
 
