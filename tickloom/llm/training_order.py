@@ -155,9 +155,10 @@ def _records(pieces: DataFrame, layout: Layout) -> DataFrame:
         records["sequence"] = Permutation(layout.sequences, layout.key).sequences_at(slots)
         records["token_ids"] = layout.end_id
         for part in parts:
-            for slot, offset, piece in zip(*part.to_pydict().values()):
-                ids = np.frombuffer(piece, layout.token_type)
-                records["token_ids"][slot - first, offset : offset + len(ids)] = ids
+            slots_here, offsets = part["slot"].to_pylist(), part["at"].to_pylist()
+            for slot, at, piece in zip(slots_here, offsets, part["ids"]):
+                ids = np.frombuffer(piece.as_buffer(), layout.token_type)
+                records["token_ids"][slot - first, at : at + len(ids)] = ids
                 records["n_tokens"][slot - first] += len(ids)
         records["crc32"] = [zlib.crc32(ids) for ids in records["token_ids"]]
         for start in range(0, len(records), _RECORDS_PER_BATCH):
@@ -193,7 +194,7 @@ def write_training_order(
     shared = batches.shared_with_tasks(spark, codec)
 
     def tokenize(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        for part in batches.text_slices(parts, 2 * batches.SLICE_BYTES):
+        for part in batches.text_slices(parts):
             ids, bounds = shared.value.encode(part["text"])
             yield part, np.insert(ids.astype(token_type), bounds[1:], end_id)
 
