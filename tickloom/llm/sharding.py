@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.llm import batches
 from tickloom.llm.expressions import or_empty, quoted
+from tickloom.llm.groups import Groups
 
 #: The mean size of a bucket. A task holds about twice as much.
 BUCKET_BYTES = 32 * 2**20
@@ -97,12 +98,9 @@ def shuffle_into_shards(
     bucket_bounds = batches.bounds_of(counts)
     shard_starts = np.array([shard * int(counts.sum()) // shards for shard in range(shards)])
 
-    def shuffle_bucket(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (held := list(parts)):
-            return
-        held = pa.concat_batches(held)
+    def shuffle_bucket(number: int, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.concat_batches(list(parts))
         draws = held["draw"].to_numpy()
-        number = int(draws[0] % buckets)
         positions = np.arange(*bucket_bounds[number : number + 2])
         if len(positions) != len(held):
             raise RuntimeError("the records changed between the passes; write them to a table")
@@ -116,7 +114,7 @@ def shuffle_into_shards(
             yield pa.record_batch({"record": record, "slot": slot, "shard": shard})
 
     schema = StructType([drawn.schema["record"]]).add("slot", "long").add("shard", "integer")
-    placed = drawn.repartitionById(buckets, bucket).mapInArrow(shuffle_bucket, schema)
+    placed = Groups(buckets).map(drawn, bucket, shuffle_bucket, schema)
     rows = placed.select("record.*", "slot", "shard").sortWithinPartitions("shard", "slot")
     rows.write.partitionBy("shard").parquet(path, compression="zstd")
     return records.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,6 +21,7 @@ from tickloom.llm import batches
 from tickloom.llm.components import components_of
 from tickloom.llm.corpus import staged
 from tickloom.llm.expressions import free_name
+from tickloom.llm.groups import Groups
 from tickloom.operators.salting import lookup_join, shuffle_partitions
 
 SHINGLE_WORDS = 3
@@ -28,8 +29,8 @@ MAX_DISTANCE = 3
 
 # The seed of Spark's own `xxhash64`.
 _HASH_SEED = 42
-# A task sorts its variants in memory, at some 45 bytes each.
-_VARIANTS_PER_TASK = 2_000_000
+# A group of variants is sorted in memory, at some 45 bytes each.
+_VARIANTS_PER_GROUP = 2_000_000
 _MOST_BROADCAST_ROWS = 500_000
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
@@ -114,19 +115,18 @@ def close_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE) -> DataFram
     even, odd = (F.from_json(F.lit(str(masks)), "array<long>") for masks in (inner, inner + outer))
     ball = F.when(F.bit_count("fingerprint") % 2 == 1, odd).otherwise(even)
     emitted = fingerprints.agg(F.sum(F.size(ball))).first()[0] or 0
-    tasks = max(shuffle_partitions(fingerprints), math.ceil(emitted / _VARIANTS_PER_TASK))
+    groups = Groups(max(shuffle_partitions(fingerprints), math.ceil(emitted / _VARIANTS_PER_GROUP)))
 
-    def collide(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(parts):
-            held = [np.concatenate(chunks) for chunks in zip(*(part.columns for part in held))]
-            yield pa.record_batch(list(_colliding(*held, inner).T), names=["low", "high"])
+    def collide(_: int, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [*map(np.concatenate, zip(*((part["fingerprint"], part["mask"]) for part in parts)))]
+        yield pa.record_batch(list(_colliding(*held, inner).T), names=["low", "high"])
 
     # A split of fingerprints is small in bytes, but grows several hundred times here.
-    dealt = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    dealt = fingerprints.select("fingerprint").repartition(groups.tasks, "fingerprint")
     # A variant travels as its fingerprint and mask, which compress far better than the variant.
     variants = dealt.select("fingerprint", F.explode(ball).alias("mask"))
-    met = variants.repartition(tasks, F.col("fingerprint").bitwiseXOR(F.col("mask")))
-    pairs = met.mapInArrow(collide, "low long, high long").distinct()
+    group = F.pmod(F.hash(F.col("fingerprint").bitwiseXOR(F.col("mask"))), F.lit(groups.count))
+    pairs = groups.map(variants, group, collide, "low long, high long").distinct()
     return pairs.where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= radius)
 
 

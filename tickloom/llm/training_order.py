@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import batches
 from tickloom.llm.bpe import load_codec
+from tickloom.llm.groups import Groups
 from tickloom.sources.folders import Folder
 
 # Spark's text writer puts this after every record, and passes the record's own bytes through. That
@@ -145,11 +146,11 @@ def _pieces(
 
 
 def _records(pieces: DataFrame, layout: Layout) -> DataFrame:
-    """One partition per shard, with its records in the order of their slots."""
+    """The records in the order of their slots, in partitions of whole shards."""
     per_shard = layout.sequences_per_shard
 
-    def assemble(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() * per_shard
+    def assemble(shard: int, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = shard * per_shard
         slots = np.arange(first, min(first + per_shard, layout.sequences))
         records = np.zeros(len(slots), layout.record.descr[:-1])
         records["sequence"] = Permutation(layout.sequences, layout.key).sequences_at(slots)
@@ -166,8 +167,19 @@ def _records(pieces: DataFrame, layout: Layout) -> DataFrame:
             bounds = np.arange(len(run) + 1) * run.itemsize
             yield pa.record_batch({"value": batches.as_binary(run.tobytes(), bounds)})
 
-    shard = F.expr(f"slot div {per_shard}").cast("int")
-    return pieces.repartitionById(max(layout.shards, 1), shard).mapInArrow(assemble, "value binary")
+    shard_of_slot = F.expr(f"slot div {per_shard}")
+    return Groups(layout.shards).map(pieces, shard_of_slot, assemble, "value binary")
+
+
+def _write_shards(records: DataFrame, folder: Folder, layout: Layout) -> None:
+    """Write a file per shard. Spark names it by its task and its place among that task's files."""
+    writer = records.select(F.col("value").cast("string")).write
+    writer = writer.option("maxRecordsPerFile", layout.sequences_per_shard)
+    writer.text(folder.path, "none", _END_MARK)
+    per_task = Groups(layout.shards).per_task
+    for name in folder.find("part-*") if layout.shards else []:
+        task, place = map(int, re.fullmatch(r"part-(\d+)-.*-c(\d+)\.txt", name).groups())
+        (folder / name).rename_to(folder / _shard_file(task * per_task + place))
 
 
 def write_training_order(
@@ -202,12 +214,8 @@ def write_training_order(
     ranges = _stream_ranges(ordered, tokenize)
     tokens = sum(map(len, ranges.values()))
     layout = Layout(tokens, token_type, end_id, sequence_length, sequences_per_shard, key)
-    records = _records(_pieces(ordered, tokenize, ranges, layout), layout)
-    records.select(F.col("value").cast("string")).write.text(path, "none", _END_MARK)
-
     folder = Folder(spark, path)
-    for name in folder.find("part-*") if tokens else []:
-        (folder / name).rename_to(folder / _shard_file(int(name.split("-")[1])))
+    _write_shards(_records(_pieces(ordered, tokenize, ranges, layout), layout), folder, layout)
     description = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(layout))))
     description.write.text(f"{folder.path}/layout", "none")
     (folder / folder.find("layout/part-*")[0]).rename_to(folder / _LAYOUT_FILE)
