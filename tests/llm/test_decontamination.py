@@ -13,8 +13,10 @@ from tests.llm.corpora import (
     run_sql,
     with_clashing_columns,
 )
+from tickloom.llm import decontamination
 from tickloom.llm.automaton import SuffixAutomaton
 from tickloom.llm.batches import bounds_of
+from tickloom.llm.corpus import staged
 from tickloom.llm.decontamination import Benchmark, Limits
 from tickloom.llm.queries import benchmark_overlap
 from tickloom.llm.statements import BENCHMARK_HITS_SQL
@@ -79,12 +81,34 @@ def test_a_match_counts_by_its_length_or_by_its_share_of_the_item(spark):
     assert found == [(3, [(3, 10)]), (0, []), (0, []), (6, [(0, 11)])]
 
 
-@pytest.mark.parametrize("automaton_bytes", [70, 10_000])
-def test_passages_are_cut_out_and_clean_documents_stay_as_they_are(spark, automaton_bytes):
+@pytest.mark.parametrize(("automaton_bytes", "branches"), [(70, 2), (10_000, 1)])
+def test_passages_are_cut_out_and_clean_documents_stay_as_they_are(
+    spark, automaton_bytes, branches
+):
     before, after = prose(1), prose(2)
     texts = [before, None, "", f"{before} ({ITEM}) {after}", f"see {ITEM}", f"{before} p {ITEM} q"]
     docs = with_clashing_columns(documents(spark, texts))
     cleaned = benchmark_of(spark, [ITEM, "p q"], automaton_bytes=automaton_bytes).remove_from(docs)
-    assert cleaned.columns == docs.columns and "Exchange" not in plan_of(cleaned)
-    assert plan_of(cleaned).count("ArrowEvalPython") == 1
+    plan = plan_of(cleaned)
+    assert cleaned.columns == docs.columns and plan.count("ArrowEvalPython") == branches
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == branches - 1
     assert_rows(cleaned.select("doc_id", "text"), enumerate([*texts[:3], f"{before} (\n) {after}"]))
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_several_automata_write_no_clean_text(spark, as_on_a_cluster, monkeypatch, most_broadcast):
+    written = set()
+
+    def noting(rows, name):
+        rows = staged(rows, name)
+        written.update(row.text for row in rows.collect() if "text" in row)
+        return rows
+
+    monkeypatch.setattr(decontamination, "staged", noting)
+    monkeypatch.setattr(decontamination, "_MOST_BROADCAST_KEYS", most_broadcast)
+    rows = [(1, "a b c", 3, 2), (1, "a b c", 3, 2), (None, "x y", 2, 2)]
+    rows += [(1, "b a", 2, 0), (None, None, 0, 0), (2, "", 0, 0)]
+    benchmark = benchmark_of(spark, ["a b", "x y"], automaton_bytes=4)
+    found = benchmark.find_in(frame(spark, "documents", [row[:2] for row in rows]))
+    assert_rows(found.select("doc_id", "text", "n_words", "n_hit"), rows)
+    assert written == {"a b c", "x y"}

@@ -8,11 +8,14 @@ found whatever its punctuation and spacing.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import batches
@@ -23,6 +26,7 @@ from tickloom.llm.expressions import free_name, or_empty, with_fields
 #: The most benchmark text in one automaton, which takes some ten times as much memory in a task.
 AUTOMATON_BYTES = 8 * 2**20
 
+_MOST_BROADCAST_KEYS = 1_000_000
 _SPANS = "array<struct<start: int, stop: int>>"
 _OVERLAP = (
     "struct<n_words: long, n_hit: long, longest_match: long, item_ids: array<string>, "
@@ -92,7 +96,8 @@ class _ItemIndex:
         states, lengths = self._automaton.scan(symbols, words.bounds)
         return words, lengths, self._automaton.longest_patterns(states, lengths)
 
-    def _any_match(self, texts: pa.Array) -> np.ndarray:
+    def any_match(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text has a match that counts."""
         words, _, windows = self._match(texts)
         return batches.sums_of(windows != NO_PATTERN, words.bounds) > 0
 
@@ -127,15 +132,43 @@ class _ItemIndex:
             item_ids=self._item_ids(owners[lasts], windows[lasts], len(texts)),
             spans=spans,
             remainder=remainders,
-            matches_anew=self._any_match(remainders),
+            matches_anew=self.any_match(remainders),
         )
 
 
+def _suspects(docs: DataFrame, key: Column, indexes: Sequence[Broadcast]) -> DataFrame:
+    """The keys of the documents with any match, broadcast if few. Each automaton takes a pass."""
+
+    def matching(index: Broadcast) -> DataFrame:
+        matches = batches.text_function(lambda t: pa.array(index.value.any_match(t)), "boolean")
+        return staged(docs.where(matches("text")).select(key.alias("key")), "matches")
+
+    keys = staged(reduce(DataFrame.union, map(matching, indexes)).distinct(), "suspects")
+    return F.broadcast(keys) if keys.count() <= _MOST_BROADCAST_KEYS else keys
+
+
+def _through_all(docs: DataFrame, name: str, indexes: Sequence[Broadcast]) -> DataFrame:
+    """Add the overlap: pass through all automata, and on until each has seen the last remainder."""
+    nothing = '{"longest_match": 0, "item_ids": [], "spans": []}'
+    docs, earlier = docs.withColumn(name, F.from_json(F.lit(nothing), _OVERLAP)), F.col(name)
+    for turn, index in enumerate([*indexes, *indexes[:-1]]):
+        scan = batches.text_function(
+            lambda *columns, index=index: index.value.overlaps(*columns), _OVERLAP
+        )
+        found = scan("text", name)
+        item_ids = F.sort_array(F.array_union(found["item_ids"], earlier["item_ids"]))
+        anew = found["matches_anew"] | (earlier["matches_anew"] & F.lit(turn >= len(indexes)))
+        merged = found.withField("item_ids", item_ids).withField("matches_anew", anew)
+        # Writing the rows in between keeps a task from holding two automata.
+        docs = (staged(docs, "decontamination") if turn else docs).withColumn(name, merged)
+    return docs
+
+
 class Benchmark:
     """Test items, given as `item_id` and `text`, that training data must not contain.
 
-    Items of more than `automaton_bytes` in all are dealt into several automata, and the documents
-    pass through one after the other with the same result. An item without words matches nothing.
+    Items of more than `automaton_bytes` in all are dealt into several automata, with the same
+    result. The documents are then read once more for each. An item without words matches nothing.
     Rows that share an id count as one item, and a null id is reported as the empty string.
     """
 
@@ -149,26 +182,25 @@ class Benchmark:
         total = self._items.agg(F.sum(size)).first()[0]
         self._parts = math.ceil((total or 1) / automaton_bytes)
 
-    def _index(self, part: int) -> _ItemIndex:
-        in_part = F.pmod(F.xxhash64("item_id", "text"), F.lit(self._parts)) == part
-        return _ItemIndex(self._items.dropna().where(in_part).toArrow(), self._limits)
+    def _shared_index(self, items: DataFrame) -> Broadcast:
+        index = _ItemIndex(items.dropna().toArrow(), self._limits)
+        return batches.shared_with_tasks(items.sparkSession, index)
+
+    @cached_property
+    def _indexes(self) -> list[Broadcast]:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(self._parts))
+        return [self._shared_index(self._items.where(part == n)) for n in range(self._parts)]
 
     def _with_overlap(self, docs: DataFrame, name: str) -> DataFrame:
-        """Pass through all automata, and on until each has seen the final remainder."""
-        nothing = '{"longest_match": 0, "item_ids": [], "spans": []}'
-        docs, earlier = docs.withColumn(name, F.from_json(F.lit(nothing), _OVERLAP)), F.col(name)
-        for turn in range(2 * self._parts - 1):
-            shared = batches.shared_with_tasks(docs.sparkSession, self._index(turn % self._parts))
-            scan = batches.text_function(
-                lambda *columns, shared=shared: shared.value.overlaps(*columns), _OVERLAP
-            )
-            found = scan("text", name)
-            item_ids = F.sort_array(F.array_union(found["item_ids"], earlier["item_ids"]))
-            anew = found["matches_anew"] | (earlier["matches_anew"] & F.lit(turn >= self._parts))
-            merged = found.withField("item_ids", item_ids).withField("matches_anew", anew)
-            # Writing the rows in between keeps a task from holding two automata.
-            docs = (staged(docs, "decontamination") if turn else docs).withColumn(name, merged)
-        return docs
+        """Rows are written between two automata, so only those with a match go through several."""
+        if self._parts == 1:
+            return _through_all(docs, name, self._indexes)
+        # The id keeps copies of a text from being one hot key. A collision only adds a suspect.
+        key = F.xxhash64(*sorted({"doc_id"} & set(docs.columns)), "text")
+        keyed, suspects = docs.withColumn(name, key), _suspects(docs, key, self._indexes).toDF(name)
+        clean, suspect = (keyed.join(suspects, name, how).drop(name) for how in ("anti", "semi"))
+        counted = _through_all(clean, name, [self._shared_index(self._items.limit(0))])
+        return counted.union(_through_all(suspect, name, self._indexes))
 
     def find_in(self, docs: DataFrame) -> DataFrame:
         """Add to every document how it overlaps with the items.
