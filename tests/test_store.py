@@ -67,6 +67,20 @@ def test_only_written_and_named_days_are_replaced(spark, tmp_path):
     assert_rows(table.read([(WEDNESDAY,)]), [])
 
 
+def test_a_backlog_is_written_by_all_tasks_and_its_hot_part_is_split(spark, tmp_path):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = RevisedTable(spark, tmp_path, "id bigint, hour int", ["hour"])
+    hour = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % (6 * tasks))
+    rows = spark.range(600 * tasks).withColumn("hour", hour.cast("int"))
+    table.replace(rows, "backlog", parts=3 * tasks)
+    assert_same_result(table.read(), rows)
+
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    shares = [count for _, count in table.read().groupBy(task).count().collect()]
+    assert len(shares) == tasks and max(shares) < 1200
+    assert len(table.read().inputFiles()) <= 4 * tasks
+
+
 def test_a_writer_retires_only_its_own_old_versions(spark, tmp_path):
     CurrentTable(spark, tmp_path, "id bigint").replace(spark.range(1), "earlier-run")
     table, reader = (CurrentTable(spark, tmp_path, "id bigint") for _ in range(2))

@@ -82,6 +82,20 @@ class _CommittedTable:
         paths = [f"{commit}/{name}" for name in names for commit in holders.get(name, [])]
         return self._load(paths)
 
+    def gathered(self, rows: DataFrame, parts: int) -> DataFrame:
+        """Give each of about so many parts few files, and split a part too large for one task.
+
+        Spark sizes tasks by bytes alone, and would leave all the small files of a backlog to one.
+        Ranges share them among a shuffle's tasks, and add at most one file for each task.
+        """
+        rows = rows.select(*self.schema.names)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if parts <= tasks:
+            return rows.hint("rebalance", *self._by)
+        # A repeated task may round a sum differently, which must not move its row to another range.
+        exact = [name for name, kind in rows.dtypes if kind != "double"]
+        return rows.repartitionByRange(tasks, *self._by, F.xxhash64(*exact))
+
     def _name(self, part: Sequence) -> str:
         values = (_NO_VALUE if value is None else value for value in part)
         return "/".join(f"{column}={value}" for column, value in zip(self._by, values))
@@ -176,11 +190,15 @@ class AppendTable(_CommittedTable):
 class RevisedTable(_CommittedTable):
     """A table partitioned by the columns `by`, in which a write replaces the parts it touches."""
 
-    def replace(self, rows: DataFrame, label: str, clearing: Iterable[tuple] = ()) -> None:
-        """Make `rows` the whole content of their parts. Other parts in `clearing` become empty."""
+    def replace(
+        self, rows: DataFrame, label: str, clearing: Iterable[tuple] = (), parts: int = 1
+    ) -> None:
+        """Make `rows` the whole content of their parts. Other parts in `clearing` become empty.
+
+        `parts` is about how many the rows fill. It decides only how the writing is shared out.
+        """
         if not self.holds(label):
-            gathered = rows.select(*self.schema.names).hint("rebalance", *self._by)
-            self.commits.retire_own(self._write(gathered, label, clearing), label)
+            self.commits.retire_own(self._write(self.gathered(rows, parts), label, clearing), label)
 
     def parts(self) -> list[tuple]:
         """The parts that have ever been written, with their values as text."""

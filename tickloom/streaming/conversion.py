@@ -85,8 +85,8 @@ def start_converting(
         ).withColumn("hour", epoch_hour("requested_at"))
         run_together(
             batch.sparkSession,
-            lambda: prices.append(new_prices.hint("rebalance", "hour"), label),
-            lambda: answers.replace(answered, label),
+            lambda: prices.append(prices.gathered(new_prices, len(hours)), label),
+            lambda: answers.replace(answered, label, parts=len(hours)),
         )
 
     priced = quotes.where(f"{IS_SELECTABLE} AND {HAS_PRICE}").select("symbol", *_PRICE)

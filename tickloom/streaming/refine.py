@@ -48,16 +48,17 @@ class DistinctQuoteStore(QuoteStore):
         if self.holds(label):
             return
         with cached(keep_first(_with_digest(rows), ["digest"], ["delivery"])) as incoming:
-            known = self.seen.read(self.seen.parts_of(incoming))
-            super().append(gathered_by_day(incoming.join(known, "digest", "anti")), label)
-        self._note_stored()
+            hours = self.seen.parts_of(incoming)
+            unseen = incoming.join(self.seen.read(hours), "digest", "anti")
+            super().append(gathered_by_day(unseen), label)
+        self._note_stored(len(hours))
 
-    def _note_stored(self) -> None:
+    def _note_stored(self, hours: int = 1) -> None:
         """Bring `seen` up to date, also with a batch that a stopped run stored but did not note."""
         labels = (name for name in reversed(self.commits.by_label()) if not name.startswith(FOLDED))
         for label in reversed(list(takewhile(lambda name: not self.seen.holds(name), labels))):
             digests = _with_digest(self.read_batch(label)).select("digest", "hour")
-            self.seen.append(digests.hint("rebalance", "hour"), label)
+            self.seen.append(self.seen.gathered(digests, hours), label)
 
 
 def start_refining(

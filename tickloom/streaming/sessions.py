@@ -69,7 +69,7 @@ def _fold_into(sessions: RevisedTable, spans: DataFrame, gap: int, label: str) -
         versions = near.unionByName(current).groupBy(*_SESSION, *_PART).count()
         changed = sessions.parts_of(versions.where("count = 1"))
         is_changed = F.concat_ws("/", *_PART).isin([f"{first}/{last}" for first, last in changed])
-        sessions.replace(current.where(is_changed), label, clearing=changed)
+        sessions.replace(current.where(is_changed), label, clearing=changed, parts=len(changed))
 
 
 def start_sessions(

@@ -38,8 +38,8 @@ def _fold_into(
     if table.holds(label):
         return
     with cached(combine(parts)) as incoming:
-        written = table.read(table.parts_of(incoming))
-        table.replace(combine(written.unionByName(incoming)), label)
+        hours = table.parts_of(incoming)
+        table.replace(combine(table.read(hours).unionByName(incoming)), label, parts=len(hours))
 
 
 def hourly_candles_table(spark: SparkSession, folder: str) -> RevisedTable:
