@@ -108,3 +108,23 @@ def test_without_labels_voters_teach_words_that_they_do_not_know(spark):
     model = fit_toxicity_model(docs, frame(spark, "labels", []))
     scores = scores_of(spark, model, [prose(500) + " Zorp, zorp zorp!", prose(500, 20_000), None])
     assert list(scores > 0.5) == [True, False, False]
+
+
+def test_a_long_toxic_text_in_a_third_of_the_rows_crowds_out_no_abuse(spark):
+    abuse = [" you stupid idiot", " pathetic scum", " worthless clown"]
+    rows = [(prose(n, 60) + abuse[n % 3] * (n % 5 == 0), int(n % 5 == 0)) for n in range(400)]
+    rows += [(prose(999, 9000) + " connard" * 30, 1)] * 200
+    labels = frame(spark, "labels", [(n, 1, toxic) for n, (_, toxic) in enumerate(rows)])
+    model = fit_toxicity_model(documents(spark, [text for text, _ in rows]), labels)
+    toxic = [*(prose(500, 60) + words for words in abuse), rows[-1][0]]
+    harmless = [prose(n, 60) for n in range(500, 520)]
+    assert list(scores_of(spark, model, toxic + harmless) > 0.5) == [True] * 4 + [False] * 20
+
+
+def test_every_telling_term_and_every_term_of_a_voter_is_weighed(spark):
+    words = [f"z{number}" for number in range(6000)]
+    texts = [" ".join(words[n % 60 :: 60]) + f" {prose(n, 5)}" for n in range(240)]
+    texts += [prose(n, 60) for n in range(240)]
+    labels = frame(spark, "labels", [(n, 1, int(n < 240)) for n in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    assert {b"moron", *map(str.encode, words)} <= set(model.terms)

@@ -75,10 +75,8 @@ class TermBatch:
 Labeller = Callable[[pa.RecordBatch, TermBatch], np.ndarray]
 
 
-def telling_terms(
-    docs: DataFrame, labeller: Labeller, most: int, precision: float = 0.65
-) -> list[bytes]:
-    """The commonest terms of whose strength the share `precision` lies in texts with label 1.
+def telling_terms(docs: DataFrame, labeller: Labeller, precision: float = 0.65) -> list[bytes]:
+    """All terms of whose strength the share `precision` lies in texts with label 1.
 
     A made-up text with label 0 is counted against each term, so that a single text is not enough.
     """
@@ -96,17 +94,14 @@ def telling_terms(
     tallies = docs.mapInArrow(tally, "term binary, held double, flagged double")
     totals = tallies.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("held", "flagged")))
     telling = totals.where(F.col("flagged") >= precision * (F.col("held") + 2))
-    best = telling.orderBy(F.round("flagged", 6).desc(), "term").limit(most)
-    return [bytes(row.term) for row in best.collect()]
+    found = telling.select("term", F.round("flagged", 6).alias("flagged")).toArrow()
+    return found.sort_by([("flagged", "descending"), ("term", "ascending")])["term"].to_pylist()
 
 
 def labelled_hits(
-    docs: DataFrame, labeller: Labeller, vocabulary: Sequence[bytes], most: int
+    docs: DataFrame, labeller: Labeller, vocabulary: Sequence[bytes]
 ) -> tuple[Hits, np.ndarray, np.ndarray]:
-    """Documents merged by their hits: the hits, the documents' numbers and their sums of labels.
-
-    At most `most` merged rows are collected, the commonest.
-    """
+    """Documents merged by their hits: the hits, the documents' numbers and their label sums."""
 
     def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches.text_slices(parts):
@@ -118,7 +113,7 @@ def labelled_hits(
 
     rows = docs.mapInArrow(describe, "hits array<long>, label double")
     merged = rows.groupBy("hits").agg(F.count("*").alias("held"), F.sum("label").alias("flagged"))
-    table = merged.orderBy(F.desc("held"), F.xxhash64("hits")).limit(most).toArrow()
+    table = merged.orderBy(F.desc("held"), F.xxhash64("hits")).toArrow()
     packed, bounds = batches.flat_lists(table["hits"].combine_chunks())
     hits = Hits(batches.owners_of(bounds), *np.divmod(packed.to_numpy(), FULL_STRENGTH + 1))
     return hits, table["held"].to_numpy(), table["flagged"].to_numpy()

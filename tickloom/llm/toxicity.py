@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import batches
-from tickloom.llm.corpus import MAX_LABELS, label_sample, thinned
+from tickloom.llm.corpus import MAX_LABELS, label_sample, staged, thinned
+from tickloom.llm.expressions import or_empty
 from tickloom.llm.label_model import LabelModel, fit_label_model
 from tickloom.llm.terms import Hits, TermBatch, labelled_hits, telling_terms
 from tickloom.llm.voters import VOTERS, Lexicon, Voter, mined_lexicons, votes_on
@@ -78,9 +79,13 @@ def _fit_weights(hits: Hits, held: np.ndarray, flagged: np.ndarray, terms: int)
     return weights
 
 
-def _with_mined(
-    voters: Sequence[Voter], examples: DataFrame, max_terms: int, max_rows: int
-) -> list[Voter]:
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Every `text` once, with the mean `label` of those copies that have one."""
+    copies = docs.groupBy(or_empty("text").alias("text"))
+    return staged(copies.agg(F.avg("label").alias("label")), "distinct-texts")
+
+
+def _with_mined(voters: Sequence[Voter], examples: DataFrame) -> list[Voter]:
     """Add lexicons for the documents that are labelled toxic and that no given lexicon flags."""
     is_lexicon = np.array([isinstance(voter, Lexicon) for voter in voters])
 
@@ -90,8 +95,8 @@ def _with_mined(
     def missed(part: pa.RecordBatch, batch: TermBatch) -> np.ndarray:
         return given(part, batch) * (votes_on(batch, voters) @ is_lexicon == 0)
 
-    candidates = telling_terms(examples, given, max_terms, _MINED_PRECISION)
-    hits, _, toxic = labelled_hits(examples.where("label > 0"), missed, candidates, max_rows)
+    candidates = telling_terms(examples, given, _MINED_PRECISION)
+    hits, _, toxic = labelled_hits(examples.where("label > 0"), missed, candidates)
     voters = [*voters, *mined_lexicons(candidates, hits, toxic)]
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS} voters are allowed, the mined ones included")
@@ -116,20 +121,21 @@ def fit_toxicity_model(
     voters: Sequence[Voter] = VOTERS,
     max_labels: int = MAX_LABELS,
     max_examples: int = 100_000,
-    max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Learn from `docs`, of which `labels` may mark some with a `toxic` of 0 or 1.
 
     At most `max_labels` labels are used, to mine lexicons and to anchor the label model, which sees
-    the votes on all documents. The classifier has at most `max_terms` terms, and is fitted on a
-    hashed sample of about `max_examples` documents, labelled by that model where need be.
+    the votes on all documents. The classifier is fitted on a hashed sample of about `max_examples`
+    documents, labelled by that model where need be. It weighs every telling term of that sample,
+    however many there are, and every term of the voters.
 
-    Null labels are ignored, and without any the fixed voters do the teaching. Null texts are empty
-    and repeated rows count each time. Without documents, nothing is scored as toxic.
+    Null labels are ignored, and without any the fixed voters do the teaching. Null texts are empty.
+    Copies of a text each vote, but count as one when terms are chosen and weighed, or its ordinary
+    words would pass for abuse. Without documents, nothing is scored as toxic.
     """
     docs = docs.select("doc_id", "text")
     known = label_sample(labels, "toxic", max_labels)
-    voters = _with_mined(voters, docs.join(known, "doc_id"), max_terms, max_labels)
+    voters = _with_mined(voters, _distinct_texts(docs.join(known, "doc_id")))
     docs = docs.join(known, "doc_id", "left")
     label_model = _fit_voters(docs, voters)
 
@@ -138,7 +144,8 @@ def fit_toxicity_model(
         label = np.where(np.isnan(given), label_model.posteriors(votes_on(batch, voters)), given)
         return np.round(label / _LABEL_STEP) * _LABEL_STEP
 
-    sample = thinned(docs, "doc_id", max_examples)
-    terms = telling_terms(sample, inferred, max_terms, _FEATURE_PRECISION)
-    weights = _fit_weights(*labelled_hits(sample, inferred, terms, max_examples), len(terms))
+    sample = _distinct_texts(thinned(docs, "doc_id", max_examples))
+    listed = {term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms}
+    terms = sorted(listed.union(telling_terms(sample, inferred, _FEATURE_PRECISION)))
+    weights = _fit_weights(*labelled_hits(sample, inferred, terms), len(terms))
     return ToxicityModel(voters, label_model, terms, weights)
