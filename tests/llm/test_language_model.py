@@ -11,6 +11,8 @@ from tests.llm.corpora import documents, prose, texts_in, with_clashing_columns
 from tickloom.llm.language_model import train_language_model
 from tickloom.llm.maxent import OUTPUTS, FactoredSoftmax
 from tickloom.llm.queries import language_model_scores
+from tickloom.llm.weight_table import summed
+from tickloom.llm.word_features import LEAVES, WordFeatures, leaves_of
 
 
 def counted_scores(texts, training):
@@ -95,3 +97,63 @@ def test_the_gradient_is_the_slope_of_the_log_likelihood():
     )
     slope = (above - below) / 2 * math.log(10)
     assert ((counts[0] - counts[1]) * nudge).sum() == pytest.approx(slope, rel=0.01)
+
+
+@pytest.fixture(scope="module")
+def rare_pairs(spark):
+    """A model in which 3,584 words are commoner than those of some made-up pairs, and its words."""
+    common = [f"c{number}" for number in range(3584)]
+    pairs = [f"zzfirst{number} zzsecond{number}" for number in range(300)]
+    texts = [" ".join(random.Random(seed).sample(common, len(common))) for seed in range(22)]
+    texts += [f"{pair} c{number}" for pair in pairs for number in range(20)]
+    return train_language_model(documents(spark, texts)), sorted(set(" ".join(texts).split()))
+
+
+def test_rare_words_that_start_alike_are_told_apart_as_targets_and_as_context(spark, rare_pairs):
+    texts = ["zzfirst1 zzsecond1", "zzfirst1 zzsecond2", "zzfirst2 zzsecond1"]
+    seen, *exchanged = rare_pairs[0].score(documents(spark, texts)).orderBy("doc_id").collect()
+    for other in exchanged:
+        assert seen.base_score == pytest.approx(other.base_score)
+        assert seen.score > other.score + 1
+
+
+def random_word_model():
+    """Random weights for a text of 1,000 words that share output 0, and one per other output."""
+    draw = np.random.default_rng(2)
+    outputs = np.append(np.zeros(1000), np.arange(1, OUTPUTS)).astype(np.uint32)
+    words = draw.integers(2**64, size=len(outputs), dtype=np.uint64)
+    # Word 0 stands for the unseen ones.
+    seen, masses = np.arange(len(words)) > 0, draw.random(len(words), np.float32) + 1
+    leaf_masses = np.zeros(OUTPUTS * LEAVES)
+    np.add.at(leaf_masses, leaves_of(words, outputs, seen & (outputs == 0)), masses)
+
+    def features(texts):
+        tokens, bounds = texts.ravel(), texts.shape[1] * np.arange(len(texts) + 1)
+        return WordFeatures(words[tokens], outputs[tokens], outputs[tokens] == 0, bounds)
+
+    text = features(np.column_stack([np.tile([7, 9], (2000, 1)), draw.integers(1, 1200, 2000)]))
+    zeros, model = np.zeros(len(words) - 1, np.uint32), (random_softmax(), leaf_masses)
+    counts = summed([words[seen], zeros, masses[seen], zeros.astype(float)])
+    events = text.gradient(*model, counts)[:3]
+    values = draw.normal(0, 0.5, len(events[0]))
+    return features, text, masses, model, summed(list(map(np.append, counts, [*events, values])))
+
+
+def test_the_probabilities_of_all_words_add_up_to_one():
+    features, _, masses, model, weights = random_word_model()
+    texts = np.column_stack([np.tile([7, 9], (len(masses), 1)), np.arange(len(masses))])
+    scores = features(texts).log10_per_count(*model, weights)
+    assert 10 ** scores[2::3] @ masses == pytest.approx(1, abs=1e-5)
+
+
+def test_the_sparse_gradient_is_the_slope_of_the_log_likelihood():
+    _, text, _, model, weights = random_word_model()
+    rows, _, _, observed, expected, _ = text.gradient(*model, weights)
+    nudge = np.random.default_rng(3).normal(0, 0.003, len(weights[0]))
+    above, below = (
+        text.log10_per_count(*model, [*weights[:3], weights[3] + step]).sum()
+        for step in (nudge, -nudge)
+    )
+    slope = (above - below) / 2 * math.log(10)
+    moved = nudge[np.isin(weights[0], rows)]
+    assert (observed - expected) @ moved == pytest.approx(slope, rel=0.01)

@@ -1,12 +1,15 @@
 """Training a maximum-entropy language model on a whole corpus, and scoring texts with it.
 
-Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. The
-commonest are outputs of the softmax themselves. The others share outputs by their first two bytes,
-and split such an output's probability by their smoothed counts, with one share left for unseen
-words. The model is thus a proper distribution over a vocabulary of any size.
+Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. Every
+word of the corpus is predicted from n-gram and skip features of the whole words before it. Their
+weights stay in a table that grows with the corpus, and each slice of texts is joined with its own.
 
-The weights and the counts of a bounded number of common tokens are broadcast. All other counts stay
-in a table and are joined, which has no hot keys because those are the common ones.
+Those weights correct a small model of word classes, which is broadcast and speaks for contexts that
+were never seen. Its outputs are the commonest words, and classes of the others by their first two
+bytes. Each class keeps one share for unseen words, so the whole is a proper distribution.
+
+The counts of a bounded number of common tokens are broadcast too. All other counts stay in a table
+and are joined, which has no hot keys because those are the common ones.
 """
 
 import math
@@ -18,10 +21,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.llm import batches
 from tickloom.llm.corpus import staged
 from tickloom.llm.maxent import OUTPUTS, FactoredSoftmax, order_by_context
+from tickloom.llm.weight_table import (
+    BLOCKS,
+    GRADIENT,
+    WEIGHTS,
+    Columns,
+    WeightTable,
+    as_blocks,
+    in_slices,
+)
+from tickloom.llm.word_features import LEAVES, WordFeatures, leaves_of, weight_steps, word_hashes
 
 #: What is added to every token's count.
 SMOOTHING = 0.1
@@ -30,9 +44,10 @@ _SHARED_OUTPUTS = 512
 _OWN_OUTPUTS = OUTPUTS - _SHARED_OUTPUTS
 # Outputs are told apart by how often they stand near each of so many of the commonest tokens.
 _LANDMARKS = 128
-_PARTIAL_SCORES = (
-    "struct<n_tokens: long, log_counts: double, log_context: double, uncommon: array<binary>>"
-)
+_PARTIAL_SCORES = "n_tokens long, log_counts double, log_context double, uncommon array<binary>"
+# A token brings up to 24 weights. These keep a shard, and a slice with its weights, in memory.
+_SHARD_TOKENS = 200_000
+_SLICE_WAYS = 4
 
 
 def tokens_of(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -80,6 +95,14 @@ class _Vocabulary:
             tokens, bounds = tokens_of(part["text"])
             yield self.look_up(tokens)[1], bounds
 
+    def features_in(self, part: pa.Table) -> WordFeatures:
+        tokens, bounds = tokens_of(part["text"].combine_chunks())
+        ranks, outputs = self.look_up(tokens)
+        return WordFeatures(word_hashes(tokens), outputs, ranks >= self.own, bounds)
+
+    def needed_rows(self, part: pa.Table) -> np.ndarray:
+        return self.features_in(part).needed_rows()
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -89,8 +112,9 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     vocabulary: _Vocabulary
-    masses: np.ndarray
+    leaf_masses: np.ndarray
     softmax: FactoredSoftmax
+    weights: WeightTable
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -99,26 +123,30 @@ class LanguageModel:
         smoothed token counts alone. `n_known` counts the tokens that were seen in training. A null
         or empty text is its end alone. Rows with null or repeated ids are scored like any other.
         """
-        parts = self.vocabulary, self.masses, self.softmax
+        parts = self.vocabulary, self.leaf_masses, self.softmax
         model = batches.shared_with_tasks(docs.sparkSession, parts)
+        outputs = self.vocabulary.own_outputs_only()
 
-        def score_common(texts: pa.Array) -> pa.StructArray:
-            vocabulary, masses, softmax = model.value
-            tokens, bounds = tokens_of(texts)
-            ranks, outputs = vocabulary.look_up(tokens)
+        def score_common(part: pa.Table, weights: Columns) -> pa.Table:
+            vocabulary, leaf_masses, softmax = model.value
+            tokens, bounds = tokens_of(part["text"].combine_chunks())
+            ranks = batches.places_in(vocabulary.tokens, tokens)
             uncommon = np.flatnonzero(ranks == len(vocabulary.tokens))
             log_counts = np.log10(np.append(vocabulary.counts + SMOOTHING, 1))[ranks]
-            log_context = softmax.log10_probabilities(outputs, bounds) - np.log10(masses[outputs])
-            return batches.as_struct(
+            log_context = outputs.features_in(part).log10_per_count(softmax, leaf_masses, weights)
+            scores = batches.as_struct(
+                doc_id=part["doc_id"].combine_chunks(),
                 n_tokens=np.diff(bounds),
                 log_counts=batches.sums_of(log_counts, bounds),
                 log_context=batches.sums_of(log_context, bounds),
                 uncommon=batches.as_lists(tokens.take(uncommon), np.searchsorted(uncommon, bounds)),
             )
+            return pa.Table.from_struct_array(scores)
 
-        common = batches.text_function(score_common, _PARTIAL_SCORES)("text").alias("common")
-        row = F.monotonically_increasing_id().alias("row")
-        partial = staged(docs.select("doc_id", common).select("doc_id", "common.*", row), "scores")
+        sliced = in_slices(docs.select("doc_id", "text"), _SLICE_WAYS)
+        schema = StructType([sliced.schema["doc_id"], *StructType.fromDDL(_PARTIAL_SCORES)])
+        common = self.weights.map(sliced, outputs.needed_rows, score_common, schema)
+        partial = staged(common.withColumn("row", F.monotonically_increasing_id()), "scores")
         rest = (
             partial.select("row", F.explode("uncommon").alias("token"))
             .join(self.counts, "token", "left")
@@ -213,6 +241,49 @@ def _gradient_counts(
     return total
 
 
+def _leaf_masses(counts: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
+    """The sum of the smoothed counts behind every leaf."""
+
+    def add(parts: Iterator[pa.RecordBatch]) -> np.ndarray:
+        masses = np.zeros(OUTPUTS * LEAVES)
+        for part in parts:
+            ranks, outputs = vocabulary.look_up(part["token"])
+            leaves = leaves_of(word_hashes(part["token"]), outputs, ranks >= vocabulary.own)
+            np.add.at(masses, leaves, part["count"].to_numpy() + SMOOTHING)
+        return masses
+
+    masses = batches.summed_over_tasks(counts, add, (OUTPUTS * LEAVES,))
+    masses[vocabulary.places[_OWN_OUTPUTS:] * LEAVES] = SMOOTHING
+    return masses
+
+
+def _untrained_weights(counts: DataFrame, shards: int) -> WeightTable:
+    """A table that has no weights yet, but a row with the smoothed count of every word."""
+
+    def blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            rows, masses = word_hashes(part["token"]), part["count"].to_numpy() + SMOOTHING
+            order, zeros = np.argsort(rows), np.zeros(len(part))
+            columns = rows[order], zeros, masses[order], zeros
+            yield from as_blocks(columns, WEIGHTS, shards).to_batches()
+
+    return WeightTable(staged(counts.mapInArrow(blocks, BLOCKS), "weights"), shards)
+
+
+def _updated_weights(model: LanguageModel, sliced: DataFrame, damping: float) -> WeightTable:
+    shared = batches.shared_with_tasks(sliced.sparkSession, (model.softmax, model.leaf_masses))
+    outputs, shards = model.vocabulary.own_outputs_only(), model.weights.shards
+
+    def gradient(part: pa.Table, weights: Columns) -> pa.Table:
+        columns = outputs.features_in(part).gradient(*shared.value, weights)
+        return as_blocks(columns, GRADIENT, shards)
+
+    gradients = model.weights.map(sliced, outputs.needed_rows, gradient, BLOCKS)
+    weights = model.weights.updated(gradients, lambda total: weight_steps(total, damping))
+    shared.destroy()
+    return weights
+
+
 def train_language_model(
     docs: DataFrame,
     updates: int = 5,
@@ -224,8 +295,9 @@ def train_language_model(
 
     The texts are dealt by a hash into `updates` batches. For each, tasks compute the gradient on
     their rows, executors add it up, and the weights take one step. So the model does not depend on
-    how the input is partitioned, beyond rounding. Each step of the softmax and each feature has
-    `2 ** hash_bits` rows of weights. Without documents, all words are equally likely.
+    how the input is partitioned, beyond rounding. The model of classes is trained first, with
+    `2 ** hash_bits` rows of weights for each step and feature, and then the weights of whole words,
+    whose number has no limit. Without documents, all words are equally likely.
     """
     texts = docs.select("text")
     counts = _count_tokens(texts)
@@ -240,8 +312,17 @@ def train_language_model(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, total // updates // softmax.weights.size)
     tasks = max(1, worthwhile, texts.rdd.getNumPartitions() // updates)
+    turn = F.pmod(F.xxhash64("text"), F.lit(updates))
     for number in range(updates):
-        batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == number).coalesce(tasks)
+        batch = texts.where(turn == number).coalesce(tasks)
         gradient = _gradient_counts(batch, vocabulary.own_outputs_only(), softmax)
         softmax = softmax.updated(gradient, damping)
-    return LanguageModel(counts, total, distinct, vocabulary, masses, softmax)
+
+    leaf_masses = _leaf_masses(counts, vocabulary.own_outputs_only())
+    weights = _untrained_weights(counts, max(cores, total // _SHARD_TOKENS))
+    model = LanguageModel(counts, total, distinct, vocabulary, leaf_masses, softmax, weights)
+    sliced = in_slices(texts, math.ceil(_SLICE_WAYS / updates))
+    for number in range(updates):
+        weights = _updated_weights(model, sliced.where(turn == number), damping)
+        model = replace(model, weights=weights)
+    return model

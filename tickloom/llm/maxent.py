@@ -99,6 +99,11 @@ class FactoredSoftmax:
                 odds /= (odds @ ones)[:, None]
                 yield tokens, rows, _choices_after(outputs[tokens], step + 1) % CHOICES, odds
 
+    def choice_probabilities(self, outputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """By step and token, how likely each of the choices is."""
+        runs = [probabilities for *_, probabilities in self._predictions(outputs, bounds)]
+        return np.concatenate(runs).reshape(STEPS, -1, CHOICES)
+
     def log10_probabilities(self, outputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For every token of some non-empty texts, how likely its output is after those before."""
         totals = np.zeros(len(outputs))
