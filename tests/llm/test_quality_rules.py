@@ -1,5 +1,12 @@
 from tests.comparing import assert_rows, assert_same_result
-from tests.llm.corpora import documents, plan_of, prose, run_sql, with_clashing_columns
+from tests.llm.corpora import (
+    documents,
+    plan_of,
+    prose,
+    run_sql,
+    with_clashing_columns,
+    write_corpus,
+)
 from tickloom.llm.quality_rules import RULES, Rule, apply_rules, passing_rules
 from tickloom.llm.queries import quality_rule_verdicts
 from tickloom.llm.statements import QUALITY_VERDICTS_SQL
@@ -33,6 +40,17 @@ def test_each_rule_catches_its_own_fault(spark):
     assert_rows(passing_rules(docs).select("doc_id"), [(len(BROKEN),)])
 
 
+def test_an_ellipsis_counts_before_any_amount_of_white_space(spark, tmp_path):
+    # Made-up teaser lines. In the last text, the ellipsis does not end its line.
+    endings = ["..." + " " * 6, "…" + " \t\v\f\r" * 200, "..." + " " * 20 + "more"]
+    texts = [f"{ending}\n".join(LINES) for ending in endings]
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts))
+    result = quality_rule_verdicts(spark, data_dir)
+    expected = [(0, "ellipsis_lines"), (1, "ellipsis_lines"), (2, "")]
+    assert_rows(result.select("doc_id", "failed_rules"), expected)
+    assert_same_result(result, run_sql(data_dir, QUALITY_VERDICTS_SQL))
+
+
 def test_overlapping_repeats_count_each_word_once(spark):
     docs = documents(spark, ["a b c x a b c", "a a a a", "a b c A b c", "a b a b", None])
     found = apply_rules(docs).orderBy("doc_id").select("n_repeat_words").collect()

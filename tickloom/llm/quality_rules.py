@@ -85,6 +85,11 @@ def _repeat_words(words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
+def _ends_in_ellipsis(line: Column) -> Column:
+    stripped = F.rtrim(line, F.lit(" \t\v\f\r"))
+    return stripped.endswith("...") | stripped.endswith("…")
+
+
 def _counts(parts: Column, stop_words: Collection[str]) -> Column:
     words, lines, distinct_lines = parts["words"], parts["lines"], F.array_distinct(parts["lines"])
     stop_forms = sorted({form for word in stop_words for form in (word, word.capitalize())})
@@ -106,7 +111,7 @@ def _counts(parts: Column, stop_words: Collection[str]) -> Column:
         "n_dup_lines": F.size(lines) - F.size(distinct_lines),
         "dup_line_chars": characters(lines) - characters(distinct_lines),
         "n_bullet_lines": lines_where(lambda line: line.rlike(r"^\s*[-*•‣◦▪]\s")),
-        "n_ellipsis_lines": lines_where(lambda line: line.substr(-8, 8).rlike(r"(\.\.\.|…)\s*$")),
+        "n_ellipsis_lines": lines_where(_ends_in_ellipsis),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 

@@ -42,7 +42,7 @@ WITH split AS (
                 < 0.7 * length(array_to_string(lines, '')), 'repeated_lines', NULL),
             if(len([1 FOR line IN lines IF regexp_matches(line, '^\s*[-*•‣◦▪]\s')])
                 > 0.9 * len(lines), 'bullet_lines', NULL),
-            if(len([1 FOR line IN lines IF regexp_matches(right(line, 8), '(\.\.\.|…)\s*$')])
+            if(len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…)[\s\v]*$')])
                 > 0.3 * len(lines), 'ellipsis_lines', NULL)
         ) AS failed_rules
     FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN stops USING (doc_id)
