@@ -117,6 +117,14 @@ def test_rare_words_that_start_alike_are_told_apart_as_targets_and_as_context(sp
         assert seen.score > other.score + 1
 
 
+def test_the_weights_grow_with_the_corpus(spark):
+    def weight_bytes(texts):
+        model = train_language_model(documents(spark, map(prose, range(texts))), updates=1)
+        return model.weights.blocks.selectExpr("sum(length(block))").first()[0]
+
+    assert weight_bytes(500) > 4 * weight_bytes(100)
+
+
 def random_word_model():
     """Random weights for a text of 1,000 words that share output 0, and one per other output."""
     draw = np.random.default_rng(2)
