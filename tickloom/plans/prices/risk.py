@@ -58,7 +58,7 @@ def _with_peak(quotes: DataFrame) -> DataFrame:
             "day": F.to_date("timestamp"),
             "peak": F.struct("priceUsd", (-epoch_seconds("timestamp")).alias("age")),
         }
-    ).repartition("id", "day")
+    )
     by_day = Window.partitionBy("id").orderBy("day")
     prior = F.max(F.max("peak")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     openings = marked.groupBy("id", "day").agg(prior.alias("prior"))
@@ -127,4 +127,4 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     The fall is a fraction of the peak price; of equal falls the earliest counts. `recovered_at` is
     null while the price has not come back, and an asset that never fell has 0 and no times.
     """
-    return worst_drawdowns(quotes_of(stored_quotes(spark, data_dir)))
+    return worst_drawdowns(quotes_of(stored_quotes(spark, data_dir), by_day=True))

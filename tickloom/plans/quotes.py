@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import growth
 from tickloom.operators.picking import keep_last
+from tickloom.operators.sizing import sampled_sizes
 from tickloom.schema import QUOTE_COLUMNS, QUOTE_KEY
 
 HAS_KEY = "id IS NOT NULL AND timestamp IS NOT NULL"
@@ -16,15 +17,28 @@ def quote_digest() -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*QUOTE_COLUMNS)), 256))
 
 
-def last_stored(store: DataFrame, *columns: str) -> DataFrame:
-    """One row per id and timestamp, the one stored last, with the key and the given columns."""
+def last_stored(store: DataFrame, *columns: str, by_day: bool = False) -> DataFrame:
+    """One row per id and timestamp, the one stored last, with the key and the given columns.
+
+    `by_day` is for jobs that go on per id and day. Their windows then share this shuffle, whose
+    tasks do not grow with the store. It samples the store at once.
+    """
     rows = store.where(HAS_KEY).select(*dict.fromkeys([*QUOTE_KEY, "_id", *columns]))
-    return keep_last(rows, QUOTE_KEY, ["_id"]).drop("_id")
+    if not by_day:
+        return keep_last(rows, QUOTE_KEY, ["_id"]).drop("_id")
+
+    day = F.to_date("timestamp")
+    sizes = sampled_sizes(rows, ["id", day])
+    # A join by day would add this filter to one side only, and then shuffle the rows twice.
+    dated = rows.where(day.isNotNull())
+    bounded = sizes.reduced(dated, lambda large: keep_last(large, QUOTE_KEY, ["_id"]))
+    gathered = sizes.by_hash(bounded, ["id", day]).withColumn("_day", day)
+    return keep_last(gathered, ["id", "_day", "timestamp"], ["_id"]).drop("_id", "_day")
 
 
-def quotes_of(store: DataFrame, *columns: str) -> DataFrame:
+def quotes_of(store: DataFrame, *columns: str, by_day: bool = False) -> DataFrame:
     """Quotes: per id and timestamp, the last stored row among those with a positive `priceUsd`."""
-    return last_stored(store.where(HAS_PRICE), "priceUsd", *columns)
+    return last_stored(store.where(HAS_PRICE), "priceUsd", *columns, by_day=by_day)
 
 
 def closes_of(store: DataFrame, *columns: str) -> DataFrame:
