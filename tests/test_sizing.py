@@ -1,6 +1,7 @@
 """Tasks keep their size as the store grows, and no result depends on how they are cut."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,6 +10,8 @@ from tests.comparing import assert_same_result, run_sql
 from tests.test_plans import plan_of
 from tickloom.jobs import JOBS
 from tickloom.operators import sizing
+from tickloom.plans.assets import history
+from tickloom.plans.quality import values
 from tickloom.statements import statement
 
 
@@ -55,3 +58,21 @@ def test_drawdowns_take_a_task_for_every_so_many_rows(spark, tmp_path, tasks, ev
 def test_drawdowns_are_exact_with_groups_larger_than_a_task(spark, skewed_data):
     expected = run_sql(skewed_data, statement("max_drawdown"))
     assert_same_result(JOBS["max_drawdown"](spark, skewed_data), expected)
+
+
+@pytest.mark.parametrize("name, module", [("asset_history", history), ("frozen_prices", values)])
+def test_runs_are_found_in_a_task_for_every_so_many_rows(
+    spark, tmp_path, monkeypatch, tasks, even_rows, name, module
+):
+    equal_runs = module.equal_runs
+    monkeypatch.setattr(module, "equal_runs", watched := Mock(wraps=equal_runs))
+    JOBS[name](spark, write_data(tmp_path, stored_quotes=even_rows))
+    plan = plan_of(equal_runs(*watched.call_args.args))
+    assert re.findall(r"hashpartitioning\(.*(?:timestamp|_day).*, (\d+)\)", plan) == [str(tasks)]
+
+
+@pytest.mark.parametrize("name", ["asset_history", "frozen_prices"])
+def test_runs_are_exact_with_groups_larger_than_a_task(spark, skewed_data, name):
+    expected = run_sql(skewed_data, statement(name))
+    assert len(expected) > 0
+    assert_same_result(JOBS[name](spark, skewed_data), expected)

@@ -19,7 +19,8 @@ def label_versions(store: DataFrame) -> DataFrame:
 
     A version is valid from its first snapshot to that of the next; the current one has no end.
     """
-    labelled = last_stored(store.where("symbol IS NOT NULL AND name IS NOT NULL"), *_LABELS)
+    named = store.where("symbol IS NOT NULL AND name IS NOT NULL")
+    labelled = last_stored(named, *_LABELS, by_day=True)
     runs = equal_runs(labelled, ["id"], _LABELS).withColumnRenamed("run_start", "timestamp")
     # Labels may flip with every snapshot, so the versions are treated as a full series too.
     numbered = accumulate_series(checkpointed(runs), ["id"], ["timestamp"], number=running_count())

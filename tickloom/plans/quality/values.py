@@ -107,7 +107,7 @@ def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a run suggests that the source's own feed was stuck, unless the asset is pegged. Pauses in
     the polling do not end it, and it is `ongoing` if it holds the asset's latest quote.
     """
-    return find_frozen(quotes_of(stored_quotes(spark, data_dir)))
+    return find_frozen(quotes_of(stored_quotes(spark, data_dir), by_day=True))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
