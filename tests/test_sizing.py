@@ -3,6 +3,7 @@
 import re
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import at, quote, write_data
@@ -76,3 +77,15 @@ def test_runs_are_exact_with_groups_larger_than_a_task(spark, skewed_data, name)
     expected = run_sql(skewed_data, statement(name))
     assert len(expected) > 0
     assert_same_result(JOBS[name](spark, skewed_data), expected)
+
+
+def test_compacting_fills_no_task_beyond_its_size(spark, tmp_path):
+    rows = [quote(f"a{n % 5}", at(n)) for n in range(200)]
+    JOBS["store_compact"](spark, write_data(tmp_path, stored_quotes=rows), work_dir=str(tmp_path))
+    written = [pq.read_metadata(path).num_rows for path in tmp_path.glob("quotes/day=*/part-*")]
+    assert sum(written) == 200 and max(written) <= 25
+
+
+def test_compacting_is_exact_with_groups_larger_than_a_task(spark, skewed_data):
+    expected = run_sql(skewed_data, statement("store_compact"))
+    assert_same_result(JOBS["store_compact"](spark, skewed_data), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR_SECONDS, day_literal, period_start
 from tickloom.operators.picking import keep_last
+from tickloom.operators.sizing import sampled_sizes
 from tickloom.plans.page.selection import newest_day, select_days
 from tickloom.plans.quotes import HAS_KEY
 from tickloom.schema import AUDIT_TYPES, QUOTE_COLUMNS, QUOTE_KEY, QUOTE_VALUES, STORE_COLUMNS
@@ -22,16 +23,27 @@ _log = logging.getLogger(__name__)
 
 
 def drop_copies(store: DataFrame) -> DataFrame:
-    """Of rows equal in all quote columns keep the first stored, and count them in `copies`."""
+    """Of rows equal in all quote columns keep the first stored, and count them in `copies`.
+
+    The one shuffle is by ranges of day and symbol, so the result can be written by day as it is.
+    """
+    keys = ["day", "symbol", "timestamp", "id", "values"]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        first, copies = F.min("origin").alias("origin"), F.sum("copies").alias("copies")
+        return rows.groupBy(*keys).agg(first, copies)
+
     # As structs, the amounts pass through the sorts and the shuffle without being decoded.
     packed = store.select(
+        F.to_date("timestamp").alias("day"),
+        "symbol",
         *QUOTE_KEY,
-        F.struct(*QUOTE_VALUES).alias("values"),
+        F.struct(*(name for name in QUOTE_VALUES if name not in keys)).alias("values"),
         F.struct("_id", *AUDIT_TYPES).alias("origin"),
+        F.lit(1).alias("copies"),
     )
-    copies = packed.groupBy(*QUOTE_KEY, "values").agg(
-        F.min("origin").alias("origin"), F.count("*").alias("copies")
-    )
+    sizes = sampled_sizes(store, QUOTE_KEY)
+    copies = merged(sizes.by_range(sizes.reduced(packed, merged), keys))
     return copies.select("*", "values.*", "origin.*").select(*STORE_COLUMNS, "copies")
 
 
@@ -100,7 +112,7 @@ def store_compact(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     appended to is compacted in its place by `compact_closed_days`.
     """
     path = f"{work_folder(spark, 'store_compact', work_dir)}/quotes"
-    return write_new_history(gathered_by_day(drop_copies(stored_quotes(spark, data_dir))), path)
+    return write_new_history(drop_copies(stored_quotes(spark, data_dir)), path)
 
 
 def store_retention(
