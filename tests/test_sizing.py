@@ -8,11 +8,14 @@ import pytest
 
 from tests.building import at, quote, write_data
 from tests.comparing import assert_same_result, run_sql
-from tests.test_plans import plan_of
+from tests.test_plans import nodes_of, plan_of
 from tickloom.jobs import JOBS
 from tickloom.operators import sizing
 from tickloom.plans.assets import history
 from tickloom.plans.quality import values
+from tickloom.plans.store.upkeep import compact_closed_days
+from tickloom.sources.datasets import stored_quotes
+from tickloom.sources.sinks import QuoteStore
 from tickloom.statements import statement
 
 
@@ -89,3 +92,16 @@ def test_compacting_fills_no_task_beyond_its_size(spark, tmp_path):
 def test_compacting_is_exact_with_groups_larger_than_a_task(spark, skewed_data):
     expected = run_sql(skewed_data, statement("store_compact"))
     assert_same_result(JOBS["store_compact"](spark, skewed_data), expected)
+
+
+def test_an_adopted_store_is_sorted_and_compacted_in_one_shuffle(spark, tmp_path, even_rows):
+    store = QuoteStore(spark, f"{tmp_path}/store")
+    store.adopt(stored_quotes(spark, write_data(tmp_path, stored_quotes=even_rows)))
+    files = [pq.read_table(path) for path in tmp_path.glob("store/*/day=*/part-*")]
+    in_order = [("symbol", "ascending"), ("timestamp", "ascending")]
+    assert files and all(rows == rows.sort_by(in_order) for rows in files)
+
+    store.fold = Mock()
+    compact_closed_days(store, at(days=3).date())
+    nodes = nodes_of(store.fold.call_args.args[0](store.read()))
+    assert nodes.count("Exchange") == 2 and "Exchange" not in nodes[nodes.index("Union") :]

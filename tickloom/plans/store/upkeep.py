@@ -63,7 +63,7 @@ def compact_closed_days(store: QuoteStore, first_open_day: date) -> None:
     def compacted(rows: DataFrame) -> DataFrame:
         is_closed = (F.col("day") < day_literal(first_open_day)).eqNullSafe(True)
         distinct = with_day(drop_copies(rows.where(is_closed)).drop("copies"))
-        gathered = gathered_by_day(distinct.unionByName(rows.where(~is_closed)))
+        gathered = distinct.unionByName(gathered_by_day(rows.where(~is_closed)))
         return gathered.sortWithinPartitions("day", "symbol", "timestamp")
 
     store.fold(compacted, has_closed_since, f"before-{first_open_day}")

@@ -49,7 +49,9 @@ class QuoteStore(AppendTable):
     def adopt(self, store: DataFrame) -> None:
         """Copy another store's rows unchanged, each only once. Later appends sort after them."""
         if load := next_load(store, "_id", self.commits, _ADOPTED):
-            super().append(gathered_by_day(load.rows), load.label)
+            # With an asset's rows side by side, later shuffles of the store compress much better.
+            in_order = gathered_by_day(load.rows).sortWithinPartitions("day", "symbol", "timestamp")
+            super().append(in_order, load.label)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Store refined, stamped rows that carry their `delivery`."""
