@@ -1,5 +1,6 @@
 """Tasks keep their size as the store grows, and no result depends on how they are cut."""
 
+import gzip
 import re
 from unittest.mock import Mock
 
@@ -12,6 +13,7 @@ from tests.test_plans import nodes_of, plan_of
 from tickloom.jobs import JOBS
 from tickloom.operators import sizing
 from tickloom.plans.assets import history
+from tickloom.plans.ingest.republish import snapshot_pages
 from tickloom.plans.quality import values
 from tickloom.plans.store.upkeep import compact_closed_days
 from tickloom.sources.datasets import stored_quotes
@@ -105,3 +107,27 @@ def test_an_adopted_store_is_sorted_and_compacted_in_one_shuffle(spark, tmp_path
     compact_closed_days(store, at(days=3).date())
     nodes = nodes_of(store.fold.call_args.args[0](store.read()))
     assert nodes.count("Exchange") == 2 and "Exchange" not in nodes[nodes.index("Union") :]
+
+
+def test_snapshots_are_paged_and_ordered_in_one_shuffle(spark, tmp_path, even_rows):
+    store = stored_quotes(spark, write_data(tmp_path, stored_quotes=even_rows))
+    assert nodes_of(snapshot_pages(store)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("crowd", [0, 250])
+def test_republished_files_are_compressed_and_in_topic_order(spark, tmp_path, even_rows, crowd):
+    def republished(rows):
+        data = write_data(tmp_path, stored_quotes=rows)
+        pages = JOBS["snapshot_republish"](spark, data, work_dir=str(tmp_path))
+        files = sorted(max(tmp_path.glob("topic/commit=*")).glob("part-*"))
+        text = b"".join(gzip.decompress(path.read_bytes()) for path in files).decode()
+        return sorted(pages.collect()), text.splitlines()
+
+    rows = even_rows[::-1] + [quote(f"b{n}", at(1), rank=-n) for n in range(crowd)]
+    pages, lines = republished(rows)
+    assert lines == [page.value for page in pages]
+    assert sum(page.element_count for page in pages) == len(rows)
+
+    changed = [at(400_000), at(1), at(100_000)]
+    pages, lines = republished(rows + [quote("c", time) for time in changed])
+    assert lines == [page.value for page in pages if page.timestamp in changed]

@@ -6,30 +6,37 @@ from pyspark.sql import functions as F
 from tickloom.defaults import PAGE_SIZE
 from tickloom.functions.times import epoch_seconds
 from tickloom.operators.running import accumulate, running_count
+from tickloom.operators.sizing import sampled_sizes
 from tickloom.plans.quotes import HAS_KEY, last_stored
 from tickloom.schema import ELEMENT_COLUMNS
 from tickloom.sources.datasets import stored_quotes
-from tickloom.sources.loads import next_load
+from tickloom.sources.loads import loaded_so_far, next_load
 from tickloom.sources.sinks import Sink
 from tickloom.sources.topics import TextTopic
 from tickloom.sources.workspace import checkpointed, work_folder
 
+_PAGE_ORDER = ("timestamp", "page_no")
+
 
 def snapshot_pages(store: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each snapshot's assets in rank order, cut into JSON messages of `page_size` elements.
 
     An asset appears once per snapshot, as it was stored last. Refining the messages gives exactly
-    those rows back. Only one page's elements are ever gathered into a list.
+    those rows back. Only one page's elements are ever gathered into a list. The pages come in
+    topic order. Unless a snapshot is too large for one task, all steps share one shuffle.
     """
     keyed = store.where(HAS_KEY)
-    fields = [F.col(name).cast("string").alias(name) for name in ELEMENT_COLUMNS]
-    assets = last_stored(keyed, *ELEMENT_COLUMNS).withColumn("text", F.to_json(F.struct(*fields)))
+    sizes = sampled_sizes(keyed, ["timestamp"])
+    gathered = sizes.by_range(keyed, ["timestamp"]) if sizes.is_large is None else keyed
+    assets = last_stored(gathered, *ELEMENT_COLUMNS)
     order = [F.isnull("rank"), "rank", "id"]
     placed = accumulate(assets, ["timestamp"], order, sample_from=keyed, place=running_count())
 
     page_no = (F.floor((F.col("place") - 1) / page_size) + 1).cast("int").alias("page_no")
+    fields = [F.col(name).cast("string").alias(name) for name in ELEMENT_COLUMNS]
+    texts = placed.withColumn("text", F.to_json(F.struct(*fields)))
     elements = F.sort_array(F.collect_list(F.struct("place", "id", "text")))
-    pages = placed.groupBy("timestamp", page_no).agg(elements.alias("elements"))
+    pages = texts.groupBy("timestamp", page_no).agg(elements.alias("elements"))
 
     data, millis = F.array_join("elements.text", ","), epoch_seconds("timestamp") * 1000
     return pages.select(
@@ -39,7 +46,7 @@ def snapshot_pages(store: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         F.element_at("elements", 1)["id"].alias("first_id"),
         F.element_at("elements", -1)["id"].alias("last_id"),
         F.format_string('{"data":[%s],"timestamp":%d}', data, millis).alias("value"),
-    )
+    ).orderBy(*_PAGE_ORDER)
 
 
 def publish_pages(pages: DataFrame, topic: Sink, label: str) -> None:
@@ -58,15 +65,19 @@ def snapshot_republish(
 ) -> DataFrame:
     """Write the store's snapshots as line-delimited JSON messages, and list those messages.
 
-    The files are in `topic` in the work folder. There is a row per snapshot and page of 100 assets,
-    with the message and the ids that it starts and ends with. Rows without id or timestamp belong
-    to no snapshot and are left out. Run again on the same folder, it publishes the snapshots that
-    have gained rows since, whose messages then correct the earlier ones.
+    The files are in `topic` in the work folder, compressed with gzip. There is a row per snapshot
+    and page of 100 assets, with the message and the ids that it starts and ends with. Rows without
+    id or timestamp belong to no snapshot and are left out. Run again on the same folder, it
+    publishes the snapshots that have gained rows since, whose messages correct the earlier ones.
     """
     store = stored_quotes(spark, data_dir)
     pages = checkpointed(snapshot_pages(store))
-    topic = TextTopic(spark, f"{work_folder(spark, 'snapshot_republish', work_dir)}/topic")
+    folder = work_folder(spark, "snapshot_republish", work_dir)
+    topic = TextTopic(spark, f"{folder}/topic", compressed=True, presorted=True)
     if load := next_load(store, "_id", topic.commits, "store"):
-        changed = load.rows.where(HAS_KEY).select("timestamp").distinct()
-        publish_pages(pages.join(changed, "timestamp", "semi"), topic, load.label)
+        due, (published_rows, _) = pages, loaded_so_far(topic.commits, "store")
+        if published_rows:
+            changed = load.rows.where(HAS_KEY).select("timestamp").distinct()
+            due = pages.join(changed, "timestamp", "semi").orderBy(*_PAGE_ORDER)
+        publish_pages(due, topic, load.label)
     return pages

@@ -125,14 +125,31 @@ class TextTopic(_FolderTopic):
 
     A message's position is that of its file and then its line number. Published files are in topic
     order by their names, and files from elsewhere go by their modification times.
+
+    `compressed` writes the files with gzip; both kinds are read. With `presorted`, every batch has
+    to be the result of a sort in topic order, and is not shuffled again.
     """
 
     _format = "text"
     _schema = "value string"
     _format_options = {"wholetext": "true", "maxRecordsPerFile": str(_LINES_PER_FILE)}
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        options: Mapping[str, str] | None = None,
+        compressed: bool = False,
+        presorted: bool = False,
+    ):
+        super().__init__(spark, path, options)
+        self._presorted = presorted
+        if compressed:
+            self._format_options = {**self._format_options, "compression": "gzip"}
+
     def _as_written(self, messages: DataFrame) -> DataFrame:
-        return _in_topic_order(messages).select(F.col("value").cast("string"))
+        in_order = messages if self._presorted else _in_topic_order(messages)
+        return in_order.select(F.col("value").cast("string"))
 
     def _as_messages(self, rows: DataFrame) -> DataFrame:
         commit, task, file = (
