@@ -11,7 +11,7 @@ from tests.building import at, quote, write_data
 from tests.comparing import assert_same_result, run_sql
 from tests.test_plans import nodes_of, plan_of
 from tickloom.jobs import JOBS
-from tickloom.operators import sizing
+from tickloom.operators import sizing, widening
 from tickloom.plans.assets import history
 from tickloom.plans.ingest.republish import snapshot_pages
 from tickloom.plans.quality import values
@@ -131,3 +131,9 @@ def test_republished_files_are_compressed_and_in_topic_order(spark, tmp_path, ev
     changed = [at(400_000), at(1), at(100_000)]
     pages, lines = republished(rows + [quote("c", time) for time in changed])
     assert lines == [page.value for page in pages if page.timestamp in changed]
+
+
+def test_a_wide_table_is_not_cut_into_tasks_of_few_rows(spark, monkeypatch, tasks):
+    monkeypatch.setattr(widening, "_CELLS_PER_TASK", 4000)
+    cells = spark.range(20_000 * tasks).selectExpr("id", "int(id % 4) AS slot", "1d AS value")
+    assert widening.widen(cells, ["id"], "abcd").rdd.getNumPartitions() == tasks
