@@ -3,6 +3,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, failing_at_first, frame, with_clashing_columns
+from tickloom.llm import training_order
 from tickloom.llm.bpe import tokenizer_file
 from tickloom.llm.queries import BYTE_TOKENIZER
 from tickloom.llm.training_order import (
@@ -73,3 +74,35 @@ def test_repeated_rows_and_null_ids_are_written_once_despite_retries(spark, tmp_
     docs = failing_at_first(frame(spark, "documents", rows))
     write_training_order(docs, f"{tmp_path}/shards", tokenizer_file(BYTE_TOKENIZER), 7)
     assert sorted(*resume_from(f"{tmp_path}/shards")) == [64] * 3 + [END] * 4
+
+
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_every_document_is_encoded_once(spark, tmp_path, set_conf, adaptive):
+    set_conf("spark.sql.adaptive.enabled", adaptive)
+    docs, read = documents(spark, ["a a a"] * 40), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    path, tokenizer = f"{tmp_path}/shards", tokenizer_file(BYTE_TOKENIZER)
+    write_training_order(docs.mapInArrow(counted, docs.schema), path, tokenizer, 4, 16)
+    assert read.value == 40
+    assert [ids.tolist() for ids in resume_from(path)] == [[64, 257, 257, END]] * 40
+
+
+def test_the_ids_are_freed_before_the_shards_are_written(spark, tmp_path, monkeypatch):
+    def stored():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, left, write = stored(), [], training_order._write_shards
+
+    def watched(*arguments):
+        left.append(stored() - before)
+        write(*arguments)
+
+    monkeypatch.setattr(training_order, "_write_shards", watched)
+    docs = documents(spark, ["a a a"] * 40)
+    write_training_order(docs, f"{tmp_path}/shards", tokenizer_file(BYTE_TOKENIZER), 4, 16)
+    assert left == [set()]
